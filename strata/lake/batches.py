@@ -1,0 +1,121 @@
+"""Append-only folders whose batches appear whole or not at all."""
+
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from strata.functions.sql import ddl, quote
+from strata.lake.files import Files
+from strata.operators.frames import empty_frame
+
+BATCH_PREFIX = "batch="
+DRAFT_PREFIX = "_draft-"
+NOTE = "_note.json"
+
+
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), /, **metrics: str
+) -> dict:
+    """Write into a draft and return the SQL aggregates ``metrics``, taken in the same pass."""
+    observation = Observation()
+    if metrics:
+        df = df.observe(observation, *(F.expr(f"{s} AS {quote(n)}") for n, s in metrics.items()))
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, mode="append", partitionBy=list(partition_by) or None)
+    return observation.get if metrics else {}
+
+
+def read_parquet(
+    spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str], base: str | None = None
+) -> DataFrame:
+    """Read ``columns`` from folders; those named in the folders' paths start below ``base``."""
+    if not paths:
+        return empty_frame(spark, columns)
+    reader = spark.read.schema(ddl(columns))
+    if base is None:
+        return reader.parquet(*paths)
+    return reader.option("basePath", base).parquet(*paths).selectExpr(*map(quote, columns))
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A published batch; number 0 with an empty note stands for none."""
+
+    number: int
+    note: dict
+
+    def time(self, name: str) -> datetime | None:
+        """A time in the note, if there is one."""
+        return parse_time(self.note.get(name))
+
+
+def parse_time(text: str | None) -> datetime | None:
+    """A time as notes hold it, in ISO form."""
+    return datetime.fromisoformat(text) if text else None
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A folder of numbered batches, each some Parquet files and a small JSON note.
+
+    A batch is written under a hidden name and published by renaming its folder. A job keeps its
+    progress in the note, so data and progress can never disagree after a crash.
+    """
+
+    spark: SparkSession
+    files: Files
+    path: str
+
+    def folder(self, number: int) -> str:
+        return f"{self.path}/{BATCH_PREFIX}{number}"
+
+    def numbers(self) -> list[int]:
+        names = (name for name in self.files.children(self.path) if name.startswith(BATCH_PREFIX))
+        return sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names)
+
+    def next_number(self) -> int:
+        return max(self.numbers(), default=0) + 1
+
+    def get(self, number: int) -> Batch:
+        note = self.files.read_json(f"{self.folder(number)}/{NOTE}") if number else {}
+        return Batch(number, note)
+
+    def last(self) -> Batch:
+        return self.get(self.next_number() - 1)
+
+    def draft(self) -> str:
+        """A new hidden folder to write the next batch to."""
+        folder = f"{self.path}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
+        self.files.make(folder)
+        return folder
+
+    def abandoned_drafts(self) -> list[str]:
+        """Drafts that were never published; meaningful while no job is running."""
+        children = self.files.children(self.path, hidden=True)
+        return [path for name, path in children.items() if name.startswith(DRAFT_PREFIX)]
+
+    def publish(self, draft: str, /, **note: object) -> Batch:
+        """Make a draft the next batch; ``note`` holds JSON values and times."""
+        number = self.next_number()
+        note = {name: v.isoformat() if isinstance(v, datetime) else v for name, v in note.items()}
+        self.files.write_json(f"{draft}/{NOTE}", note)
+        self.files.publish(draft, self.folder(number))
+        return Batch(number, note)
+
+    def append(self, df: DataFrame, partition_by: Sequence[str] = (), /, **note: object) -> Batch:
+        """Write and publish a batch; its note also holds its ``columns`` and ``rows``."""
+        draft = self.draft()
+        counted = write_parquet(df, draft, partition_by, rows="count(*)")
+        return self.publish(draft, columns=dict(df.dtypes), **counted, **note)
+
+    def read(self, *batches: Batch) -> DataFrame:
+        """The rows of these appended batches, or of all, with the columns of the last one."""
+        numbers = [batch.number for batch in batches] or self.numbers()
+        if not numbers:
+            raise FileNotFoundError(f"Nothing was published in {self.path}")
+        columns = (batches[-1] if batches else self.get(numbers[-1])).note["columns"]
+        return read_parquet(self.spark, [self.folder(n) for n in numbers], columns, self.path)

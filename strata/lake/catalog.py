@@ -1,0 +1,54 @@
+"""Making stored tables known to Spark SQL by name."""
+
+from pyspark.sql import SparkSession
+
+from strata.functions.sql import ddl, literal, quote, quote_all
+from strata.lake.tables import BUCKET, NULL_FOLDER, StoredTable
+
+OWNER_COMMENT = "Maintained by strata"
+
+
+def register(table: StoredTable, name: str, database: str | None) -> None:
+    """Make this version of ``table`` the one that SQL finds under ``name``.
+
+    Without a database it is a view of this session. In a database it is an external table whose
+    partitions point to the current folders, so these statements never touch a data file.
+    """
+    spark = table.log.spark
+    if database is None:
+        table.read().createOrReplaceTempView(quote(name))
+        return
+    target = _qualified(spark, name, database)
+    columns = dict(table.columns) | ({} if table.layout.partition_by else {BUCKET: "int"})
+    if spark.catalog.tableExists(target):
+        known = spark.catalog.getTable(target)
+        if (known.tableType, known.description) != ("EXTERNAL", OWNER_COMMENT):
+            raise FileExistsError(f"The name {target} belongs to another table")
+        spark.sql(f"DROP TABLE {target}")
+    spark.sql(
+        f"""CREATE TABLE {target} ({ddl(columns)}) USING parquet
+        PARTITIONED BY ({quote_all(table.layout.folder_columns)})
+        LOCATION {literal(table.log.path)} COMMENT {literal(OWNER_COMMENT)}"""
+    )
+    if table.partitions:
+        located = (f"{_spec(p)} LOCATION {literal(table.location(p))}" for p in table.partitions)
+        spark.sql(f"ALTER TABLE {target} ADD {' '.join(located)}")
+
+
+def register_view(spark: SparkSession, query: str, name: str, database: str | None) -> None:
+    """Make ``query`` a view in ``database``, or else of this session."""
+    if database is None:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} AS {query}")
+    else:
+        spark.sql(f"CREATE OR REPLACE VIEW {_qualified(spark, name, database)} AS {query}")
+
+
+def _qualified(spark: SparkSession, name: str, database: str) -> str:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+    return f"{quote(database)}.{quote(name)}"
+
+
+def _spec(partition: str) -> str:
+    pairs = (folder.split("=") for folder in partition.split("/"))
+    values = (f"{quote(c)} = {literal(None if v == NULL_FOLDER else v)}" for c, v in pairs)
+    return f"PARTITION ({', '.join(values)})"

@@ -1,0 +1,44 @@
+"""The change feeds that Gold publishes, one batch per run."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from strata.lake.batches import Batch, BatchLog, read_parquet
+from strata.operators.frames import derive, union_all
+
+FEED_FOLDERS = ("run_id", "operation")
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """A batch holds ``<table>/run_id=<id>/operation=<operation>`` for each table that changed.
+
+    Publishing it is what completes a Gold run. Its note has the run id, the columns and counts
+    of its ``feeds`` and, under ``tables``, every table's version and watermarks.
+    """
+
+    log: BatchLog
+
+    def table_states(self) -> dict[str, dict]:
+        """What the last completed run saved for each table."""
+        return self.log.last().note.get("tables", {})
+
+    def of_run(self, run_id: str) -> Batch:
+        """The last batch published under ``run_id``."""
+        for number in reversed(self.log.numbers()):
+            batch = self.log.get(number)
+            if batch.note["run_id"] == run_id:
+                return batch
+        raise LookupError(f"No Gold run was published as {run_id!r}")
+
+    def read(self, table: str, batch: Batch) -> DataFrame:
+        """One run's feed of a table that the run updated."""
+        feed, folder = batch.note["feeds"][table], f"{self.log.folder(batch.number)}/{table}"
+        folders = [folder] if any(feed["counts"].values()) else []
+        return read_parquet(self.log.spark, folders, feed["columns"], folder)
+
+    def read_many(self, table: str, batches: Sequence[Batch]) -> DataFrame:
+        """The feeds of several runs, with ``feed_no`` rising from one run to the next."""
+        return union_all(derive(self.read(table, b), feed_no=str(b.number)) for b in batches)

@@ -1,0 +1,74 @@
+"""Folder operations on any file system that Spark can write to."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def children(self, folder: str, hidden: bool = False) -> dict[str, str]:
+        """The paths in a folder by name; a file lists itself and a missing folder nothing.
+
+        Names that Spark ignores, which start with a dot or an underscore, count as hidden.
+        """
+        if not self.exists(folder):
+            return {}
+        listed = (s.getPath().toString() for s in self._system.listStatus(self._path(folder)))
+        paths = {path.rpartition("/")[2]: path for path in sorted(listed)}
+        return {
+            name: path
+            for name, path in paths.items()
+            if hidden or "=" in name or not name.startswith((".", "_"))
+        }
+
+    def read_json(self, path: str) -> dict:
+        stream = self._system.open(self._path(path))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: dict) -> None:
+        """Create a small file; fails if it exists."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(bytearray(json.dumps(content).encode()))
+        finally:
+            stream.close()
+
+    def make(self, folder: str) -> None:
+        """Create a folder that doesn't exist yet, which makes it this object's own."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
+        self._own.add(folder)
+
+    def make_temporary(self, folder: str) -> None:
+        """Create a new folder that goes away when the application ends."""
+        self.make(folder)
+        self._system.deleteOnExit(self._path(folder))
+
+    def publish(self, draft: str, target: str) -> None:
+        """Give an own folder its final name in one step; fails if that name is taken."""
+        self._own.remove(draft)
+        if self.exists(target) or not self._system.rename(self._path(draft), self._path(target)):
+            raise FileExistsError(f"Could not publish {target}; is another run active?")
+        self._own.add(target)
+
+    def remove_own(self, folder: str, part: str = "") -> bool:
+        """Remove a folder, or ``part`` of it, but only if this very object has made it."""
+        return folder in self._own and self._system.delete(self._path(f"{folder}/{part}"), True)

@@ -1,0 +1,78 @@
+"""The folders of a lake and the tables in them."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from strata.lake.batches import BatchLog
+from strata.lake.feeds import Feeds
+from strata.lake.files import Files
+from strata.lake.manifest import Manifest
+from strata.lake.tables import Layout, StoredTable
+from strata.plans.gold import GoldTable
+from strata.plans.silver import SilverTable
+
+
+class Lake:
+    """All stored state below ``root``. One run at a time may write to it.
+
+    ``buckets`` is the number of hash buckets that tables are to have; by default a table keeps
+    its number and a new one gets 32. Gold is registered in ``database``, or else as views of the
+    session. ``bronze_folders`` locates, by table name, Bronze that another tool maintains.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int | None = None,
+        database: str | None = None,
+        bronze_folders: Mapping[str, str] | None = None,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.database = database
+        self.bronze_folders = bronze_folders or {}
+        self.files = Files(spark, self.root)
+        self.feeds = Feeds(self.log("feeds"))
+
+    def log(self, name: str) -> BatchLog:
+        """The append-only folder ``name``."""
+        return BatchLog(self.spark, self.files, f"{self.root}/{name}")
+
+    def table(
+        self,
+        name: str,
+        layout: Layout,
+        version: int | None = None,
+        columns: Mapping[str, str] | None = None,
+    ) -> StoredTable:
+        """The table in folder ``name``; until it is written it has ``columns`` and no rows."""
+        log = self.log(name)
+        batch = log.last() if version is None else log.get(version)
+        return StoredTable(log, layout, batch, columns or {}, self.buckets)
+
+    def bronze(self, name: str) -> BatchLog:
+        """The loads of a raw table."""
+        if folder := self.bronze_folders.get(name):
+            return BatchLog(self.spark, Files(self.spark, folder), folder)
+        return self.log(f"bronze/{name}")
+
+    def manifest(self, table: SilverTable) -> Manifest:
+        entries = self.log(f"manifest/table_name={table.name}")
+        return Manifest(table, entries, self.log(f"parents/{table.name}"), entries.last())
+
+    def silver(self, table: SilverTable, manifest: Manifest | None = None) -> StoredTable:
+        """A Silver table as the last run in its manifest left it."""
+        version = (manifest or self.manifest(table)).table_version
+        return self.table(f"silver/{table.name}", table.layout, version, table.stored_columns)
+
+    def gold(self, table: GoldTable) -> StoredTable:
+        """A Gold table as the last completed run left it."""
+        version = self.feeds.table_states().get(table.name, {}).get("version", 0)
+        return self.table(f"gold/{table.name}", table.layout, version)
+
+    def warehouse(self, table: SilverTable | GoldTable) -> StoredTable:
+        """The warehouse's copy of a Silver or Gold table."""
+        return self.table(f"warehouse/{table.name}", table.layout)

@@ -1,0 +1,76 @@
+"""The stored record of which keys each Silver run touched."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from strata.functions.times import from_micros
+from strata.lake.batches import Batch, BatchLog, read_parquet, write_parquet
+from strata.operators.manifest import STAMP_COLUMNS, changed_since
+from strata.plans.silver import SilverTable
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One Silver table's part of the change manifest, up to the batch ``last``.
+
+    ``entries`` has one row per run and key. Publishing a batch there is what completes a Silver
+    run: its note holds the run's time, the table version it wrote and the input it consumed.
+    ``parents`` names the orders or parcels that the changed rows belong or belonged to.
+    """
+
+    table: SilverTable
+    entries: BatchLog
+    parents: BatchLog
+    last: Batch
+
+    @property
+    def newest_change(self) -> datetime | None:
+        return self.last.time("changed_at")
+
+    @property
+    def table_version(self) -> int:
+        return self.last.note.get("table_version", 0)
+
+    @property
+    def progress(self) -> dict:
+        return self.last.note.get("progress", {})
+
+    def append(self, entries: DataFrame, table_version: int, /, **progress: object) -> Batch:
+        """Publish a run's entries together with its progress; the note also counts them."""
+        draft = self.entries.draft()
+        written = write_parquet(
+            entries,
+            draft,
+            ["change_date"],
+            upserted="count_if(operation = 'UPSERT')",
+            deleted="count_if(operation = 'DELETE')",
+            newest="unix_micros(max(changed_at))",
+        )
+        return self.entries.publish(
+            draft,
+            changed_at=from_micros(written["newest"]) or self.newest_change,
+            table_version=table_version,
+            progress=self.progress | progress,
+            upserted=written["upserted"],
+            deleted=written["deleted"],
+        )
+
+    def since(self, watermark: datetime | None = None) -> DataFrame:
+        """The entries strictly after ``watermark``, or all of them."""
+        keys = {name: self.table.columns[name] for name in self.table.keys}
+        columns = keys | {"operation": "string", "table_name": "string"} | STAMP_COLUMNS
+        folders = [self.entries.folder(n) for n in self.entries.numbers() if n <= self.last.number]
+        root = self.entries.path.rpartition("/")[0]
+        return changed_since(read_parquet(self.entries.spark, folders, columns, root), watermark)
+
+    def touched(self, columns: Sequence[str], watermark: datetime | None) -> DataFrame:
+        """The values, with repeats, of key or parent ``columns`` changed after ``watermark``."""
+        if set(columns) <= set(self.table.keys):
+            return self.since(watermark).select(*columns)
+        parent = {self.table.parent: self.table.columns[self.table.parent]}
+        folders = [self.parents.folder(number) for number in self.parents.numbers()]
+        rows = read_parquet(self.parents.spark, folders, parent | STAMP_COLUMNS, self.parents.path)
+        return changed_since(rows, watermark).select(*columns)

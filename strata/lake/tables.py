@@ -1,0 +1,235 @@
+"""Partitioned Parquet tables that are updated by rewriting only the affected partitions."""
+
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame
+
+from strata.functions.sql import literal, quote
+from strata.lake.batches import Batch, BatchLog, read_parquet, write_parquet
+from strata.operators.changes import changed_keys, split_feed, upsert_rows
+from strata.operators.frames import derive
+from strata.operators.joins import with_keys
+from strata.operators.schemas import column_changes, require_columns
+
+logger = logging.getLogger(__name__)
+
+DEFAULT_BUCKETS = 32
+BUCKET = "_bucket"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's key and how its rows are spread over partitions.
+
+    Rows go to hash buckets of the key, or of its part ``bucket_by``, which keeps for example the
+    items of an order together. With ``partition_by`` they go to folders named after those date
+    or integer columns instead.
+    """
+
+    keys: tuple[str, ...]
+    bucket_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+
+    @property
+    def placed_by(self) -> tuple[str, ...]:
+        """The columns that decide a row's partition."""
+        return self.partition_by or self.bucket_by or self.keys
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return self.partition_by or (BUCKET,)
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """One version of a table. Every write returns the next version and leaves this one readable.
+
+    A write puts the partitions it changes into a new batch, whose note says which batch holds
+    each current partition. Overwriting in place would not be atomic, would leave a partition
+    whose rows were all deleted as it was, and would pull files away from running readers.
+
+    ``wanted_buckets`` applies when the table is created, or re-buckets it on the next write.
+    """
+
+    log: BatchLog
+    layout: Layout
+    batch: Batch
+    declared: Mapping[str, str] = field(default_factory=dict)
+    wanted_buckets: int | None = None
+
+    @property
+    def version(self) -> int:
+        return self.batch.number
+
+    @property
+    def exists(self) -> bool:
+        return self.version > 0
+
+    @property
+    def note(self) -> dict:
+        return self.batch.note
+
+    @property
+    def columns(self) -> Mapping[str, str]:
+        return self.note.get("columns", self.declared)
+
+    @property
+    def partitions(self) -> dict[str, int]:
+        """The current partitions by folder name, each with the batch that holds it."""
+        return self.note.get("partitions", {})
+
+    @property
+    def buckets(self) -> int:
+        return self.note.get("buckets") or self.wanted_buckets or DEFAULT_BUCKETS
+
+    def written_since(self, version: int) -> set[str]:
+        """The current partitions that were written after ``version``."""
+        return {name for name, number in self.partitions.items() if number > version}
+
+    def location(self, partition: str) -> str:
+        return f"{self.log.folder(self.partitions[partition])}/{partition}"
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions."""
+        if not self.columns:
+            raise FileNotFoundError(f"No table was written to {self.log.path}")
+        paths = [self.location(p) for p in self.partitions if partitions is None or p in partitions]
+        base = self.log.path if self.layout.partition_by else None
+        return read_parquet(self.log.spark, paths, self.columns, base)
+
+    def placement(self, columns: Collection[str]) -> str | None:
+        """The expression for a row's partition folder, if ``columns`` suffice to tell it."""
+        if not (self.exists and set(self.layout.placed_by) <= set(columns)):
+            return None
+        values = {name: quote(name) for name in self.layout.partition_by}
+        values = values or {BUCKET: _bucket(self.layout, self.columns, self.buckets)}
+        folders = (
+            f"concat({literal(name + '=')}, coalesce(CAST({sql} AS string), '{NULL_FOLDER}'))"
+            for name, sql in values.items()
+        )
+        return f"concat_ws('/', {', '.join(folders)})"
+
+    def partitions_for(self, keys: DataFrame) -> set[str]:
+        """The partitions that can hold rows with these values; all if that can't be told.
+
+        Only folder names are collected, so at most one for each bucket or calendar period.
+        """
+        placement = self.placement(keys.columns)
+        if placement is None:
+            return set(self.partitions)
+        return {name for (name,) in keys.selectExpr(placement).distinct().collect()}
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, read from only the partitions that can."""
+        return read_for_keys([self], keys)[0]
+
+    def overwrite(self, rows: DataFrame, /, **note: object) -> "StoredTable":
+        """Replace all rows."""
+        require_columns(rows, [*self.layout.keys, *self.layout.partition_by])
+        return self._write(rows, {}, self.wanted_buckets or self.buckets, note)
+
+    def rewrite(
+        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], /, **note: object
+    ) -> "StoredTable":
+        """Replace the partitions where ``touching`` belongs with ``change`` of their rows.
+
+        A partition left without rows leaves the table. If there is none to touch, nothing is
+        written.
+        """
+        touched = self.partitions_for(touching)
+        if self.exists and not touched:
+            return self
+        rows = change(self.read(touched))
+        retyped = any(self.columns.get(name, kind) != kind for name, kind in rows.dtypes)
+        if retyped or self.wanted_buckets not in (None, self.buckets):
+            return self.overwrite(change(self.read()), **note)
+        kept = {name: number for name, number in self.partitions.items() if name not in touched}
+        return self._write(rows, kept, self.buckets, note)
+
+    def upsert(
+        self, rows: DataFrame, deleted: DataFrame | None = None, /, **note: object
+    ) -> "StoredTable":
+        """Remove the ``deleted`` keys, then set or add ``rows``, which hold each key once.
+
+        If their columns differ from the table's, the table gets both sets, and the differences
+        are logged and noted as ``column_changes``.
+        """
+        keys, placed_by = self.layout.keys, self.layout.placed_by
+        touching = changed_keys(rows, keys, deleted)
+        if not self.exists:
+            return self.overwrite(rows, **note)
+        if not set(placed_by) <= set(keys):
+            # A row can move, so the partition that it leaves changes too.
+            leaving = with_keys(self.read(), touching)
+            touching = rows.select(*placed_by).union(leaving.select(*placed_by))
+        if changes := column_changes(self.columns, dict(rows.dtypes)):
+            logger.warning("Rows for %s differ in columns: %s", self.log.path, changes)
+            note["column_changes"] = [change._asdict() for change in changes]
+        return self.rewrite(touching, lambda old: upsert_rows(old, rows, keys, deleted), **note)
+
+    def apply(self, feed: DataFrame, /, **note: object) -> "StoredTable":
+        """Carry out a change feed that holds each key once."""
+        return self.upsert(*split_feed(feed, self.layout.keys), **note)
+
+    def superseded(self) -> list[tuple[str, str]]:
+        """The batch folder and name of every earlier partition that this version doesn't use."""
+        return [
+            (self.log.folder(number), name)
+            for number in self.log.numbers()
+            if number < self.version
+            for name in self._partitions_in(self.log.folder(number))
+            if self.partitions.get(name) != number
+        ]
+
+    def tidy(self) -> None:
+        """Remove the superseded partitions that were written in this run.
+
+        Earlier versions can't be read afterwards. Files of other runs are never removed.
+        """
+        for folder, name in self.superseded():
+            self.log.files.remove_own(folder, name)
+
+    def _write(
+        self, rows: DataFrame, kept: dict[str, int], buckets: int, note: dict
+    ) -> "StoredTable":
+        columns, folder_columns = dict(rows.dtypes), self.layout.folder_columns
+        if not self.layout.partition_by:
+            rows = derive(rows, **{BUCKET: _bucket(self.layout, columns, buckets)})
+        draft = self.log.draft()
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+        write_parquet(rows.hint("rebalance", *folder_columns), draft, folder_columns)
+        written = self._partitions_in(draft)
+        if kept.keys() & written:
+            raise RuntimeError(f"Rows for {self.log.path} changed while they were being merged")
+        partitions = kept | dict.fromkeys(written, self.log.next_number())
+        batch = self.log.publish(
+            draft, **note, columns=columns, buckets=buckets, partitions=partitions
+        )
+        return replace(self, batch=batch)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = [""]
+        for _ in self.layout.folder_columns:
+            names = [f"{n}/{child}" for n in names for child in self.log.files.children(folder + n)]
+        return [name.removeprefix("/") for name in names]
+
+
+def read_for_keys(tables: Sequence[StoredTable], keys: DataFrame) -> list[DataFrame]:
+    """``read_for`` on several tables; those partitioned alike share one look at the keys."""
+    found: dict[str | None, set[str] | None] = {None: None}
+    frames = []
+    for table in tables:
+        placement = table.placement(keys.columns)
+        if placement not in found:
+            found[placement] = table.partitions_for(keys)
+        frames.append(with_keys(table.read(found[placement]), keys))
+    return frames
+
+
+def _bucket(layout: Layout, columns: Mapping[str, str], buckets: int) -> str:
+    # Hashes depend on the type, so keys are cast to the table's before they are looked up.
+    values = ", ".join(f"try_cast({quote(name)} AS {columns[name]})" for name in layout.placed_by)
+    return f"CAST(pmod(xxhash64({values}), {buckets}) AS int)"

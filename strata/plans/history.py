@@ -1,0 +1,70 @@
+"""Any layer's tables, derived on the fly from a folder of raw tables."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.functions.sql import ddl, literal
+from strata.plans import facts, silver
+from strata.plans.gold import GoldTable
+from strata.plans.silver import SilverTable
+from strata.sources.schemas import LOADED_AT, RawTable
+
+
+@dataclass(frozen=True)
+class History:
+    """The loads from ``start`` up to but excluding ``end`` in ``<folder>/<raw table>.parquet``."""
+
+    spark: SparkSession
+    folder: str
+    start: datetime | None = None
+    end: datetime | None = None
+
+    @property
+    def holds(self) -> str:
+        """The condition that a raw row belongs to these loads."""
+        limits = ((">=", self.start), ("<", self.end))
+        conditions = [f"{LOADED_AT} {sign} {literal(time)}" for sign, time in limits if time]
+        return " AND ".join(conditions) or "true"
+
+    def before(self, end: datetime | None) -> "History":
+        return replace(self, end=end)
+
+    def since(self, start: datetime | None) -> "History":
+        return replace(self, start=start)
+
+    def split(self, cutoffs: Sequence[datetime]) -> list["History"]:
+        """The consecutive spans of loads that ``cutoffs`` separate."""
+        spans = pairwise([self.start, *cutoffs, self.end])
+        return [replace(self, start=start, end=end) for start, end in spans]
+
+    def path(self, table: RawTable) -> str:
+        return f"{self.folder.rstrip('/')}/{table.name}.parquet"
+
+    def raw(self, table: RawTable) -> DataFrame:
+        rows = self.spark.read.schema(ddl(table.landed_columns)).parquet(self.path(table))
+        return rows.where(self.holds)
+
+    def silver(self, table: SilverTable) -> DataFrame:
+        return table.current(self.raw(table.source))
+
+    def sources(self, table: GoldTable, as_of: datetime | None = None) -> list[DataFrame]:
+        """The inputs of a Gold table."""
+        if table.is_mart:
+            return [self.gold(source, as_of) for source in table.sources]
+        return [self.silver(source) for source in table.sources]
+
+    def gold(self, table: GoldTable, as_of: datetime | None = None) -> DataFrame:
+        return table.build(self.sources(table, as_of), as_of)
+
+    def sales(self, shipments: bool = False, reviews: bool = False) -> DataFrame:
+        """The sales fact, reading shipments and reviews only if their columns are wanted."""
+        return facts.fact_sales(
+            self.silver(silver.ORDER_ITEMS),
+            self.silver(silver.ORDERS),
+            self.silver(silver.SHIPMENTS) if shipments else None,
+            self.silver(silver.REVIEWS) if reviews else None,
+        )
