@@ -22,6 +22,7 @@ from strata.operators.manifest import (
     stamp_changes,
     state_after_each_load,
 )
+from strata.operators.totals import count_rows
 from strata.plans.silver import TABLES, SilverTable
 from strata.session import side_by_side
 from strata.sources.schemas import LOADED_AT
@@ -61,17 +62,18 @@ def bronze_to_silver(
     lake: Lake, run: Run, tables: Sequence[SilverTable] = TABLES
 ) -> list[SilverResult]:
     """Bring Silver up to date. Tables succeed or fail on their own; a rerun does what is left."""
-    return side_by_side(lake.spark, lambda table: _update_and_count(lake, table, run), tables)
-
-
-def _update_and_count(lake: Lake, table: SilverTable, run: Run) -> SilverResult:
-    changes = (0, 0, 0)
-    if taken := update_table(lake, table, run):
+    taken = dict(zip(tables, side_by_side(lake.spark, lambda t: update_table(lake, t, run), tables)))
+    counts = count_rows(
+        {("stored", table): lake.silver(table).read() for table in tables}
+        | {("read", table): loads.rows for table, loads in taken.items() if loads}
+    )
+    results = []
+    for table, loads in taken.items():
         note = lake.manifest(table).last.note
-        changes = (taken.rows.count(), note["upserted"], note["deleted"])
-    result = SilverResult(table.name, *changes, lake.silver(table).read().count())
-    logger.info("%s", result)
-    return result
+        changes = (counts["read", table], note["upserted"], note["deleted"]) if loads else (0, 0, 0)
+        results.append(SilverResult(table.name, *changes, counts["stored", table]))
+        logger.info("%s", results[-1])
+    return results
 
 
 def update_table(lake: Lake, table: SilverTable, run: Run) -> NewLoads | None:

@@ -2,25 +2,62 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from strata.lake.batches import Batch, BatchLog, read_parquet
+from strata.functions.sql import literal
+from strata.lake.batches import Batch, BatchLog, read_parquet, write_parquet
+from strata.operators.changes import OPERATIONS
 from strata.operators.frames import derive, union_all
 
-FEED_FOLDERS = ("run_id", "operation")
+
+@dataclass(frozen=True)
+class Feed:
+    """One run's feed of one table, in ``<folder>/run_id=<id>/operation=<operation>``."""
+
+    spark: SparkSession
+    folder: str
+    columns: dict[str, str]
+    counts: dict[str, int]
+
+    @property
+    def is_empty(self) -> bool:
+        return not any(self.counts.values())
+
+    def read(self) -> DataFrame:
+        """The table's columns, then ``operation``, ``run_id`` and ``changed_at``."""
+        folders = [] if self.is_empty else [self.folder]
+        return read_parquet(self.spark, folders, self.columns, self.folder)
+
+    def changes(self) -> DataFrame:
+        """The feed without the stamps of its run, ready to be applied."""
+        return self.read().drop("run_id", "changed_at")
+
+
+def write_feed(changes: DataFrame, folder: str, run_id: str, changed_at: datetime) -> Feed:
+    """Stamp rows that have an ``operation`` and write them; no rows leave no files."""
+    stamped = derive(changes, run_id=literal(run_id), changed_at=literal(changed_at))
+    counters = {name: f"count_if(operation = '{name}')" for name in OPERATIONS}
+    counts = write_parquet(stamped, folder, ["run_id", "operation"], **counters)
+    return Feed(changes.sparkSession, folder, dict(stamped.dtypes), counts)
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """A batch holds ``<table>/run_id=<id>/operation=<operation>`` for each table that changed.
+    """All published feeds: a batch for each Gold run, with a folder for each table it updated.
 
-    Publishing it is what completes a Gold run. Its note has the run id, the columns and counts
-    of its ``feeds`` and, under ``tables``, every table's version and watermarks.
+    Publishing the batch is what completes the run, since its note also holds every table's
+    version and watermarks.
     """
 
     log: BatchLog
 
+    def publish(self, draft: str, run_id: str, feeds: dict[str, Feed], states: dict) -> Batch:
+        """Release the ``feeds`` written to ``draft`` along with the ``states`` of all tables."""
+        described = {name: {"columns": f.columns, "counts": f.counts} for name, f in feeds.items()}
+        return self.log.publish(draft, run_id=run_id, feeds=described, tables=states)
+
     def table_states(self) -> dict[str, dict]:
         """What the last completed run saved for each table."""
         return self.log.last().note.get("tables", {})
@@ -33,12 +70,15 @@ class Feeds:
                 return batch
         raise LookupError(f"No Gold run was published as {run_id!r}")
 
-    def read(self, table: str, batch: Batch) -> DataFrame:
-        """One run's feed of a table that the run updated."""
-        feed, folder = batch.note["feeds"][table], f"{self.log.folder(batch.number)}/{table}"
-        folders = [folder] if any(feed["counts"].values()) else []
-        return read_parquet(self.log.spark, folders, feed["columns"], folder)
+    def feed(self, table: str, batch: Batch) -> Feed | None:
+        """A run's feed of a table, or None if the run left the table alone."""
+        described = batch.note["feeds"].get(table)
+        folder = f"{self.log.folder(batch.number)}/{table}"
+        return Feed(self.log.spark, folder, **described) if described else None
 
-    def read_many(self, table: str, batches: Sequence[Batch]) -> DataFrame:
-        """The feeds of several runs, with ``feed_no`` rising from one run to the next."""
-        return union_all(derive(self.read(table, b), feed_no=str(b.number)) for b in batches)
+    def changes(self, table: str, batches: Sequence[Batch]) -> DataFrame:
+        """The changes of several runs that updated a table, with ``feed_no`` rising by run."""
+        return union_all(
+            derive(self.feed(table, batch).changes(), feed_no=str(batch.number))
+            for batch in batches
+        )

@@ -101,8 +101,9 @@ class StoredTable:
         return read_parquet(self.log.spark, paths, self.columns, base)
 
     def placement(self, columns: Collection[str]) -> str | None:
-        """The expression for a row's partition folder, if ``columns`` suffice to tell it."""
-        if not (self.exists and set(self.layout.placed_by) <= set(columns)):
+        """The expression for a row's partition, if there is a choice and ``columns`` decide it."""
+        divided = self.exists and (self.layout.partition_by or self.buckets > 1)
+        if not (divided and set(self.layout.placed_by) <= set(columns)):
             return None
         values = {name: quote(name) for name in self.layout.partition_by}
         values = values or {BUCKET: _bucket(self.layout, self.columns, self.buckets)}
@@ -140,7 +141,7 @@ class StoredTable:
         written.
         """
         touched = self.partitions_for(touching)
-        if self.exists and not touched:
+        if not touched and self.placement(touching.columns):
             return self
         rows = change(self.read(touched))
         retyped = any(self.columns.get(name, kind) != kind for name, kind in rows.dtypes)
@@ -198,9 +199,11 @@ class StoredTable:
         columns, folder_columns = dict(rows.dtypes), self.layout.folder_columns
         if not self.layout.partition_by:
             rows = derive(rows, **{BUCKET: _bucket(self.layout, columns, buckets)})
+        if self.layout.partition_by or buckets > 1:
+            # This gives a small partition a single file and spreads a hot one over many tasks.
+            rows = rows.hint("rebalance", *folder_columns)
         draft = self.log.draft()
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        write_parquet(rows.hint("rebalance", *folder_columns), draft, folder_columns)
+        write_parquet(rows, draft, folder_columns)
         written = self._partitions_in(draft)
         if kept.keys() & written:
             raise RuntimeError(f"Rows for {self.log.path} changed while they were being merged")
@@ -217,16 +220,21 @@ class StoredTable:
         return [name.removeprefix("/") for name in names]
 
 
-def read_for_keys(tables: Sequence[StoredTable], keys: DataFrame) -> list[DataFrame]:
-    """``read_for`` on several tables; those partitioned alike share one look at the keys."""
+def read_for_keys(tables: Sequence[StoredTable | DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """Each table's rows that match a row of ``keys``.
+
+    Stored tables skip the partitions that can't hold them, and those that are partitioned alike
+    share one look at the keys.
+    """
     found: dict[str | None, set[str] | None] = {None: None}
-    frames = []
-    for table in tables:
+
+    def pruned(table: StoredTable) -> DataFrame:
         placement = table.placement(keys.columns)
         if placement not in found:
             found[placement] = table.partitions_for(keys)
-        frames.append(with_keys(table.read(found[placement]), keys))
-    return frames
+        return table.read(found[placement])
+
+    return [with_keys(pruned(t) if isinstance(t, StoredTable) else t, keys) for t in tables]
 
 
 def _bucket(layout: Layout, columns: Mapping[str, str], buckets: int) -> str:

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from strata.functions.measures import money_sum
 from strata.functions.sql import literal, one_of, quote
 from strata.lake.tables import StoredTable
 from strata.operators.cleaning import is_soft_deleted, live
@@ -93,11 +92,6 @@ def row_account(
     return derive(counts, status=f"if({balanced}, 'PASS', 'FAIL')")
 
 
-def control_totals(rows: DataFrame, control: str | None) -> DataFrame:
-    """A table's row count and the sum of its ``control`` column, if it has one."""
-    return aggregate(rows, row_count="count(*)", control_total=money_sum(control or "NULL"))
-
-
 def partition_changes(before: StoredTable, after: StoredTable) -> DataFrame:
     """For each partition of a table stored by columns: its rows in two versions and its fate."""
     columns = after.layout.partition_by

@@ -5,14 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.gold import build_checked
+from strata.jobs.refresh import TableWriter
 from strata.jobs.run import Run
 from strata.operators.frames import summary_frame
-from strata.plans import audits, gold, marts
+from strata.plans import gold, marts
 from strata.plans.gold import GoldTable
 from strata.plans.history import History
 from strata.queries.replay import AS_OF, advance_gold, gold_lake, scratch_lake
-from strata.session import side_by_side
 
 
 def _written(
@@ -23,7 +22,8 @@ def _written(
 ) -> DataFrame:
     """Build one table behind its guards, write it and read it back."""
     lake = scratch_lake(history, [table.origin])
-    rows = build_checked(lake, table, sources or history.sources(table, as_of), Run.start(), as_of)
+    writer = TableWriter(lake, Run.start(), as_of)
+    rows = writer.build(table, sources or history.sources(table, as_of))
     return lake.gold(table).overwrite(rows).read()
 
 
@@ -92,14 +92,11 @@ def silver_to_gold_full(spark: SparkSession, folder: str, as_of: datetime = AS_O
     """Build the whole star schema for the first time; rows, feed and control total per table."""
     history = History(spark, folder)
     built = advance_gold(gold_lake(history, gold.TABLES), history, gold.TABLES, as_of)
-
-    def account(table: GoldTable) -> tuple:
-        update = built.updates[table]
-        rows, total = audits.control_totals(update.after.read(), table.control).first()
-        return table.name, rows, update.feed_rows("INSERT"), total
-
     return summary_frame(
         spark,
-        side_by_side(spark, account, gold.TABLES),
+        [
+            (table.name, rows, built.updates[table].feed_rows("INSERT"), control_total)
+            for table, (rows, control_total) in built.totals.items()
+        ],
         "table_name string, row_count bigint, feed_inserts bigint, control_total decimal(38,2)",
     )

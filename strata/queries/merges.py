@@ -58,7 +58,8 @@ def read_items_for_changed_orders(
 ) -> DataFrame:
     """The stored items of the orders loaded since ``cutoff``, found by a prefix of their key."""
     history, items = History(spark, folder), silver.ORDER_ITEMS
-    stored = scratch_lake(history, [items.source]).silver(items).overwrite(history.silver(items))
+    lake = scratch_lake(history, [items.source], DEFAULT_BUCKETS)
+    stored = lake.silver(items).overwrite(history.silver(items))
     return stored.read_for(_order_ids(history.since(cutoff)))
 
 

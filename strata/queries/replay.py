@@ -25,14 +25,10 @@ CUTOFF = datetime(2018, 8, 1, tzinfo=timezone.utc)
 CUTOFFS = (datetime(2018, 6, 1, tzinfo=timezone.utc), CUTOFF)
 
 BUCKET_BYTES = 256 << 20
-FEWEST_BUCKETS = 2
 
 
 def scratch_lake(
-    history: History,
-    tables: Iterable[RawTable],
-    fewest_buckets: int = FEWEST_BUCKETS,
-    as_bronze: bool = False,
+    history: History, tables: Iterable[RawTable], fewest_buckets: int = 1, as_bronze: bool = False
 ) -> Lake:
     """An empty lake in shared scratch space, with buckets to suit the largest of ``tables``.
 
@@ -70,12 +66,3 @@ def advance_gold(
 def gold_lake(history: History, tables: Sequence[GoldTable]) -> Lake:
     """An empty lake sized for these Gold tables."""
     return scratch_lake(history, sources_of(gold.silver_inputs(tables)))
-
-
-def build_then_update(
-    history: History, tables: Sequence[GoldTable], cutoff: datetime, as_of: datetime = AS_OF
-) -> tuple[Lake, GoldResult]:
-    """Build Gold tables from the loads before ``cutoff``, then update them with the rest."""
-    lake = gold_lake(history, tables)
-    advance_gold(lake, history.before(cutoff), tables, as_of)
-    return lake, advance_gold(lake, history.since(cutoff), tables, as_of)
