@@ -4,12 +4,17 @@ import json
 
 from pyspark.sql import SparkSession
 
+# No path can hold this.
+SEPARATOR = "\0"
+
 
 class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
@@ -27,8 +32,10 @@ class Files:
         """
         if not self.exists(folder):
             return {}
-        listed = (s.getPath().toString() for s in self._system.listStatus(self._path(folder)))
-        paths = {path.rpartition("/")[2]: path for path in sorted(listed)}
+        listed = self._as_sequence(self._paths_of(self._system.listStatus(self._path(folder))))
+        # The listing leaves the JVM as one string, rather than with three calls for each entry.
+        found = sorted(filter(None, listed.mkString(SEPARATOR).split(SEPARATOR)))
+        paths = {path.rpartition("/")[2]: path for path in found}
         return {
             name: path
             for name, path in paths.items()

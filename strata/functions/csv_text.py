@@ -9,13 +9,19 @@ from strata.functions.times import parse_plain_time
 # Types of a CSV column from the narrowest to the widest; each admits the values of those before.
 CELL_TYPES = ("empty", "integer", "number", "text")
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# Spreadsheets write whole numbers as 12.0.
+WHOLE_NUMBER = r"^(-?[0-9]++)(?:\.0++)?\z"
+NUMBER = r"^(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,2})?)\z"
+
 # Possessive quantifiers keep matching linear and off the stack however long a line is.
 FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
 
 
 def lines(content: str) -> str:
     """The non-empty lines of a file, without a leading byte-order mark."""
-    text = rf"if(startswith({content}, '﻿'), substr({content}, 2), {content})"
+    text = f"if(startswith({content}, '{BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
     return rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
 
 
@@ -67,6 +73,12 @@ def parse_cell(cell: str, kind: str) -> str:
     if kind == "timestamp":
         return parse_plain_time(text)
     if kind in ("tinyint", "smallint", "int", "bigint"):
-        # Spreadsheets write whole numbers as 12.0.
-        text = rf"regexp_extract({text}, r'^(-?[0-9]++)(?:\.0++)?\z', 1)"
+        text = _matching(text, WHOLE_NUMBER)
+    elif kind.startswith(("float", "double", "decimal")):
+        text = _matching(text, NUMBER)
     return f"try_cast({text} AS {kind})"
+
+
+def _matching(text: str, pattern: str) -> str:
+    """The pattern's group or null. A bare cast would accept ``12f`` and is slow when it fails."""
+    return f"nullif(regexp_extract({text}, r'{pattern}', 1), '')"

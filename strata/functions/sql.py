@@ -39,6 +39,11 @@ def literal(value: object) -> str:
     return str(value)
 
 
+def array_of(values: Iterable[object]) -> str:
+    """Python values as a constant array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def one_of(column: str, values: Iterable[object]) -> str:
     """Whether ``column`` is among ``values``; null for a null column."""
     listed = ", ".join(map(literal, values))

@@ -7,25 +7,37 @@ from pyspark.sql import DataFrame, Row
 
 from strata.functions.sql import quote
 from strata.jobs.run import Run
-from strata.lake.catalog import register_view
-from strata.lake.layout import Lake
-from strata.operators.frames import aggregate
-from strata.session import side_by_side
-from strata.sources import csv_files, discovery
+from strata.lake import Lake
+from strata.operators.frames import aggregate, empty_frame
+from strata.session import materialize, side_by_side
+from strata.sources import csv_files, csv_lines, discovery
+from strata.sources.csv_lines import CsvFiles
+from strata.sources.landing import list_files
+from strata.storage.catalog import register_view
 
 
-def discover_tables(lake: Lake, listings: DataFrame, run: Run) -> DataFrame:
-    """Group readable files into tables, register a typed view of each and return their columns."""
-    lines = csv_files.read_records(listings, csv_files.loaded_versions(listings))
+def discover_folder(lake: Lake, folder: str, run: Run) -> DataFrame:
+    """Catalogue the CSV and JSON files below ``folder``."""
+    nothing_known = empty_frame(lake.spark, {"file_path": "string", "sha256": "string"})
+    files = csv_lines.from_folder(lake.spark, folder, run.at, nothing_known)
+    return discover_tables(lake, files, list_files(lake.spark, folder, "*.json", run.at), run)
+
+
+def discover_tables(lake: Lake, files: CsvFiles, listings: DataFrame, run: Run) -> DataFrame:
+    """Group CSV ``files`` and the JSON among ``listings`` into tables, and return their columns.
+
+    Each table is registered as a typed view over a copy of its readable records.
+    """
+    lines = csv_files.read_records(files, materialize(csv_files.loaded_versions(files)))
     found = discovery.table_records(lines, listings)
     records, catalog = lake.log("discovered/records"), lake.log("discovered/columns")
     batch = records.append(found, ["table_name"], run_id=run.id)
     inferred = discovery.infer_columns(records.read(batch))
-    columns = catalog.read(catalog.append(inferred, run_id=run.id))
+    columns = catalog.keep(inferred, run_id=run.id)
 
     def register(table: Row) -> None:
-        folder = f"{records.folder(batch.number)}/table_name={table.table_name}"
-        query = f"SELECT {_select_list(table.fields)} FROM parquet.{quote(folder)} WHERE line_no > 0"
+        folder = quote(f"{records.folder(batch.number)}/table_name={table.table_name}")
+        query = f"SELECT {_select_list(table.fields)} FROM parquet.{folder} WHERE line_no > 0"
         register_view(lake.spark, query, table.table_name, lake.database)
 
     fields = "sort_array(collect_list(struct(column_no, file_format, column_name, data_type)))"

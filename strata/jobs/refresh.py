@@ -8,15 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from strata.functions.sql import in_utc, literal
+from strata.jobs.accounts import Change
 from strata.jobs.run import Run
-from strata.lake.feeds import Feed, write_feed
-from strata.lake.layout import Lake
-from strata.lake.tables import StoredTable, read_for_keys
+from strata.lake import Lake
 from strata.operators.changes import affected_groups, change_feed, split_feed
 from strata.operators.frames import derive
 from strata.operators.quality import require_unique
 from strata.plans import gold, marts
 from strata.plans.gold import GoldTable
+from strata.storage.feeds import Feed, write_feed
+from strata.storage.tables import StoredTable, read_for_keys
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +37,11 @@ class Update:
     scope: DataFrame | None = None
     replaced: DataFrame | None = None
 
+    @property
+    def change(self) -> Change:
+        feed = self.feed.changes() if self.feed else None
+        return Change(self.table, self.before, self.after, feed)
+
     def feed_rows(self, operation: str) -> int:
         return self.feed.counts[operation] if self.feed else 0
 
@@ -63,7 +69,9 @@ class TableWriter:
                 logger.warning("%d status conflicts; see %s", count, report.folder(found.number))
         return table.build(sources, self.as_of)
 
-    def rebuild(self, table: GoldTable, before: StoredTable, sources: Sequence[DataFrame]) -> Update:
+    def rebuild(
+        self, table: GoldTable, before: StoredTable, sources: Sequence[DataFrame]
+    ) -> Update:
         """Replace the whole table."""
         after = before.overwrite(self.build(table, sources))
         if before.exists:
@@ -99,7 +107,8 @@ class TableWriter:
         replaced: DataFrame,
     ) -> Update:
         """Compute the feed once and change the table from it, so that the two always agree."""
-        feed = self._write_feed(table, change_feed(replaced, self.build(table, sources), table.keys))
+        rebuilt = self.build(table, sources)
+        feed = self._write_feed(table, change_feed(replaced, rebuilt, table.keys))
         after = before if feed.is_empty else before.apply(feed.changes())
         return Update(table, before, after, feed, scope, replaced)
 

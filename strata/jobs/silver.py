@@ -1,7 +1,7 @@
 """Bronze to Silver: clean new loads, merge them by key and record which keys changed."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -10,22 +10,19 @@ from pyspark.sql import DataFrame
 
 from strata.functions.sql import literal
 from strata.jobs.run import Run
-from strata.lake.batches import Batch
-from strata.lake.layout import Lake
-from strata.lake.manifest import Manifest
-from strata.lake.tables import StoredTable
+from strata.lake import Lake
 from strata.operators.cleaning import keep_latest
 from strata.operators.frames import derive
-from strata.operators.manifest import (
-    build_manifest,
-    named_parents,
-    stamp_changes,
-    state_after_each_load,
-)
+from strata.operators.manifest import build_manifest, named_parents, state_after_each_load
+from strata.operators.schemas import union_evolving
 from strata.operators.totals import count_rows
 from strata.plans.silver import TABLES, SilverTable
 from strata.session import side_by_side
 from strata.sources.schemas import LOADED_AT
+from strata.storage.catalog import register
+from strata.storage.loads import Loads, loads_after
+from strata.storage.manifest import Manifest
+from strata.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -40,20 +37,15 @@ class SilverResult(NamedTuple):
     table_rows: int
 
 
-class NewLoads(NamedTuple):
-    """The rows of loads not yet processed, and the names of all loads including those."""
-
-    rows: DataFrame
-    all_names: list[str]
-
-
 @dataclass(frozen=True)
 class Merge:
-    """A rewritten table that no reader sees until ``record_changes`` has published it."""
+    """A table before and after it took the rows ``raw``."""
 
+    table: SilverTable
     manifest: Manifest
     run: Run
-    incoming: DataFrame
+    raw: DataFrame
+    cleaned: DataFrame
     before: StoredTable
     after: StoredTable
 
@@ -62,62 +54,63 @@ def bronze_to_silver(
     lake: Lake, run: Run, tables: Sequence[SilverTable] = TABLES
 ) -> list[SilverResult]:
     """Bring Silver up to date. Tables succeed or fail on their own; a rerun does what is left."""
-    taken = dict(zip(tables, side_by_side(lake.spark, lambda t: update_table(lake, t, run), tables)))
+    merges = side_by_side(lake.spark, lambda table: update_table(lake, table, run), tables)
     counts = count_rows(
         {("stored", table): lake.silver(table).read() for table in tables}
-        | {("read", table): loads.rows for table, loads in taken.items() if loads}
+        | {("read", merge.table): merge.raw for merge in merges if merge}
     )
     results = []
-    for table, loads in taken.items():
+    for table, merge in zip(tables, merges):
         note = lake.manifest(table).last.note
-        changes = (counts["read", table], note["upserted"], note["deleted"]) if loads else (0, 0, 0)
+        changes = (counts["read", table], note["upserted"], note["deleted"]) if merge else (0, 0, 0)
         results.append(SilverResult(table.name, *changes, counts["stored", table]))
         logger.info("%s", results[-1])
     return results
 
 
-def update_table(lake: Lake, table: SilverTable, run: Run) -> NewLoads | None:
-    """Merge a table's new Bronze loads and return them; without any it is left untouched."""
+def update_table(lake: Lake, table: SilverTable, run: Run) -> Merge | None:
+    """Merge a table's new Bronze loads; without any it is left untouched."""
     if loads := new_loads(lake, table):
-        merge_rows(lake, table, loads.rows, run, loads=loads.all_names)
-    return loads
+        return merge_rows(lake, table, loads.read(table.required), run, {"bronze": loads.position})
+    return None
 
 
-def new_loads(lake: Lake, table: SilverTable) -> NewLoads | None:
-    """The Bronze loads that ``table`` hasn't taken yet, read with the columns that they have.
-
-    A load is any visible file or folder in the Bronze folder, so other tools can deliver too.
-    """
-    taken = set(lake.manifest(table).progress.get("loads", ()))
-    bronze = lake.bronze(table.source.name)
-    present = bronze.files.children(bronze.path)
-    paths = [path for name, path in present.items() if name not in taken]
-    if not paths:
-        return None
-    return NewLoads(lake.spark.read.parquet(*paths, mergeSchema=True), sorted(taken | set(present)))
+def new_loads(lake: Lake, table: SilverTable) -> Loads:
+    """The Bronze loads that ``table`` hasn't taken yet."""
+    position = lake.manifest(table).progress.get("bronze", {})
+    return loads_after(lake.bronze(table.source.name), position)
 
 
 def merge_rows(
-    lake: Lake, table: SilverTable, raw: DataFrame, run: Run, /, **progress: object
-) -> Batch:
-    """Merge raw rows into a table and publish the result along with ``progress``."""
-    return record_changes(write_table(lake, table, raw, run), **progress)
+    lake: Lake,
+    table: SilverTable,
+    raw: DataFrame,
+    run: Run,
+    progress: Mapping[str, object] | None = None,
+) -> Merge:
+    """Merge raw rows into a table and publish the result along with the reader's ``progress``."""
+    merge = write_table(lake, table, raw, run)
+    record_changes(merge, progress or {})
+    if lake.database:
+        register(merge.after, table.name, lake.database)
+    return merge
 
 
 def write_table(lake: Lake, table: SilverTable, raw: DataFrame, run: Run) -> Merge:
     """Rewrite the partitions that ``raw`` touches, with the winner of stored and new rows.
 
-    It starts from the last published version, so an attempt that was abandoned leaves no trace.
+    No reader sees the result before ``record_changes``. It starts from the last published
+    version, so an attempt that was abandoned has no effect on the next.
     """
     manifest = lake.manifest(table)
     run = Run(run.id, _later_than(manifest.newest_change, run.at))
-    incoming = derive(
+    cleaned = derive(
         table.clean(raw), _run_id=literal(run.id), _processed_at=literal(run.at), _rows_seen="1L"
     )
 
     def winners(stored: DataFrame) -> DataFrame:
         return keep_latest(
-            stored.unionByName(incoming, allowMissingColumns=True),
+            union_evolving(stored, cleaned),
             table.keys,
             table.order,
             _run_id="max_by(_run_id, _processed_at)",
@@ -126,21 +119,21 @@ def write_table(lake: Lake, table: SilverTable, raw: DataFrame, run: Run) -> Mer
         )
 
     before = lake.silver(table, manifest)
-    return Merge(manifest, run, incoming, before, before.rewrite(incoming, winners))
+    return Merge(table, manifest, run, raw, cleaned, before, before.rewrite(cleaned, winners))
 
 
-def record_changes(merge: Merge, /, **progress: object) -> Batch:
+def record_changes(merge: Merge, progress: Mapping[str, object]) -> None:
     """Append the merge's keys to the manifest, which publishes table and progress with them."""
-    manifest, table = merge.manifest, merge.manifest.table
-    stamps = literal(merge.run.id), literal(merge.run.at)
-    rewritten = merge.after.written_since(merge.before.version)
-    if table.parent:
-        replaced = merge.before.read(rewritten)
-        parents = named_parents(merge.incoming, replaced, table.keys, table.parent).distinct()
-        manifest.parents.append(stamp_changes(parents, *stamps), ["change_date"])
-    touched = merge.after.read(rewritten).where(f"_processed_at = {stamps[1]}")
-    entries = build_manifest(touched, table.keys, *stamps)
-    return manifest.append(entries, merge.after.version, **progress)
+    table, run_id, changed_at = merge.table, literal(merge.run.id), literal(merge.run.at)
+    rewritten = merge.after.read(merge.after.differing_from(merge.before))
+    touched = rewritten.where(f"_processed_at = {changed_at}")
+    parents = None
+    # The parents of a first load are simply those in the table.
+    if table.parent and merge.before.exists:
+        replaced = merge.before.read(merge.before.differing_from(merge.after))
+        parents = named_parents(merge.cleaned, replaced, table.keys, table.parent).distinct()
+    entries = build_manifest(touched, table.keys, run_id, changed_at)
+    merge.manifest.append(entries, merge.after.version, progress, parents)
 
 
 def backfill_manifest(lake: Lake, table: SilverTable, raw: DataFrame) -> None:
@@ -153,7 +146,8 @@ def backfill_manifest(lake: Lake, table: SilverTable, raw: DataFrame) -> None:
         raise FileExistsError(f"{table.name} has a manifest already")
     states = state_after_each_load(table.clean(raw), table.keys, table.order, LOADED_AT)
     run_id = f"concat('load-', CAST(unix_micros({LOADED_AT}) AS string))"
-    manifest.append(build_manifest(states, table.keys, run_id, LOADED_AT), manifest.table_version)
+    entries = build_manifest(states, table.keys, run_id, LOADED_AT)
+    manifest.append(entries, manifest.table_version, progress={})
 
 
 def _later_than(previous: datetime | None, time: datetime) -> datetime:

@@ -4,21 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from strata.lake.batches import BatchLog
-from strata.lake.feeds import Feeds
-from strata.lake.files import Files
-from strata.lake.manifest import Manifest
-from strata.lake.tables import Layout, StoredTable
+from strata.files import Files
 from strata.plans.gold import GoldTable
 from strata.plans.silver import SilverTable
+from strata.storage.batches import Batch, BatchLog
+from strata.storage.feeds import Feeds
+from strata.storage.manifest import Manifest
+from strata.storage.tables import Layout, StoredTable
 
 
 class Lake:
     """All stored state below ``root``. One run at a time may write to it.
 
     ``buckets`` is the number of hash buckets that tables are to have; by default a table keeps
-    its number and a new one gets 32. Gold is registered in ``database``, or else as views of the
-    session. ``bronze_folders`` locates, by table name, Bronze that another tool maintains.
+    its number and a new one gets 32. Silver and Gold are registered in the catalog ``database``
+    and their copies in ``<database>_warehouse``; without one, Gold becomes views of the session.
+    ``bronze_folders`` locates, by table name, Bronze that another tool maintains.
     """
 
     def __init__(
@@ -36,6 +37,7 @@ class Lake:
         self.bronze_folders = bronze_folders or {}
         self.files = Files(spark, self.root)
         self.feeds = Feeds(self.log("feeds"))
+        self.runs = self.log("runs")
 
     def log(self, name: str) -> BatchLog:
         """The append-only folder ``name``."""
@@ -60,17 +62,20 @@ class Lake:
         return self.log(f"bronze/{name}")
 
     def manifest(self, table: SilverTable) -> Manifest:
-        entries = self.log(f"manifest/table_name={table.name}")
-        return Manifest(table, entries, self.log(f"parents/{table.name}"), entries.last())
+        """The keys that the completed runs of a Silver table touched."""
+        log = self.log(f"manifest/table_name={table.name}")
+        keys = {name: table.columns[name] for name in table.keys}
+        parent = {table.parent: table.columns[table.parent]} if table.parent else {}
+        return Manifest(log, log.last(), keys, parent)
 
     def silver(self, table: SilverTable, manifest: Manifest | None = None) -> StoredTable:
         """A Silver table as the last run in its manifest left it."""
         version = (manifest or self.manifest(table)).table_version
         return self.table(f"silver/{table.name}", table.layout, version, table.stored_columns)
 
-    def gold(self, table: GoldTable) -> StoredTable:
-        """A Gold table as the last completed run left it."""
-        version = self.feeds.table_states().get(table.name, {}).get("version", 0)
+    def gold(self, table: GoldTable, run: Batch | None = None) -> StoredTable:
+        """A Gold table as a completed run, by default the last, left it."""
+        version = self.feeds.state(table.name, run).get("version", 0)
         return self.table(f"gold/{table.name}", table.layout, version)
 
     def warehouse(self, table: SilverTable | GoldTable) -> StoredTable:

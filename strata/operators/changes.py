@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from strata.functions.hashing import fingerprint
 from strata.functions.sql import quote
 from strata.operators.cleaning import keep_latest
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import join_keys, without_keys
-from strata.operators.schemas import require_columns
+from strata.operators.schemas import conform, require_columns, union_evolving
 
 OPERATIONS = ("INSERT", "UPDATE", "DELETE")
 
@@ -30,16 +31,7 @@ def upsert_rows(
     Columns are matched by name; one that only one side has is null in the other side's rows.
     """
     kept = without_keys(target, changed_keys(rows, keys, deleted))
-    return kept.unionByName(rows, allowMissingColumns=True)
-
-
-def _pair(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_keys(derive(old, _old="true"), derive(new, _new="true"), keys, "full")
-
-
-def _differs(columns: Sequence[str]) -> str:
-    same = " AND ".join(f"l.{quote(name)} <=> r.{quote(name)}" for name in columns)
-    return f"NOT ({same or 'true'})"
+    return union_evolving(kept, rows)
 
 
 def change_feed(
@@ -51,9 +43,10 @@ def change_feed(
     carries the key alone. Unless unchanged rows are to be skipped, only the keys of ``old`` are
     read.
     """
-    paired = _pair(old, new, keys)
+    paired = join_keys(derive(old, _old="true"), derive(new, _new="true"), keys, "full")
     if skip_unchanged:
-        paired = paired.where(f"_old IS NULL OR _new IS NULL OR {_differs(new.columns)}")
+        same = " AND ".join(f"l.{quote(name)} <=> r.{quote(name)}" for name in new.columns)
+        paired = paired.where(f"_old IS NULL OR _new IS NULL OR NOT ({same})")
     columns = (
         f"coalesce(r.{quote(n)}, l.{quote(n)}) AS {quote(n)}" if n in keys else f"r.{quote(n)}"
         for n in new.columns
@@ -78,15 +71,20 @@ def affected_groups(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> D
     return old.select(*columns).union(new.select(*columns)).distinct()
 
 
-def count_changes(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str] = ()
+def feed_effect(
+    target: DataFrame, feed: DataFrame, keys: Sequence[str], compared: Sequence[str] = ()
 ) -> DataFrame:
-    """One row that counts inserted and deleted keys and those that differ in ``compared``."""
+    """One row that counts the rows of ``target`` that a feed has ``changed`` and ``deleted``.
+
+    A row has changed if it differs in ``compared``. Those columns are hashed before the join, so
+    only keys and 64 bits per row are shuffled.
+    """
+    types = {name: kind for name, kind in feed.dtypes if name in compared and name not in keys}
+    if not types:
+        feed = feed.where("operation = 'DELETE'")
+    old = derive(conform(target, types), _values=fingerprint(types))
     return aggregate(
-        _pair(old, new, keys),
-        rows_before="count(_old)",
-        inserted="count_if(_old IS NULL)",
-        changed=f"count_if(_old AND _new AND {_differs(compared)})",
-        deleted="count_if(_new IS NULL)",
-        rows_after="count(_new)",
+        join_keys(old, derive(feed, _values=fingerprint(types)), keys, "inner"),
+        changed="count_if(r.operation != 'DELETE' AND l._values != r._values)",
+        deleted="count_if(r.operation = 'DELETE')",
     )

@@ -1,10 +1,10 @@
 """Small building blocks shared by all plans."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,7 +14,7 @@ from strata.functions.sql import quote
 
 def aggregate(df: DataFrame, by: Sequence[str] = (), /, **measures: str) -> DataFrame:
     """Group by the columns ``by`` and compute the named SQL aggregates."""
-    return df.groupBy(*by).agg(*(F.expr(f"{sql} AS {quote(n)}") for n, sql in measures.items()))
+    return df.groupBy(*by).agg(*_named(measures))
 
 
 def derive(df: DataFrame, /, **columns: str) -> DataFrame:
@@ -22,6 +22,14 @@ def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else df
 
 
+def observed(df: DataFrame, /, **metrics: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """``df`` with SQL aggregates attached, and a function that returns them after an action."""
+    if not metrics:
+        return df, dict
+    observation = Observation()
+    return df.observe(observation, *_named(metrics)), lambda: observation.get
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -33,8 +41,20 @@ def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A frame of a few summary rows, such as one for each table, rule or stage."""
+def summary_frame(
+    spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str
+) -> DataFrame:
+    """A frame of a few summary rows, such as one for each table, rule or stage.
+
+    A row holds its values in the schema's order, or by name among any others.
+    """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True))
+        for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _named(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]

@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame
 from strata.functions.sql import in_utc, literal, quote, quote_all
 from strata.functions.times import utc_date
 from strata.operators.cleaning import DELETED_FLAG, is_soft_deleted, keep_latest
-from strata.operators.frames import aggregate, derive
+from strata.operators.frames import aggregate
 from strata.operators.joins import with_keys
 
 STAMP_COLUMNS = {"silver_run_id": "string", "changed_at": "timestamp", "change_date": "date"}
 
 
-def stamp_changes(df: DataFrame, run_id: str, changed_at: str) -> DataFrame:
-    """Add ``STAMP_COLUMNS`` from SQL expressions for the run and its time."""
-    return derive(df, silver_run_id=run_id, changed_at=changed_at, change_date=utc_date(changed_at))
-
-
 def build_manifest(rows: DataFrame, keys: Sequence[str], run_id: str, changed_at: str) -> DataFrame:
-    """An entry for each changed current row: DELETE if it is flagged as deleted, else UPSERT."""
-    operation = f"if({is_soft_deleted(rows)}, 'DELETE', 'UPSERT') AS operation"
-    stamped = stamp_changes(rows, run_id, changed_at)
-    return stamped.selectExpr(*map(quote, keys), operation, *STAMP_COLUMNS)
+    """An entry for each changed current row: DELETE if it is flagged as deleted, else UPSERT.
+
+    ``run_id`` and ``changed_at`` are SQL expressions.
+    """
+    return rows.selectExpr(
+        *map(quote, keys),
+        f"if({is_soft_deleted(rows)}, 'DELETE', 'UPSERT') AS operation",
+        f"{run_id} AS silver_run_id",
+        f"{changed_at} AS changed_at",
+        f"{utc_date(changed_at)} AS change_date",
+    )
 
 
 def named_parents(
@@ -33,7 +35,8 @@ def named_parents(
 
     A row that moves to another parent so affects the one it leaves as well.
     """
-    return with_keys(stored, incoming.select(*keys)).select(parent).union(incoming.select(parent))
+    met = with_keys(stored, incoming.select(*keys).distinct())
+    return met.select(parent).union(incoming.select(parent))
 
 
 def state_after_each_load(

@@ -188,10 +188,11 @@ def offending_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def check_foreign_keys(child: DataFrame, links: Sequence[ForeignKey]) -> DataFrame:
-    """For each link, count the rows of ``child`` whose id is null or absent from the parent.
+def unknown_ids(child: DataFrame, links: Sequence[ForeignKey]) -> DataFrame:
+    """Each ``id``, null included, that ``child`` uses and the parent lacks, with its ``uses``.
 
-    All links share one pass and one shuffle, before which a popular id shrinks to a single row.
+    ``link`` is the position in ``links``. All links share one pass and one shuffle, before which
+    a popular id shrinks to a single row.
     """
     as_text = [f"CAST({quote(link.column)} AS string)" for link in links]
     used = child.selectExpr(f"posexplode(array({', '.join(as_text)})) AS (link, id)", "1 AS uses")
@@ -202,8 +203,13 @@ def check_foreign_keys(child: DataFrame, links: Sequence[ForeignKey]) -> DataFra
     ids = aggregate(
         union_all([used, *known]), ["link", "id"], uses="sum(uses)", known="bool_or(uses = 0)"
     )
+    return ids.where("uses > 0 AND (id IS NULL OR NOT known)").drop("known")
+
+
+def check_foreign_keys(child: DataFrame, links: Sequence[ForeignKey]) -> DataFrame:
+    """For each link, count the rows of ``child`` whose id is null or absent from the parent."""
     orphans = aggregate(
-        ids.where("id IS NULL OR NOT known"),
+        unknown_ids(child, links),
         **{f"_count_{n}": f"coalesce(sum(if(link = {n}, uses, 0)), 0)" for n in range(len(links))},
     )
     results = (

@@ -38,9 +38,9 @@ def enforce_types(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def cast_failures(df: DataFrame, columns: Mapping[str, str]) -> dict[str, str]:
-    """For each column that ``enforce_types`` casts, the condition that it loses a value."""
+    """For each column that ``enforce_types`` casts, an aggregate that counts the values lost."""
     casts = _casts(df, columns)
-    return {name: f"{quote(name)} IS NOT NULL AND {cast} IS NULL" for name, cast in casts.items()}
+    return {name: f"count({quote(name)}) - count({cast})" for name, cast in casts.items()}
 
 
 def _casts(df: DataFrame, columns: Mapping[str, str]) -> dict[str, str]:
@@ -57,6 +57,15 @@ def conform(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return complete.selectExpr(*map(quote, dict.fromkeys([*columns, *df.columns])))
 
 
+def union_evolving(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of both frames with the columns of both, null where a side lacks one.
+
+    A column that is text on one side becomes text on both; Spark would parse it and might fail.
+    """
+    text = {name: kind for name, kind in [*old.dtypes, *new.dtypes] if kind == "string"}
+    return enforce_types(old, text).unionByName(enforce_types(new, text), allowMissingColumns=True)
+
+
 def column_changes(old: Mapping[str, str], new: Mapping[str, str]) -> list[ColumnChange]:
     """How one table's mapping of column names to types differs from an earlier one."""
     changes = []

@@ -1,17 +1,23 @@
 """Audits that explain where rows went between the layers."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from strata.functions.sql import literal, one_of, quote
-from strata.lake.tables import StoredTable
+from strata.functions.sql import array_of, one_of, quote
+from strata.functions.times import MICROS_PER_HOUR
 from strata.operators.cleaning import is_soft_deleted, live
 from strata.operators.frames import aggregate, derive, union_all
-from strata.operators.joins import join_keys, without_keys
+from strata.operators.joins import lookup, without_keys
+from strata.operators.schemas import union_evolving
 from strata.plans.silver import SilverTable
 from strata.session import materialize
 from strata.sources.schemas import LOADED_AT
+from strata.storage.tables import StoredTable
+
+# Stands for a null version, which ranks below every time.
+LOWEST_VERSION = f"{-(2**63)}L"
 
 
 def duplicate_keys(raw: Mapping[SilverTable, DataFrame]) -> DataFrame:
@@ -21,51 +27,87 @@ def duplicate_keys(raw: Mapping[SilverTable, DataFrame]) -> DataFrame:
     load but differ elsewhere. A row is late if an earlier load had a greater version of its key.
     Rows are rolled up step by step, so a hot key never meets in one task with all its rows.
     """
-    key, load = ["table_name", "key"], ["table_name", "key", LOADED_AT]
-    distinct = union_all(_distinct_rows(table, rows) for table, rows in raw.items())
+    names = [table.source.name for table in raw]
+    key, load = ["table_no", "key"], ["table_no", "key", LOADED_AT]
+    distinct = union_all(_distinct_rows(number, *item) for number, item in enumerate(raw.items()))
     versions = materialize(
         aggregate(distinct, [*load, "version"], copies="sum(copies)", variants="count(*)")
     )
-    loads = aggregate(versions, load, newest="max(version)")
-    newest_before = f"""max(newest) OVER (PARTITION BY table_name, key ORDER BY {LOADED_AT}
+    loads = aggregate(
+        versions,
+        load,
+        copies="sum(copies)",
+        variants="sum(variants)",
+        conflicting="max(variants) > 1",
+        oldest="min(version)",
+        newest="max(version)",
+    )
+    newest_before = f"""max(newest) OVER (PARTITION BY table_no, key ORDER BY {LOADED_AT}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    earlier = loads.selectExpr(*load, f"{newest_before} AS newest_before")
-    judged = join_keys(versions, earlier.where("newest_before IS NOT NULL"), load, "left")
-    is_late = "newest_before IS NOT NULL AND (version IS NULL OR version < newest_before)"
-    keys = aggregate(
-        judged.selectExpr("l.*", f"if({is_late}, copies, 0) AS late"),
+    # Keys that come only once, as most do, drop out here.
+    repeated = aggregate(
+        derive(loads, newest_before=newest_before),
         key,
         key_rows="sum(copies)",
         repeats="sum(copies - variants)",
-        conflicting="max(variants) > 1",
-        late="sum(late)",
-    )
-    names = ", ".join(literal(table.source.name) for table in raw)
-    every_table = keys.sparkSession.sql(f"SELECT explode(array({names})) AS table_name")
-    return aggregate(
-        keys.unionByName(every_table, allowMissingColumns=True),
-        ["table_name"],
+        conflicting="bool_or(conflicting)",
+        late_loads=f"""collect_list(struct({LOADED_AT}, newest_before))
+            FILTER (WHERE oldest < newest_before)""",
+    ).where("key_rows > 1")
+    repeated = materialize(repeated)
+    late_loads = materialize(repeated.selectExpr(*key, "inline(late_loads)"))
+    late = versions.join(late_loads, load).where("version < newest_before")
+    measures = [
+        versions.sparkSession.range(len(names), numPartitions=1).toDF("table_no"),
+        versions.selectExpr("table_no", "1L AS key_rows"),
+        repeated.drop("key", "late_loads"),
+        late.selectExpr("table_no", "copies AS late"),
+    ]
+    tables = aggregate(
+        reduce(union_evolving, measures),
+        ["table_no"],
         duplicate_keys="count_if(key_rows > 1)",
         max_rows_per_key="coalesce(max(key_rows), 0)",
         exact_repeats="coalesce(sum(repeats), 0)",
         conflicting_keys="count_if(conflicting)",
         late_rows="coalesce(sum(late), 0)",
     )
+    return tables.selectExpr(f"{array_of(names)}[table_no] AS table_name", *tables.columns[1:])
 
 
-def _distinct_rows(table: SilverTable, raw: DataFrame) -> DataFrame:
+def _distinct_rows(number: int, table: SilverTable, raw: DataFrame) -> DataFrame:
     """A table's distinct cleaned rows with their ``copies``, in a shape that all tables share."""
     rows = table.clean(raw)
-    key = ", ".join(f"CAST({quote(name)} AS string)" for name in table.keys)
+    texts = (f"CAST({quote(name)} AS string)" for name in table.keys)
+    # Each part is preceded by its length, so that no two keys give the same text.
+    key = ", ".join(f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
+    version = f"unix_micros({table.version})" if table.version else "0L"
     return aggregate(rows, rows.columns, copies="count(*)").selectExpr(
-        f"{literal(table.source.name)} AS table_name",
-        f"to_json(array({key})) AS key",
-        LOADED_AT,
-        f"CAST({table.version or 'NULL'} AS timestamp) AS version",
+        f"{number} AS table_no",
+        f"concat({key}) AS key",
+        f"unix_micros({LOADED_AT}) AS {LOADED_AT}",
+        f"coalesce({version}, {LOWEST_VERSION}) AS version",
         "copies",
     )
 
 
+def late_arrivals(raw: DataFrame, column: str) -> DataFrame:
+    """The rows that a high watermark on ``column`` would miss if it were applied at every load.
+
+    They are counted by ``overlap_days``: the fewest whole days that extracts would have to reach
+    below the watermark to catch them. It is null for rows without a time, which none catches.
+    """
+    loads = aggregate(raw, [LOADED_AT], newest=f"max({quote(column)})")
+    # One row per load: this window grows with the calendar, not with the data.
+    watermark = f"""max(newest) OVER (ORDER BY {LOADED_AT}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark"""
+    watermarks = materialize(loads.selectExpr(LOADED_AT, watermark).where("watermark IS NOT NULL"))
+    rows = lookup(raw.select(LOADED_AT, column), watermarks, LOADED_AT, "inner")
+    missed = rows.where(f"({quote(column)} > watermark) IS NOT TRUE")
+    days = f"(unix_micros(watermark) - unix_micros({quote(column)})) DIV {24 * MICROS_PER_HOUR} + 1"
+    return aggregate(derive(missed, overlap_days=days), ["overlap_days"], missed_rows="count(*)")
+
+
 def row_account(
     bronze: DataFrame, silver: DataFrame, gold: DataFrame, parents: DataFrame | None = None
 ) -> DataFrame:

@@ -6,10 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from strata.lake.tables import Layout
 from strata.plans import facts, marts, silver
 from strata.plans.silver import SilverTable
 from strata.sources.schemas import ROW_AUDIT, RawTable
+from strata.storage.tables import Layout
 
 
 @dataclass(frozen=True, eq=False)
@@ -152,6 +152,13 @@ def silver_inputs(tables: Iterable[GoldTable] = TABLES) -> list[SilverTable]:
     return list(dict.fromkeys(source for table in tables for source in table.watches))
 
 
+def with_sources(tables: Iterable[GoldTable]) -> list[GoldTable]:
+    """These tables and those that the marts among them summarize, each once."""
+    chosen = set(tables)
+    chosen |= {table.sources[0] for table in chosen if table.is_mart}
+    return [table for table in TABLES if table in chosen]
+
+
 def table_named(name: str) -> GoldTable:
     """The Gold table of that name; an unknown name is refused."""
     for table in TABLES:

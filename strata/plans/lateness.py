@@ -57,13 +57,16 @@ def predict_lateness(features: DataFrame, cutoff: datetime) -> DataFrame:
     Without both late and punctual examples, every order gets the smoothed late share.
     """
     features, limit = materialize(features), literal(cutoff)
-    training = features.where(f"purchased < {limit} AND delivered < {limit}")
+    completed = features.where(f"purchased < {limit} AND delivered < {limit}")
+    # Orders that look alike become one weighted example, so the optimizer's passes stay short.
+    training = materialize(aggregate(completed, [*FEATURES, "is_late"], orders="count(*)"))
     upcoming = features.where(f"purchased >= {limit}")
-    examples, late = aggregate(training, examples="count(*)", late="count_if(is_late = 1)").first()
-    if 0 < late < examples:
+    examples, late = aggregate(training, total="sum(orders)", late="sum(orders * is_late)").first()
+    if examples and 0 < late < examples:
         hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=WEIGHTS)
         regression = LogisticRegression(
             labelCol="is_late",
+            weightCol="orders",
             regParam=1 / (PRIOR_VARIANCE * examples),
             standardization=False,
             tol=1e-4,

@@ -1,11 +1,11 @@
 """Commercial reports over the star schema."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from strata.functions.measures import money_sum
-from strata.functions.sql import literal, one_of
+from strata.functions.sql import in_utc, literal, one_of
 from strata.operators.cleaning import live
 from strata.operators.components import connected_components, shared_value_edges
 from strata.operators.frames import aggregate, derive
@@ -36,7 +36,7 @@ def sales_by_category_state(
     )
 
 
-def top_products(sales: DataFrame, products: DataFrame, count: int) -> DataFrame:
+def top_products(sales: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best-selling products of each category, with their share of its sales.
 
     Spark applies the rank limit in every task before it shuffles, so a large category is fine.
@@ -88,7 +88,7 @@ def seller_scorecard(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     return scores.join(sellers, "seller_id", "left").select("seller_id", "seller_state", *measures)
 
 
-def customer_value(customers: DataFrame, payments: DataFrame, today: date) -> DataFrame:
+def customer_value(customers: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
     """Recency, frequency and spend of every person across their customer ids."""
     paid = aggregate(
         payments.where(f"({one_of('order_status', UNFULFILLED)}) IS NOT TRUE"),
@@ -108,7 +108,8 @@ def customer_value(customers: DataFrame, payments: DataFrame, today: date) -> Da
         first_purchase_date="min(first_date)",
         last_purchase_date="max(last_date)",
     )
-    return derive(people, recency_days=f"datediff({literal(today)}, last_purchase_date)")
+    today = literal(in_utc(as_of).date())
+    return derive(people, recency_days=f"datediff({today}, last_purchase_date)")
 
 
 def payments_vs_sales(sales: DataFrame, payments: DataFrame) -> DataFrame:
@@ -168,14 +169,14 @@ def monthly_buyers(sales: DataFrame) -> DataFrame:
 
 def linked_order_groups(orders: DataFrame, shipments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every live order with the group that shared parcels and shared reviews chain it to."""
-    order_ids = live(orders).select("order_id")
+    order_ids = materialize(live(orders).select("order_id"))
 
     def links(rows: DataFrame, column: str) -> DataFrame:
         named = rows.where(f"{column} != ''")
         return named.selectExpr("order_id", f"concat('{column}:', {column}) AS link")
 
     mentions = links(shipments, "tracking_number").union(links(live(reviews), "review_id"))
-    mentions = materialize(with_keys(mentions.distinct(), order_ids))
+    mentions = materialize(with_keys(mentions, order_ids))
     members = connected_components(shared_value_edges(mentions, "order_id", "link"))
     sizes = aggregate(members, ["root"], members="count(*) + 1")
     grouped = lookup(members, sizes, "root").union(sizes.select("root", "root", "members"))

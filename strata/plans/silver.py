@@ -5,11 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from strata.lake.tables import Layout
 from strata.operators import cleaning
 from strata.operators.schemas import conform, require_columns
 from strata.sources import api_pages, schemas
 from strata.sources.schemas import LOADED_AT, RawTable
+from strata.storage.tables import Layout
 
 # What a stored row has besides its values: the load that it came from, which settles later ties,
 # the last run whose input held its key, and how many raw rows of that key were seen so far.
@@ -64,14 +64,18 @@ class SilverTable:
         """The greatest version wins, then the latest load; so a late older row never does."""
         return (self.version, LOADED_AT) if self.version else (LOADED_AT,)
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The raw columns without which rows can't be merged; others may be missing."""
+        return ("data", LOADED_AT) if self.nested else (*self.keys, *self.order)
+
     def clean(self, raw: DataFrame) -> DataFrame:
         """Every raw row, flattened and standardized; columns new to the source are kept."""
+        require_columns(raw, self.required)
         if self.nested:
-            require_columns(raw, ["data", LOADED_AT])
             times = [name for name, kind in self.columns.items() if kind == "timestamp"]
             rows = cleaning.parse_timestamps(cleaning.trim_strings(self.nested.flatten(raw)), times)
         else:
-            require_columns(raw, [*self.keys, *self.order])
             rows = cleaning.trim_strings(conform(raw, self.source.landed_columns))
         rows = cleaning.standardize_case(rows, self.upper, self.title)
         return cleaning.fill_defaults(rows, self.defaults)

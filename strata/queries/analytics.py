@@ -4,9 +4,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.functions.sql import in_utc
 from strata.plans import gold, lateness, logistics, sales, silver
-from strata.plans.history import History
+from strata.queries.history import History
 from strata.queries.replay import AS_OF
 
 TRAINED_UNTIL = datetime(2018, 5, 1, tzinfo=timezone.utc)
@@ -36,7 +35,7 @@ def customer_value(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     """Recency, frequency and total spend of every person across their customer ids."""
     history = History(spark, folder)
     return sales.customer_value(
-        history.gold(gold.DIM_CUSTOMER), history.gold(gold.FACT_PAYMENTS), in_utc(as_of).date()
+        history.gold(gold.DIM_CUSTOMER), history.gold(gold.FACT_PAYMENTS), as_of
     )
 
 

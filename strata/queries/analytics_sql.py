@@ -105,7 +105,8 @@ TRACKING_STAGE_DURATIONS = using(
     """SELECT upper(carrier) AS carrier, from_status, to_status, count(*) AS step_count,
         count(DISTINCT tracking_number) AS parcel_count, avg(length) AS average_hours,
         max(length) AS max_hours
-    FROM steps LEFT JOIN parcel USING (tracking_number) WHERE length IS NOT NULL GROUP BY 1, 2, 3""",
+    FROM steps LEFT JOIN parcel USING (tracking_number)
+    WHERE length IS NOT NULL GROUP BY 1, 2, 3""",
     parcel=silver.SILVER_VENDOR_STATUS,
     steps=f"""SELECT tracking_number, upper(lag(status) OVER scans) AS from_status,
             upper(status) AS to_status,

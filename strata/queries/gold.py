@@ -10,7 +10,7 @@ from strata.jobs.run import Run
 from strata.operators.frames import summary_frame
 from strata.plans import gold, marts
 from strata.plans.gold import GoldTable
-from strata.plans.history import History
+from strata.queries.history import History
 from strata.queries.replay import AS_OF, advance_gold, gold_lake, scratch_lake
 
 

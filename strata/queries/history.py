@@ -42,7 +42,7 @@ class History:
         return [replace(self, start=start, end=end) for start, end in spans]
 
     def path(self, table: RawTable) -> str:
-        return f"{self.folder.rstrip('/')}/{table.name}.parquet"
+        return f"{self.folder.rstrip('/')}/{table.file_name}"
 
     def raw(self, table: RawTable) -> DataFrame:
         rows = self.spark.read.schema(ddl(table.landed_columns)).parquet(self.path(table))

@@ -5,17 +5,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.functions.sql import literal
+from strata.jobs import land
 from strata.jobs.discover import discover_tables
 from strata.jobs.extract import Extract, extract_database
-from strata.jobs.land import FileLanding, land_csv, land_responses
 from strata.jobs.run import Run
-from strata.lake.layout import Lake
+from strata.lake import Lake
 from strata.operators.cleaning import keep_latest
-from strata.operators.frames import derive, summary_frame
-from strata.plans.history import History
+from strata.operators.frames import derive, summary_frame, union_all
+from strata.plans import audits
+from strata.queries.history import History
 from strata.queries.replay import CUTOFFS, scratch_lake
 from strata.session import materialize, side_by_side
-from strata.sources import api_pages, csv_files, schemas
+from strata.sources import api_pages, csv_files, csv_lines, schemas
 from strata.sources.database import is_new, load_source_tables
 from strata.sources.schemas import RawTable
 
@@ -58,38 +60,51 @@ def db_to_bronze(
     )
 
 
-def _listings(spark: SparkSession, folder: str) -> tuple[Lake, DataFrame]:
-    history = History(spark, folder)
-    return scratch_lake(history, [schemas.FILES]), history.raw(schemas.FILES)
+def bronze_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each database table, how many rows each day of ``overlap_days`` would save from loss."""
+    history, config = History(spark, folder), load_source_tables()
+
+    def profile(table: RawTable) -> DataFrame:
+        late = audits.late_arrivals(history.raw(table), config[table.name].incremental_column)
+        return late.selectExpr(f"{literal(table.name)} AS table_name", "*")
+
+    tables = [table for table in schemas.RAW_TABLES if table.name in config]
+    return union_all(side_by_side(spark, profile, tables))
 
 
-def _landed_csv(spark: SparkSession, folder: str) -> FileLanding:
-    return land_csv(*_listings(spark, folder), Run.start())
+def _landing_area(spark: SparkSession, folder: str) -> tuple[Lake, DataFrame]:
+    """An empty lake and the listings of all runs."""
+    history = History(spark, folder)
+    return scratch_lake(history, [schemas.FILES]), history.raw(schemas.FILES)
 
 
 def files_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Land the listed CSV files and tell for each listing if it was loaded, skipped or failed."""
-    return _landed_csv(spark, folder).actions
+    lake, listings = _landing_area(spark, folder)
+    return land.land_csv(lake, csv_lines.from_listings(listings), Run.start()).actions
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns added, removed or retyped from each loaded version of a CSV file to the next."""
-    return _landed_csv(spark, folder).schema_changes
+    lake, listings = _landing_area(spark, folder)
+    files, run = csv_lines.from_listings(listings), Run.start()
+    loaded = land.report_actions(lake, files, run).where("action = 'LOADED'")
+    return land.remember_files(lake, loaded, csv_files.read_records(files, loaded), run)
 
 
 def _typed_inventory(listings: DataFrame) -> DataFrame:
     """The typed lines of the last loaded version of every inventory file."""
-    listings = listings.where("endswith(file_path, '/inventory.csv')")
-    newest = keep_latest(csv_files.loaded_versions(listings), ["file_path"], ["loaded_at"])
-    records = csv_files.read_records(listings, newest)
+    files = csv_lines.from_listings(listings.where("endswith(file_path, '/inventory.csv')"))
+    newest = keep_latest(csv_files.loaded_versions(files), ["file_path"], ["loaded_at"])
+    records = csv_files.read_records(files, materialize(newest))
     return csv_files.typed_records(records, schemas.INVENTORY.columns)
 
 
 def csv_enforce_types(spark: SparkSession, folder: str) -> DataFrame:
     """The current inventory files in their declared types, with unreadable cells counted."""
-    lake, listings = _listings(spark, folder)
+    lake, listings = _landing_area(spark, folder)
     typed = materialize(_typed_inventory(listings))
-    lake.log("reports/failed_cells/inventory").append(csv_files.failed_cells(typed))
+    land.report_failed_cells(lake, "inventory", typed, Run.start())
     return derive(typed, failed_cells="size(failures)").drop("loaded_at", "failures")
 
 
@@ -100,7 +115,8 @@ def csv_failed_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_json_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Land the listed API responses and tell for each whether it was a good page."""
-    return land_responses(*_listings(spark, folder), Run.start()).outcomes
+    lake, listings = _landing_area(spark, folder)
+    return land.land_responses(lake, listings, Run.start()).outcomes
 
 
 def api_page_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,4 +126,5 @@ def api_page_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Register the listed files as typed views and return the columns inferred for them."""
-    return discover_tables(*_listings(spark, folder), Run.start())
+    lake, listings = _landing_area(spark, folder)
+    return discover_tables(lake, csv_lines.from_listings(listings), listings, Run.start())

@@ -19,7 +19,8 @@ def _extracts(table: str, column: str = "updated_at") -> str:
                 CASE WHEN timezone('UTC', loaded_at) < '{FIRST_CUTOFF}' THEN 1
                     WHEN timezone('UTC', loaded_at) < '{CUTOFF}' THEN 2 ELSE 3 END AS first_run
             FROM {table}""",
-        runs="""SELECT run_no, (SELECT max(at_time) FROM seen WHERE first_run <= run_no) AS watermark
+        runs="""SELECT run_no,
+                (SELECT max(at_time) FROM seen WHERE first_run <= run_no) AS watermark
             FROM (SELECT unnest([1, 2, 3]) AS run_no)""",
     )
 
@@ -33,6 +34,28 @@ DB_TO_BRONZE = union(
 )
 
 
+def _late_arrivals(table: str, column: str = "updated_at") -> str:
+    return using(
+        f"""SELECT '{table}' AS table_name,
+            (epoch_us(watermark) - epoch_us({column})) // 86400000000 + 1 AS overlap_days,
+            count(*) AS missed_rows
+        FROM {table} JOIN loads USING (loaded_at)
+        WHERE coalesce({column}, watermark) <= watermark GROUP BY overlap_days""",
+        loads=f"""SELECT loaded_at,
+                (SELECT max({column}) FROM {table} b WHERE b.loaded_at < a.loaded_at) AS watermark
+            FROM (SELECT DISTINCT loaded_at FROM {table}) a""",
+    )
+
+
+BRONZE_LATE_ARRIVALS = union(
+    [
+        *map(_late_arrivals, ["raw_customers", "raw_sellers", "raw_products", "raw_orders"]),
+        _late_arrivals("raw_order_items", "created_at"),
+        *map(_late_arrivals, ["raw_payments", "raw_reviews"]),
+    ]
+)
+
+
 def _commas(line: str) -> str:
     """The number of commas outside quotes."""
     return f"""length(regexp_replace({line}, '"[^"]*"|[^,]', '', 'g'))"""

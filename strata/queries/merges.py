@@ -4,15 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.lake.tables import DEFAULT_BUCKETS, Layout
 from strata.operators.changes import change_feed
 from strata.operators.cleaning import is_soft_deleted, live
 from strata.operators.joins import with_keys
 from strata.plans import audits, silver
 from strata.plans.facts import PURCHASE_CALENDAR
-from strata.plans.history import History
+from strata.queries.history import History
 from strata.queries.replay import CUTOFF, scratch_lake
 from strata.session import materialize
+from strata.storage.tables import DEFAULT_BUCKETS, Layout
 
 ORDERS_BY_MONTH = Layout(("order_id",), partition_by=("purchase_year", "purchase_month"))
 

@@ -13,8 +13,8 @@ from strata.operators.frames import union_all
 from strata.operators.quality import validate
 from strata.plans import audits, gold, gold_checks, silver, silver_rules
 from strata.plans.gold import GoldTable
-from strata.plans.history import History
 from strata.plans.silver import SilverTable
+from strata.queries.history import History
 from strata.queries.replay import scratch_lake, sources_of
 from strata.session import materialize, side_by_side
 
@@ -140,6 +140,11 @@ def validate_gold_references(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_results(results, ["actual"])
 
 
+def gold_unknown_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each missing customer, product, seller or order that facts name, with their number."""
+    return gold_checks.unknown_ids(_star_schema(History(spark, folder)))
+
+
 def validate_gold(spark: SparkSession, folder: str) -> DataFrame:
     """All Gold checks, with the report written and the gate's verdict in every row."""
     history = History(spark, folder)

@@ -114,13 +114,18 @@ ORDER_RULES = [
     ),
     *_length("order_id"),
     *_allowed(
-        "order_status", "CREATED APPROVED INVOICED PROCESSING SHIPPED DELIVERED CANCELED UNAVAILABLE"
+        "order_status",
+        "CREATED APPROVED INVOICED PROCESSING SHIPPED DELIVERED CANCELED UNAVAILABLE",
     ),
     *_required(
         "order_delivered_customer_date order_delivered_carrier_date", "order_status", "DELIVERED"
     ),
-    *_required("order_approved_at", "order_status", "APPROVED INVOICED PROCESSING SHIPPED DELIVERED"),
-    *_out_of_order("order_approved_at order_estimated_delivery_date", "@ < order_purchase_timestamp"),
+    *_required(
+        "order_approved_at", "order_status", "APPROVED INVOICED PROCESSING SHIPPED DELIVERED"
+    ),
+    *_out_of_order(
+        "order_approved_at order_estimated_delivery_date", "@ < order_purchase_timestamp"
+    ),
     *_out_of_order(
         "order_delivered_carrier_date",
         "@ < order_approved_at AND order_status IN ('SHIPPED', 'DELIVERED')",
@@ -134,7 +139,9 @@ VALIDATE_ORDERS = _silver_checks("silver_orders", ORDER_RULES)
 
 VALIDATE_ORDER_ITEMS = _silver_checks(
     "silver_order_items",
-    _mandatory("order_id order_item_id product_id seller_id shipping_limit_date price freight_value"),
+    _mandatory(
+        "order_id order_item_id product_id seller_id shipping_limit_date price freight_value"
+    ),
     _length("order_id product_id seller_id"),
     _range("price freight_value"),
     _range("order_item_id", "@ < 1"),
@@ -256,7 +263,9 @@ VALIDATE_GOLD_STRUCTURE = union(
         _structure(
             "fact_sales", "order_id customer_id product_id seller_id purchase_year purchase_month"
         ),
-        _structure("fact_payments", "order_id customer_id payment_type purchase_year purchase_month"),
+        _structure(
+            "fact_payments", "order_id customer_id payment_type purchase_year purchase_month"
+        ),
         _structure("fact_sales_daily"),
         _structure("inventory_summary", key="warehouse_id, product_id"),
     ]
@@ -333,6 +342,27 @@ VALIDATE_GOLD_REFERENCES = union(
     ]
 )
 
+
+def _unknown_ids(fact: str, column: str, parent: str) -> str:
+    return using(
+        f"""SELECT '{fact}' AS table_name, '{column}' AS column_name, '{parent}' AS missing_from,
+            {column} AS unknown_id, count(*) AS fact_rows
+        FROM fact ANTI JOIN parent USING ({column}) GROUP BY {column}""",
+        fact=gold.TABLES[fact].rows,
+        parent=gold.TABLES[parent].rows,
+    )
+
+
+GOLD_UNKNOWN_IDS = union(
+    [
+        _unknown_ids("fact_sales", "customer_id", "dim_customer"),
+        _unknown_ids("fact_sales", "product_id", "dim_product"),
+        _unknown_ids("fact_sales", "seller_id", "dim_seller"),
+        _unknown_ids("fact_payments", "customer_id", "dim_customer"),
+        _unknown_ids("fact_payments", "order_id", "fact_sales"),
+    ]
+)
+
 VALIDATE_GOLD = _gated(
     [
         f"""SELECT table_name, rule, subject, severity, actual::DECIMAL(38, 2) AS actual, status

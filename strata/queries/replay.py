@@ -4,16 +4,16 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from math import ceil
 
+from strata.files import Files
+from strata.jobs.extract import import_loads
 from strata.jobs.gold import GoldResult, silver_to_gold
-from strata.jobs.land import land_rows
 from strata.jobs.run import Run
 from strata.jobs.silver import merge_rows
-from strata.lake.files import Files
-from strata.lake.layout import Lake
+from strata.lake import Lake
 from strata.plans import gold
 from strata.plans.gold import GoldTable
-from strata.plans.history import History
 from strata.plans.silver import SilverTable
+from strata.queries.history import History
 from strata.session import scratch_folder, side_by_side
 from strata.sources.schemas import RawTable
 
@@ -45,8 +45,8 @@ def sources_of(tables: Iterable[SilverTable]) -> list[RawTable]:
 
 
 def land(lake: Lake, loads: History, tables: Sequence[RawTable], run: Run) -> int:
-    """Land a span of loads in Bronze and count its rows."""
-    return sum(side_by_side(lake.spark, lambda t: land_rows(lake, t.name, loads.raw(t), run), tables))
+    """Land those of the ``loads`` that Bronze doesn't have yet, and count their rows."""
+    return import_loads(lake, {table: loads.raw(table) for table in tables}, run)
 
 
 def advance_silver(lake: Lake, loads: History, tables: Sequence[SilverTable]) -> None:

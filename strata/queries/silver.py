@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions.sql import in_utc, quote
 from strata.jobs import silver as job
 from strata.jobs.run import Run
-from strata.lake.layout import Lake
-from strata.lake.manifest import Manifest
+from strata.lake import Lake
 from strata.operators.frames import aggregate, summary_frame, union_all
 from strata.operators.manifest import net_operations
 from strata.plans import gold, silver
-from strata.plans.history import History
 from strata.plans.silver import SilverTable
+from strata.queries.history import History
 from strata.queries.replay import CUTOFF, land, scratch_lake, sources_of
 from strata.session import side_by_side
 
@@ -113,7 +112,7 @@ def silver_restart(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF)
     land(lake, history.before(cutoff), [table.source], first)
     job.update_table(lake, table, first)
     land(lake, history.since(cutoff), [table.source], second)
-    job.write_table(lake, table, job.new_loads(lake, table).rows, second)
+    job.write_table(lake, table, job.new_loads(lake, table).read(), second)
 
     lake = Lake(spark, lake.root)
     job.update_table(lake, table, Run.start(second.id))
@@ -157,17 +156,18 @@ def manifest_since_watermark(
 ) -> DataFrame:
     """What Gold has yet to consume of each table, and where its watermark would move."""
     lake = _with_manifest(spark, folder)
-    manifests = [lake.manifest(table) for table in gold.silver_inputs()]
-    following = max(filter(None, [in_utc(watermark), *(m.newest_change for m in manifests)]))
+    manifests = {table: lake.manifest(table) for table in gold.silver_inputs()}
+    changes = (manifest.newest_change for manifest in manifests.values())
+    following = max(filter(None, [in_utc(watermark), *changes]))
 
-    def pending(manifest: Manifest) -> tuple:
+    def pending(table: SilverTable) -> tuple:
         counts = aggregate(
-            net_operations(manifest.since(watermark), manifest.table.keys),
+            net_operations(manifests[table].since(watermark), table.keys),
             pending_rows="coalesce(sum(entries), 0)",
             changed_keys="count(*)",
             deleted_keys="count_if(operation = 'DELETE')",
         )
-        return manifest.table.name, *counts.first(), following
+        return table.name, *counts.first(), following
 
     return summary_frame(
         spark,

@@ -211,7 +211,8 @@ def _manifest(name: str) -> str:
             PARTITION BY {table.key}, changed_at ORDER BY {table.ranking}) = 1""",
         a=table.cleaned,
         b=f"SELECT DISTINCT {table.key}, loaded_at AS changed_at FROM a",
-        known=f"SELECT a.*, changed_at FROM a JOIN b ON {same(table.key)} AND loaded_at <= changed_at",
+        known=f"""SELECT a.*, changed_at
+            FROM a JOIN b ON {same(table.key)} AND loaded_at <= changed_at""",
     )
 
 

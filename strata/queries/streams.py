@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.jobs.run import Run
-from strata.lake.layout import Lake
+from strata.lake import Lake
 from strata.plans import gold, silver
-from strata.plans.history import History
+from strata.queries.history import History
 from strata.queries.replay import AS_OF, CUTOFF, land, scratch_lake
 from strata.sources import schemas
 from strata.sources.schemas import RawTable

@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.lake.files import Files
+from strata.files import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run has several hundred stages; with the default of 100, their code is compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -55,7 +57,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, which outlives any executor, and read it back."""
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

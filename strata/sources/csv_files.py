@@ -1,7 +1,7 @@
 """Landed CSV files: which to load, their records, and the schemas that they imply.
 
-Input is always a frame of listings with ``file_path``, ``loaded_at`` and ``content``. A run lists
-a path once, so a window over a path holds one small row per run, and never a file's text.
+A run lists a path once, so a window over a path holds one small row per run, and never a file's
+text.
 """
 
 from collections.abc import Mapping
@@ -9,24 +9,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from strata.functions import csv_text
-from strata.functions.sql import literal, quote
+from strata.functions.sql import array_of, literal, quote
 from strata.operators.frames import aggregate, derive, empty_frame
-from strata.operators.joins import lookup, with_keys
+from strata.operators.joins import lookup, with_keys, without_keys
 from strata.operators.schemas import explode_column_changes
 from strata.sources import schemas
+from strata.sources.csv_lines import VERSION_KEY, CsvFiles
 
 LISTING_KEY = ("file_path", "loaded_at")
+DATASET = r"regexp_replace(substring_index(file_path, '/', -1), r'\.csv\z', '') AS dataset"
 EARLIER_LISTINGS = """(PARTITION BY file_path ORDER BY loaded_at
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
-# A file's lines are shuffled in blocks of this many, so that many tasks parse a large file.
-BLOCK_LINES = 1000
-
 # What is remembered of each path's last loaded version.
 LEDGER_COLUMNS = {
     "file_path": "string",
     "loaded_at": "timestamp",
     "sha256": "string",
+    "rows_loaded": "bigint",
     "columns": "map<string,string>",
 }
 
@@ -41,98 +41,68 @@ DATASETS = {
 }
 
 
-def _split_files(listings: DataFrame) -> DataFrame:
-    return listings.where("endswith(file_path, '.csv')").selectExpr(
-        *LISTING_KEY,
-        r"regexp_replace(substring_index(file_path, '/', -1), r'\.csv\z', '') AS dataset",
-        "sha2(content, 256) AS sha256",
-        f"{csv_text.lines('content')} AS lines",
-    )
-
-
-def decide_actions(listings: DataFrame, ledger: DataFrame) -> DataFrame:
+def decide_actions(files: CsvFiles, ledger: DataFrame) -> DataFrame:
     """Mark each listed CSV file as LOADED, SKIPPED or FAILED and count the rows that it brings.
 
     A file fails without a header, with an unclosed quote or with a line longer than its header.
     It is skipped if its hash is that of the path's last loaded version, which is the previous
-    sound listing here or else the one saved in ``ledger``.
+    sound listing here or else the one saved in ``ledger``. That one isn't parsed again.
     """
-    measured = derive(
-        _split_files(listings), widths=f"transform(lines, line -> {csv_text.field_count('line')})"
+    unseen = without_keys(files.lines, ledger.select("file_path", "sha256"))
+    fits = f"({csv_text.field_count('line')} <= width) IS TRUE AS fits"
+    checked = aggregate(
+        files.versions.unionByName(unseen.selectExpr(*VERSION_KEY, fits), allowMissingColumns=True),
+        VERSION_KEY,
+        all_fit="bool_and(fits)",
+        data_lines="count(fits) - 1",
     )
-    files = measured.selectExpr(
-        *LISTING_KEY,
-        "dataset",
-        "sha256",
-        "size(widths) - 1L AS data_lines",
-        """(array_max(widths) = get(widths, 0)
-            AND size(array_compact(widths)) = size(widths)) IS TRUE AS sound""",
+    saved = ledger.selectExpr("file_path", "sha256 AS saved", "rows_loaded AS saved_lines")
+    judged = derive(
+        lookup(checked, saved, "file_path"),
+        sound="(all_fit OR sha256 = saved) IS TRUE",
+        data_lines="if(sha256 = saved, saved_lines, data_lines)",
     )
-    known = lookup(files, ledger.selectExpr("file_path", "sha256 AS saved"), "file_path")
     last_loaded = f"coalesce(last(if(sound, sha256, NULL), true) OVER {EARLIER_LISTINGS}, saved)"
     decided = derive(
-        known,
+        judged,
         action=f"""CASE WHEN NOT sound THEN 'FAILED'
             WHEN sha256 = {last_loaded} THEN 'SKIPPED' ELSE 'LOADED' END""",
     )
     rows_loaded = "if(action = 'LOADED', data_lines, 0L) AS rows_loaded"
-    return decided.selectExpr(*LISTING_KEY, "dataset", "sha256", "action", rows_loaded)
+    return decided.selectExpr(*LISTING_KEY, DATASET, "sha256", "action", rows_loaded)
 
 
-def loaded_versions(listings: DataFrame) -> DataFrame:
-    """The listings that are LOADED when nothing was loaded before them."""
-    nothing_saved = empty_frame(listings.sparkSession, LEDGER_COLUMNS)
-    return decide_actions(listings, nothing_saved).where("action = 'LOADED'")
+def loaded_versions(files: CsvFiles) -> DataFrame:
+    """The files that are LOADED when nothing was loaded before them."""
+    nothing_saved = empty_frame(files.versions.sparkSession, LEDGER_COLUMNS)
+    return decide_actions(files, nothing_saved).where("action = 'LOADED'")
 
 
-def read_records(listings: DataFrame, chosen: DataFrame) -> DataFrame:
+def read_records(files: CsvFiles, chosen: DataFrame) -> DataFrame:
     """The lines of the ``chosen`` files, each a ``record`` that maps header names to text.
 
     Data lines are numbered from 1. Line 0 stands for the header and has no values, so that even
     a file without data shows its columns. Short lines are filled with nulls, and of a repeated
     name the first column counts. A file that has changed since it was chosen gives nothing.
     """
-    files = with_keys(_split_files(listings), chosen.select(*LISTING_KEY, "sha256"))
-    file_columns = [*LISTING_KEY, "dataset", "sha256"]
-    blocks = derive(files, header=csv_text.fields("get(lines, 0)")).selectExpr(
-        *file_columns,
-        "header",
-        f"""posexplode(transform(sequence(1, size(lines), {BLOCK_LINES}),
-            start -> slice(lines, start, {BLOCK_LINES}))) AS (block_no, block)""",
-    )
-    lines = derive(
-        blocks.hint("rebalance", *LISTING_KEY, "block_no"),
-        names="array_distinct(header)",
-        places="transform(array_distinct(header), n -> CAST(array_position(header, n) AS int))",
-    ).selectExpr("*", "posexplode(block) AS (position, line)")
-    line_no = f"CAST(block_no AS bigint) * {BLOCK_LINES} + position"
-    cells = f"if({line_no} = 0, array(), {csv_text.fields('line')})"
+    lines = with_keys(files.lines, chosen.select(*VERSION_KEY))
+    cells = f"if(line_no = 0, array(), {csv_text.fields('line')})"
     # Binding the cells to a lambda variable splits the line once rather than once per column.
-    values = f"transform(array({cells}), cells -> transform(places, at -> get(cells, at - 1)))[0]"
-    return lines.selectExpr(
-        *file_columns, f"{line_no} AS line_no", f"map_from_arrays(names, {values}) AS record"
-    )
-
-
-def column_ranks(records: DataFrame) -> DataFrame:
-    """For each file and column, its ``position`` and the rank of the type that its cells need."""
-    file_columns = [*LISTING_KEY, "dataset", "sha256"]
-    cells = records.selectExpr(*file_columns, "posexplode(record) AS (position, column_name, cell)")
-    return aggregate(
-        cells,
-        [*file_columns, "position", "column_name"],
-        type_rank=f"max({csv_text.cell_type_rank('cell')})",
-    )
+    values = f"""transform(array({cells}), cells -> if(size(cells) = width AND size(names) = width,
+        cells, transform(places, at -> get(cells, at - 1))))[0]"""
+    record = f"map_from_arrays(names, {values}) AS record"
+    return lines.selectExpr(*LISTING_KEY, DATASET, "line_no", record)
 
 
 def infer_schemas(records: DataFrame) -> DataFrame:
     """One row per file, with ``columns``: a map from each header name to its cell type."""
-    types = f"array({', '.join(map(literal, csv_text.CELL_TYPES))})"
-    return aggregate(
-        column_ranks(records),
-        [*LISTING_KEY, "sha256"],
-        columns=f"map_from_entries(collect_list(struct(column_name, {types}[type_rank])))",
+    cells = records.selectExpr(*LISTING_KEY, "explode(record) AS (column_name, cell)")
+    ranks = aggregate(
+        cells, [*LISTING_KEY, "column_name"], type_rank=f"max({csv_text.cell_type_rank('cell')})"
     )
+    types = array_of(csv_text.CELL_TYPES)
+    columns = f"map_from_entries(collect_list(struct(column_name, {types}[type_rank])))"
+    return aggregate(ranks, LISTING_KEY, columns=columns)
 
 
 def schema_drift(file_schemas: DataFrame, ledger: DataFrame) -> DataFrame:

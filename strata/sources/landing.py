@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.sql import literal
+from strata.operators.frames import derive
 
-# A file is hashed as one value, and Spark keeps a row below 2 GB.
-MAX_FILE_BYTES = 1 << 30
+# Up to this size, a task can hold a file's text and its lines with ease.
+WHOLE_FILE_BYTES = 32 << 20
 
 
 def list_files(
@@ -15,22 +16,34 @@ def list_files(
     folder: str,
     pattern: str,
     loaded_at: datetime,
-    max_bytes: int = MAX_FILE_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """A listing, with its text, for each file below ``folder`` whose name matches ``pattern``.
 
-    A file over ``max_bytes`` is listed without its text, so it is reported as failed and doesn't
-    stop the others. Spark doesn't list files of zero bytes.
+    Files over ``max_bytes`` are left to ``large_file_lines``. Spark doesn't list files of zero
+    bytes or with names that start with a dot or an underscore.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    if max_bytes is not None:
+        files = files.where(f"length <= {max_bytes}L")
+    return files.selectExpr(
+        "path AS file_path",
+        "modificationTime AS modified_at",
+        "CAST(content AS string) AS content",
+        f"{literal(loaded_at)} AS loaded_at",
+    )
 
-    def listings(condition: str, content: str) -> DataFrame:
-        return files.where(condition).selectExpr(
-            "path AS file_path",
-            "modificationTime AS modified_at",
-            f"{content} AS content",
-            f"{literal(loaded_at)} AS loaded_at",
-        )
 
-    readable = listings(f"length <= {max_bytes}L", "CAST(content AS string)")
-    return readable.union(listings(f"length > {max_bytes}L", "''"))
+def large_file_lines(spark: SparkSession, folder: str, pattern: str, over_bytes: int) -> DataFrame:
+    """The non-empty lines of the matching files over ``over_bytes``, each read in several splits.
+
+    ``split`` is the offset at which a line's split begins, and ``position`` goes up by one from
+    line to line within it. Both hold for one evaluation only, as Spark may split anew each time.
+    """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+    lines = text.where(f"_metadata.file_size > {over_bytes}L").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        "_metadata.file_block_start AS split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    )
+    return derive(lines.where("line != ''"), position="monotonically_increasing_id()")

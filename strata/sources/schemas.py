@@ -26,6 +26,11 @@ class RawTable:
     name: str
     columns: dict[str, str]
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or folder in a folder of raw tables."""
+        return f"{self.name}.parquet"
+
     @property
     def landed_columns(self) -> dict[str, str]:
         return self.columns | {LOADED_AT: "timestamp"}

@@ -1,32 +1,35 @@
 """Append-only folders whose batches appear whole or not at all."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from strata.files import Files
 from strata.functions.sql import ddl, quote
-from strata.lake.files import Files
-from strata.operators.frames import empty_frame
+from strata.operators.frames import empty_frame, observed
 
 BATCH_PREFIX = "batch="
 DRAFT_PREFIX = "_draft-"
 NOTE = "_note.json"
 
+PARQUET_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Ids and times hardly repeat. Giving up on their dictionaries early makes writing faster.
+    "parquet.dictionary.page.size": str(32 << 10),
+}
+
 
 def write_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), /, **metrics: str
 ) -> dict:
     """Write into a draft and return the SQL aggregates ``metrics``, taken in the same pass."""
-    observation = Observation()
-    if metrics:
-        df = df.observe(observation, *(F.expr(f"{s} AS {quote(n)}") for n, s in metrics.items()))
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    df, results = observed(df, **metrics)
+    writer = df.write.options(**PARQUET_OPTIONS)
     writer.parquet(path, mode="append", partitionBy=list(partition_by) or None)
-    return observation.get if metrics else {}
+    return results()
 
 
 def read_parquet(
@@ -41,6 +44,11 @@ def read_parquet(
     return reader.option("basePath", base).parquet(*paths).selectExpr(*map(quote, columns))
 
 
+def parse_time(text: str | None) -> datetime | None:
+    """A time as notes hold it, in ISO form."""
+    return datetime.fromisoformat(text) if text else None
+
+
 @dataclass(frozen=True)
 class Batch:
     """A published batch; number 0 with an empty note stands for none."""
@@ -53,11 +61,6 @@ class Batch:
         return parse_time(self.note.get(name))
 
 
-def parse_time(text: str | None) -> datetime | None:
-    """A time as notes hold it, in ISO form."""
-    return datetime.fromisoformat(text) if text else None
-
-
 @dataclass(frozen=True)
 class BatchLog:
     """A folder of numbered batches, each some Parquet files and a small JSON note.
@@ -87,6 +90,14 @@ class BatchLog:
     def last(self) -> Batch:
         return self.get(self.next_number() - 1)
 
+    def after(self, number: int) -> list[Batch]:
+        """The batches published after that one, in order."""
+        return [self.get(later) for later in self.numbers() if later > number]
+
+    def newest_first(self) -> Iterator[Batch]:
+        """All batches backwards; a note is read only when its turn comes."""
+        return map(self.get, reversed(self.numbers()))
+
     def draft(self) -> str:
         """A new hidden folder to write the next batch to."""
         folder = f"{self.path}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
@@ -95,12 +106,16 @@ class BatchLog:
 
     def abandoned_drafts(self) -> list[str]:
         """Drafts that were never published; meaningful while no job is running."""
-        children = self.files.children(self.path, hidden=True)
-        return [path for name, path in children.items() if name.startswith(DRAFT_PREFIX)]
+        names = self.files.children(self.path, hidden=True)
+        return [f"{self.path}/{name}" for name in names if name.startswith(DRAFT_PREFIX)]
+
+    def publish(self, draft: str, number: int | None = None, /, **note: object) -> Batch:
+        """Make a draft a batch, by default the next; ``note`` holds JSON values and times.
 
-    def publish(self, draft: str, /, **note: object) -> Batch:
-        """Make a draft the next batch; ``note`` holds JSON values and times."""
-        number = self.next_number()
+        A job that builds on the last batch names the ``number`` after it. If another run has
+        published meanwhile, this then fails instead of undoing that run's work.
+        """
+        number = number or self.next_number()
         note = {name: v.isoformat() if isinstance(v, datetime) else v for name, v in note.items()}
         self.files.write_json(f"{draft}/{NOTE}", note)
         self.files.publish(draft, self.folder(number))
@@ -112,6 +127,10 @@ class BatchLog:
         counted = write_parquet(df, draft, partition_by, rows="count(*)")
         return self.publish(draft, columns=dict(df.dtypes), **counted, **note)
 
+    def keep(self, df: DataFrame, partition_by: Sequence[str] = (), /, **note: object) -> DataFrame:
+        """Append a batch and return its rows as they are stored."""
+        return self.read(self.append(df, partition_by, **note))
+
     def read(self, *batches: Batch) -> DataFrame:
         """The rows of these appended batches, or of all, with the columns of the last one."""
         numbers = [batch.number for batch in batches] or self.numbers()

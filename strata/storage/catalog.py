@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from strata.functions.sql import ddl, literal, quote, quote_all
-from strata.lake.tables import BUCKET, NULL_FOLDER, StoredTable
+from strata.storage.tables import BUCKET, NULL_FOLDER, StoredTable
 
 OWNER_COMMENT = "Maintained by strata"
 

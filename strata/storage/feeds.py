@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.sql import literal
-from strata.lake.batches import Batch, BatchLog, read_parquet, write_parquet
 from strata.operators.changes import OPERATIONS
 from strata.operators.frames import derive, union_all
+from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
 
 
 @dataclass(frozen=True)
@@ -53,23 +53,36 @@ class Feeds:
 
     log: BatchLog
 
-    def publish(self, draft: str, run_id: str, feeds: dict[str, Feed], states: dict) -> Batch:
-        """Release the ``feeds`` written to ``draft`` along with the ``states`` of all tables."""
-        described = {name: {"columns": f.columns, "counts": f.counts} for name, f in feeds.items()}
-        return self.log.publish(draft, run_id=run_id, feeds=described, tables=states)
+    def publish(
+        self, draft: str, previous: Batch, run_id: str, feeds: dict[str, Feed], states: dict
+    ) -> Batch:
+        """Release the ``feeds`` in ``draft`` and the new ``states`` of the tables they belong to.
+
+        Other tables keep the state that they have in ``previous``, the run this one started from.
+        """
+        return self.log.publish(
+            draft,
+            previous.number + 1,
+            run_id=run_id,
+            feeds={name: {"columns": f.columns, "counts": f.counts} for name, f in feeds.items()},
+            tables=previous.note.get("tables", {}) | states,
+        )
 
-    def table_states(self) -> dict[str, dict]:
-        """What the last completed run saved for each table."""
-        return self.log.last().note.get("tables", {})
+    def state(self, table: str, run: Batch | None = None) -> dict:
+        """What a completed run, by default the last, saved for a table."""
+        return (run or self.log.last()).note.get("tables", {}).get(table, {})
 
     def of_run(self, run_id: str) -> Batch:
         """The last batch published under ``run_id``."""
-        for number in reversed(self.log.numbers()):
-            batch = self.log.get(number)
+        for batch in self.log.newest_first():
             if batch.note["run_id"] == run_id:
                 return batch
         raise LookupError(f"No Gold run was published as {run_id!r}")
 
+    def after(self, table: str, number: int) -> list[Batch]:
+        """The runs after batch ``number`` that have a feed of this table."""
+        return [batch for batch in self.log.after(number) if table in batch.note["feeds"]]
+
     def feed(self, table: str, batch: Batch) -> Feed | None:
         """A run's feed of a table, or None if the run left the table alone."""
         described = batch.note["feeds"].get(table)

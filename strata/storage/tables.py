@@ -6,12 +6,13 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from strata.functions.hashing import bucket_of
 from strata.functions.sql import literal, quote
-from strata.lake.batches import Batch, BatchLog, read_parquet, write_parquet
 from strata.operators.changes import changed_keys, split_feed, upsert_rows
 from strata.operators.frames import derive
 from strata.operators.joins import with_keys
 from strata.operators.schemas import column_changes, require_columns
+from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,10 @@ class Layout:
     def folder_columns(self) -> tuple[str, ...]:
         return self.partition_by or (BUCKET,)
 
+    def bucket(self, columns: Mapping[str, str], buckets: int) -> str:
+        """The expression for a row's bucket in a table with these column types."""
+        return bucket_of({name: columns[name] for name in self.placed_by}, buckets)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -89,6 +94,10 @@ class StoredTable:
         """The current partitions that were written after ``version``."""
         return {name for name, number in self.partitions.items() if number > version}
 
+    def differing_from(self, other: "StoredTable") -> set[str]:
+        """The partitions whose files this version doesn't share with another."""
+        return {name for name, _ in self.partitions.items() - other.partitions.items()}
+
     def location(self, partition: str) -> str:
         return f"{self.log.folder(self.partitions[partition])}/{partition}"
 
@@ -106,7 +115,7 @@ class StoredTable:
         if not (divided and set(self.layout.placed_by) <= set(columns)):
             return None
         values = {name: quote(name) for name in self.layout.partition_by}
-        values = values or {BUCKET: _bucket(self.layout, self.columns, self.buckets)}
+        values = values or {BUCKET: self.layout.bucket(self.columns, self.buckets)}
         folders = (
             f"concat({literal(name + '=')}, coalesce(CAST({sql} AS string), '{NULL_FOLDER}'))"
             for name, sql in values.items()
@@ -137,12 +146,14 @@ class StoredTable:
     ) -> "StoredTable":
         """Replace the partitions where ``touching`` belongs with ``change`` of their rows.
 
-        A partition left without rows leaves the table. If there is none to touch, nothing is
-        written.
+        A partition left without rows leaves the table. If there is none to touch, only the
+        ``note`` is written, if there is one.
         """
         touched = self.partitions_for(touching)
         if not touched and self.placement(touching.columns):
-            return self
+            if not note:
+                return self
+            return replace(self, batch=self.log.publish(self.log.draft(), **self.note | note))
         rows = change(self.read(touched))
         retyped = any(self.columns.get(name, kind) != kind for name, kind in rows.dtypes)
         if retyped or self.wanted_buckets not in (None, self.buckets):
@@ -198,18 +209,18 @@ class StoredTable:
     ) -> "StoredTable":
         columns, folder_columns = dict(rows.dtypes), self.layout.folder_columns
         if not self.layout.partition_by:
-            rows = derive(rows, **{BUCKET: _bucket(self.layout, columns, buckets)})
+            rows = derive(rows, **{BUCKET: self.layout.bucket(columns, buckets)})
         if self.layout.partition_by or buckets > 1:
             # This gives a small partition a single file and spreads a hot one over many tasks.
             rows = rows.hint("rebalance", *folder_columns)
-        draft = self.log.draft()
+        draft, number = self.log.draft(), self.log.next_number()
         write_parquet(rows, draft, folder_columns)
         written = self._partitions_in(draft)
         if kept.keys() & written:
             raise RuntimeError(f"Rows for {self.log.path} changed while they were being merged")
-        partitions = kept | dict.fromkeys(written, self.log.next_number())
+        partitions = kept | dict.fromkeys(written, number)
         batch = self.log.publish(
-            draft, **note, columns=columns, buckets=buckets, partitions=partitions
+            draft, number, **note, columns=columns, buckets=buckets, partitions=partitions
         )
         return replace(self, batch=batch)
 
@@ -235,9 +246,3 @@ def read_for_keys(tables: Sequence[StoredTable | DataFrame], keys: DataFrame) ->
         return table.read(found[placement])
 
     return [with_keys(pruned(t) if isinstance(t, StoredTable) else t, keys) for t in tables]
-
-
-def _bucket(layout: Layout, columns: Mapping[str, str], buckets: int) -> str:
-    # Hashes depend on the type, so keys are cast to the table's before they are looked up.
-    values = ", ".join(f"try_cast({quote(name)} AS {columns[name]})" for name in layout.placed_by)
-    return f"CAST(pmod(xxhash64({values}), {buckets}) AS int)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.sql import ddl
-from strata.lake.layout import Lake
+from strata.lake import Lake
 from strata.sources.schemas import RawTable
 
 # Matches the loads in a Bronze folder, but not the drafts that are still being written.

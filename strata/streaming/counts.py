@@ -5,15 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.sql import quote
 from strata.functions.times import utc_date
-from strata.lake.batches import Batch
-from strata.lake.layout import Lake
-from strata.lake.tables import Layout, StoredTable
+from strata.lake import Lake
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import without_keys
 from strata.operators.quality import offending_rows, validate
 from strata.plans import silver, silver_rules
 from strata.plans.silver import SilverTable
 from strata.sources.schemas import API_PAGES, LOADED_AT
+from strata.storage.batches import Batch
+from strata.storage.tables import Layout, StoredTable
 from strata.streaming.bronze import Pace, read_bronze, start
 
 SCAN_GROUP = ("event_date", "status")
@@ -54,7 +54,10 @@ def _distinct_scans(pages: DataFrame) -> DataFrame:
     events = silver.TRACKING_EVENTS.clean(pages)
     day = utc_date("event_timestamp")
     scans = events.where("event_id IS NOT NULL AND event_timestamp IS NOT NULL").selectExpr(
-        f"{day} AS event_date", "upper(status) AS status", "event_id", f"trunc({day}, 'MM') AS month"
+        f"{day} AS event_date",
+        "upper(status) AS status",
+        "event_id",
+        f"trunc({day}, 'MM') AS month",
     )
     return scans.distinct()
 
@@ -70,7 +73,8 @@ def _violation_counts(lake: Lake, table: SilverTable) -> StoredTable:
 
 def arrival_checks(lake: Lake, table: SilverTable) -> DataFrame:
     """The result so far of each row-level rule of ``table``, for each load."""
-    return derive(_violation_counts(lake, table).read(), status="if(violations = 0, 'PASS', 'FAIL')")
+    counts = _violation_counts(lake, table).read()
+    return derive(counts, status="if(violations = 0, 'PASS', 'FAIL')")
 
 
 def follow_checks(lake: Lake, table: SilverTable, pace: Pace = Pace()) -> StreamingQuery:

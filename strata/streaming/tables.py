@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.jobs.gold import silver_to_gold
 from strata.jobs.run import Run
-from strata.jobs.silver import record_changes, write_table
-from strata.lake.layout import Lake
+from strata.jobs.silver import merge_rows
+from strata.lake import Lake
 from strata.plans import gold, silver
 from strata.plans.gold import GoldTable
 from strata.plans.silver import SilverTable
@@ -49,9 +49,7 @@ def follow_tables(
             if batch_id > lake.manifest(table).progress.get(position, -1):
                 source = table.source.name
                 raw = batch.where(f"{source} IS NOT NULL").selectExpr(f"{source}.*")
-                merged = write_table(lake, table, raw, run)
-                record_changes(merged, **{position: batch_id})
-                merged.before.tidy()
+                merge_rows(lake, table, raw, run, {position: batch_id}).before.tidy()
 
         side_by_side(lake.spark, merge, silver_tables)
         if gold_tables:
