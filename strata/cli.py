@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import validate
 from strata.jobs.accounts import Change, account_for
@@ -53,15 +53,15 @@ class Call:
     options: argparse.Namespace
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out a command and return the exit code."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Carry out a command, by default in a session of its own, and return the exit code."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("strata").setLevel(logging.INFO)
     try:
         settings = load_settings(options.config, lake=options.lake)
-        spark = session_builder(f"strata {options.command}").getOrCreate()
+        spark = spark or session_builder(f"strata {options.command}").getOrCreate()
         lake = Lake(spark, settings.lake, settings.buckets, settings.database)
         options.action(Call(lake, settings, Run.start(options.run_id), options))
     except SettingsError as error:

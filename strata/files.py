@@ -78,4 +78,8 @@ class Files:
 
     def remove_own(self, folder: str, part: str = "") -> bool:
         """Remove a folder, or ``part`` of it, but only if this very object has made it."""
-        return folder in self._own and self._system.delete(self._path(f"{folder}/{part}"), True)
+        if folder not in self._own:
+            return False
+        path = self._path(f"{folder}/{part}")
+        self._system.cancelDeleteOnExit(path)
+        return self._system.delete(path, True)

@@ -4,7 +4,7 @@ Spark's CSV reader takes one header for all files and accepts unclosed quotes. L
 bring their own header and must be judged one by one, so they are split with these expressions.
 """
 
-from strata.functions.times import parse_plain_time
+from strata.functions.times import DATE, parse_plain_time
 
 # Types of a CSV column from the narrowest to the widest; each admits the values of those before.
 CELL_TYPES = ("empty", "integer", "number", "text")
@@ -76,6 +76,8 @@ def parse_cell(cell: str, kind: str) -> str:
         text = _matching(text, WHOLE_NUMBER)
     elif kind.startswith(("float", "double", "decimal")):
         text = _matching(text, NUMBER)
+    elif kind == "date":
+        text = _matching(text, rf"^({DATE})\z")
     return f"try_cast({text} AS {kind})"
 
 

@@ -1,5 +1,6 @@
 """Names and Python values as Spark SQL text."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timezone
 
@@ -35,7 +36,10 @@ def literal(value: object) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Braces are escaped too, or Spark would replace ${name} with one of its settings.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+    if isinstance(value, float):
+        return f"CAST('{value}' AS double)"
     return str(value)
 
 

@@ -8,6 +8,7 @@ FRACTION = r"(?:\.[0-9]+)?"
 ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 

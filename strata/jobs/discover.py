@@ -9,7 +9,8 @@ from strata.functions.sql import quote
 from strata.jobs.run import Run
 from strata.lake import Lake
 from strata.operators.frames import aggregate, empty_frame
-from strata.session import materialize, side_by_side
+from strata.scratch import materialize
+from strata.session import side_by_side
 from strata.sources import csv_files, csv_lines, discovery
 from strata.sources.csv_lines import CsvFiles
 from strata.sources.landing import list_files

@@ -12,11 +12,11 @@ from strata.jobs.accounts import Change
 from strata.jobs.run import Run
 from strata.lake import Lake
 from strata.operators.changes import affected_groups, change_feed, split_feed
-from strata.operators.frames import derive
+from strata.operators.frames import derive, empty_frame
 from strata.operators.quality import require_unique
 from strata.plans import gold, marts
 from strata.plans.gold import GoldTable
-from strata.storage.feeds import Feed, write_feed
+from strata.storage.feeds import FEED_COLUMNS, Feed, write_feed
 from strata.storage.tables import StoredTable, read_for_keys
 
 logger = logging.getLogger(__name__)
@@ -42,6 +42,12 @@ class Update:
         feed = self.feed.changes() if self.feed else None
         return Change(self.table, self.before, self.after, feed)
 
+    def read_feed(self) -> DataFrame:
+        """The rows of the feed, of which a table that was left alone has none."""
+        if self.feed:
+            return self.feed.read()
+        return empty_frame(self.after.log.spark, {**self.after.columns, **FEED_COLUMNS})
+
     def feed_rows(self, operation: str) -> int:
         return self.feed.counts[operation] if self.feed else 0
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from strata.functions.sql import quote
 from strata.operators.frames import aggregate
 from strata.operators.joins import lookup
-from strata.session import materialize
+from strata.scratch import materialize
 
 
 def shared_value_edges(df: DataFrame, item: str, value: str) -> DataFrame:

@@ -177,6 +177,8 @@ def validate(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> Da
 def offending_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row that breaks a row-level rule, with the rules broken and their worst severity."""
     rules = sorted((rule for rule in rules if rule.judges_rows), key=lambda rule: rule.label)
+    if not rules:
+        return derive(df.limit(0), failed_rules="''", failed_count="0", worst_severity="''")
     labels = ", ".join(f"if({rule.offends}, {literal(rule.label)}, NULL)" for rule in rules)
     gravest_first = sorted(rules, key=lambda rule: SEVERITIES.index(rule.severity))
     severities = " ".join(f"WHEN {r.offends} THEN {literal(r.severity)}" for r in gravest_first)

@@ -5,14 +5,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from strata.functions.sql import array_of, one_of, quote
-from strata.functions.times import MICROS_PER_HOUR
+from strata.functions.sql import array_of, literal, one_of, quote
+from strata.functions.times import MICROS_PER_DAY
 from strata.operators.cleaning import is_soft_deleted, live
 from strata.operators.frames import aggregate, derive, union_all
-from strata.operators.joins import lookup, without_keys
+from strata.operators.joins import without_keys
 from strata.operators.schemas import union_evolving
 from strata.plans.silver import SilverTable
-from strata.session import materialize
+from strata.scratch import materialize
 from strata.sources.schemas import LOADED_AT
 from strata.storage.tables import StoredTable
 
@@ -91,21 +91,26 @@ def _distinct_rows(number: int, table: SilverTable, raw: DataFrame) -> DataFrame
     )
 
 
-def late_arrivals(raw: DataFrame, column: str) -> DataFrame:
-    """The rows that a high watermark on ``column`` would miss if it were applied at every load.
+def late_arrivals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The rows that a high watermark would miss at each load, for raw tables and their columns.
 
     They are counted by ``overlap_days``: the fewest whole days that extracts would have to reach
     below the watermark to catch them. It is null for rows without a time, which none catches.
     """
-    loads = aggregate(raw, [LOADED_AT], newest=f"max({quote(column)})")
-    # One row per load: this window grows with the calendar, not with the data.
-    watermark = f"""max(newest) OVER (ORDER BY {LOADED_AT}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark"""
-    watermarks = materialize(loads.selectExpr(LOADED_AT, watermark).where("watermark IS NOT NULL"))
-    rows = lookup(raw.select(LOADED_AT, column), watermarks, LOADED_AT, "inner")
-    missed = rows.where(f"({quote(column)} > watermark) IS NOT TRUE")
-    days = f"(unix_micros(watermark) - unix_micros({quote(column)})) DIV {24 * MICROS_PER_HOUR} + 1"
-    return aggregate(derive(missed, overlap_days=days), ["overlap_days"], missed_rows="count(*)")
+    load = ["table_name", LOADED_AT]
+    rows = union_all(
+        raw.selectExpr(f"{literal(name)} AS table_name", LOADED_AT, f"{quote(column)} AS version")
+        for name, (raw, column) in tables.items()
+    )
+    watermark = f"""max(newest) OVER (PARTITION BY table_name ORDER BY {LOADED_AT}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    loads = derive(aggregate(rows, load, newest="max(version)"), watermark=watermark)
+    incremental = rows.join(materialize(loads.where("watermark IS NOT NULL")), load)
+    missed = derive(
+        incremental.where("(version > watermark) IS NOT TRUE"),
+        overlap_days=f"(unix_micros(watermark) - unix_micros(version)) DIV {MICROS_PER_DAY} + 1",
+    )
+    return aggregate(missed, ["table_name", "overlap_days"], missed_rows="count(*)")
 
 
 def row_account(

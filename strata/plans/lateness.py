@@ -13,7 +13,7 @@ from strata.operators.cleaning import live
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import lookup
 from strata.plans.facts import DELAY_DAYS
-from strata.session import materialize
+from strata.scratch import materialize
 
 FEATURES = ["promised", "customer_state", "carrier", "warehouse"]
 
@@ -61,8 +61,9 @@ def predict_lateness(features: DataFrame, cutoff: datetime) -> DataFrame:
     # Orders that look alike become one weighted example, so the optimizer's passes stay short.
     training = materialize(aggregate(completed, [*FEATURES, "is_late"], orders="count(*)"))
     upcoming = features.where(f"purchased >= {limit}")
-    examples, late = aggregate(training, total="sum(orders)", late="sum(orders * is_late)").first()
-    if examples and 0 < late < examples:
+    totals = aggregate(training, examples="sum(orders)", late="sum(orders * is_late)")
+    examples, late = totals.fillna(0).first()
+    if 0 < late < examples:
         hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=WEIGHTS)
         regression = LogisticRegression(
             labelCol="is_late",

@@ -11,7 +11,7 @@ from strata.operators.components import connected_components, shared_value_edges
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import join_keys, lookup, with_keys
 from strata.plans.marts import LATE_ITEMS
-from strata.session import materialize
+from strata.scratch import materialize
 
 UNFULFILLED = ("CANCELED", "UNAVAILABLE")
 

@@ -11,7 +11,7 @@ from strata.operators.frames import summary_frame
 from strata.plans import gold, marts
 from strata.plans.gold import GoldTable
 from strata.queries.history import History
-from strata.queries.replay import AS_OF, advance_gold, gold_lake, scratch_lake
+from strata.queries.replay import AS_OF, advance_gold, passing_lake, raw_inputs, scratch_lake
 
 
 def _written(
@@ -91,7 +91,8 @@ def shipment_delivery_daily(spark: SparkSession, folder: str, as_of: datetime =
 def silver_to_gold_full(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build the whole star schema for the first time; rows, feed and control total per table."""
     history = History(spark, folder)
-    built = advance_gold(gold_lake(history, gold.TABLES), history, gold.TABLES, as_of)
+    with passing_lake(history, raw_inputs()) as lake:
+        built = advance_gold(lake, history, gold.TABLES, as_of)
     return summary_frame(
         spark,
         [

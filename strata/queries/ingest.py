@@ -5,18 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.functions.sql import literal
 from strata.jobs import land
 from strata.jobs.discover import discover_tables
 from strata.jobs.extract import Extract, extract_database
 from strata.jobs.run import Run
 from strata.lake import Lake
 from strata.operators.cleaning import keep_latest
-from strata.operators.frames import derive, summary_frame, union_all
+from strata.operators.frames import derive, summary_frame
 from strata.plans import audits
 from strata.queries.history import History
-from strata.queries.replay import CUTOFFS, scratch_lake
-from strata.session import materialize, side_by_side
+from strata.queries.replay import CUTOFFS, passing_lake, scratch_lake
+from strata.scratch import materialize
+from strata.session import side_by_side
 from strata.sources import api_pages, csv_files, csv_lines, schemas
 from strata.sources.database import is_new, load_source_tables
 from strata.sources.schemas import RawTable
@@ -32,12 +32,13 @@ def db_to_bronze(
     """
     history, config = History(spark, folder), load_source_tables()
     tables = [table for table in schemas.RAW_TABLES if table.name in config]
-    lake, spans = scratch_lake(history, tables), history.split(cutoffs)
+    spans = history.split(cutoffs)
     extracts: dict[str, list[Extract]] = {table.name: [] for table in tables}
-    for span in spans:
-        visible = {table.name: history.before(span.end).raw(table) for table in tables}
-        for extract in extract_database(lake, visible, Run.start(), config):
-            extracts[extract.table_name].append(extract)
+    with passing_lake(history, tables) as lake:
+        for span in spans:
+            visible = {table.name: history.before(span.end).raw(table) for table in tables}
+            for extract in extract_database(lake, visible, Run.start(), config):
+                extracts[extract.table_name].append(extract)
 
     def account(table: RawTable) -> list[tuple]:
         runs, column = extracts[table.name], config[table.name].incremental_column
@@ -63,13 +64,13 @@ def db_to_bronze(
 def bronze_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """For each database table, how many rows each day of ``overlap_days`` would save from loss."""
     history, config = History(spark, folder), load_source_tables()
-
-    def profile(table: RawTable) -> DataFrame:
-        late = audits.late_arrivals(history.raw(table), config[table.name].incremental_column)
-        return late.selectExpr(f"{literal(table.name)} AS table_name", "*")
-
-    tables = [table for table in schemas.RAW_TABLES if table.name in config]
-    return union_all(side_by_side(spark, profile, tables))
+    return audits.late_arrivals(
+        {
+            table.name: (history.raw(table), config[table.name].incremental_column)
+            for table in schemas.RAW_TABLES
+            if table.name in config
+        }
+    )
 
 
 def _landing_area(spark: SparkSession, folder: str) -> tuple[Lake, DataFrame]:

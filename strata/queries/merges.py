@@ -11,7 +11,7 @@ from strata.plans import audits, silver
 from strata.plans.facts import PURCHASE_CALENDAR
 from strata.queries.history import History
 from strata.queries.replay import CUTOFF, scratch_lake
-from strata.session import materialize
+from strata.scratch import materialize
 from strata.storage.tables import DEFAULT_BUCKETS, Layout
 
 ORDERS_BY_MONTH = Layout(("order_id",), partition_by=("purchase_year", "purchase_month"))

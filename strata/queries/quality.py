@@ -16,7 +16,8 @@ from strata.plans.gold import GoldTable
 from strata.plans.silver import SilverTable
 from strata.queries.history import History
 from strata.queries.replay import scratch_lake, sources_of
-from strata.session import materialize, side_by_side
+from strata.scratch import materialize
+from strata.session import side_by_side
 
 CHECK = ("rule", "subject", "severity")
 

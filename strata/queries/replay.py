@@ -1,6 +1,7 @@
 """Replaying a folder's load history through the jobs, in a lake of its own."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from math import ceil
 
@@ -14,7 +15,8 @@ from strata.plans import gold
 from strata.plans.gold import GoldTable
 from strata.plans.silver import SilverTable
 from strata.queries.history import History
-from strata.session import scratch_folder, side_by_side
+from strata.scratch import Scratch
+from strata.session import side_by_side
 from strata.sources.schemas import RawTable
 
 # The default calendar of the queries. Each takes these as keyword arguments.
@@ -24,20 +26,27 @@ AS_OF = datetime(2018, 9, 1, tzinfo=timezone.utc)
 CUTOFF = datetime(2018, 8, 1, tzinfo=timezone.utc)
 CUTOFFS = (datetime(2018, 6, 1, tzinfo=timezone.utc), CUTOFF)
 
+# Scratch tables get one hash bucket for this much raw data.
 BUCKET_BYTES = 256 << 20
 
 
 def scratch_lake(
-    history: History, tables: Iterable[RawTable], fewest_buckets: int = 1, as_bronze: bool = False
+    history: History, tables: Sequence[RawTable], fewest_buckets: int = 1, as_bronze: bool = False
 ) -> Lake:
     """An empty lake in shared scratch space, with buckets to suit the largest of ``tables``.
 
     With ``as_bronze`` the raw tables serve as its Bronze layer where they lie.
     """
-    files, paths = Files(history.spark, history.folder), {t.name: history.path(t) for t in tables}
-    buckets = max(fewest_buckets, *(ceil(files.size(p) / BUCKET_BYTES) for p in paths.values()))
-    root = scratch_folder(history.spark)
-    return Lake(history.spark, root, buckets, bronze_folders=paths if as_bronze else None)
+    folders = {table.name: history.path(table) for table in tables} if as_bronze else None
+    buckets = max(fewest_buckets, _buckets_for(history, tables))
+    return Lake(history.spark, Scratch(history.spark).folder, buckets, bronze_folders=folders)
+
+
+@contextmanager
+def passing_lake(history: History, tables: Sequence[RawTable]) -> Iterator[Lake]:
+    """A scratch lake for a query that returns only a summary, so that it can go at once."""
+    with Scratch(history.spark) as scratch:
+        yield Lake(history.spark, scratch.folder, _buckets_for(history, tables))
 
 
 def sources_of(tables: Iterable[SilverTable]) -> list[RawTable]:
@@ -63,6 +72,11 @@ def advance_gold(
     return silver_to_gold(lake, Run.start(), as_of, tables)
 
 
-def gold_lake(history: History, tables: Sequence[GoldTable]) -> Lake:
-    """An empty lake sized for these Gold tables."""
-    return scratch_lake(history, sources_of(gold.silver_inputs(tables)))
+def raw_inputs(tables: Sequence[GoldTable] = gold.TABLES) -> list[RawTable]:
+    """The raw tables behind these Gold tables."""
+    return sources_of(gold.silver_inputs(tables))
+
+
+def _buckets_for(history: History, tables: Sequence[RawTable]) -> int:
+    files = Files(history.spark, history.folder)
+    return max(1, *(ceil(files.size(history.path(table)) / BUCKET_BYTES) for table in tables))

@@ -1,5 +1,6 @@
 """Silver: the cleaned current rows of each table, and the manifest of their changes."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from strata.functions.sql import in_utc, quote
 from strata.jobs import silver as job
 from strata.jobs.run import Run
 from strata.lake import Lake
-from strata.operators.frames import aggregate, summary_frame, union_all
+from strata.operators.frames import summary_frame, union_all
 from strata.operators.manifest import net_operations
 from strata.plans import gold, silver
 from strata.plans.silver import SilverTable
 from strata.queries.history import History
-from strata.queries.replay import CUTOFF, land, scratch_lake, sources_of
+from strata.queries.replay import CUTOFF, land, passing_lake, raw_inputs, scratch_lake, sources_of
 from strata.session import side_by_side
 
 SAVED_WATERMARK = datetime(2018, 7, 21, tzinfo=timezone.utc)
@@ -88,12 +89,12 @@ def silver_tracking_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Maintain all Silver tables over two runs; rows read, keys changed and rows stored by each."""
-    history, sources = History(spark, folder), sources_of(silver.TABLES)
-    lake, rows = scratch_lake(history, sources), []
-    for run_no, loads in enumerate(history.split([cutoff]), start=1):
-        run = Run.start()
-        land(lake, loads, sources, run)
-        rows += [(run_no, *result) for result in job.bronze_to_silver(lake, run)]
+    history, sources, rows = History(spark, folder), sources_of(silver.TABLES), []
+    with passing_lake(history, sources) as lake:
+        for run_no, loads in enumerate(history.split([cutoff]), start=1):
+            run = Run.start()
+            land(lake, loads, sources, run)
+            rows += [(run_no, *result) for result in job.bronze_to_silver(lake, run)]
     return summary_frame(
         spark,
         rows,
@@ -123,17 +124,18 @@ def silver_restart(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF)
     )
 
 
-def _with_manifest(spark: SparkSession, folder: str) -> Lake:
-    """A lake whose manifest has a run for every load of the tables that Gold reads."""
-    history, tables = History(spark, folder), gold.silver_inputs()
-    lake = scratch_lake(history, sources_of(tables))
-    side_by_side(spark, lambda t: job.backfill_manifest(lake, t, history.raw(t.source)), tables)
-    return lake
+def _backfill(lake: Lake, history: History, tables: Sequence[SilverTable]) -> None:
+    """Give the manifest of these tables a run for every load."""
+    side_by_side(
+        lake.spark, lambda t: job.backfill_manifest(lake, t, history.raw(t.source)), tables
+    )
 
 
 def change_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that each load touched, as UPSERT or DELETE, with up to two key columns as text."""
-    lake = _with_manifest(spark, folder)
+    history = History(spark, folder)
+    lake = scratch_lake(history, raw_inputs())
+    _backfill(lake, history, gold.silver_inputs())
 
     def entries(table: SilverTable) -> DataFrame:
         first, second = [*map(quote, table.keys), "NULL"][:2]
@@ -152,26 +154,22 @@ def change_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_since_watermark(
-    spark: SparkSession, folder: str, watermark: datetime = SAVED_WATERMARK
+    spark: SparkSession,
+    folder: str,
+    watermark: datetime = SAVED_WATERMARK,
+    table_names: Sequence[str] = (),
 ) -> DataFrame:
-    """What Gold has yet to consume of each table, and where its watermark would move."""
-    lake = _with_manifest(spark, folder)
-    manifests = {table: lake.manifest(table) for table in gold.silver_inputs()}
-    changes = (manifest.newest_change for manifest in manifests.values())
-    following = max(filter(None, [in_utc(watermark), *changes]))
-
-    def pending(table: SilverTable) -> tuple:
-        counts = aggregate(
-            net_operations(manifests[table].since(watermark), table.keys),
-            pending_rows="coalesce(sum(entries), 0)",
-            changed_keys="count(*)",
-            deleted_keys="count_if(operation = 'DELETE')",
-        )
-        return table.name, *counts.first(), following
-
+    """What Gold has yet to consume of each table or the named ones, and its next watermark."""
+    history = History(spark, folder)
+    tables = [silver.table_named(name) for name in table_names] or gold.silver_inputs()
+    with passing_lake(history, sources_of(tables)) as lake:
+        _backfill(lake, history, tables)
+        pending = side_by_side(spark, lambda t: lake.manifest(t).pending(watermark), tables)
+        newest = [lake.manifest(table).newest_change for table in tables]
+    following = max(filter(None, [in_utc(watermark), *newest]))
     return summary_frame(
         spark,
-        side_by_side(spark, pending, manifests),
+        [(table.name, *counts, following) for table, counts in zip(tables, pending)],
         """table_name string, pending_rows bigint, changed_keys bigint, deleted_keys bigint,
         next_watermark timestamp""",
     )

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.jobs.run import Run
 from strata.lake import Lake
 from strata.plans import gold, silver
+from strata.plans.gold import GoldTable
 from strata.queries.history import History
 from strata.queries.replay import AS_OF, CUTOFF, land, scratch_lake
 from strata.sources import schemas
@@ -34,6 +35,12 @@ def _streamed(
     return lake
 
 
+def _gold_rows(lake: Lake, history: History, table: GoldTable) -> DataFrame:
+    """A stream that never saw a file hasn't created its tables."""
+    stored = lake.gold(table)
+    return stored.read() if stored.exists else history.gold(table, AS_OF).limit(0)
+
+
 def stream_orders_upsert(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Silver orders, each with the number of raw rows seen, which shows any file taken twice."""
     lake = _streamed(History(spark, folder), [schemas.ORDERS], tables.follow_orders, cutoff)
@@ -45,16 +52,16 @@ def stream_delivery_status(
     spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Every parcel's status, location and delay flags, from a stream of carrier pages."""
-    follow = partial(tables.follow_deliveries, as_of=as_of)
-    lake = _streamed(History(spark, folder), [schemas.API_PAGES], follow, cutoff)
-    return lake.gold(gold.FACT_SHIPMENT_DELIVERY).read()
+    history, follow = History(spark, folder), partial(tables.follow_deliveries, as_of=as_of)
+    lake = _streamed(history, [schemas.API_PAGES], follow, cutoff)
+    return _gold_rows(lake, history, gold.FACT_SHIPMENT_DELIVERY)
 
 
 def stream_sales_daily(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The daily sales mart, from streams of orders and order items."""
-    sources = [schemas.ORDERS, schemas.ORDER_ITEMS]
-    lake = _streamed(History(spark, folder), sources, tables.follow_sales, cutoff)
-    return lake.gold(gold.FACT_SALES_DAILY).read()
+    history, sources = History(spark, folder), [schemas.ORDERS, schemas.ORDER_ITEMS]
+    lake = _streamed(history, sources, tables.follow_sales, cutoff)
+    return _gold_rows(lake, history, gold.FACT_SALES_DAILY)
 
 
 def stream_tracking_event_counts(

@@ -1,15 +1,11 @@
-"""The Spark session, its shared scratch space, and running independent jobs side by side."""
+"""The Spark session, and running independent jobs side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from strata.files import Files
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,6 +21,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A run has several hundred stages; with the default of 100, their code is compiled repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Counts observed during a write arrive through this queue, which drops events when full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 
 
@@ -33,34 +31,6 @@ def session_builder(name: str = "strata") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder that lasts as long as the application."""
-    parent = shared_folder(spark).rstrip("/")
-    folder = f"{parent}/strata-{uuid.uuid4().hex}"
-    Files(spark, parent).make_temporary(folder)
-    return folder
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage, which outlives any executor, and read it back."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -6,6 +6,8 @@ from strata.functions.sql import ddl, literal
 from strata.operators.frames import aggregate, derive
 from strata.sources.schemas import API_PAGE, LOADED_AT
 
+PARCEL_IDS = ("vendor_shipment_id", "tracking_number")
+
 # Spark's JSON parser accepts these departures from the standard unless told otherwise.
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -19,14 +21,16 @@ def parse_responses(listings: DataFrame) -> DataFrame:
     """
     # The parser stops after the first value and would overlook whatever follows it. Parsed as
     # the first element of a list, the text is one whole document only if the end marker is second.
-    wrapped = """concat('{"_documents":[', content, ',{"_end":true}]}')"""
+    # The marker is the text's own hash, which the text can't imitate.
+    marker = "md5(content)"
+    wrapped = f"""concat('{{"_documents":[', content, ',{{"_end":"', {marker}, '"}}]}}')"""
     schema = f"_documents array<struct<{ddl(API_PAGE)}, _end string>>, _corrupt_record string"
     parsed = derive(
         listings.where("endswith(file_path, '.json')"),
         parsed=f"from_json({wrapped}, {literal(schema)}, {STRICT_JSON})",
     )
-    is_whole = r"""content RLIKE r'^[ \t\r\n]*+\{' AND parsed._corrupt_record IS NULL
-        AND array_size(parsed._documents) = 2 AND get(parsed._documents, 1)._end = 'true'"""
+    is_whole = rf"""content RLIKE r'^[ \t\r\n]*+[{{]' AND parsed._corrupt_record IS NULL
+        AND array_size(parsed._documents) = 2 AND get(parsed._documents, 1)._end = {marker}"""
     judged = derive(
         parsed,
         page="get(parsed._documents, 0)",
@@ -66,21 +70,23 @@ def response_summary(responses: DataFrame) -> DataFrame:
     )
 
 
+def _entries(pages: DataFrame, *fields: str) -> DataFrame:
+    """Some fields of every entry. Exploding the list itself would read all fields from storage."""
+    lists = ", ".join(f"data.{name}" for name in fields)
+    return pages.selectExpr(f"inline(arrays_zip({lists})) AS ({', '.join(fields)})", LOADED_AT)
+
+
 def parcel_entries(pages: DataFrame) -> DataFrame:
     """One row per entry of a page: a parcel's status at the time of the response."""
-    entries = pages.selectExpr("explode(data) AS entry", LOADED_AT)
-    return entries.selectExpr("entry.*", LOADED_AT).drop("tracking_events")
+    return _entries(pages, *PARCEL_IDS, "carrier", "status", "estimated_delivery", "last_updated")
 
 
 def tracking_events(pages: DataFrame) -> DataFrame:
     """One row per scan listed in an entry, with the ids of its parcel."""
-    entries = pages.selectExpr("explode(data) AS entry", LOADED_AT)
-    events = entries.selectExpr(
-        "entry.vendor_shipment_id", "entry.tracking_number", "entry.tracking_events", LOADED_AT
-    ).selectExpr("*", "explode(tracking_events) AS event")
+    entries = _entries(pages, *PARCEL_IDS, "tracking_events")
+    events = entries.selectExpr("*", "explode(tracking_events) AS event")
     return events.selectExpr(
-        "vendor_shipment_id",
-        "tracking_number",
+        *PARCEL_IDS,
         "event.event_id",
         "event.status",
         "event.timestamp AS event_timestamp",

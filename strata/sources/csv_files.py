@@ -48,7 +48,7 @@ def decide_actions(files: CsvFiles, ledger: DataFrame) -> DataFrame:
     It is skipped if its hash is that of the path's last loaded version, which is the previous
     sound listing here or else the one saved in ``ledger``. That one isn't parsed again.
     """
-    unseen = without_keys(files.lines, ledger.select("file_path", "sha256"))
+    unseen = files.lines(lambda rows: without_keys(rows, ledger.select("file_path", "sha256")))
     fits = f"({csv_text.field_count('line')} <= width) IS TRUE AS fits"
     checked = aggregate(
         files.versions.unionByName(unseen.selectExpr(*VERSION_KEY, fits), allowMissingColumns=True),
@@ -85,7 +85,7 @@ def read_records(files: CsvFiles, chosen: DataFrame) -> DataFrame:
     a file without data shows its columns. Short lines are filled with nulls, and of a repeated
     name the first column counts. A file that has changed since it was chosen gives nothing.
     """
-    lines = with_keys(files.lines, chosen.select(*VERSION_KEY))
+    lines = files.lines(lambda rows: with_keys(rows, chosen.select(*VERSION_KEY)))
     cells = f"if(line_no = 0, array(), {csv_text.fields('line')})"
     # Binding the cells to a lambda variable splits the line once rather than once per column.
     values = f"""transform(array({cells}), cells -> if(size(cells) = width AND size(names) = width,

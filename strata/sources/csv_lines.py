@@ -1,5 +1,6 @@
 """CSV files as numbered lines, from listings that hold their text or from a folder."""
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from strata.functions import csv_text
 from strata.functions.sql import literal
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import lookup, without_keys
-from strata.session import materialize
+from strata.scratch import materialize
 from strata.sources.landing import WHOLE_FILE_BYTES, large_file_lines, list_files
 
 VERSION_KEY = ("file_path", "loaded_at", "sha256")
@@ -18,34 +19,25 @@ LINE_COLUMNS = (*VERSION_KEY, "width", "names", "places", "line_no", "line")
 # A listing's lines are shuffled in blocks of this many, so that many tasks parse a long text.
 BLOCK_LINES = 1000
 
+# Keeps the rows of the wanted files in any frame that has the columns of VERSION_KEY.
+Choice = Callable[[DataFrame], DataFrame]
+
 
 class CsvFiles(NamedTuple):
-    """Listed CSV files: ``versions`` has a row for each, ``lines`` one for each non-empty line.
+    """Listed CSV files: a row for each in ``versions``, and the non-empty ``lines`` of a choice.
 
     The header is line 0. Every line carries the header's ``width``, its distinct ``names`` and
-    the ``places``, from 1, where these first occur. Spark applies a choice among the files before
-    it splits their text, so files that aren't wanted are only hashed.
+    the ``places``, from 1, where these first occur. Files that aren't chosen are only hashed.
     """
 
     versions: DataFrame
-    lines: DataFrame
+    lines: Callable[[Choice], DataFrame]
 
 
 def from_listings(listings: DataFrame) -> CsvFiles:
     """The ``.csv`` files among listings with ``file_path``, ``loaded_at`` and ``content``."""
     files = derive(listings.where("endswith(file_path, '.csv')"), sha256="sha2(content, 256)")
-    # As the output of a generator the lines are split once, however often they are used below.
-    split = files.selectExpr(*VERSION_KEY, f"explode(array({csv_text.lines('content')})) AS lines")
-    blocks = split.selectExpr(
-        *VERSION_KEY,
-        "get(lines, 0) AS header",
-        f"""inline(transform(sequence(0, greatest(size(lines) - 1, 0), {BLOCK_LINES}), start ->
-            named_struct('start', start, 'block', slice(lines, start + 1, {BLOCK_LINES}))))""",
-    )
-    spread = _read_header(blocks.hint("rebalance", "file_path", "loaded_at", "start"))
-    lines = spread.selectExpr("*", "posexplode(block) AS (position, line)")
-    numbered = derive(lines, line_no="CAST(start + position AS bigint)")
-    return CsvFiles(files.select(*VERSION_KEY), numbered.select(*LINE_COLUMNS))
+    return CsvFiles(files.select(*VERSION_KEY), lambda choose: _split_texts(choose(files)))
 
 
 def from_folder(
@@ -69,7 +61,23 @@ def from_folder(
     if versions.isEmpty():
         return small
     changed = materialize(lookup(lines, without_keys(versions, known), "file_path", "inner"))
-    return CsvFiles(small.versions.union(versions), small.lines.union(_number_lines(changed)))
+    numbered = _number_lines(changed)
+    return CsvFiles(
+        small.versions.union(versions), lambda choose: small.lines(choose).union(choose(numbered))
+    )
+
+
+def _split_texts(files: DataFrame) -> DataFrame:
+    split = files.selectExpr(*VERSION_KEY, f"{csv_text.lines('content')} AS lines")
+    blocks = derive(split, header="get(lines, 0)").selectExpr(
+        *VERSION_KEY,
+        "header",
+        f"""inline(transform(sequence(0, greatest(size(lines) - 1, 0), {BLOCK_LINES}), start ->
+            named_struct('start', start, 'block', slice(lines, start + 1, {BLOCK_LINES}))))""",
+    )
+    spread = _read_header(blocks.hint("rebalance", "file_path", "loaded_at", "start"))
+    lines = spread.selectExpr("*", "posexplode(block) AS (position, line)")
+    return derive(lines, line_no="CAST(start + position AS bigint)").select(*LINE_COLUMNS)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame
 
 from strata.functions import csv_text
-from strata.functions.sql import literal
+from strata.functions.sql import literal, quote
+from strata.functions.times import parse_plain_time
 from strata.operators.frames import aggregate, derive
 from strata.sources.csv_files import LISTING_KEY
 
 COLUMN = ["table_name", "column_name"]
 
-# The types that a CSV column can get, in the order of preference.
-CSV_TYPES = ("bigint", "double", "timestamp", "string")
+# The types that a CSV column can get, in the order of preference, each with the condition that
+# it holds a trimmed cell without loss. Cheap tests come first, as most cells fail most of them.
+IS_NUMERIC = "ascii(cell) BETWEEN ascii('-') AND ascii('9')"
+CSV_TYPES = {
+    "boolean": "length(cell) <= 5 AND cell RLIKE '(?i)^(true|false)$'",
+    "bigint": f"{IS_NUMERIC} AND {csv_text.parse_cell('cell', 'bigint')} IS NOT NULL",
+    "decimal(18,2)": rf"{IS_NUMERIC} AND cell RLIKE r'^-?[0-9]{{1,16}}+(\.[0-9]{{1,2}})?\z'",
+    "double": f"{IS_NUMERIC} AND cell RLIKE r'{csv_text.NUMBER}'",
+    "date": f"octet_length(cell) = 10 AND {csv_text.parse_cell('cell', 'date')} IS NOT NULL",
+    "timestamp": f"octet_length(cell) = 19 AND {parse_plain_time('cell')} IS NOT NULL",
+}
 
 
 def _table_name(file_format: str) -> str:
@@ -59,7 +69,7 @@ def infer_columns(records: DataFrame) -> DataFrame:
 
 def _csv_columns(cells: DataFrame) -> DataFrame:
     present = "nullif(trim(cell), '')"
-    fitting = {f"fits_{kind}": f"count({csv_text.parse_cell('cell', kind)})" for kind in CSV_TYPES}
+    fitting = {kind: f"count_if({holds})" for kind, holds in CSV_TYPES.items()}
     counts = aggregate(
         derive(cells, cell=present),
         COLUMN,
@@ -71,7 +81,7 @@ def _csv_columns(cells: DataFrame) -> DataFrame:
 
     def narrowest(share: float) -> str:
         enough = f"greatest({share} * value_count, 1)"
-        choices = " ".join(f"WHEN fits_{kind} >= {enough} THEN '{kind}'" for kind in CSV_TYPES)
+        choices = " ".join(f"WHEN {quote(kind)} >= {enough} THEN '{kind}'" for kind in CSV_TYPES)
         return f"CASE {choices} ELSE 'string' END"
 
     return derive(counts, data_type=narrowest(1), usual_type=narrowest(0.9)).drop(*fitting)

@@ -11,6 +11,8 @@ from strata.operators.changes import OPERATIONS
 from strata.operators.frames import derive, union_all
 from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
 
+FEED_COLUMNS = {"operation": "string", "run_id": "string", "changed_at": "timestamp"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,7 +28,7 @@ class Feed:
         return not any(self.counts.values())
 
     def read(self) -> DataFrame:
-        """The table's columns, then ``operation``, ``run_id`` and ``changed_at``."""
+        """The table's columns, then ``FEED_COLUMNS``."""
         folders = [] if self.is_empty else [self.folder]
         return read_parquet(self.spark, folders, self.columns, self.folder)
 

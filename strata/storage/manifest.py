@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from strata.functions.sql import in_utc
 from strata.functions.times import from_micros
-from strata.operators.manifest import STAMP_COLUMNS, changed_since
+from strata.operators.frames import aggregate
+from strata.operators.manifest import STAMP_COLUMNS, changed_since, net_operations
 from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
 
 # Hidden within a batch, so that whoever reads the manifest's folder finds only its entries.
@@ -82,6 +83,16 @@ class Manifest:
         root = self.log.path.rpartition("/")[0]
         return changed_since(read_parquet(self.log.spark, folders, columns, root), watermark)
 
+    def pending(self, watermark: datetime | None) -> Row:
+        """Counts of the entries after ``watermark``, their keys, and the keys that end deleted."""
+        counts = aggregate(
+            net_operations(self.since(watermark), list(self.keys)),
+            pending_rows="coalesce(sum(entries), 0)",
+            changed_keys="count(*)",
+            deleted_keys="count_if(operation = 'DELETE')",
+        )
+        return counts.first()
+
     def parents_since(self, watermark: datetime | None) -> DataFrame:
         """The parents that the runs after ``watermark`` recorded, once per run."""
         batches = (batch for batch in self._batches_since(watermark) if batch.note["has_parents"])

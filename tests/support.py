@@ -1,15 +1,20 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.files import Files
 from strata.functions.sql import ddl
+from strata.lake import Lake
 from strata.operators.frames import summary_frame
 from strata.sources.schemas import FILES, RAW_TABLES, RawTable
 
@@ -97,3 +102,49 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
     expected = connection.sql(sql).to_arrow_table()
     assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
     _assert_same_rows(rows_of(actual), _tuples(expected))
+
+
+def files_below(folder: str) -> dict[Path, int]:
+    """Every file below a local folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def reopened(lake: Lake, buckets: int | None = None) -> Lake:
+    """The same lake as a later application sees it, knowing only what is stored."""
+    return Lake(lake.spark, lake.root, buckets or lake.buckets, lake.database)
+
+
+@contextmanager
+def crash_before_publishing(folder: str) -> Iterator[None]:
+    """Expect the enclosed job to die just as it is about to publish below ``folder``."""
+    publish = Files.publish
+
+    def failing(files: Files, draft: str, target: str) -> None:
+        if f"/{folder}/" in target:
+            raise OSError("staged crash")
+        publish(files, draft, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+        patch.setattr(Files, "publish", failing)
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the enclosed block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, the one that was carried out."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
