@@ -14,10 +14,10 @@ def bucket_of(columns: Mapping[str, str], buckets: int) -> str:
     return f"CAST(pmod(xxhash64({values}), {buckets}) AS int)" if buckets > 1 else "0"
 
 
-def fingerprint(columns: Mapping[str, str]) -> str:
+def fingerprint(columns: Mapping[str, str], seed: int = 0) -> str:
     """A 64-bit hash of these columns that also tells which of them are null."""
     parts = [
         f"{quote(name)} IS NULL, " + (f"to_json({quote(name)})" if "map<" in kind else quote(name))
         for name, kind in columns.items()
     ]
-    return f"xxhash64({', '.join(parts)})" if parts else "0L"
+    return f"xxhash64({', '.join([str(seed), *parts])})"

@@ -48,7 +48,7 @@ def state_after_each_load(
     """
     if DELETED_FLAG not in rows.columns:
         return rows.select(*keys, load).distinct()
-    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    ranked = dict.fromkeys([*order, load, DELETED_FLAG])
     current = f"""max(struct({quote_all(ranked)})) OVER (
         PARTITION BY {quote_all(keys)} ORDER BY {quote(load)} ROWS UNBOUNDED PRECEDING)"""
     return keep_latest(rows, [*keys, load], order).selectExpr(

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from strata.functions.hashing import fingerprint
 from strata.functions.sql import array_of, literal, one_of, quote
 from strata.functions.times import MICROS_PER_DAY
 from strata.operators.cleaning import is_soft_deleted, live
@@ -29,7 +30,8 @@ def duplicate_keys(raw: Mapping[SilverTable, DataFrame]) -> DataFrame:
     """
     names = [table.source.name for table in raw]
     key, load = ["table_no", "key"], ["table_no", "key", LOADED_AT]
-    distinct = union_all(_distinct_rows(number, *item) for number, item in enumerate(raw.items()))
+    rows = union_all(_outline(number, *item) for number, item in enumerate(raw.items()))
+    distinct = aggregate(rows, rows.columns, copies="count(*)")
     versions = materialize(
         aggregate(distinct, [*load, "version"], copies="sum(copies)", variants="count(*)")
     )
@@ -42,18 +44,22 @@ def duplicate_keys(raw: Mapping[SilverTable, DataFrame]) -> DataFrame:
         oldest="min(version)",
         newest="max(version)",
     )
-    newest_before = f"""max(newest) OVER (PARTITION BY table_no, key ORDER BY {LOADED_AT}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    # Keys that come only once, as most do, drop out here.
+    in_order = f"PARTITION BY table_no, key ORDER BY {LOADED_AT}"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    loads = derive(
+        loads,
+        newest_before=f"max(newest) OVER ({earlier})",
+        comes_again=f"lead(true) OVER ({in_order})",
+    )
     repeated = aggregate(
-        derive(loads, newest_before=newest_before),
+        loads.where("copies > 1 OR comes_again OR newest_before IS NOT NULL"),
         key,
         key_rows="sum(copies)",
         repeats="sum(copies - variants)",
         conflicting="bool_or(conflicting)",
         late_loads=f"""collect_list(struct({LOADED_AT}, newest_before))
             FILTER (WHERE oldest < newest_before)""",
-    ).where("key_rows > 1")
+    )
     repeated = materialize(repeated)
     late_loads = materialize(repeated.selectExpr(*key, "inline(late_loads)"))
     late = versions.join(late_loads, load).where("version < newest_before")
@@ -75,19 +81,20 @@ def duplicate_keys(raw: Mapping[SilverTable, DataFrame]) -> DataFrame:
     return tables.selectExpr(f"{array_of(names)}[table_no] AS table_name", *tables.columns[1:])
 
 
-def _distinct_rows(number: int, table: SilverTable, raw: DataFrame) -> DataFrame:
-    """A table's distinct cleaned rows with their ``copies``, in a shape that all tables share."""
+def _outline(number: int, table: SilverTable, raw: DataFrame) -> DataFrame:
+    """A table's cleaned rows in a shape that all tables share, with 128 bits for the values."""
     rows = table.clean(raw)
+    values = {name: kind for name, kind in rows.dtypes if name not in table.required}
     texts = (f"CAST({quote(name)} AS string)" for name in table.keys)
     # Each part is preceded by its length, so that no two keys give the same text.
     key = ", ".join(f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
     version = f"unix_micros({table.version})" if table.version else "0L"
-    return aggregate(rows, rows.columns, copies="count(*)").selectExpr(
+    return rows.selectExpr(
         f"{number} AS table_no",
         f"concat({key}) AS key",
         f"unix_micros({LOADED_AT}) AS {LOADED_AT}",
         f"coalesce({version}, {LOWEST_VERSION}) AS version",
-        "copies",
+        *(f"{fingerprint(values, seed)} AS values_{seed}" for seed in (1, 2)),
     )
 
 

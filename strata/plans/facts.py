@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from strata.functions.measures import money_sum
 from strata.functions.sql import literal
 from strata.functions.times import days_between, utc_date
-from strata.operators.cleaning import keep_latest, live
+from strata.operators.cleaning import DELETED_FLAG, keep_latest, live
 from strata.operators.frames import aggregate, derive
-from strata.operators.joins import lookup
+from strata.operators.joins import join_parents
 
 ITEM_KEY = ["order_id", "order_item_id"]
 
@@ -80,10 +80,10 @@ def fact_sales(
 
     Leaving out shipments or reviews leaves out their columns and nothing else. They are joined
     one to one, to items and to orders. The only join that an order with very many items can skew
-    comes last, where Spark is free to split it.
+    comes last and is salted.
     """
     parties = ["product_id", "seller_id"]
-    lines = live(items).selectExpr(*ITEM_KEY, *parties, *ITEM_DETAILS)
+    lines = items.selectExpr(*ITEM_KEY, *parties, *ITEM_DETAILS, DELETED_FLAG)
     heads = live(orders).selectExpr("order_id", "customer_id", *ORDER_DETAILS)
     columns = [*ITEM_KEY, "customer_id", *parties, *ORDER_DETAILS, *ITEM_DETAILS]
     measures = [
@@ -104,7 +104,7 @@ def fact_sales(
             """CASE WHEN review_score >= 4 THEN 'Good' WHEN review_score = 3 THEN 'Average'
                 WHEN review_score < 3 THEN 'Poor' ELSE 'No Review' END AS review_category"""
         )
-    return lookup(lines, heads, "order_id", "inner").selectExpr(*columns, *measures)
+    return live(join_parents(lines, heads, *ITEM_KEY)).selectExpr(*columns, *measures)
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:

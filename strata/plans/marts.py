@@ -9,6 +9,14 @@ from strata.functions.sql import in_utc, literal
 from strata.operators.frames import aggregate, derive
 
 SALES_DAY = ("purchase_date", "purchase_year", "purchase_month")
+SALES_INPUT = (
+    *SALES_DAY,
+    "order_id",
+    "total_order_value",
+    "freight_value",
+    "delivery_days",
+    "late_delivery_flag",
+)
 STOCK_PAIR = ("warehouse_id", "product_id")
 STOCK_GROUP = ("warehouse_id", "warehouse_city", "warehouse_state", "product_id")
 LATE_ITEMS = "count_if(late_delivery_flag = 'Yes')"
@@ -17,7 +25,7 @@ LATE_ITEMS = "count_if(late_delivery_flag = 'Yes')"
 def sales_daily(sales: DataFrame) -> DataFrame:
     """Orders, items, amounts and delivery performance per purchase date; means are per item."""
     return aggregate(
-        sales,
+        sales.selectExpr(*SALES_INPUT),
         SALES_DAY,
         total_orders="count(DISTINCT order_id)",
         total_items_sold="count(*)",

@@ -12,6 +12,7 @@ from strata.plans.facts import PURCHASE_CALENDAR
 from strata.queries.history import History
 from strata.queries.replay import CUTOFF, scratch_lake
 from strata.scratch import materialize
+from strata.session import together
 from strata.storage.tables import DEFAULT_BUCKETS, Layout
 
 ORDERS_BY_MONTH = Layout(("order_id",), partition_by=("purchase_year", "purchase_month"))
@@ -26,10 +27,11 @@ def upsert_with_deletes(spark: SparkSession, folder: str, cutoff: datetime = CUT
     history, items = History(spark, folder), silver.ORDER_ITEMS
     lake = scratch_lake(history, [items.source], DEFAULT_BUCKETS)
     old, batch = (loads.silver(items) for loads in history.split([cutoff]))
-    before = lake.table("order_items", items.layout).overwrite(live(old))
+    table = lake.table("order_items", items.layout)
+    before, batch = together(spark, lambda: table.overwrite(live(old)), lambda: materialize(batch))
     after = before.upsert(live(batch), batch.where(is_soft_deleted(batch)))
     merged = live(batch).select(*items.keys)
-    operations = change_feed(with_keys(before.read(), merged), merged, items.keys)
+    operations = materialize(change_feed(with_keys(before.read(), merged), merged, items.keys))
     origin = "decode(operation, 'INSERT', 'INSERTED', 'UPDATE', 'UPDATED', 'KEPT')"
     stored = after.read().join(operations, list(items.keys), "left")
     return stored.selectExpr(*items.columns, f"{origin} AS origin")

@@ -42,3 +42,8 @@ def side_by_side(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Carry out independent steps side by side and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)

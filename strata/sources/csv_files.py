@@ -17,7 +17,7 @@ from strata.sources import schemas
 from strata.sources.csv_lines import VERSION_KEY, CsvFiles
 
 LISTING_KEY = ("file_path", "loaded_at")
-DATASET = r"regexp_replace(substring_index(file_path, '/', -1), r'\.csv\z', '') AS dataset"
+DATASET = "substring_index(left(file_path, length(file_path) - length('.csv')), '/', -1) AS dataset"
 EARLIER_LISTINGS = """(PARTITION BY file_path ORDER BY loaded_at
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 

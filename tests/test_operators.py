@@ -7,7 +7,7 @@ import pytest
 
 from strata.operators import changes, cleaning, schemas
 from strata.operators.components import connected_components, shared_value_edges
-from strata.operators.joins import lookup, with_keys, without_keys
+from strata.operators.joins import join_parents, lookup, with_keys, without_keys
 from strata.operators.manifest import net_operations, state_after_each_load
 from strata.operators.sequences import with_previous
 from tests.support import assert_same, frame, rows_of, session_settings
@@ -59,6 +59,14 @@ def test_null_keys_match_in_key_sets_but_not_in_lookups(spark):
     assert named == [(None, 3, None), ("a", 1, "first"), ("b", 2, None)]
 
 
+def test_salted_join_equals_a_plain_one(spark):
+    positions = [None, -(2**63), -1, 0, 1023, 1024, 1025, 10**6, 2**63 - 1]
+    rows = [(key, position) for key in ("a", "orphan", None) for position in positions]
+    children = frame(spark, "key string, position bigint", *rows, ("b", 1), ("c", 5000))
+    parents = frame(spark, KEYED, ("a", 1), ("b", 2), ("c", 3), ("childless", 4), (None, 5))
+    assert_same(join_parents(children, parents, "key", "position"), children.join(parents, "key"))
+
+
 def test_union_keeps_values_of_added_and_retyped_columns(spark):
     old = frame(spark, "code int, gone int", (1, 5))
     new = frame(spark, "added int, code string", (6, "A-1"))

@@ -1,6 +1,9 @@
 """Plans on data where one key holds a third of the rows, and filters that must reach the scan."""
 
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
@@ -10,10 +13,14 @@ from strata.operators.joins import with_keys
 from strata.operators.schemas import conform
 from strata.operators.sequences import with_previous
 from strata.plans import facts, sales, silver
+from strata.queries.analytics import tracking_stage_durations
+from strata.queries.analytics_sql import TRACKING_STAGE_DURATIONS
+from strata.queries.gold import silver_to_gold_full
+from strata.queries.gold_sql import SILVER_TO_GOLD_FULL
 from strata.queries.history import History
 from strata.scratch import materialize
 from strata.sources import csv_files, csv_lines, schemas
-from tests.support import at, plan_of, rows_of, session_settings
+from tests.support import assert_matches_sql, at, duckdb_over, plan_of, rows_of, session_settings
 
 ROWS = 90_000
 OWN = "md5(CAST(id AS string))"
@@ -59,7 +66,7 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark):
     assert plan.index("Exchange") < plan.index("partial_max")
 
 
-def test_order_with_very_many_items_is_split_in_the_sales_join(generate):
+def test_order_with_very_many_items_is_split_even_without_adaptive_execution(spark, generate):
     items = generate(silver.ORDER_ITEMS, order_id=HOT_OR_OWN, order_item_id="id", product_id=OWN)
     sold = facts.fact_sales(
         items,
@@ -67,7 +74,8 @@ def test_order_with_very_many_items_is_split_in_the_sales_join(generate):
         generate(silver.SHIPMENTS, shipment_id=OWN, order_id=HOT_OR_OWN, order_item_id="id"),
         generate(silver.REVIEWS, review_id=OWN, order_id=HOT_OR_OWN),
     )
-    tasks = derive(sold, task="spark_partition_id()").toArrow().to_pandas().task
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = derive(sold, task="spark_partition_id()").toArrow().to_pandas().task
     assert len(tasks) == ROWS
     assert tasks.value_counts().max() < ROWS / 10
 
@@ -125,3 +133,39 @@ def test_files_are_chosen_before_their_text_is_split(spark, data_dir):
     files = csv_lines.from_listings(History(spark, str(data_dir / "sf0.001")).raw(schemas.FILES))
     plan = plan_of(csv_files.read_records(files, materialize(files.versions.limit(1))))
     assert plan.rindex("Generate") < plan.index("LeftSemi")
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget each shuffle's output once, as after the loss of an executor."""
+    context, lost, done = spark.sparkContext._jsc.sc(), set(), threading.Event()
+    outputs, first = context.env().mapOutputTracker(), context.newShuffleId()
+
+    def lose():
+        while not done.wait(0.005):
+            for shuffle in set(range(first, max(lost, default=first) + 16)) - lost:
+                if outputs.getNumAvailableOutputs(shuffle):
+                    outputs.unregisterAllMapAndMergeOutput(shuffle)
+                    lost.add(shuffle)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield lost
+        finally:
+            done.set()
+    losses.result()
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (silver_to_gold_full, SILVER_TO_GOLD_FULL),
+        (tracking_stage_durations, TRACKING_STAGE_DURATIONS),
+    ],
+    ids=["observed counts", "ordered slices"],
+)
+def test_results_survive_the_loss_of_shuffle_output(spark, odd_folder, query, sql):
+    with losing_shuffle_output(spark) as lost:
+        assert_matches_sql(query(spark, odd_folder), duckdb_over(odd_folder), sql)
+    assert len(lost) > 5
