@@ -62,7 +62,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         settings = load_settings(options.config, lake=options.lake)
         spark = spark or session_builder(f"strata {options.command}").getOrCreate()
-        lake = Lake(spark, settings.lake, settings.buckets, settings.database)
+        lake = Lake(
+            spark, settings.lake, settings.buckets, settings.database, settings.bronze_folders
+        )
         options.action(Call(lake, settings, Run.start(options.run_id), options))
     except SettingsError as error:
         parser.error(str(error))

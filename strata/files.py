@@ -72,14 +72,23 @@ class Files:
     def publish(self, draft: str, target: str) -> None:
         """Give an own folder its final name in one step; fails if that name is taken."""
         self._own.remove(draft)
-        if self.exists(target) or not self._system.rename(self._path(draft), self._path(target)):
+        free = not self.exists(target)
+        renamed = free and self._system.rename(self._path(draft), self._path(target))
+        # If the name was taken just before the rename, the draft has gone inside that folder.
+        if not renamed or self.exists(f"{target}/{draft.rpartition('/')[2]}"):
             raise FileExistsError(f"Could not publish {target}; is another run active?")
         self._own.add(target)
 
-    def remove_own(self, folder: str, part: str = "") -> bool:
-        """Remove a folder, or ``part`` of it, but only if this very object has made it."""
-        if folder not in self._own:
-            return False
+    def owns(self, folder: str) -> bool:
+        """Whether this very object has made the folder."""
+        return folder in self._own
+
+    def remove_own(self, folder: str, part: str = "") -> None:
+        """Remove an own folder, or ``part`` of it; any other is refused."""
+        if not self.owns(folder):
+            raise PermissionError(f"{folder} wasn't made in this run")
         path = self._path(f"{folder}/{part}")
-        self._system.cancelDeleteOnExit(path)
-        return self._system.delete(path, True)
+        self._system.delete(path, True)
+        if not part:
+            self._own.remove(folder)
+            self._system.cancelDeleteOnExit(path)

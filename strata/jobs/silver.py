@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from strata.functions.sql import literal
 from strata.jobs.run import Run
 from strata.lake import Lake
-from strata.operators.cleaning import keep_latest
 from strata.operators.frames import derive
 from strata.operators.manifest import build_manifest, named_parents, state_after_each_load
-from strata.operators.schemas import union_evolving
 from strata.operators.totals import count_rows
 from strata.plans.silver import TABLES, SilverTable
 from strata.session import side_by_side
@@ -107,19 +105,9 @@ def write_table(lake: Lake, table: SilverTable, raw: DataFrame, run: Run) -> Mer
     cleaned = derive(
         table.clean(raw), _run_id=literal(run.id), _processed_at=literal(run.at), _rows_seen="1L"
     )
-
-    def winners(stored: DataFrame) -> DataFrame:
-        return keep_latest(
-            union_evolving(stored, cleaned),
-            table.keys,
-            table.order,
-            _run_id="max_by(_run_id, _processed_at)",
-            _processed_at="max(_processed_at)",
-            _rows_seen="sum(_rows_seen)",
-        )
-
     before = lake.silver(table, manifest)
-    return Merge(table, manifest, run, raw, cleaned, before, before.rewrite(cleaned, winners))
+    after = before.merge(cleaned, table.winners)
+    return Merge(table, manifest, run, raw, cleaned, before, after)
 
 
 def record_changes(merge: Merge, progress: Mapping[str, object]) -> None:

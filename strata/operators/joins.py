@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.sql import quote
-from strata.operators.frames import aggregate, derive
-
-# Up to this many numbered children of a parent stay together; more are spread over many slices.
-SLICE_ROWS = 1024
-MAX_SLICES = 8192
 
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -41,22 +36,3 @@ def lookup(df: DataFrame, table: DataFrame, key: str, how: str = "left") -> Data
     added = (f"r.{quote(name)}" for name in table.columns if name != key)
     known = table.where(f"{quote(key)} IS NOT NULL")
     return join_keys(df, known, [key], how).selectExpr("l.*", *added)
-
-
-def join_parents(children: DataFrame, parents: DataFrame, key: str, position: str) -> DataFrame:
-    """Inner-join children to their parents, one per key, salting the large families.
-
-    A parent's children differ in the integer ``position``, so a large family betrays itself by
-    positions beyond the first ``SLICE_ROWS``. Only those are salted and only their parents are
-    copied. File statistics let the search for them skip ordinary data.
-    """
-    number = quote(position)
-    beyond = f"{number} < 0 OR {number} >= {SLICE_ROWS}"
-    salt = f"if({beyond}, pmod(xxhash64({number} DIV {SLICE_ROWS}), {MAX_SLICES}), -1)"
-    large = aggregate(children.where(beyond), [key], _slices=f"collect_set({salt})")
-    copies = derive(
-        parents.join(large, key, "left"),
-        _slice="explode(coalesce(array_append(_slices, -1L), array(-1L)))",
-    )
-    salted = derive(children, _slice=salt)
-    return salted.join(copies.drop("_slices"), [key, "_slice"]).drop("_slice")

@@ -10,7 +10,7 @@ from strata.functions.sql import literal
 from strata.functions.times import days_between, utc_date
 from strata.operators.cleaning import DELETED_FLAG, keep_latest, live
 from strata.operators.frames import aggregate, derive
-from strata.operators.joins import join_parents
+from strata.operators.skew import join_parents
 
 ITEM_KEY = ["order_id", "order_item_id"]
 

@@ -1,5 +1,6 @@
 """Predicting which orders will miss their estimated delivery date."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +12,7 @@ from strata.functions.sql import literal
 from strata.functions.times import days_between
 from strata.operators.cleaning import live
 from strata.operators.frames import aggregate, derive
-from strata.operators.joins import lookup
+from strata.operators.skew import popular_values, salted_lookup
 from strata.plans.facts import DELAY_DAYS
 from strata.scratch import materialize
 
@@ -29,10 +30,16 @@ PROMISED_DAYS = days_between("order_purchase_timestamp", "order_estimated_delive
 PROMISED = f"3 * ln(least(greatest({PROMISED_DAYS}, 1), 90) / 14)"
 
 
-def order_features(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> DataFrame:
+def order_features(
+    orders: DataFrame,
+    customers: DataFrame,
+    shipments: DataFrame,
+    popular: Mapping[str, list] | None = None,
+) -> DataFrame:
     """Each live, dated order with ``is_late`` and what is known about it before it arrives.
 
     An order that is split over several carriers or warehouses is described by the first of each.
+    The ``popular`` customers are salted. By default a scan of ``orders`` finds them.
     """
     routes = aggregate(
         shipments, ["order_id"], carrier="min(carrier_name)", warehouse="min(warehouse_id)"
@@ -41,7 +48,9 @@ def order_features(orders: DataFrame, customers: DataFrame, shipments: DataFrame
         subset=["order_purchase_timestamp", "order_estimated_delivery_date"]
     )
     states = customers.select("customer_id", "customer_state")
-    return lookup(dated.join(routes, "order_id", "left"), states, "customer_id").selectExpr(
+    regulars = (popular or popular_values(orders, "customer_id"))["customer_id"]
+    routed = dated.join(routes, "order_id", "left")
+    return salted_lookup(routed, states, "customer_id", regulars, ["order_id"]).selectExpr(
         "order_id",
         "order_purchase_timestamp AS purchased",
         "order_delivered_customer_date AS delivered",

@@ -1,5 +1,6 @@
 """Reports on stock, carriers and freight."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from strata.functions.times import hours_between
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import lookup
 from strata.operators.sequences import with_previous
+from strata.operators.skew import popular_values, salted_lookup
+from strata.plans.facts import ITEM_KEY
 from strata.plans.marts import LATE_ITEMS, STOCK_PAIR
 
 # An estimated quantile is off by at most one in this many positions.
@@ -111,15 +114,20 @@ def freight_by_distance(
     customers: DataFrame,
     geolocation: DataFrame,
     band_km: int = 250,
+    popular: Mapping[str, list] | None = None,
 ) -> DataFrame:
-    """Freight and delivery time in bands of the distance between seller and customer."""
+    """Freight and delivery time in bands of the distance between seller and customer.
+
+    The ``popular`` ids of each kind are salted. By default a scan of ``sales`` finds them.
+    """
+    popular = popular or popular_values(sales, "seller_id", "customer_id")
     centres = zip_centres(geolocation)
     for party, dimension in (("seller", sellers), ("customer", customers)):
         zips = dimension.selectExpr(f"{party}_id", f"{party}_zip_code_prefix AS zip")
         places = lookup(zips, centres, "zip", "inner").selectExpr(
             f"{party}_id", f"lat AS {party}_lat", f"lng AS {party}_lng"
         )
-        sales = lookup(sales, places, f"{party}_id")
+        sales = salted_lookup(sales, places, f"{party}_id", popular[f"{party}_id"], ITEM_KEY)
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     return aggregate(
         derive(sales, band_km=f"CAST(floor({distance} / {band_km}) * {band_km} AS int)"),

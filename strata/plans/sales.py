@@ -1,5 +1,6 @@
 """Commercial reports over the star schema."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from strata.operators.cleaning import live
 from strata.operators.components import connected_components, shared_value_edges
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import join_keys, lookup, with_keys
+from strata.operators.skew import popular_values, salted_lookup
+from strata.plans.facts import ITEM_KEY
 from strata.plans.marts import LATE_ITEMS
 from strata.scratch import materialize
 
@@ -20,11 +23,22 @@ SKETCH_BITS = 14
 
 
 def sales_by_category_state(
-    sales: DataFrame, products: DataFrame, customers: DataFrame
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    popular: Mapping[str, list] | None = None,
 ) -> DataFrame:
-    """Monthly sales by product category and customer state; unknown ones are grouped as null."""
-    sales = lookup(sales, products.select("product_id", "product_category_name"), "product_id")
-    sales = lookup(sales, customers.select("customer_id", "customer_state"), "customer_id")
+    """Monthly sales by product category and customer state; unknown ones are grouped as null.
+
+    The ``popular`` ids of each kind are salted. By default a scan of ``sales`` finds them.
+    """
+    attributes = {
+        "product_id": products.select("product_id", "product_category_name"),
+        "customer_id": customers.select("customer_id", "customer_state"),
+    }
+    popular = popular or popular_values(sales, *attributes)
+    for key, dimension in attributes.items():
+        sales = salted_lookup(sales, dimension, key, popular[key], ITEM_KEY)
     return aggregate(
         sales,
         ["purchase_year", "purchase_month", "product_category_name", "customer_state"],

@@ -1,6 +1,6 @@
 """The Silver tables: the cleaned current row of every key, deleted ones included."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -80,6 +80,17 @@ class SilverTable:
         rows = cleaning.standardize_case(rows, self.upper, self.title)
         return cleaning.fill_defaults(rows, self.defaults)
 
+    def winners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current one of each key's stored and new rows, with their audit columns combined."""
+        return cleaning.keep_latest(
+            rows,
+            keys,
+            self.order,
+            _run_id="max_by(_run_id, _processed_at)",
+            _processed_at="max(_processed_at)",
+            _rows_seen="sum(_rows_seen)",
+        )
+
     def current(self, raw: DataFrame) -> DataFrame:
         """The table as built from ``raw`` alone."""
         return cleaning.keep_latest(self.clean(raw), self.keys, self.order).drop(LOADED_AT)

@@ -15,7 +15,10 @@ def sales_by_category_state(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, freight and late deliveries by product category and customer state."""
     history = History(spark, folder)
     return sales.sales_by_category_state(
-        history.sales(), history.gold(gold.DIM_PRODUCT), history.gold(gold.DIM_CUSTOMER)
+        history.sales(),
+        history.gold(gold.DIM_PRODUCT),
+        history.gold(gold.DIM_CUSTOMER),
+        history.popular_ids("product_id", "customer_id"),
     )
 
 
@@ -89,6 +92,7 @@ def freight_by_distance(spark: SparkSession, folder: str) -> DataFrame:
         history.gold(gold.DIM_SELLER),
         history.gold(gold.DIM_CUSTOMER),
         history.silver(silver.GEOLOCATION),
+        popular=history.popular_ids("seller_id", "customer_id"),
     )
 
 
@@ -106,5 +110,6 @@ def late_delivery_model(
         history.silver(silver.ORDERS),
         history.gold(gold.DIM_CUSTOMER),
         history.silver(silver.SHIPMENTS),
+        history.popular_ids("customer_id"),
     )
     return lateness.predict_lateness(features, trained_until)

@@ -8,9 +8,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.sql import ddl, literal
+from strata.operators.skew import popular_values
 from strata.plans import facts, silver
 from strata.plans.gold import GoldTable
 from strata.plans.silver import SilverTable
+from strata.session import side_by_side
 from strata.sources.schemas import LOADED_AT, RawTable
 
 
@@ -68,3 +70,12 @@ class History:
             self.silver(silver.SHIPMENTS) if shipments else None,
             self.silver(silver.REVIEWS) if reviews else None,
         )
+
+    def popular_ids(self, *columns: str) -> dict[str, list]:
+        """The ids that sales name most, judged by the raw rows, which are far cheaper to scan."""
+
+        def search(column: str) -> list:
+            table = silver.ORDERS if column in silver.ORDERS.columns else silver.ORDER_ITEMS
+            return popular_values(table.clean(self.raw(table.source)), column)[column]
+
+        return dict(zip(columns, side_by_side(self.spark, search, columns)))

@@ -60,14 +60,18 @@ class Feeds:
     ) -> Batch:
         """Release the ``feeds`` in ``draft`` and the new ``states`` of the tables they belong to.
 
-        Other tables keep the state that they have in ``previous``, the run this one started from.
+        Fails if one of these tables was published after ``previous``, the run this one started
+        from. Runs over different tables may overlap.
         """
+        last = self.log.last()
+        if overtaken := [t for t in states if self.state(t, last) != self.state(t, previous)]:
+            raise FileExistsError(f"Another run has published {', '.join(overtaken)} meanwhile")
         return self.log.publish(
             draft,
-            previous.number + 1,
+            last.number + 1,
             run_id=run_id,
             feeds={name: {"columns": f.columns, "counts": f.counts} for name, f in feeds.items()},
-            tables=previous.note.get("tables", {}) | states,
+            tables=last.note.get("tables", {}) | states,
         )
 
     def state(self, table: str, run: Batch | None = None) -> dict:

@@ -3,15 +3,17 @@
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from strata.functions.hashing import bucket_of
 from strata.functions.sql import literal, quote
 from strata.operators.changes import changed_keys, split_feed, upsert_rows
+from strata.operators.cleaning import keep_latest
 from strata.operators.frames import derive
 from strata.operators.joins import with_keys
-from strata.operators.schemas import column_changes, require_columns
+from strata.operators.schemas import column_changes, require_columns, union_evolving
 from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -20,6 +22,9 @@ DEFAULT_BUCKETS = 32
 BUCKET = "_bucket"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Aggregates a frame to one row per value of the given columns. It can be applied in stages.
+Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -94,7 +99,7 @@ class StoredTable:
         """The current partitions that were written after ``version``."""
         return {name for name, number in self.partitions.items() if number > version}
 
-    def differing_from(self, other: "StoredTable") -> set[str]:
+    def differing_from(self, other: Self) -> set[str]:
         """The partitions whose files this version doesn't share with another."""
         return {name for name, _ in self.partitions.items() - other.partitions.items()}
 
@@ -136,94 +141,153 @@ class StoredTable:
         """The rows that match a row of ``keys``, read from only the partitions that can."""
         return read_for_keys([self], keys)[0]
 
-    def overwrite(self, rows: DataFrame, /, **note: object) -> "StoredTable":
+    def overwrite(self, rows: DataFrame, /, **note: object) -> Self:
         """Replace all rows."""
         require_columns(rows, [*self.layout.keys, *self.layout.partition_by])
-        return self._write(rows, {}, self.wanted_buckets or self.buckets, note)
+        return self._write(rows, {}, note)
 
-    def rewrite(
-        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], /, **note: object
-    ) -> "StoredTable":
-        """Replace the partitions where ``touching`` belongs with ``change`` of their rows.
+    def merge(self, rows: DataFrame, reduce: Reducer) -> Self:
+        """Give each key of ``rows`` the row that ``reduce`` makes of its stored and new ones."""
+        keys = self.layout.keys
 
-        A partition left without rows leaves the table. If there is none to touch, only the
-        ``note`` is written, if there is one.
-        """
-        touched = self.partitions_for(touching)
-        if not touched and self.placement(touching.columns):
-            if not note:
-                return self
-            return replace(self, batch=self.log.publish(self.log.draft(), **self.note | note))
-        rows = change(self.read(touched))
-        retyped = any(self.columns.get(name, kind) != kind for name, kind in rows.dtypes)
-        if retyped or self.wanted_buckets not in (None, self.buckets):
-            return self.overwrite(change(self.read()), **note)
-        kept = {name: number for name, number in self.partitions.items() if name not in touched}
-        return self._write(rows, kept, self.buckets, note)
+        def merged(stored: DataFrame) -> DataFrame:
+            if self._has_many_buckets and self.partitions:
+                return self._merge_in_order(stored, reduce(rows, keys), reduce)
+            return reduce(union_evolving(stored, rows), keys)
+
+        return self._rewrite(self._touching(rows), merged, {})
 
-    def upsert(
-        self, rows: DataFrame, deleted: DataFrame | None = None, /, **note: object
-    ) -> "StoredTable":
-        """Remove the ``deleted`` keys, then set or add ``rows``, which hold each key once.
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, /, **note: object) -> Self:
+        """Remove the ``deleted`` keys, then set or add ``rows``; neither repeats a key.
 
         If their columns differ from the table's, the table gets both sets, and the differences
         are logged and noted as ``column_changes``.
         """
-        keys, placed_by = self.layout.keys, self.layout.placed_by
-        touching = changed_keys(rows, keys, deleted)
+        keys, touching = self.layout.keys, self._touching(rows, deleted)
         if not self.exists:
             return self.overwrite(rows, **note)
-        if not set(placed_by) <= set(keys):
-            # A row can move, so the partition that it leaves changes too.
-            leaving = with_keys(self.read(), touching)
-            touching = rows.select(*placed_by).union(leaving.select(*placed_by))
         if changes := column_changes(self.columns, dict(rows.dtypes)):
             logger.warning("Rows for %s differ in columns: %s", self.log.path, changes)
             note["column_changes"] = [change._asdict() for change in changes]
-        return self.rewrite(touching, lambda old: upsert_rows(old, rows, keys, deleted), **note)
 
-    def apply(self, feed: DataFrame, /, **note: object) -> "StoredTable":
+        def merged(stored: DataFrame) -> DataFrame:
+            if not self._has_many_buckets:
+                return upsert_rows(stored, rows, keys, deleted)
+            marked = derive(rows, _set="true")
+            if deleted is not None:
+                marked = union_evolving(marked, derive(deleted.select(*keys), _set="false"))
+            last = self._merge_in_order(stored, marked, _last_word)
+            return last.where("_set IS NOT FALSE").drop("_set")
+
+        return self._rewrite(touching, merged, note)
+
+    def apply(self, feed: DataFrame, /, **note: object) -> Self:
         """Carry out a change feed that holds each key once."""
         return self.upsert(*split_feed(feed, self.layout.keys), **note)
 
     def superseded(self) -> list[tuple[str, str]]:
         """The batch folder and name of every earlier partition that this version doesn't use."""
-        return [
-            (self.log.folder(number), name)
-            for number in self.log.numbers()
-            if number < self.version
-            for name in self._partitions_in(self.log.folder(number))
-            if self.partitions.get(name) != number
-        ]
+        return self._superseded_in(self.log.numbers())
 
     def tidy(self) -> None:
         """Remove the superseded partitions that were written in this run.
 
         Earlier versions can't be read afterwards. Files of other runs are never removed.
         """
-        for folder, name in self.superseded():
-            self.log.files.remove_own(folder, name)
+        files, in_use = self.log.files, {self.version, *self.partitions.values()}
+        own = [number for number in self.log.numbers() if files.owns(self.log.folder(number))]
+        for number in own:
+            if number < self.version and number not in in_use:
+                files.remove_own(self.log.folder(number))
+        for folder, name in self._superseded_in(in_use.intersection(own)):
+            files.remove_own(folder, name)
 
-    def _write(
-        self, rows: DataFrame, kept: dict[str, int], buckets: int, note: dict
-    ) -> "StoredTable":
-        columns, folder_columns = dict(rows.dtypes), self.layout.folder_columns
-        if not self.layout.partition_by:
-            rows = derive(rows, **{BUCKET: self.layout.bucket(columns, buckets)})
-        if self.layout.partition_by or buckets > 1:
-            # This gives a small partition a single file and spreads a hot one over many tasks.
-            rows = rows.hint("rebalance", *folder_columns)
+    @property
+    def _next_buckets(self) -> int:
+        return self.wanted_buckets or self.buckets
+
+    @property
+    def _has_many_buckets(self) -> bool:
+        return not self.layout.partition_by and self._next_buckets > 1
+
+    def _touching(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
+        """Values that tell all partitions in which these changes take effect."""
+        keys, placed_by = changed_keys(rows, self.layout.keys, deleted), self.layout.placed_by
+        if not self.exists or set(placed_by) <= set(keys.columns):
+            return keys
+        # A row can move, so the partition that it leaves changes too.
+        leaving = with_keys(self.read(), keys)
+        return rows.select(*placed_by).union(leaving.select(*placed_by))
+
+    def _merge_in_order(self, stored: DataFrame, rows: DataFrame, reduce: Reducer) -> DataFrame:
+        """Reduce stored and new rows with the one shuffle that writing by bucket needs anyway.
+
+        Ranges of bucket and key keep a key together, give a task few buckets and cut up a hot one.
+        """
+        order = [BUCKET, *self.layout.keys]
+        both = self._with_bucket(union_evolving(stored, rows))
+        return reduce(both.repartitionByRange(*order), order)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, **{BUCKET: self.layout.bucket(dict(rows.dtypes), self._next_buckets)})
+
+    def _rewrite(
+        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], note: dict
+    ) -> Self:
+        """Replace the partitions where ``touching`` belongs with ``change`` of their rows.
+
+        A partition left without rows leaves the table. If there is none to touch, only the
+        ``note`` is written, if there is one.
+        """
+        touched = self.partitions_for(touching)
+        if not touched and self.placement(touching.columns):
+            if not note:
+                return self
+            return replace(self, batch=self.log.publish(self.log.draft(), **self.note | note))
+        rows = change(self.read(touched))
+        retyped = any(self.columns.get(name, kind) != kind for name, kind in rows.dtypes)
+        if retyped or self._next_buckets != self.buckets:
+            return self._write(change(self.read()), {}, note)
+        kept = {name: number for name, number in self.partitions.items() if name not in touched}
+        return self._write(rows, kept, note)
+
+    def _write(self, rows: DataFrame, kept: dict[str, int], note: dict) -> Self:
         draft, number = self.log.draft(), self.log.next_number()
-        write_parquet(rows, draft, folder_columns)
+        write_parquet(self._arranged(rows), draft, self.layout.folder_columns)
         written = self._partitions_in(draft)
         if kept.keys() & written:
             raise RuntimeError(f"Rows for {self.log.path} changed while they were being merged")
-        partitions = kept | dict.fromkeys(written, number)
         batch = self.log.publish(
-            draft, number, **note, columns=columns, buckets=buckets, partitions=partitions
+            draft,
+            number,
+            **note,
+            columns={name: kind for name, kind in rows.dtypes if name != BUCKET},
+            buckets=self._next_buckets,
+            partitions=kept | dict.fromkeys(written, number),
         )
         return replace(self, batch=batch)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by partition and sorted by key, unless a merge has done that already."""
+        if BUCKET in rows.columns:
+            return rows
+        if not self.layout.partition_by:
+            rows = self._with_bucket(rows)
+            if not self._has_many_buckets:
+                return rows
+        # This gives a small partition a single file and spreads a hot one over many tasks.
+        folders = self.layout.folder_columns
+        return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.layout.keys)
+
+    def _superseded_in(self, numbers: Collection[int]) -> list[tuple[str, str]]:
+        return [
+            (self.log.folder(number), name)
+            for number in numbers
+            if number < self.version
+            for name in self._partitions_in(self.log.folder(number))
+            if self.partitions.get(name) != number
+        ]
+
     def _partitions_in(self, folder: str) -> list[str]:
         names = [""]
         for _ in self.layout.folder_columns:
@@ -246,3 +310,8 @@ def read_for_keys(tables: Sequence[StoredTable | DataFrame], keys: DataFrame) ->
         return table.read(found[placement])
 
     return [with_keys(pruned(t) if isinstance(t, StoredTable) else t, keys) for t in tables]
+
+
+def _last_word(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row that is set outranks a deletion, and a deletion the stored row, which is unmarked."""
+    return keep_latest(rows, keys, ["_set"])

@@ -37,14 +37,20 @@ def read_bronze(lake: Lake, table: RawTable, pace: Pace) -> DataFrame:
 
 
 def start(
-    lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], pace: Pace
+    lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None], pace: Pace
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``, resuming from the lake's checkpoint for ``name``.
+    """Pass each micro-batch and its id to ``handle``, resuming from the checkpoint for ``name``.
 
     After a failure Spark delivers the last micro-batch again, under the same id. Handlers save
-    that id with what they write and skip what they have already done.
+    that id with what they write and skip what they have already done. The id names the checkpoint
+    too, so a new checkpoint, which counts from 0 again, has none of its batches skipped.
     """
-    writer = stream.writeStream.foreachBatch(handle)
+
+    def identified(batch: DataFrame, number: int) -> None:
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{number}")
+
+    writer = stream.writeStream.foreachBatch(identified)
     writer = writer.option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
     if pace.interval:
         return writer.trigger(processingTime=pace.interval).start()

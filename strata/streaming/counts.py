@@ -35,7 +35,7 @@ def follow_scans(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """
     seen = lake.log("counts/scans_seen")
 
-    def handle(pages: DataFrame, batch_id: int) -> None:
+    def handle(pages: DataFrame, batch_id: str) -> None:
         last = seen.last()
         if _is_new(batch_id, last):
             scans = _distinct_scans(pages)
@@ -82,7 +82,7 @@ def follow_checks(lake: Lake, table: SilverTable, pace: Pace = Pace()) -> Stream
     rules = silver_rules.ROW_RULES[table]
     quarantine = lake.log(f"quarantine/{table.source.name}")
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
+    def handle(rows: DataFrame, batch_id: str) -> None:
         if _is_new(batch_id, quarantine.last()):
             quarantine.append(offending_rows(rows, rules), batch_id=batch_id)
         results = validate(rows, rules, by=[LOADED_AT])
@@ -93,7 +93,7 @@ def follow_checks(lake: Lake, table: SilverTable, pace: Pace = Pace()) -> Stream
     return start(lake, f"checks-{table.source.name}", cleaned, handle, pace)
 
 
-def add_counts(counts: StoredTable, added: DataFrame, batch_id: int) -> None:
+def add_counts(counts: StoredTable, added: DataFrame, batch_id: str) -> None:
     """Add a micro-batch's counts to the stored ones of the same key, unless that was done.
 
     These tables grow with the calendar and not with the data, so they are written whole.
@@ -106,5 +106,5 @@ def add_counts(counts: StoredTable, added: DataFrame, batch_id: int) -> None:
         counts.tidy()
 
 
-def _is_new(batch_id: int, last: Batch) -> bool:
-    return batch_id > last.note.get("batch_id", -1)
+def _is_new(batch_id: str, last: Batch) -> bool:
+    return batch_id != last.note.get("batch_id")

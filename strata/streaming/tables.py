@@ -42,11 +42,11 @@ def follow_tables(
     )
     position = f"stream:{name}"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         run = Run.start(f"{name}-{batch_id}")
 
         def merge(table: SilverTable) -> None:
-            if batch_id > lake.manifest(table).progress.get(position, -1):
+            if batch_id != lake.manifest(table).progress.get(position):
                 source = table.source.name
                 raw = batch.where(f"{source} IS NOT NULL").selectExpr(f"{source}.*")
                 merge_rows(lake, table, raw, run, {position: batch_id}).before.tidy()

@@ -146,12 +146,14 @@ def test_restarted_run_still_tells_inserts_from_updates(lake, step):
     ]
 
 
-def test_second_of_two_concurrent_runs_is_refused(lake):
-    slower = GoldRun(lake, Run.start(), tables=[gold.DIM_CUSTOMER])
-    updates = slower.write_tables()
+def test_concurrent_run_is_refused_only_if_it_shares_a_table(lake):
+    rival = GoldRun(lake, Run.start(), tables=[gold.DIM_CUSTOMER])
+    bystander = GoldRun(lake, Run.start(), tables=[gold.DIM_SELLER])
     advance(lake, "2018-06-01", [customer()], [gold.DIM_CUSTOMER])
-    with pytest.raises(FileExistsError):
-        slower.publish(updates)
+    with pytest.raises(FileExistsError, match="dim_customer"):
+        rival.publish(rival.write_tables())
+    bystander.publish(bystander.write_tables())
+    assert lake.gold(gold.DIM_SELLER).exists
     assert lake.gold(gold.DIM_CUSTOMER).read().count() == 1
 
 

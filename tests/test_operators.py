@@ -7,9 +7,10 @@ import pytest
 
 from strata.operators import changes, cleaning, schemas
 from strata.operators.components import connected_components, shared_value_edges
-from strata.operators.joins import join_parents, lookup, with_keys, without_keys
+from strata.operators.joins import lookup, with_keys, without_keys
 from strata.operators.manifest import net_operations, state_after_each_load
 from strata.operators.sequences import with_previous
+from strata.operators.skew import join_parents, popular_values, salted_lookup
 from tests.support import assert_same, frame, rows_of, session_settings
 
 KEYED = "key string, value int"
@@ -67,6 +68,16 @@ def test_salted_join_equals_a_plain_one(spark):
     assert_same(join_parents(children, parents, "key", "position"), children.join(parents, "key"))
 
 
+def test_salted_lookup_equals_a_plain_one(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 'hot', nullif(hex(id), 'A')) AS key", "id")
+    names = frame(spark, KEYED, ("hot", 1), ("1", 2), ("unused", 3), (None, 4))
+    popular = popular_values(rows, "key")["key"]
+    assert "hot" in popular
+    assert len(popular) <= 20
+    for listed in (popular, [], ["unused", None]):
+        assert_same(salted_lookup(rows, names, "key", listed, ["id"]), lookup(rows, names, "key"))
+
+
 def test_union_keeps_values_of_added_and_retyped_columns(spark):
     old = frame(spark, "code int, gone int", (1, 5))
     new = frame(spark, "added int, code string", (6, "A-1"))

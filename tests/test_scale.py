@@ -9,9 +9,10 @@ import pytest
 
 from strata.operators.cleaning import keep_latest
 from strata.operators.frames import derive
-from strata.operators.joins import with_keys
+from strata.operators.joins import lookup, with_keys
 from strata.operators.schemas import conform
 from strata.operators.sequences import with_previous
+from strata.operators.skew import popular_values, salted_lookup
 from strata.plans import facts, sales, silver
 from strata.queries.analytics import tracking_stage_durations
 from strata.queries.analytics_sql import TRACKING_STAGE_DURATIONS
@@ -20,6 +21,7 @@ from strata.queries.gold_sql import SILVER_TO_GOLD_FULL
 from strata.queries.history import History
 from strata.scratch import materialize
 from strata.sources import csv_files, csv_lines, schemas
+from strata.storage import tables
 from tests.support import assert_matches_sql, at, duckdb_over, plan_of, rows_of, session_settings
 
 ROWS = 90_000
@@ -35,6 +37,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture
@@ -55,8 +58,8 @@ def executed(df):
 
 
 def largest_task_share(df):
-    sizes = rows_of(derive(df, task="spark_partition_id()").groupBy("task").count(), "count")
-    return max(sizes)[0] / sum(size for (size,) in sizes)
+    tasks = derive(df, task="spark_partition_id()").toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
 
 
 def test_copies_of_a_key_are_reduced_before_the_shuffle(spark):
@@ -74,36 +77,43 @@ def test_order_with_very_many_items_is_split_even_without_adaptive_execution(spa
         generate(silver.SHIPMENTS, shipment_id=OWN, order_id=HOT_OR_OWN, order_item_id="id"),
         generate(silver.REVIEWS, review_id=OWN, order_id=HOT_OR_OWN),
     )
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = derive(sold, task="spark_partition_id()").toArrow().to_pandas().task
-    assert len(tasks) == ROWS
-    assert tasks.value_counts().max() < ROWS / 10
-
-
-def test_popular_product_and_customer_are_split_in_reports(spark, generate):
-    sold = spark.range(ROWS, numPartitions=8).selectExpr(
-        f"{OWN} AS order_id",
-        f"{HOT_OR_OWN} AS product_id",
-        "md5(if(id % 3 = 1, 'hot', CAST(id AS string))) AS customer_id",
-        "2018 AS purchase_year",
-        "1 AS purchase_month",
-        "id AS total_order_value",
-        "id AS freight_value",
-        "'No' AS late_delivery_flag",
-    )
+    with session_settings(spark, NOT_ADAPTIVE):
+        assert largest_task_share(sold) < 0.1
+    assert sold.count() == ROWS
+
+
+def test_popular_and_null_keys_are_split_even_without_adaptive_execution(spark, generate):
+    sold = spark.range(ROWS).selectExpr("id", f"if(id % 3 = 1, NULL, {HOT_OR_OWN}) AS product_id")
+    products = generate(silver.PRODUCTS, product_id=HOT_OR_OWN)
+    popular = popular_values(sold, "product_id")["product_id"]
+    with session_settings(spark, NOT_ADAPTIVE):
+        described = salted_lookup(sold, products, "product_id", popular, ["id"])
+        assert largest_task_share(described) < 0.1
+
+
+def test_adaptive_execution_can_split_joins_with_deduplicated_tables(spark, generate):
+    sold = spark.range(ROWS, numPartitions=8).selectExpr(OWN, f"{HOT_OR_OWN} AS product_id")
     products = generate(silver.PRODUCTS, product_id=HOT_OR_OWN)
-    customers = generate(silver.CUSTOMERS, customer_id=HOT_OR_OWN)
-    report = sales.sales_by_category_state(sold, products, customers)
-    assert executed(report).count("skew=true") == 2
+    assert "skew=true" in executed(lookup(sold, products, "product_id"))
+    assert "skew=true" in executed(with_keys(sold, products.select("product_id")))
 
 
-def test_hot_bucket_is_written_and_read_by_many_tasks(lake, generate):
+def test_hot_bucket_is_written_and_rewritten_by_many_tasks(lake, generate):
     items = generate(silver.ORDER_ITEMS, order_id=HOT_OR_OWN, order_item_id="id", seller_id=OWN)
-    stored = lake.silver(silver.ORDER_ITEMS).overwrite(items)
-    files = stored.read().selectExpr("input_file_name() AS file").groupBy("file").count()
-    assert max(rows_of(files, "count"))[0] < ROWS / 10
-    orders = generate(silver.ORDERS, order_id=HOT_OR_OWN).select("order_id")
-    assert "skew=true" in executed(with_keys(stored.read(), orders))
+    first = lake.silver(silver.ORDER_ITEMS).overwrite(items)
+    for stored in (first, first.upsert(items.where("order_item_id < 100"))):
+        files = stored.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+        sizes = [size for (size,) in rows_of(files, "count")]
+        assert sum(sizes) == ROWS
+        assert max(sizes) < ROWS / 10
+
+
+def test_merge_shuffles_stored_rows_once(lake, generate, monkeypatch):
+    points = materialize(generate(silver.GEOLOCATION, geolocation_lat="id"))
+    stored, plans = lake.silver(silver.GEOLOCATION).overwrite(points), []
+    monkeypatch.setattr(tables, "write_parquet", lambda rows, *_: plans.append(plan_of(rows)))
+    stored.upsert(points)
+    assert re.findall(r"Exchange (\w+)", *plans) == ["rangepartitioning"]
 
 
 def test_long_event_history_is_spread_over_tasks(spark):

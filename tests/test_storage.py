@@ -96,7 +96,9 @@ def test_files_of_an_earlier_application_are_listed_but_never_removed(spark, lak
     after = reopened(lake).table("lines", BY_BASKET).upsert(frame(spark, LINES, (0, 1, 9)))
     after.tidy()
     assert old_files.items() <= files_below(lines.log.path).items()
-    assert len(after.superseded()) == 1
+    (unused,) = after.superseded()
+    with pytest.raises(PermissionError):
+        after.log.files.remove_own(*unused)
 
 
 def test_interrupted_write_leaves_the_table_as_it_was(spark, lake, lines):
