@@ -9,10 +9,11 @@ from strata.jobs import land
 from strata.jobs.discover import discover_tables
 from strata.jobs.extract import Extract, extract_database
 from strata.jobs.run import Run
+from strata.jobs.silver import update_table
 from strata.lake import Lake
 from strata.operators.cleaning import keep_latest
 from strata.operators.frames import derive, summary_frame
-from strata.plans import audits
+from strata.plans import audits, silver
 from strata.queries.history import History
 from strata.queries.replay import CUTOFFS, passing_lake, scratch_lake
 from strata.scratch import materialize
@@ -21,6 +22,8 @@ from strata.sources import api_pages, csv_files, csv_lines, schemas
 from strata.sources.database import is_new, load_source_tables
 from strata.sources.schemas import RawTable
 
+IS_INVENTORY = "endswith(file_path, '/inventory.csv')"
+
 
 def db_to_bronze(
     spark: SparkSession, folder: str, cutoffs: Sequence[datetime] = CUTOFFS
@@ -85,6 +88,16 @@ def files_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return land.land_csv(lake, csv_lines.from_listings(listings), Run.start()).actions
 
 
+def landed_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The current stock according to the listed files, taken through Bronze into Silver."""
+    lake, listings = _landing_area(spark, folder)
+    run, table = Run.start(), silver.INVENTORY
+    land.land_csv(lake, csv_lines.from_listings(listings.where(IS_INVENTORY)), run)
+    land.type_datasets(lake, run)
+    update_table(lake, table, run)
+    return lake.silver(table).read().select(*table.columns)
+
+
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns added, removed or retyped from each loaded version of a CSV file to the next."""
     lake, listings = _landing_area(spark, folder)
@@ -95,7 +108,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def _typed_inventory(listings: DataFrame) -> DataFrame:
     """The typed lines of the last loaded version of every inventory file."""
-    files = csv_lines.from_listings(listings.where("endswith(file_path, '/inventory.csv')"))
+    files = csv_lines.from_listings(listings.where(IS_INVENTORY))
     newest = keep_latest(csv_files.loaded_versions(files), ["file_path"], ["loaded_at"])
     records = csv_files.read_records(files, materialize(newest))
     return csv_files.typed_records(records, schemas.INVENTORY.columns)

@@ -1,6 +1,7 @@
 """The results of ingestion in DuckDB SQL."""
 
 from strata.queries.common_sql import CUTOFF, FIRST_CUTOFF, union, using
+from strata.queries.silver_sql import SILVER_INVENTORY
 
 
 def _extracts(table: str, column: str = "updated_at") -> str:
@@ -139,12 +140,18 @@ def _fails(name: str) -> str:
 
 INVENTORY_COLUMNS = [*INVENTORY_TEXT, *INVENTORY_COUNTS, "inventory_status", "last_updated"]
 TYPED_COLUMNS = [*INVENTORY_COUNTS, "last_updated"]
+TYPED_CELLS = ", ".join(f"{_typed_cell(name)} AS {name}" for name in INVENTORY_COLUMNS)
 
-INVENTORY_LINES = f"""FROM ({CSV_LINES}) WHERE ends_with(file_path, '/inventory.csv')
+ALL_INVENTORY_LINES = f"FROM ({CSV_LINES}) WHERE ends_with(file_path, '/inventory.csv')"
+INVENTORY_LINES = f"""{ALL_INVENTORY_LINES}
     QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY file_path) AND line_no > 0"""
 
-CSV_ENFORCE_TYPES = f"""SELECT file_path, line_no,
-    {", ".join(f"{_typed_cell(name)} AS {name}" for name in INVENTORY_COLUMNS)},
+LANDED_INVENTORY = using(
+    SILVER_INVENTORY,
+    raw_inventory=f"SELECT {TYPED_CELLS}, loaded_at {ALL_INVENTORY_LINES} AND line_no > 0",
+)
+
+CSV_ENFORCE_TYPES = f"""SELECT file_path, line_no, {TYPED_CELLS},
     {" + ".join(f"{_fails(name)}::INT" for name in TYPED_COLUMNS)} AS failed_cells
     FROM ({INVENTORY_LINES})"""
 

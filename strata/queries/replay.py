@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from math import ceil
 
 from strata.files import Files
 from strata.jobs.extract import import_loads
@@ -26,8 +25,9 @@ AS_OF = datetime(2018, 9, 1, tzinfo=timezone.utc)
 CUTOFF = datetime(2018, 8, 1, tzinfo=timezone.utc)
 CUTOFFS = (datetime(2018, 6, 1, tzinfo=timezone.utc), CUTOFF)
 
-# Scratch tables get one hash bucket for this much raw data.
+# Scratch tables get one hash bucket for this much raw data. A larger bucket just has more files.
 BUCKET_BYTES = 256 << 20
+MOST_BUCKETS = 1024
 
 
 def scratch_lake(
@@ -79,4 +79,5 @@ def raw_inputs(tables: Sequence[GoldTable] = gold.TABLES) -> list[RawTable]:
 
 def _buckets_for(history: History, tables: Sequence[RawTable]) -> int:
     files = Files(history.spark, history.folder)
-    return max(1, *(ceil(files.size(history.path(table)) / BUCKET_BYTES) for table in tables))
+    largest = max(files.size(history.path(table)) for table in tables)
+    return min(largest // BUCKET_BYTES + 1, MOST_BUCKETS)

@@ -113,7 +113,8 @@ def silver_restart(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF)
     land(lake, history.before(cutoff), [table.source], first)
     job.update_table(lake, table, first)
     land(lake, history.since(cutoff), [table.source], second)
-    job.write_table(lake, table, job.new_loads(lake, table).read(), second)
+    if loads := job.new_loads(lake, table):
+        job.write_table(lake, table, loads.read(), second)
 
     lake = Lake(spark, lake.root)
     job.update_table(lake, table, Run.start(second.id))

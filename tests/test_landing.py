@@ -9,6 +9,8 @@ import pytest
 from strata.jobs import land
 from strata.jobs.discover import discover_folder
 from strata.jobs.run import Run
+from strata.jobs.silver import update_table
+from strata.plans.silver import TRACKING_EVENTS
 from strata.queries import ingest, ingest_sql
 from strata.sources import api_pages, csv_files, csv_lines, schemas
 from tests.support import (
@@ -208,6 +210,9 @@ def test_pages_land_once_and_other_responses_keep_their_text(lake, landing):
         assert done.rows_landed == expected
     pages = lake.bronze(schemas.API_PAGES.name).read()
     assert rows_of(pages, "data[0].tracking_events[0].event_id") == [("1",)]
+    update_table(lake, TRACKING_EVENTS, Run.start())
+    events = lake.silver(TRACKING_EVENTS).read()
+    assert rows_of(events, "tracking_number", "event_id") == [("T", "1")]
     assert rows_of(lake.log("quarantine/api_responses").read(), "outcome", "content") == [
         ("CORRUPT", "{"),
         ("NO_DATA", '{"error": "slow down"}'),
