@@ -17,6 +17,9 @@ from strata.scratch import materialize
 from strata.sources.schemas import LOADED_AT
 from strata.storage.tables import StoredTable
 
+KEY = ["table_no", "key"]
+KEY_IN_LOAD = [*KEY, LOADED_AT]
+
 # Stands for a null version, which ranks below every time.
 LOWEST_VERSION = f"{-(2**63)}L"
 
@@ -29,42 +32,17 @@ def duplicate_keys(raw: Mapping[SilverTable, DataFrame]) -> DataFrame:
     Rows are rolled up step by step, so a hot key never meets in one task with all its rows.
     """
     names = [table.source.name for table in raw]
-    key, load = ["table_no", "key"], ["table_no", "key", LOADED_AT]
     rows = union_all(_outline(number, *item) for number, item in enumerate(raw.items()))
     distinct = aggregate(rows, rows.columns, copies="count(*)")
     versions = materialize(
-        aggregate(distinct, [*load, "version"], copies="sum(copies)", variants="count(*)")
-    )
-    loads = aggregate(
-        versions,
-        load,
-        copies="sum(copies)",
-        variants="sum(variants)",
-        conflicting="max(variants) > 1",
-        oldest="min(version)",
-        newest="max(version)",
-    )
-    in_order = f"PARTITION BY table_no, key ORDER BY {LOADED_AT}"
-    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    loads = derive(
-        loads,
-        newest_before=f"max(newest) OVER ({earlier})",
-        comes_again=f"lead(true) OVER ({in_order})",
+        aggregate(distinct, [*KEY_IN_LOAD, "version"], copies="sum(copies)", variants="count(*)")
     )
-    repeated = aggregate(
-        loads.where("copies > 1 OR comes_again OR newest_before IS NOT NULL"),
-        key,
-        key_rows="sum(copies)",
-        repeats="sum(copies - variants)",
-        conflicting="bool_or(conflicting)",
-        late_loads=f"""collect_list(struct({LOADED_AT}, newest_before))
-            FILTER (WHERE oldest < newest_before)""",
-    )
-    repeated = materialize(repeated)
-    late_loads = materialize(repeated.selectExpr(*key, "inline(late_loads)"))
-    late = versions.join(late_loads, load).where("version < newest_before")
+    repeated = materialize(_repeated_keys(versions))
+    late_loads = materialize(repeated.selectExpr(*KEY, "inline(late_loads)"))
+    late = versions.join(late_loads, KEY_IN_LOAD).where("version < newest_before")
+    # The first two speak for tables that are empty and for those where no key repeats.
     measures = [
-        versions.sparkSession.range(len(names), numPartitions=1).toDF("table_no"),
+        rows.sparkSession.range(len(names), numPartitions=1).toDF("table_no"),
         versions.selectExpr("table_no", "1L AS key_rows"),
         repeated.drop("key", "late_loads"),
         late.selectExpr("table_no", "copies AS late"),
@@ -98,6 +76,35 @@ def _outline(number: int, table: SilverTable, raw: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_keys(versions: DataFrame) -> DataFrame:
+    """The keys with several rows, each with its counts and the loads that brought late ones."""
+    loads = aggregate(
+        versions,
+        KEY_IN_LOAD,
+        copies="sum(copies)",
+        variants="sum(variants)",
+        conflicting="max(variants) > 1",
+        oldest="min(version)",
+        newest="max(version)",
+    )
+    in_order = f"PARTITION BY table_no, key ORDER BY {LOADED_AT}"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    compared = derive(
+        loads,
+        newest_before=f"max(newest) OVER ({earlier})",
+        comes_again=f"lead(true) OVER ({in_order})",
+    )
+    return aggregate(
+        compared.where("copies > 1 OR comes_again OR newest_before IS NOT NULL"),
+        KEY,
+        key_rows="sum(copies)",
+        repeats="sum(copies - variants)",
+        conflicting="bool_or(conflicting)",
+        late_loads=f"""collect_list(struct({LOADED_AT}, newest_before))
+            FILTER (WHERE oldest < newest_before)""",
+    )
+
+
 def late_arrivals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The rows that a high watermark would miss at each load, for raw tables and their columns.
 

@@ -150,8 +150,15 @@ def validate_gold(spark: SparkSession, folder: str) -> DataFrame:
     """All Gold checks, with the report written and the gate's verdict in every row."""
     history = History(spark, folder)
     derived = _star_schema(history, reviews=True)
+
+    def stored(table: GoldTable) -> DataFrame:
+        """Several checks read each table, and none looks at the times in a fact."""
+        rows = derived(table)
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return materialize(rows.drop(*times) if table in gold.FACTS else rows)
+
     shared = [*gold.DIMENSIONS, *gold_checks.FOREIGN_KEYS]
-    tables = dict(zip(shared, side_by_side(spark, lambda t: materialize(derived(t)), shared)))
+    tables = dict(zip(shared, side_by_side(spark, stored, shared)))
     tables |= {mart: mart.build([tables[mart.sources[0]]], None) for mart in gold_checks.TOTALS}
     lake = scratch_lake(history, [gold.FACT_SALES.origin])
     return job.validate_gold(lake, Run.start(), read=tables.get).results.drop("expectation")

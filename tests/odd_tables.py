@@ -24,10 +24,10 @@ MANDATORY = {
 
 CSV_TEXTS = [
     "",
-    "﻿",
+    "\ufeff",
     "\r\n\n",
     "inventory_id,available_stock",
-    "﻿inventory_id,available_stock\r\nA,1\r\n\r\nB, 2.00 \r\n",
+    "\ufeffinventory_id,available_stock\r\nA,1\r\n\r\nB, 2.00 \r\n",
     'inventory_id,warehouse_city\n"A","say ""hi"", twice"\n"",\n',
     "available_stock,inventory_id,available_stock\n1.5,A,x\n-3\n",
     "inventory_id,available_stock\nA,9223372036854775808\nB,-9223372036854775808\nC,+1\nD,  \n",

@@ -10,6 +10,7 @@ from strata.jobs import land
 from strata.jobs.discover import discover_folder
 from strata.jobs.run import Run
 from strata.jobs.silver import update_table
+from strata.lake import Lake
 from strata.plans.silver import TRACKING_EVENTS
 from strata.queries import ingest, ingest_sql
 from strata.sources import api_pages, csv_files, csv_lines, schemas
@@ -101,7 +102,7 @@ def test_saved_version_is_compared_with_and_can_come_back(spark, lake):
 
 def test_file_read_in_splits_gives_the_same_records_as_when_read_whole(spark, landing):
     lines = [f'{n},"São Zé, {n}"' if n % 7 else f"{n}\r\n" for n in range(1, 2501)]
-    drop(landing, {"a b+c%/x.csv": "﻿\r\nid,city,id\r\n" + "\r\n".join(lines)})
+    drop(landing, {"a b+c%/x.csv": "\ufeff\r\nid,city,id\r\n" + "\r\n".join(lines)})
     nothing_known = frame(spark, "file_path string, sha256 string")
 
     def records(size):
@@ -228,7 +229,7 @@ def test_discovery_merges_schemas_and_registers_views(spark, lake, landing):
         "b/rates.json": '{"zone": {"name": "south"}, "tags": ["x"]}',
     }
     drop(landing, files)
-    columns = discover_folder(lake, str(landing), Run.start())
+    columns = discover_folder(Lake(spark, lake.root, database="found"), str(landing), Run.start())
     assert rows_of(columns, "table_name", "column_name", "data_type", "file_count") == [
         ("csv_returns", "Refund Due", "decimal(18,2)", 2),
         ("csv_returns", "at", "timestamp", 1),
@@ -240,8 +241,8 @@ def test_discovery_merges_schemas_and_registers_views(spark, lake, landing):
         ("json_rates", "tags", "ARRAY<STRING>", 1),
         ("json_rates", "zone", "STRUCT<code: BIGINT, name: STRING>", 2),
     ]
-    assert rows_of(spark.sql("SELECT id, refund_due FROM csv_returns")) == [(1, 2.0), (2, 2.5)]
-    assert rows_of(spark.sql("SELECT zone.* FROM json_rates")) == [(None, "south"), (1, None)]
+    assert rows_of(spark.table("found.csv_returns"), "id", "refund_due") == [(1, 2.0), (2, 2.5)]
+    assert rows_of(spark.table("found.json_rates"), "zone.*") == [(None, "south"), (1, None)]
 
 
 def test_discovered_views_hold_every_loaded_line(spark, odd_folder):

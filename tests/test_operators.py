@@ -21,11 +21,11 @@ def test_cleaning_trims_only_spaces_and_sets_case_and_defaults(spark):
         spark,
         "city string, state string, points int",
         ("  SÃO JOSÉ-DO  rio ", " sp", None),
-        ("\tvila nova", "  ", 3),
+        ("\tvila\u00a0nova", "  ", 3),
     )
     cased = cleaning.standardize_case(cleaning.trim_strings(rows), ["state", "absent"], ["city"])
     assert rows_of(cleaning.fill_defaults(cased, {"points": 0, "absent": 1})) == [
-        ("\tvila nova", "", 3),
+        ("\tvila\u00a0nova", "", 3),
         ("São José-do  Rio", "SP", 0),
     ]
 
