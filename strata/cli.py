@@ -128,7 +128,7 @@ def _load_gold(call: Call) -> None:
 def _quarantine(call: Call) -> None:
     """Set aside copies of the rows of a Silver table that break its rules."""
     table = silver.table_named(call.options.table)
-    offenders = validate.quarantine(call.lake, table, call.lake.silver(table).read(), call.run)
+    offenders = validate.quarantine(call.lake, table, call.lake.read(table), call.run)
     _preview(offenders.select(*table.keys, "worst_severity", "failed_rules"))
 
 

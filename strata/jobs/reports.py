@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,29 +20,42 @@ from strata.plans.gold import (
     FACT_TRACKING_EVENT,
     GoldTable,
 )
-from strata.plans.silver import GEOLOCATION, ORDERS, REVIEWS, SHIPMENTS, VENDOR_STATUS, SilverTable
+from strata.plans.silver import (
+    FLAT_TABLES,
+    GEOLOCATION,
+    ORDERS,
+    REVIEWS,
+    SHIPMENTS,
+    VENDOR_STATUS,
+    SilverTable,
+)
+from strata.sources import api_pages
+from strata.sources.schemas import API_PAGES, RawTable
 
 # Orders of this recent period are scored for lateness, and older ones are learnt from.
 SCORED_PERIOD = timedelta(days=90)
 
+Reader = Callable[[RawTable | SilverTable | GoldTable], DataFrame]
+
 
 class Report(NamedTuple):
-    """A plan and the tables that it takes; a ``timed`` one also takes the as-of time."""
+    """A plan and the tables that it takes; without ``inputs`` it takes a reader of tables.
+
+    A ``timed`` plan also takes the as-of time.
+    """
 
     plan: Callable[..., DataFrame]
-    inputs: tuple[SilverTable | GoldTable, ...]
+    inputs: tuple[RawTable | SilverTable | GoldTable, ...] = ()
     timed: bool = False
 
 
-def _late_deliveries(
-    orders: DataFrame, customers: DataFrame, shipments: DataFrame, as_of: datetime
-) -> DataFrame:
-    features = lateness.order_features(orders, customers, shipments)
+def _late_deliveries(read: Reader, as_of: datetime) -> DataFrame:
+    features = lateness.order_features(read(ORDERS), read(DIM_CUSTOMER), read(SHIPMENTS))
     return lateness.predict_lateness(features, as_of - SCORED_PERIOD)
 
 
-def _unknown_ids(*tables: DataFrame) -> DataFrame:
-    return gold_checks.unknown_ids(dict(zip(gold_checks.LINKED_TABLES, tables)).get)
+def _duplicate_keys(read: Reader) -> DataFrame:
+    return audits.duplicate_keys({table: read(table.source) for table in FLAT_TABLES})
 
 
 REPORTS = {
@@ -55,7 +69,6 @@ REPORTS = {
     "approx_monthly_buyers": Report(sales.monthly_buyers, (FACT_SALES,)),
     "linked_order_groups": Report(sales.linked_order_groups, (ORDERS, SHIPMENTS, REVIEWS)),
     "sales_profile_counts": Report(audits.sales_profile, (FACT_SALES,)),
-    "gold_unknown_ids": Report(_unknown_ids, gold_checks.LINKED_TABLES),
     "stock_cover": Report(logistics.stock_cover, (DIM_INVENTORY, SHIPMENTS), timed=True),
     "inventory_status_conflicts": Report(marts.inventory_status_conflicts, (DIM_INVENTORY,)),
     "carrier_status_reconciliation": Report(
@@ -68,16 +81,17 @@ REPORTS = {
         logistics.freight_by_distance, (FACT_SALES, DIM_SELLER, DIM_CUSTOMER, GEOLOCATION)
     ),
     "approx_delivery_percentiles": Report(logistics.delivery_percentiles, (SHIPMENTS,)),
-    "late_delivery_model": Report(_late_deliveries, (ORDERS, DIM_CUSTOMER, SHIPMENTS), timed=True),
+    "late_delivery_model": Report(_late_deliveries, timed=True),
+    "api_page_stats": Report(api_pages.page_stats, (API_PAGES,)),
+    "bronze_duplicate_keys": Report(_duplicate_keys),
+    "layer_row_counts": Report(audits.row_accounts),
+    "gold_unknown_ids": Report(gold_checks.unknown_ids),
 }
 
 
 def write_report(lake: Lake, name: str, run: Run, as_of: datetime | None = None) -> DataFrame:
     """Add the named report to ``reports/<name>`` as a new batch, and return its stored rows."""
-    report, published = REPORTS[name], lake.feeds.log.last()
-    inputs = [
-        (lake.gold(table, published) if isinstance(table, GoldTable) else lake.silver(table)).read()
-        for table in report.inputs
-    ]
+    report = REPORTS[name]
+    inputs = [lake.read(table) for table in report.inputs] or [cache(lake.read)]
     rows = report.plan(*inputs, as_of or run.at) if report.timed else report.plan(*inputs)
     return lake.log(f"reports/{name}").keep(rows, run_id=run.id)

@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.files import Files
+from strata.operators.frames import empty_frame
 from strata.plans.gold import GoldTable
 from strata.plans.silver import SilverTable
+from strata.sources.schemas import RawTable
 from strata.storage.batches import Batch, BatchLog
 from strata.storage.feeds import Feeds
+from strata.storage.loads import loads_after
 from strata.storage.manifest import Manifest
 from strata.storage.tables import Layout, StoredTable
 
@@ -81,3 +84,12 @@ class Lake:
     def warehouse(self, table: SilverTable | GoldTable) -> StoredTable:
         """The warehouse's copy of a Silver or Gold table."""
         return self.table(f"warehouse/{table.name}", table.layout)
+
+    def read(self, table: RawTable | SilverTable | GoldTable) -> DataFrame:
+        """The published rows of a Bronze, Silver or Gold table."""
+        if isinstance(table, GoldTable):
+            return self.gold(table).read()
+        if isinstance(table, SilverTable):
+            return self.silver(table).read()
+        loads = loads_after(self.bronze(table.name), position={})
+        return loads.read() if loads else empty_frame(self.spark, table.landed_columns)

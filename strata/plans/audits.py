@@ -1,6 +1,6 @@
 """Audits that explain where rows went between the layers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,11 @@ from strata.operators.cleaning import is_soft_deleted, live
 from strata.operators.frames import aggregate, derive, union_all
 from strata.operators.joins import without_keys
 from strata.operators.schemas import union_evolving
-from strata.plans.silver import SilverTable
+from strata.plans.gold import DIMENSIONS, FACT_SALES, GoldTable
+from strata.plans.silver import ORDERS, SilverTable
 from strata.scratch import materialize
-from strata.sources.schemas import LOADED_AT
+from strata.sources.database import SourceTable
+from strata.sources.schemas import LOADED_AT, RAW_TABLES, RawTable
 from strata.storage.tables import StoredTable
 
 KEY = ["table_no", "key"]
@@ -105,16 +107,23 @@ def _repeated_keys(versions: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """The rows that a high watermark would miss at each load, for raw tables and their columns.
+def late_arrivals(
+    read: Callable[[RawTable], DataFrame], config: Mapping[str, SourceTable]
+) -> DataFrame:
+    """For each configured raw table, the loaded rows that a strict watermark would have missed.
 
     They are counted by ``overlap_days``: the fewest whole days that extracts would have to reach
     below the watermark to catch them. It is null for rows without a time, which none catches.
     """
     load = ["table_name", LOADED_AT]
     rows = union_all(
-        raw.selectExpr(f"{literal(name)} AS table_name", LOADED_AT, f"{quote(column)} AS version")
-        for name, (raw, column) in tables.items()
+        read(table).selectExpr(
+            f"{literal(table.name)} AS table_name",
+            LOADED_AT,
+            f"{quote(config[table.name].incremental_column)} AS version",
+        )
+        for table in RAW_TABLES
+        if table.name in config
     )
     watermark = f"""max(newest) OVER (PARTITION BY table_name ORDER BY {LOADED_AT}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -127,7 +136,22 @@ def late_arrivals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return aggregate(missed, ["table_name", "overlap_days"], missed_rows="count(*)")
 
 
-def row_account(
+def row_accounts(read: Callable[..., DataFrame]) -> DataFrame:
+    """For the dimensions and the sales fact, what became of the rows of their raw table.
+
+    ``read`` gives the rows of a table of any layer.
+    """
+    parents = {FACT_SALES: live(read(ORDERS)).select("order_id")}
+
+    def account(table: GoldTable) -> DataFrame:
+        layers = map(read, (table.origin, table.sources[0], table))
+        counts = _row_account(*layers, parents.get(table))
+        return counts.selectExpr(f"{literal(table.name)} AS gold_table", "*")
+
+    return union_all(map(account, [*DIMENSIONS, FACT_SALES]))
+
+
+def _row_account(
     bronze: DataFrame, silver: DataFrame, gold: DataFrame, parents: DataFrame | None = None
 ) -> DataFrame:
     """One row that counts each layer and checks that Gold has exactly the rows it should.

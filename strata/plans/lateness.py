@@ -16,7 +16,8 @@ from strata.operators.skew import popular_values, salted_lookup
 from strata.plans.facts import DELAY_DAYS
 from strata.scratch import materialize
 
-FEATURES = ["promised", "customer_state", "carrier", "warehouse"]
+CATEGORIES = ["customer_state", "carrier", "warehouse"]
+FEATURES = ["promised", "within_state", *CATEGORIES]
 
 # Categories are hashed, so the model has this many weights however many values turn up.
 WEIGHTS = 1 << 12
@@ -42,7 +43,11 @@ def order_features(
     The ``popular`` customers are salted. By default a scan of ``orders`` finds them.
     """
     routes = aggregate(
-        shipments, ["order_id"], carrier="min(carrier_name)", warehouse="min(warehouse_id)"
+        shipments,
+        ["order_id"],
+        carrier="min(carrier_name)",
+        warehouse="min(warehouse_id)",
+        only_state="if(min(warehouse_state) = max(warehouse_state), min(warehouse_state), NULL)",
     )
     dated = live(orders).dropna(
         subset=["order_purchase_timestamp", "order_estimated_delivery_date"]
@@ -56,7 +61,8 @@ def order_features(
         "order_delivered_customer_date AS delivered",
         f"CAST({DELAY_DAYS} > 0 AS int) AS is_late",
         f"{PROMISED} AS promised",
-        *(f"coalesce({name}, '') AS {name}" for name in FEATURES[1:]),
+        "if(only_state = customer_state, 1D, 0D) AS within_state",
+        *(f"coalesce({name}, '') AS {name}" for name in CATEGORIES),
     )
 
 

@@ -66,14 +66,7 @@ def db_to_bronze(
 
 def bronze_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """For each database table, how many rows each day of ``overlap_days`` would save from loss."""
-    history, config = History(spark, folder), load_source_tables()
-    return audits.late_arrivals(
-        {
-            table.name: (history.raw(table), config[table.name].incremental_column)
-            for table in schemas.RAW_TABLES
-            if table.name in config
-        }
-    )
+    return audits.late_arrivals(History(spark, folder).raw, load_source_tables())
 
 
 def _landing_area(spark: SparkSession, folder: str) -> tuple[Lake, DataFrame]:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions.sql import literal
 from strata.jobs import validate as job
 from strata.jobs.run import Run
-from strata.operators.cleaning import live
 from strata.operators.frames import union_all
 from strata.operators.quality import validate
 from strata.plans import audits, gold, gold_checks, silver, silver_rules
@@ -18,6 +17,7 @@ from strata.queries.history import History
 from strata.queries.replay import scratch_lake, sources_of
 from strata.scratch import materialize
 from strata.session import side_by_side
+from strata.sources.schemas import RawTable
 
 CHECK = ("rule", "subject", "severity")
 
@@ -173,15 +173,8 @@ def bronze_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every row accounted for from Bronze through Silver to the dimensions and the sales fact."""
     history = History(spark, folder)
-    read = _star_schema(history)
-    parents = {gold.FACT_SALES: live(history.silver(silver.ORDERS)).select("order_id")}
-
-    def account(table: GoldTable) -> DataFrame:
-        bronze, current = history.raw(table.origin), history.silver(table.sources[0])
-        counts = audits.row_account(bronze, current, read(table), parents.get(table))
-        return counts.selectExpr(f"{literal(table.name)} AS gold_table", "*")
-
-    return union_all(map(account, [*gold.DIMENSIONS, gold.FACT_SALES]))
+    layers = {RawTable: history.raw, SilverTable: history.silver, GoldTable: _star_schema(history)}
+    return audits.row_accounts(lambda table: layers[type(table)](table))
 
 
 def sales_profile_counts(spark: SparkSession, folder: str) -> DataFrame:

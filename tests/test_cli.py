@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from strata import cli
-from strata.jobs.reports import REPORTS
+from strata.jobs.reports import REPORTS, write_report
 from strata.jobs.run import Run
 from strata.jobs.scheduled import run_all
 from strata.jobs.upkeep import table_statuses
@@ -120,6 +120,13 @@ def test_report_is_drawn_from_the_published_tables(opened, name):
     assert opened.log(f"reports/{name}").last().note["run_id"] == "asked"
 
 
+def test_row_accounts_notice_that_gold_is_behind(lake):
+    shop.deliver(lake, "2018-06-02", [shop.seller("s2")])
+    strata(lake, "silver")
+    accounts = write_report(lake, "layer_row_counts", Run.start())
+    assert rows_of(accounts.where("status = 'FAIL'")) == [("dim_seller", 2, 2, 0, 0, 1, "FAIL")]
+
+
 def test_stream_catches_up_and_stops(lake):
     assert strata(lake, "stream", "scan-counts") == 0
     assert lake.log("counts/scans_seen").last().note["rows"] == 2

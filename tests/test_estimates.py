@@ -77,8 +77,9 @@ def test_model_ranks_and_calibrates_later_orders(spark, data_dir, scale):
 def features(spark, *orders):
     """Features of orders given as their id, day of purchase and delivery, carrier and label."""
     schema = """order_id string, purchased timestamp, delivered timestamp, carrier string,
-        is_late int, promised double, customer_state string, warehouse string"""
-    rows = [(name, at(day), at(day), *rest, 0.0, "", "W1") for name, day, *rest in orders]
+        is_late int, promised double, within_state double, customer_state string,
+        warehouse string"""
+    rows = [(name, at(day), at(day), *rest, 0.0, 0.0, "", "W1") for name, day, *rest in orders]
     return frame(spark, schema, *rows)
 
 
