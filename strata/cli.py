@@ -17,7 +17,7 @@ from strata.jobs.ingest import SOURCES, ingest
 from strata.jobs.reports import REPORTS, write_report
 from strata.jobs.run import Run
 from strata.jobs.scheduled import run_all
-from strata.jobs.silver import bronze_to_silver
+from strata.jobs.silver import bronze_to_silver, purge_rows
 from strata.jobs.upkeep import table_statuses, unused_folders
 from strata.jobs.validate import GateError
 from strata.jobs.warehouse import load_gold, load_silver
@@ -132,6 +132,12 @@ def _quarantine(call: Call) -> None:
     _preview(offenders.select(*table.keys, "worst_severity", "failed_rules"))
 
 
+def _purge(call: Call) -> None:
+    """Take rows that can't be repaired out of a Silver table, keeping a copy."""
+    table = silver.table_named(call.options.table)
+    print(f"{purge_rows(call.lake, table, call.options.where, call.run)} rows purged")
+
+
 def _report(call: Call) -> None:
     """Draw a report from the published tables and store it in the lake."""
     _preview(write_report(call.lake, call.options.name, call.run, call.options.as_of))
@@ -184,9 +190,10 @@ def _parser() -> argparse.ArgumentParser:
         explained = "only this one; can be repeated"
         command.add_argument(option, action="append", default=[], choices=names, help=explained)
 
+    silver_names = [table.name for table in silver.TABLES]
     add("run", _run, timed=True)
     add_selection(add("ingest", _ingest), "--source", list(SOURCES))
-    add_selection(add("silver", _silver), "--table", [table.name for table in silver.TABLES])
+    add_selection(add("silver", _silver), "--table", silver_names)
     add("validate-silver", _validate_silver)
     add("load-silver", _load_silver)
     build = add("gold", _gold, timed=True)
@@ -196,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     add("load-gold", _load_gold).add_argument("gold_run_id", help="as printed by the gold command")
     checked = [table.name for table in silver_rules.RULES]
     add("quarantine", _quarantine).add_argument("table", choices=checked)
+    purge = add("purge", _purge)
+    purge.add_argument("table", choices=silver_names)
+    purge.add_argument("--where", required=True, help="a SQL condition: 'inventory_id IS NULL'")
     add("report", _report, timed=True).add_argument("name", choices=list(REPORTS))
     add("discover", _discover).add_argument("folder")
     stream = add("stream", _stream)

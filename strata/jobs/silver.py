@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from strata.functions.sql import literal
 from strata.jobs.run import Run
 from strata.lake import Lake
+from strata.operators.cleaning import DELETED_FLAG
 from strata.operators.frames import derive
 from strata.operators.manifest import build_manifest, named_parents, state_after_each_load
 from strata.operators.totals import count_rows
@@ -124,6 +125,27 @@ def record_changes(merge: Merge, progress: Mapping[str, object]) -> None:
     merge.manifest.append(entries, merge.after.version, progress, parents)
 
 
+def purge_rows(lake: Lake, table: SilverTable, condition: str, run: Run) -> int:
+    """Move the rows that meet a SQL condition from a table to ``purged/<table>``, and count them.
+
+    This is for rows that no later load can repair, such as one without a key, which would keep
+    the gate closed for good. Gold and the warehouse learn of it through the manifest.
+    """
+    manifest, purged = lake.manifest(table), lake.log(f"purged/{table.name}")
+    before = lake.silver(table, manifest)
+    batch = purged.append(before.read().where(condition), run_id=run.id, condition=condition)
+    if batch.note["rows"]:
+        rows = purged.read(batch)
+        after = before.upsert(rows.limit(0), rows)
+        stamps = literal(run.id), literal(_later_than(manifest.newest_change, run.at))
+        entries = build_manifest(derive(rows, **{DELETED_FLAG: "1"}), table.keys, *stamps)
+        parents = rows.select(table.parent).distinct() if table.parent else None
+        manifest.append(entries, after.version, {"last_purge": after.version}, parents)
+        if lake.database:
+            register(after, table.name, lake.database)
+    return batch.note["rows"]
+
+
 def backfill_manifest(lake: Lake, table: SilverTable, raw: DataFrame) -> None:
     """Write in one pass the manifest that a run after each load of ``raw`` would have left.
 

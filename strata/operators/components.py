@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from strata.functions.sql import quote
 from strata.operators.frames import aggregate
 from strata.operators.joins import lookup
-from strata.scratch import materialize
+from strata.scratch import Scratch
 
 
 def shared_value_edges(df: DataFrame, item: str, value: str) -> DataFrame:
@@ -23,9 +23,12 @@ def shared_value_edges(df: DataFrame, item: str, value: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One edge from every node to the smallest node of its component, which itself has none."""
-    edges = materialize(edges)
+    scratch = Scratch(edges.sparkSession)
+    edges = scratch.materialize(edges)
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, scratch = scratch, Scratch(edges.sparkSession)
+        edges = scratch.materialize(_small_star(_large_star(edges)))
+        previous.close()
     return edges
 
 

@@ -12,7 +12,7 @@ from strata.jobs.run import Run
 from strata.jobs.scheduled import run_all
 from strata.jobs.upkeep import table_statuses
 from strata.lake import Lake
-from strata.plans import gold
+from strata.plans import gold, silver
 from strata.settings import SettingsError, load_settings
 from tests import shop
 from tests.support import files_below, raw, rows_of
@@ -120,6 +120,17 @@ def test_report_is_drawn_from_the_published_tables(opened, name):
     assert opened.log(f"reports/{name}").last().note["run_id"] == "asked"
 
 
+def test_purging_a_row_without_a_key_opens_the_gate(lake):
+    shop.deliver(lake, "2018-06-02", [shop.stock("i3", inventory_id=None)])
+    strata(lake, "silver")
+    strata(lake, "load-silver")
+    assert strata(lake, "validate-silver") == cli.GATE_CLOSED
+    assert strata(lake, "purge", "silver_inventory", "--where", "inventory_id IS NULL") == 0
+    assert strata(lake, "validate-silver") == 0
+    strata(lake, "load-silver")
+    assert lake.warehouse(silver.INVENTORY).read().count() == 2
+
+
 def test_row_accounts_notice_that_gold_is_behind(lake):
     shop.deliver(lake, "2018-06-02", [shop.seller("s2")])
     strata(lake, "silver")

@@ -8,7 +8,7 @@ from strata.jobs.accounts import account_for
 from strata.jobs.gold import GoldRun, silver_to_gold
 from strata.jobs.refresh import TableWriter
 from strata.jobs.run import Run
-from strata.jobs.silver import bronze_to_silver
+from strata.jobs.silver import bronze_to_silver, purge_rows
 from strata.jobs.warehouse import load_gold, load_silver
 from strata.lake import Lake
 from strata.operators.quality import DuplicateKeyError
@@ -216,3 +216,19 @@ def test_silver_copy_catches_up_on_several_runs_and_keeps_deleted_rows(lake):
     assert load_after(second, ("2018-06-03", [customer("d")])) == (1, 1, 4)
     assert load_after() == (0, 0, 4)
     assert_same(lake.warehouse(*tables).read(), lake.silver(*tables).read())
+
+
+def test_purged_shipments_leave_gold_and_the_warehouse_unless_they_come_back(lake):
+    table = silver.SHIPMENTS
+    sales = [order("o1"), item("o1"), order("o2"), item("o2")]
+    shipments = [shop.shipment("h1", "o1", shipment_id=None), shop.shipment("h2", "o2")]
+    advance(lake, "2018-06-01", sales + shipments, [gold.FACT_SALES])
+    load_silver(lake, [table])
+    assert [purge_rows(lake, table, "shipping_cost > 0", Run.start()) for _ in range(2)] == [2, 0]
+    advance(lake, "2018-06-02", shipments[1:], [gold.FACT_SALES])
+    carriers = rows_of(lake.read(gold.FACT_SALES), "left(order_id, 2)", "carrier_name")
+    assert carriers == [("o1", None), ("o2", "Swift Post")]
+    (account,) = account_for(load_silver(lake, [table]))
+    assert (account.inserted, account.deleted, account.rows_after) == (0, 1, 1)
+    assert_same(lake.warehouse(table).read(), lake.read(table))
+    assert lake.log(f"purged/{table.name}").read().count() == 2
