@@ -50,10 +50,13 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, content: dict) -> None:
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
