@@ -3,22 +3,24 @@
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The number of edges never grows and the number of passes is
 polylogarithmic in the size of a group. Every edge leads from a ``node`` to a smaller ``root``.
+The centres of large groups are salted in every join.
 """
 
 from pyspark.sql import DataFrame
 
 from strata.functions.sql import quote
 from strata.operators.frames import aggregate
-from strata.operators.joins import lookup
+from strata.operators.skew import popular_values, salted_lookup
 from strata.scratch import Scratch
 
 
 def shared_value_edges(df: DataFrame, item: str, value: str) -> DataFrame:
     """Edges from each item to the smallest one that has the same value: a star, never all pairs."""
-    hubs = aggregate(df, [value], root=f"min({quote(item)})", _last=f"max({quote(item)})")
+    linked = df.select(item, value).where(f"{quote(value)} IS NOT NULL")
+    hubs = aggregate(linked, [value], root=f"min({quote(item)})", _last=f"max({quote(item)})")
     shared = hubs.where("root != _last").drop("_last")
-    edges = lookup(df, shared, value, "inner").selectExpr(f"{quote(item)} AS node", "root")
-    return edges.where("node != root").distinct()
+    joined = salted_lookup(linked, shared, value, popular_values(linked, value)[value], [item])
+    return joined.selectExpr(f"{quote(item)} AS node", "root").where("node != root").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,20 +29,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = scratch.materialize(edges)
     while not _all_stars(edges):
         previous, scratch = scratch, Scratch(edges.sparkSession)
-        edges = scratch.materialize(_small_star(_large_star(edges)))
+        popular = popular_values(edges, "node", "root")
+        moved = _small_star(_large_star(edges, popular["root"]), popular["node"])
+        edges = scratch.materialize(moved)
         previous.close()
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, popular_roots: list) -> DataFrame:
     """Move each edge on from its root to that root's smallest neighbour."""
     onward = aggregate(edges, ["node"], smallest="min(root)").withColumnRenamed("node", "root")
-    return lookup(edges, onward, "root").selectExpr("node", "coalesce(smallest, root) AS root")
+    joined = salted_lookup(edges, onward, "root", popular_roots, ["node"])
+    return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, popular_nodes: list) -> DataFrame:
     """Hang each node and all its roots on the smallest of those roots."""
-    rooted = lookup(edges, aggregate(edges, ["node"], smallest="min(root)"), "node", "inner")
+    smallest = aggregate(edges, ["node"], smallest="min(root)")
+    rooted = salted_lookup(edges, smallest, "node", popular_nodes, ["root"])
     moved = rooted.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
     return moved.distinct()
 

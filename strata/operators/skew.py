@@ -11,8 +11,8 @@ from strata.operators.frames import aggregate, derive
 SLICE_ROWS = 1024
 MAX_SLICES = 8192
 
-# A value is popular if it has this share of the rows, so there are at most 20 of them.
-POPULAR_SHARE = 0.05
+# A value is popular if it has this share of the rows, so there are at most 100 of them.
+POPULAR_SHARE = 0.01
 POPULAR_SLICES = 512
 
 
@@ -36,8 +36,15 @@ def join_parents(children: DataFrame, parents: DataFrame, key: str, position: st
 
 
 def popular_values(df: DataFrame, *columns: str) -> dict[str, list]:
-    """For each column, a short list that includes its popular values; one scan, no shuffle."""
-    return dict(zip(columns, df.freqItems(list(columns), POPULAR_SHARE).first()))
+    """For each column, its popular values and perhaps a few nearly so, from one sketching scan."""
+    most = int(1 / POPULAR_SHARE)
+    sketches = (f"approx_top_k({quote(name)}, {most}, {10 * most})" for name in columns)
+    rows, *tops = df.selectExpr("count(*)", *sketches).first()
+    least = max(POPULAR_SHARE * rows, 2)
+    return {
+        name: sorted(value for value, count in top if value is not None and count >= least)
+        for name, top in zip(columns, tops)
+    }
 
 
 def salted_lookup(
