@@ -25,6 +25,9 @@ MIN_BITS = 256
 # Error bounds are so many standard deviations wide; a true neighbour escapes them 1 time in 160.
 CONFIDENCE = 2.5
 
+# For each neighbour that is wanted, so many rows are scored exactly before the bounds are applied.
+FIRST_SCORED = 3
+
 BLOCK_ROWS = 8192
 NUMBERS_AT_ONCE = 1 << 20
 
@@ -82,18 +85,19 @@ class Block:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a row that the bounds don't rule out of its ``k`` best.
 
-        The ``k`` most promising rows are scored, and the lowest of them is the bar for all others.
+        A few more than ``k`` promising rows are scored first, and set the bar for all others.
         """
         estimates, errors = self.estimate(queries)
-        others = query_ids[:, None] != self._ids
-        if len(self._ids) <= k:
+        others, first = query_ids[:, None] != self._ids, FIRST_SCORED * k
+        if len(self._ids) <= first:
             return np.nonzero(others)
         upper = np.where(others, estimates + confidence * errors, -np.inf)
-        query = np.repeat(np.arange(len(queries)), k)
-        promising = np.argpartition(upper, -k, axis=1)[:, -k:].ravel()
-        bar = self._scores(queries, query, promising).reshape(-1, k).min(axis=1, keepdims=True)
-        bar = np.minimum(bar, upper[query, promising].reshape(-1, k).min(axis=1, keepdims=True))
-        return np.nonzero(others & ~(upper < bar))
+        query = np.repeat(np.arange(len(queries)), first)
+        promising = np.argpartition(upper, -first, axis=1)[:, -first:].ravel()
+        scores = self._scores(queries, query, promising).reshape(-1, first)
+        ruled_out = upper < np.sort(scores, axis=1)[:, -k, None]
+        ruled_out[query, promising] = False
+        return np.nonzero(others & ~ruled_out)
 
     def search(self, queries: pa.Table, k: int, confidence: float) -> pa.Table:
         """Each query's ``k`` best rows of this block, with exact scores."""

@@ -33,9 +33,9 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all lists end to end, and their offsets; a null list counts as empty."""
+    """The integers of all lists end to end, and their offsets. Nulls count as empty and as -1."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(), offsets_of(lengths)
+    return lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)
 
 
 def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
