@@ -14,11 +14,12 @@ from strata.jobs.accounts import Change, account_for
 from strata.jobs.discover import discover_folder
 from strata.jobs.gold import silver_to_gold
 from strata.jobs.ingest import SOURCES, ingest
+from strata.jobs.partners import update_partners
 from strata.jobs.reports import REPORTS, write_report
 from strata.jobs.run import Run
 from strata.jobs.scheduled import run_all
 from strata.jobs.silver import bronze_to_silver, purge_rows
-from strata.jobs.upkeep import table_statuses, unused_folders
+from strata.jobs.upkeep import stored_tables, table_statuses, unused_folders
 from strata.jobs.validate import GateError
 from strata.jobs.warehouse import load_gold, load_silver
 from strata.lake import Lake
@@ -26,6 +27,7 @@ from strata.plans import gold, silver, silver_rules
 from strata.plans.gold_checks import load_gold_rules
 from strata.session import session_builder
 from strata.settings import Settings, SettingsError, load_settings
+from strata.sources.database import load_source_tables
 from strata.streaming import counts, tables
 from strata.streaming.bronze import Pace
 
@@ -125,6 +127,12 @@ def _load_gold(call: Call) -> None:
     _print_accounts(load_gold(call.lake, call.options.gold_run_id))
 
 
+def _partners(call: Call) -> None:
+    """Report on, land and standardize what is new from the partner shops' databases."""
+    config = load_source_tables(call.settings.source_tables)
+    print(f"{update_partners(call.lake, call.run, config)} rows taken")
+
+
 def _quarantine(call: Call) -> None:
     """Set aside copies of the rows of a Silver table that break its rules."""
     table = silver.table_named(call.options.table)
@@ -151,8 +159,9 @@ def _discover(call: Call) -> None:
 
 def _stream(call: Call) -> None:
     """Follow Bronze as a stream."""
-    pace = Pace(call.options.interval, call.options.files_per_batch)
-    STREAMS[call.options.name](call.lake, pace=pace).awaitTermination()
+    options = call.options
+    pace = Pace(options.interval, options.files_per_batch, options.forget_after_days)
+    STREAMS[options.name](call.lake, pace=pace).awaitTermination()
 
 
 def _status(call: Call) -> None:
@@ -163,6 +172,15 @@ def _status(call: Call) -> None:
         print(f"Last run {last['run_id']}: {outcomes}")
 
 
+def _folders(call: Call) -> None:
+    """List the folders that hold a table's current rows, for any Parquet reader."""
+    table = stored_tables(call.lake).get(call.options.table)
+    if table is None:
+        raise SettingsError(f"The lake has no table {call.options.table}")
+    for partition in sorted(table.partitions):
+        print(table.location(partition))
+
+
 def _unused(call: Call) -> None:
     """List the folders that no later run needs; nothing is removed."""
     for folder in unused_folders(call.lake):
@@ -201,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add_selection(build, "--table", [table.name for table in gold.TABLES])
     add("validate-gold", _validate_gold)
     add("load-gold", _load_gold).add_argument("gold_run_id", help="as printed by the gold command")
+    add("partners", _partners)
     checked = [table.name for table in silver_rules.RULES]
     add("quarantine", _quarantine).add_argument("table", choices=checked)
     purge = add("purge", _purge)
@@ -212,7 +231,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=list(STREAMS))
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="divide a backlog into batches")
+    stream.add_argument("--forget-after-days", type=int, help="ignore files older than that")
     add("status", _status)
+    add("folders", _folders).add_argument("table", help="such as gold/fact_sales")
     add("unused", _unused)
     return parser
 

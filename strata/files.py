@@ -21,9 +21,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def qualified(self, path: str) -> str:
+        """The absolute path with its file system's scheme and authority."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def children(self, folder: str, hidden: bool = False) -> dict[str, str]:
         """The paths in a folder by name; a file lists itself and a missing folder nothing.

@@ -22,6 +22,11 @@ FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
 def lines(content: str) -> str:
     """The non-empty lines of a file, without a leading byte-order mark."""
     text = f"if(startswith({content}, '{BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
+    return filled_lines(text)
+
+
+def filled_lines(text: str) -> str:
+    """The non-empty lines of a text, which end in LF or CRLF."""
     return rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
 
 

@@ -48,6 +48,11 @@ def array_of(values: Iterable[object]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def map_of(entries: Mapping[object, object]) -> str:
+    """A Python mapping as a constant map."""
+    return f"map_from_arrays({array_of(entries)}, {array_of(entries.values())})"
+
+
 def one_of(column: str, values: Iterable[object]) -> str:
     """Whether ``column`` is among ``values``; null for a null column."""
     listed = ", ".join(map(literal, values))

@@ -22,6 +22,11 @@ def utc_date(time: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))"
 
 
+def month_number(date: str) -> str:
+    """The month of a date as an integer such as 201809, which any year can be collected as."""
+    return f"(year({date}) * 100 + month({date}))"
+
+
 def days_between(start: str, end: str) -> str:
     """The UTC date of ``end`` minus that of ``start``."""
     return f"datediff({utc_date(end)}, {utc_date(start)})"

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from strata.operators.changes import feed_effect
-from strata.operators.totals import Totals, count_and_sum
 from strata.plans.gold import GoldTable
 from strata.plans.silver import AUDIT_COLUMNS, SilverTable
 from strata.session import side_by_side
@@ -36,24 +35,16 @@ class Account(NamedTuple):
 
 
 def account_for(changes: Sequence[Change], compare_values: bool = True) -> list[Account]:
-    """An account of each change, from the stored rows rather than from what its feed claims."""
-    spark = changes[0].after.log.spark
-    totals = count_and_sum(
-        {
-            (change.table, stored.version): (stored.read(), _control_column(change.table))
-            for change in changes
-            for stored in (change.before, change.after)
-            if stored.exists
-        }
-    )
+    """An account of each change, from the partitions that it replaced and wrote."""
 
     def account(change: Change) -> Account:
         table, before, after, feed = change
         changed = deleted = 0
-        if before.exists and feed is not None:
+        if feed is not None and (replaced := before.differing_from(after)):
             compared = _value_columns(change) if compare_values else []
-            changed, deleted = feed_effect(before.read(), feed, table.keys, compared).first()
-        old, new = (totals.get((table, stored.version), Totals()) for stored in (before, after))
+            effect = feed_effect(before.read(replaced), feed, table.keys, compared)
+            changed, deleted = effect.first()
+        old, new = before.totals, after.totals
         return Account(
             table_name=table.name,
             rows_before=old.rows,
@@ -64,11 +55,7 @@ def account_for(changes: Sequence[Change], compare_values: bool = True) -> list[
             control_total=new.control_total,
         )
 
-    return side_by_side(spark, account, changes)
-
-
-def _control_column(table: SilverTable | GoldTable) -> str | None:
-    return table.control if isinstance(table, GoldTable) else None
+    return side_by_side(changes[0].after.log.spark, account, changes)
 
 
 def _value_columns(change: Change) -> list[str]:

@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame, Row
 from strata.functions.sql import quote
 from strata.jobs.run import Run
 from strata.lake import Lake
-from strata.operators.frames import aggregate, empty_frame
+from strata.operators.frames import aggregate
 from strata.scratch import materialize
-from strata.session import side_by_side
 from strata.sources import csv_files, csv_lines, discovery
 from strata.sources.csv_lines import CsvFiles
-from strata.sources.landing import list_files
+from strata.sources.landing import list_files, with_content
 from strata.storage.catalog import register_view
 
 
 def discover_folder(lake: Lake, folder: str, run: Run) -> DataFrame:
     """Catalogue the CSV and JSON files below ``folder``."""
-    nothing_known = empty_frame(lake.spark, {"file_path": "string", "sha256": "string"})
-    files = csv_lines.from_folder(lake.spark, folder, run.at, nothing_known)
-    return discover_tables(lake, files, list_files(lake.spark, folder, "*.json", run.at), run)
+    files = csv_lines.from_folder(lake.spark, folder, run.at)
+    listings = with_content(list_files(lake.spark, folder, ".json", run.at))
+    return discover_tables(lake, files, listings, run)
 
 
 def discover_tables(lake: Lake, files: CsvFiles, listings: DataFrame, run: Run) -> DataFrame:
@@ -36,13 +35,11 @@ def discover_tables(lake: Lake, files: CsvFiles, listings: DataFrame, run: Run)
     inferred = discovery.infer_columns(records.read(batch))
     columns = catalog.keep(inferred, run_id=run.id)
 
-    def register(table: Row) -> None:
+    fields = "sort_array(collect_list(struct(column_no, file_format, column_name, data_type)))"
+    for table in aggregate(columns, ["table_name"], fields=fields).toLocalIterator():
         folder = quote(f"{records.folder(batch.number)}/table_name={table.table_name}")
         query = f"SELECT {_select_list(table.fields)} FROM parquet.{folder} WHERE line_no > 0"
         register_view(lake.spark, query, table.table_name, lake.database)
-
-    fields = "sort_array(collect_list(struct(column_no, file_format, column_name, data_type)))"
-    side_by_side(lake.spark, register, aggregate(columns, ["table_name"], fields=fields).collect())
     return columns
 
 

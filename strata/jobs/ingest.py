@@ -1,5 +1,6 @@
 """The first stage of a run: everything new from all configured sources, into Bronze."""
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,13 @@ from strata.jobs.extract import extract_database, import_loads, saved_watermark
 from strata.jobs.land import land_csv_folder, land_response_folder
 from strata.jobs.run import Run
 from strata.lake import Lake
+from strata.operators.frames import summary_frame
 from strata.session import side_by_side
 from strata.settings import Settings, SettingsError
-from strata.sources.database import SourceTable, load_source_tables, read_jdbc
-from strata.sources.schemas import RAW_TABLES
+from strata.sources.database import SourceTable, list_tables, load_source_tables, read_jdbc
+from strata.sources.schemas import PARTNER_TABLES, RAW_TABLES
+
+logger = logging.getLogger(__name__)
 
 # The settings that each name a source.
 SOURCES = ("raw_folder", "jdbc", "csv_folder", "response_folder")
@@ -42,7 +46,7 @@ def import_folder(lake: Lake, folder: str, run: Run) -> int:
     present = Files(lake.spark, folder).children(folder)
     tables = {
         table: lake.spark.read.parquet(present[table.file_name])
-        for table in RAW_TABLES
+        for table in (*RAW_TABLES, *PARTNER_TABLES)
         if table.file_name in present
     }
     if not tables:
@@ -57,11 +61,33 @@ def extract_over_jdbc(
     config: Mapping[str, SourceTable],
     run: Run,
 ) -> int:
-    """Extract the configured tables of a database, each over up to that many ``connections``."""
+    """Extract the configured tables of a database, each over up to that many ``connections``.
+
+    The database says which tables it has. Those that lack a configuration, and configured ones that
+    are missing, are reported and keep no other from being extracted.
+    """
 
     def read(table: SourceTable) -> DataFrame:
         start = table.reads_from(saved_watermark(lake, table))
         return read_jdbc(lake.spark, options, table, start, connections)
 
-    tables = dict(zip(config, side_by_side(lake.spark, read, config.values())))
+    present = _report_tables(lake, list_tables(lake.spark, options), config, run)
+    tables = dict(zip(present, side_by_side(lake.spark, read, present.values())))
     return sum(extract.rows_extracted for extract in extract_database(lake, tables, run, config))
+
+
+def _report_tables(
+    lake: Lake, names: Collection[str], config: Mapping[str, SourceTable], run: Run
+) -> dict[str, SourceTable]:
+    """Keep a report of every table's status, and return the configured ones that can be read."""
+    listed = {name.lower() for name in names}
+    sources = {name: table.source.strip('`"[]').lower() for name, table in config.items()}
+    # A table of another schema can't be among those listed.
+    present = {name for name, source in sources.items() if source in listed or "." in source}
+    statuses = dict.fromkeys(listed, "UNCONFIGURED")
+    statuses |= {sources[name]: "CONFIGURED" if name in present else "MISSING" for name in config}
+    report = summary_frame(lake.spark, sorted(statuses.items()), "table_name string, status string")
+    lake.log("reports/database_tables").append(report, run_id=run.id)
+    if skipped := {name: status for name, status in statuses.items() if status != "CONFIGURED"}:
+        logger.warning("Tables that aren't extracted: %s", skipped)
+    return {name: table for name, table in config.items() if name in present}

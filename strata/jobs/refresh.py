@@ -16,6 +16,7 @@ from strata.operators.frames import derive, empty_frame
 from strata.operators.quality import require_unique
 from strata.plans import gold, marts
 from strata.plans.gold import GoldTable
+from strata.scratch import Scratch
 from strata.storage.feeds import FEED_COLUMNS, Feed, write_feed
 from strata.storage.tables import StoredTable, read_for_keys
 
@@ -26,15 +27,13 @@ logger = logging.getLogger(__name__)
 class Update:
     """A table before and after a run, and the feed between them unless it was left alone.
 
-    If it was refreshed in part, ``scope`` holds the units that were rebuilt and ``replaced``
-    the rows that they had before.
+    If it was refreshed in part, ``replaced`` holds the rows that the rebuilt units had before.
     """
 
     table: GoldTable
     before: StoredTable
     after: StoredTable
     feed: Feed | None = None
-    scope: DataFrame | None = None
     replaced: DataFrame | None = None
 
     @property
@@ -62,7 +61,7 @@ class TableWriter:
 
     def __init__(self, lake: Lake, run: Run, as_of: datetime | None = None):
         self.lake, self.run, self.as_of = lake, run, in_utc(as_of or run.at)
-        self.draft = lake.feeds.log.draft()
+        self.draft, self.scratch = lake.feeds.log.draft(), Scratch(lake.spark)
 
     def build(self, table: GoldTable, sources: Sequence[DataFrame]) -> DataFrame:
         """A table's rows, once its input has passed the guards that go with that table."""
@@ -90,33 +89,28 @@ class TableWriter:
         self,
         table: GoldTable,
         before: StoredTable,
-        sources: Sequence[StoredTable | DataFrame],
+        sources: Sequence[StoredTable],
         scope: DataFrame,
     ) -> Update:
         """Rebuild the units in ``scope`` from their source rows; a unit without any disappears."""
         replaced, *rows = read_for_keys([before, *sources], scope)
-        return self._replace(table, before, rows, scope, replaced)
+        return self._replace(table, before, rows, replaced)
 
     def snapshot(self, table: GoldTable, before: StoredTable, source: DataFrame) -> Update:
         """Write the as-of day of a snapshot mart and keep all its other days."""
         if not before.exists:
             return self.rebuild(table, before, [source])
         day = self.lake.spark.sql(f"SELECT {literal(self.as_of.date())} AS {table.unit[0]}")
-        return self._replace(table, before, [source], day, before.read_for(day))
+        return self._replace(table, before, [source], before.read_for(day))
 
     def _replace(
-        self,
-        table: GoldTable,
-        before: StoredTable,
-        sources: Sequence[DataFrame],
-        scope: DataFrame,
-        replaced: DataFrame,
+        self, table: GoldTable, before: StoredTable, sources: Sequence[DataFrame], old: DataFrame
     ) -> Update:
         """Compute the feed once and change the table from it, so that the two always agree."""
-        rebuilt = self.build(table, sources)
+        rebuilt, replaced = self.build(table, sources), self.scratch.materialize(old)
         feed = self._write_feed(table, change_feed(replaced, rebuilt, table.keys))
-        after = before if feed.is_empty else before.apply(feed.changes())
-        return Update(table, before, after, feed, scope, replaced)
+        after = before if feed.is_empty else before.apply(feed.changes(), replaced)
+        return Update(table, before, after, feed, replaced)
 
     def _write_feed(self, table: GoldTable, changes: DataFrame) -> Feed:
         return write_feed(changes, f"{self.draft}/{table.name}", self.run.id, self.run.at)

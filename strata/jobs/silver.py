@@ -14,10 +14,10 @@ from strata.lake import Lake
 from strata.operators.cleaning import DELETED_FLAG
 from strata.operators.frames import derive
 from strata.operators.manifest import build_manifest, named_parents, state_after_each_load
-from strata.operators.totals import count_rows
 from strata.plans.silver import TABLES, SilverTable
 from strata.session import side_by_side
 from strata.sources.schemas import LOADED_AT
+from strata.storage.batches import Batch
 from strata.storage.catalog import register
 from strata.storage.loads import Loads, loads_after
 from strata.storage.manifest import Manifest
@@ -38,12 +38,11 @@ class SilverResult(NamedTuple):
 
 @dataclass(frozen=True)
 class Merge:
-    """A table before and after it took the rows ``raw``."""
+    """A table before and after it took the rows ``cleaned``."""
 
     table: SilverTable
     manifest: Manifest
     run: Run
-    raw: DataFrame
     cleaned: DataFrame
     before: StoredTable
     after: StoredTable
@@ -53,31 +52,29 @@ def bronze_to_silver(
     lake: Lake, run: Run, tables: Sequence[SilverTable] = TABLES
 ) -> list[SilverResult]:
     """Bring Silver up to date. Tables succeed or fail on their own; a rerun does what is left."""
-    merges = side_by_side(lake.spark, lambda table: update_table(lake, table, run), tables)
-    counts = count_rows(
-        {("stored", table): lake.silver(table).read() for table in tables}
-        | {("read", merge.table): merge.raw for merge in merges if merge}
-    )
-    results = []
-    for table, merge in zip(tables, merges):
-        note = lake.manifest(table).last.note
-        changes = (counts["read", table], note["upserted"], note["deleted"]) if merge else (0, 0, 0)
-        results.append(SilverResult(table.name, *changes, counts["stored", table]))
-        logger.info("%s", results[-1])
-    return results
+    return side_by_side(lake.spark, lambda table: update_table(lake, table, run), tables)
 
 
-def update_table(lake: Lake, table: SilverTable, run: Run) -> Merge | None:
-    """Merge a table's new Bronze loads; without any it is left untouched."""
+def update_table(lake: Lake, table: SilverTable, run: Run) -> SilverResult:
+    """Merge a table's new Bronze loads. Without any, only a stale catalog entry is repaired."""
+    changes = 0, 0, 0
     if loads := new_loads(lake, table):
-        return merge_rows(lake, table, loads.read(table.required), run, {"bronze": loads.position})
-    return None
+        raw, progress = loads.read(table.required), {"bronze": {"batch": loads.last_batch}}
+        merge = write_table(lake, table, raw, run)
+        note = record_changes(merge, progress, loads.delivered_files()).note
+        changes = loads.count(), note["upserted"], note["deleted"]
+    stored = lake.silver(table)
+    _register(lake, table, stored)
+    result = SilverResult(table.name, *changes, stored.totals.rows)
+    logger.info("%s", result)
+    return result
 
 
 def new_loads(lake: Lake, table: SilverTable) -> Loads:
     """The Bronze loads that ``table`` hasn't taken yet."""
-    position = lake.manifest(table).progress.get("bronze", {})
-    return loads_after(lake.bronze(table.source.name), position)
+    manifest = lake.manifest(table)
+    last_batch = manifest.progress.get("bronze", {}).get("batch", 0)
+    return loads_after(lake.bronze(table.source.name), last_batch, manifest.delivered_files)
 
 
 def merge_rows(
@@ -90,8 +87,7 @@ def merge_rows(
     """Merge raw rows into a table and publish the result along with the reader's ``progress``."""
     merge = write_table(lake, table, raw, run)
     record_changes(merge, progress or {})
-    if lake.database:
-        register(merge.after, table.name, lake.database)
+    _register(lake, table, merge.after)
     return merge
 
 
@@ -108,10 +104,12 @@ def write_table(lake: Lake, table: SilverTable, raw: DataFrame, run: Run) -> Mer
     )
     before = lake.silver(table, manifest)
     after = before.merge(cleaned, table.winners)
-    return Merge(table, manifest, run, raw, cleaned, before, after)
+    return Merge(table, manifest, run, cleaned, before, after)
 
 
-def record_changes(merge: Merge, progress: Mapping[str, object]) -> None:
+def record_changes(
+    merge: Merge, progress: Mapping[str, object], delivered: DataFrame | None = None
+) -> Batch:
     """Append the merge's keys to the manifest, which publishes table and progress with them."""
     table, run_id, changed_at = merge.table, literal(merge.run.id), literal(merge.run.at)
     rewritten = merge.after.read(merge.after.differing_from(merge.before))
@@ -122,7 +120,7 @@ def record_changes(merge: Merge, progress: Mapping[str, object]) -> None:
         replaced = merge.before.read(merge.before.differing_from(merge.after))
         parents = named_parents(merge.cleaned, replaced, table.keys, table.parent).distinct()
     entries = build_manifest(touched, table.keys, run_id, changed_at)
-    merge.manifest.append(entries, merge.after.version, progress, parents)
+    return merge.manifest.append(entries, merge.after.version, progress, parents, delivered)
 
 
 def purge_rows(lake: Lake, table: SilverTable, condition: str, run: Run) -> int:
@@ -141,8 +139,7 @@ def purge_rows(lake: Lake, table: SilverTable, condition: str, run: Run) -> int:
         entries = build_manifest(derive(rows, **{DELETED_FLAG: "1"}), table.keys, *stamps)
         parents = rows.select(table.parent).distinct() if table.parent else None
         manifest.append(entries, after.version, {"last_purge": after.version}, parents)
-        if lake.database:
-            register(after, table.name, lake.database)
+        _register(lake, table, after)
     return batch.note["rows"]
 
 
@@ -160,6 +157,11 @@ def backfill_manifest(lake: Lake, table: SilverTable, raw: DataFrame) -> None:
     manifest.append(entries, manifest.table_version, progress={})
 
 
+def _register(lake: Lake, table: SilverTable, stored: StoredTable) -> None:
+    if lake.database and stored.exists:
+        register(stored, table.name, lake.database)
+
+
 def _later_than(previous: datetime | None, time: datetime) -> datetime:
     """Keep change times rising even if the clock doesn't, or a watermark could skip a run."""
     return max(time, previous + timedelta(microseconds=1)) if previous else time

@@ -4,12 +4,14 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from strata.jobs.land import csv_ledger, response_ledger
+from strata.jobs.partners import TYPED_CELLS, known_schemas, known_tables
 from strata.jobs.silver import new_loads
 from strata.lake import Lake
-from strata.plans import gold, silver
+from strata.plans import gold, partners, silver
 from strata.plans.gold import GoldTable
 from strata.sources.csv_files import TEXT_RECORDS
-from strata.sources.schemas import RAW_TABLES
+from strata.sources.schemas import PARTNER_TABLES, RAW_TABLES
+from strata.storage.tables import StoredTable
 
 
 class TableStatus(NamedTuple):
@@ -36,23 +38,29 @@ def table_statuses(lake: Lake) -> Iterator[TableStatus]:
         yield TableStatus("warehouse", table.name, copy.version, len(copy.partitions), copy_behind)
 
 
+def stored_tables(lake: Lake) -> dict[str, StoredTable]:
+    """The current version of every table of the batch jobs, by its folder within the lake."""
+    tables = [
+        *map(lake.silver, (*silver.TABLES, *partners.TABLES.values())),
+        *map(lake.gold, gold.TABLES),
+        *map(lake.warehouse, (*silver.TABLES, *gold.TABLES)),
+        *(ledger(lake) for ledger in (csv_ledger, response_ledger, known_tables, known_schemas)),
+    ]
+    return {table.log.path.removeprefix(f"{lake.root}/"): table for table in tables}
+
+
 def unused_folders(lake: Lake) -> list[str]:
     """Superseded partitions and abandoned drafts, which no later run will read.
 
     Jobs never remove what an earlier run wrote. Once no job is running and readers have moved on
     to the current versions, these folders can go.
     """
-    tables = [
-        *map(lake.silver, silver.TABLES),
-        *map(lake.gold, gold.TABLES),
-        *map(lake.warehouse, (*silver.TABLES, *gold.TABLES)),
-        csv_ledger(lake),
-        response_ledger(lake),
-    ]
-    bronze_names = {TEXT_RECORDS, *(raw.name for raw in RAW_TABLES)} - lake.bronze_folders.keys()
+    tables = stored_tables(lake).values()
+    raw_names = (raw.name for raw in (*RAW_TABLES, *PARTNER_TABLES))
+    bronze_names = {TEXT_RECORDS, TYPED_CELLS, *raw_names} - lake.bronze_folders.keys()
     logs = [
         *(table.log for table in tables),
-        *(lake.manifest(table).log for table in silver.TABLES),
+        *(lake.manifest(table).log for table in (*silver.TABLES, *partners.TABLES.values())),
         *map(lake.bronze, bronze_names),
         lake.feeds.log,
     ]

@@ -11,9 +11,10 @@ from strata.plans.silver import SilverTable
 from strata.sources.schemas import RawTable
 from strata.storage.batches import Batch, BatchLog
 from strata.storage.feeds import Feeds
+from strata.storage.layout import Layout
 from strata.storage.loads import loads_after
 from strata.storage.manifest import Manifest
-from strata.storage.tables import Layout, StoredTable
+from strata.storage.tables import StoredTable
 
 
 class Lake:
@@ -21,8 +22,9 @@ class Lake:
 
     ``buckets`` is the number of hash buckets that tables are to have; by default a table keeps
     its number and a new one gets 32. Silver and Gold are registered in the catalog ``database``
-    and their copies in ``<database>_warehouse``; without one, Gold becomes views of the session.
-    ``bronze_folders`` locates, by table name, Bronze that another tool maintains.
+    and their copies in ``<database>_warehouse``; without one, Gold becomes views of the session
+    unless ``session_views`` is off. ``bronze_folders`` locates, by table name, Bronze that another
+    tool maintains.
     """
 
     def __init__(
@@ -32,12 +34,14 @@ class Lake:
         buckets: int | None = None,
         database: str | None = None,
         bronze_folders: Mapping[str, str] | None = None,
+        session_views: bool = True,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.database = database
         self.bronze_folders = bronze_folders or {}
+        self.session_views = session_views
         self.files = Files(spark, self.root)
         self.feeds = Feeds(self.log("feeds"))
         self.runs = self.log("runs")
@@ -52,11 +56,12 @@ class Lake:
         layout: Layout,
         version: int | None = None,
         columns: Mapping[str, str] | None = None,
+        control: str | None = None,
     ) -> StoredTable:
         """The table in folder ``name``; until it is written it has ``columns`` and no rows."""
         log = self.log(name)
         batch = log.last() if version is None else log.get(version)
-        return StoredTable(log, layout, batch, columns or {}, self.buckets)
+        return StoredTable(log, layout, batch, columns or {}, self.buckets, control)
 
     def bronze(self, name: str) -> BatchLog:
         """The loads of a raw table."""
@@ -79,11 +84,12 @@ class Lake:
     def gold(self, table: GoldTable, run: Batch | None = None) -> StoredTable:
         """A Gold table as a completed run, by default the last, left it."""
         version = self.feeds.state(table.name, run).get("version", 0)
-        return self.table(f"gold/{table.name}", table.layout, version)
+        return self.table(f"gold/{table.name}", table.layout, version, control=table.control)
 
     def warehouse(self, table: SilverTable | GoldTable) -> StoredTable:
         """The warehouse's copy of a Silver or Gold table."""
-        return self.table(f"warehouse/{table.name}", table.layout)
+        control = table.control if isinstance(table, GoldTable) else None
+        return self.table(f"warehouse/{table.name}", table.layout, control=control)
 
     def read(self, table: RawTable | SilverTable | GoldTable) -> DataFrame:
         """The published rows of a Bronze, Silver or Gold table."""
@@ -91,5 +97,5 @@ class Lake:
             return self.gold(table).read()
         if isinstance(table, SilverTable):
             return self.silver(table).read()
-        loads = loads_after(self.bronze(table.name), position={})
+        loads = loads_after(self.bronze(table.name))
         return loads.read() if loads else empty_frame(self.spark, table.landed_columns)

@@ -66,6 +66,30 @@ def split_feed(feed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFra
     return rows, feed.where("operation = 'DELETE'").select(*keys)
 
 
+def effective_changes(
+    stored: DataFrame, feed: DataFrame, keys: Sequence[str], address: Sequence[str]
+) -> DataFrame:
+    """The entries of a feed that alter the ``stored`` rows, which have the same columns.
+
+    ``old`` holds the ``address`` columns of the row that goes and ``new`` the row that comes;
+    either may be null.
+    """
+
+    def row(side: str, columns: Sequence[str]) -> str:
+        return "struct(" + ", ".join(f"{side}.{quote(name)}" for name in columns) + ")"
+
+    def comparable(side: str, name: str, kind: str) -> str:
+        return f"to_json({side}.{quote(name)})" if "map<" in kind else f"{side}.{quote(name)}"
+
+    same = " AND ".join(f"{comparable('l', *c)} <=> {comparable('r', *c)}" for c in stored.dtypes)
+    paired = join_keys(feed, derive(stored, _old="true"), keys, "left")
+    comes, goes = "l.operation != 'DELETE'", "_old IS NOT NULL"
+    return paired.where(f"if({comes} AND {goes}, NOT ({same}), {comes} OR {goes})").selectExpr(
+        f"if({goes}, {row('r', address)}, NULL) AS old",
+        f"if({comes}, {row('l', stored.columns)}, NULL) AS new",
+    )
+
+
 def affected_groups(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The groups that changed rows were in before or are in now; a row that moved affects two."""
     return old.select(*columns).union(new.select(*columns)).distinct()

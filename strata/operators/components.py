@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from strata.functions.sql import quote
 from strata.operators.frames import aggregate
-from strata.operators.skew import popular_values, salted_lookup
+from strata.operators.skew import balanced_lookup, popular_values, salted_lookup
 from strata.scratch import Scratch
 
 
@@ -19,7 +19,7 @@ def shared_value_edges(df: DataFrame, item: str, value: str) -> DataFrame:
     linked = df.select(item, value).where(f"{quote(value)} IS NOT NULL")
     hubs = aggregate(linked, [value], root=f"min({quote(item)})", _last=f"max({quote(item)})")
     shared = hubs.where("root != _last").drop("_last")
-    joined = salted_lookup(linked, shared, value, popular_values(linked, value)[value], [item])
+    joined = balanced_lookup(linked, shared, value, [item])
     return joined.selectExpr(f"{quote(item)} AS node", "root").where("node != root").distinct()
 
 

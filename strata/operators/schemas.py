@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from strata.functions.sql import quote
+from strata.functions.sql import literal, quote
 from strata.operators.frames import derive
 
 
@@ -37,10 +37,26 @@ def enforce_types(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return derive(df, **_casts(df, columns))
 
 
-def cast_failures(df: DataFrame, columns: Mapping[str, str]) -> dict[str, str]:
-    """For each column that ``enforce_types`` casts, an aggregate that counts the values lost."""
-    casts = _casts(df, columns)
-    return {name: f"count({quote(name)}) - count({cast})" for name, cast in casts.items()}
+def needs_casts(df: DataFrame, columns: Mapping[str, str]) -> bool:
+    """Whether any column has another type than the declared one."""
+    return bool(_casts(df, columns))
+
+
+def unfit_values(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Each value that ``enforce_types`` loses or alters: its column, text and whole row as JSON."""
+
+    def finding(name: str, cast: str) -> str:
+        value, kind = quote(name), columns[name]
+        is_exact = kind.startswith(("tinyint", "smallint", "int", "bigint", "decimal"))
+        differs = f"try_cast({value} AS decimal(38,18)) != {cast}" if is_exact else "false"
+        return f"""if({value} IS NOT NULL AND ({cast} IS NULL OR {differs}), named_struct(
+            'column_name', {literal(name)}, 'declared_type', {literal(kind)},
+            'original_value', string({value}), 'source_row', to_json(struct(*))), NULL)"""
+
+    findings = ", ".join(finding(name, cast) for name, cast in _casts(df, columns).items())
+    fields = "column_name string, declared_type string, original_value string, source_row string"
+    listed = f"CAST(array({findings}) AS array<struct<{fields}>>)"
+    return df.selectExpr(f"inline(array_compact({listed}))")
 
 
 def _casts(df: DataFrame, columns: Mapping[str, str]) -> dict[str, str]:
@@ -77,16 +93,20 @@ def column_changes(old: Mapping[str, str], new: Mapping[str, str]) -> list[Colum
 
 
 def explode_column_changes(df: DataFrame, old: str, new: str) -> DataFrame:
-    """``column_changes`` for many schemas at once: one row per difference of two map columns."""
+    """``column_changes`` for many schemas at once: one row per difference of two map columns.
+
+    A column's type may be null, which is a type like any other.
+    """
     others = (quote(name) for name in df.columns if name not in (old, new))
+    earlier = f"coalesce({quote(old)}, map())"
     compared = f"""map_zip_with(
-        coalesce({quote(old)}, map()), {quote(new)},
+        {earlier}, {quote(new)},
         (name, old_type, new_type) -> named_struct(
             'column_name', name,
             'change_type', CASE
-                WHEN old_type IS NULL THEN 'ADDED'
-                WHEN new_type IS NULL THEN 'REMOVED'
-                WHEN old_type != new_type THEN 'RETYPED' END,
+                WHEN NOT map_contains_key({earlier}, name) THEN 'ADDED'
+                WHEN NOT map_contains_key({quote(new)}, name) THEN 'REMOVED'
+                WHEN NOT old_type <=> new_type THEN 'RETYPED' END,
             'old_type', old_type,
             'new_type', new_type))"""
     columns = df.selectExpr(*others, f"inline(map_values({compared}))")

@@ -58,3 +58,10 @@ def salted_lookup(
     salt = f"if({is_hot}, pmod(hash({quote_all(spread_by)}), {POPULAR_SLICES}), 0)"
     copies = derive(table, _slice=f"explode(sequence(0, if({is_hot}, {POPULAR_SLICES - 1}, 0)))")
     return derive(df, _slice=salt).join(copies, [key, "_slice"], "left").drop("_slice")
+
+
+def balanced_lookup(
+    df: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """``salted_lookup`` with the popular keys of ``df``, which one more scan of it finds."""
+    return salted_lookup(df, table, key, popular_values(df, key)[key], spread_by)

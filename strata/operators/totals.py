@@ -1,14 +1,8 @@
-"""Row counts and control totals of many tables, in a single Spark job."""
+"""Row counts and control totals, by which two copies of a table can be compared at a glance."""
 
-from collections.abc import Mapping
-from decimal import Decimal
-from typing import NamedTuple, TypeVar
-
-from pyspark.sql import DataFrame
-
-from strata.operators.frames import aggregate, union_all
-
-Name = TypeVar("Name")
+from collections.abc import Iterable
+from decimal import Decimal, localcontext
+from typing import NamedTuple
 
 
 class Totals(NamedTuple):
@@ -18,18 +12,14 @@ class Totals(NamedTuple):
     control_total: Decimal | None = None
 
 
-def count_and_sum(tables: Mapping[Name, tuple[DataFrame, str | None]]) -> dict[Name, Totals]:
-    """The totals of each table, given as its rows and its control column, if it has one."""
-    amounts = union_all(
-        rows.selectExpr(f"{number} AS number", f"CAST({control or 'NULL'} AS decimal(38,2)) AS x")
-        for number, (rows, control) in enumerate(tables.values())
-    )
-    found = aggregate(amounts, ["number"], row_count="count(*)", total="sum(x)").collect()
-    totals = {number: Totals(rows, total) for number, rows, total in found}
-    return {name: totals.get(number, Totals()) for number, name in enumerate(tables)}
+def total_of(control: str | None) -> dict[str, str]:
+    """The aggregates that give the totals of rows with that control column, if they have one."""
+    return {"rows": "count(*)", "control_total": f"sum(CAST({control or 'NULL'} AS decimal(38,2)))"}
 
 
-def count_rows(tables: Mapping[Name, DataFrame]) -> dict[Name, int]:
-    """The number of rows of each table."""
-    totals = count_and_sum({name: (rows, None) for name, rows in tables.items()})
-    return {name: found.rows for name, found in totals.items()}
+def add_up(parts: Iterable[Totals]) -> Totals:
+    """The totals of a whole from those of its parts."""
+    parts = list(parts)
+    amounts = [part.control_total for part in parts if part.control_total is not None]
+    with localcontext(prec=38):
+        return Totals(sum(part.rows for part in parts), sum(amounts) if amounts else None)

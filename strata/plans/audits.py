@@ -1,6 +1,7 @@
 """Audits that explain where rows went between the layers."""
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,13 @@ from strata.operators.cleaning import is_soft_deleted, live
 from strata.operators.frames import aggregate, derive, union_all
 from strata.operators.joins import without_keys
 from strata.operators.schemas import union_evolving
+from strata.operators.skew import balanced_lookup
 from strata.plans.gold import DIMENSIONS, FACT_SALES, GoldTable
 from strata.plans.silver import ORDERS, SilverTable
 from strata.scratch import materialize
-from strata.sources.database import SourceTable
+from strata.sources.database import SourceTable, is_new
 from strata.sources.schemas import LOADED_AT, RAW_TABLES, RawTable
+from strata.storage.layout import folder_path
 from strata.storage.tables import StoredTable
 
 KEY = ["table_no", "key"]
@@ -136,6 +139,40 @@ def late_arrivals(
     return aggregate(missed, ["table_name", "overlap_days"], missed_rows="count(*)")
 
 
+def overlap_effect(
+    table: SilverTable,
+    source: SourceTable,
+    watermark: datetime | None,
+    first_seen: str,
+    seen: DataFrame,
+    stored: DataFrame,
+) -> DataFrame:
+    """One row on what an extract from ``watermark`` has gained by its overlap, and still missed.
+
+    ``seen`` are the source's rows, of which those that meet ``first_seen`` are new to this run, and
+    ``stored`` is the Silver table afterwards.
+    """
+
+    def not_above(time: datetime | None) -> str:
+        return f"{first_seen} AND ({is_new(source.incremental_column, time)}) IS NOT TRUE"
+
+    late, missed = f"{not_above(watermark)} AS late", not_above(source.reads_from(watermark))
+    stale = without_keys(table.current(seen), stored.select(*table.columns))
+    rows = [
+        seen.selectExpr(f"if({missed}, 'missed', 'source') AS kind", late),
+        stored.selectExpr("'silver' AS kind", late),
+        stale.selectExpr("'stale' AS kind", "false AS late"),
+    ]
+    return aggregate(
+        union_all(rows),
+        rows_recovered="count_if(kind = 'source' AND late)",
+        rows_missed="count_if(kind = 'missed')",
+        silver_rows="count_if(kind = 'silver')",
+        silver_recovered="count_if(kind = 'silver' AND late)",
+        stale_keys="count_if(kind = 'stale')",
+    )
+
+
 def row_accounts(read: Callable[..., DataFrame]) -> DataFrame:
     """For the dimensions and the sales fact, what became of the rows of their raw table.
 
@@ -156,7 +193,7 @@ def _row_account(
 ) -> DataFrame:
     """One row that counts each layer and checks that Gold has exactly the rows it should.
 
-    Those are the Silver rows that are neither deleted nor, given the keys ``parents``, orphaned.
+    Those are the Silver rows that are neither deleted nor, given the orders ``parents``, orphaned.
     """
     layers = [
         bronze.selectExpr("'bronze' AS kind"),
@@ -164,7 +201,9 @@ def _row_account(
         gold.selectExpr("'gold' AS kind"),
     ]
     if parents is not None:
-        layers.append(without_keys(live(silver), parents).selectExpr("'orphan' AS kind"))
+        found = derive(parents, found="true")
+        children = balanced_lookup(live(silver), found, "order_id", ["order_item_id"])
+        layers.append(children.where("found IS NULL").selectExpr("'orphan' AS kind"))
     counts = aggregate(
         union_all(layers),
         bronze_rows="count_if(kind = 'bronze')",
@@ -186,7 +225,8 @@ def partition_changes(before: StoredTable, after: StoredTable) -> DataFrame:
     counts = aggregate(
         versions, columns, rows_before="count_if(NOT is_after)", rows_after="count_if(is_after)"
     )
-    rewritten = one_of(after.placement(columns), sorted(after.written_since(before.version)))
+    partition = folder_path(after.placement(columns))
+    rewritten = one_of(partition, sorted(after.written_since(before.version)))
     action = f"""CASE WHEN rows_before = 0 THEN 'CREATED' WHEN rows_after = 0 THEN 'DROPPED'
         WHEN {rewritten} THEN 'REWRITTEN' ELSE 'UNTOUCHED' END"""
     return derive(counts, action=action)

@@ -1,7 +1,7 @@
 """The Gold tables: what each is built from and in which units it can be rebuilt."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from strata.plans import facts, marts, silver
 from strata.plans.silver import SilverTable
 from strata.sources.schemas import ROW_AUDIT, RawTable
-from strata.storage.tables import Layout
+from strata.storage.layout import Layout
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,7 +79,7 @@ DIM_INVENTORY = _dimension("dim_inventory", silver.INVENTORY, "available_stock")
 
 FACT_SALES = GoldTable(
     "fact_sales",
-    silver.ORDER_ITEMS.layout,
+    replace(silver.ORDER_ITEMS.layout, month_of="purchase_date"),
     (silver.ORDER_ITEMS, silver.ORDERS, silver.SHIPMENTS, silver.REVIEWS),
     facts.fact_sales,
     unit=("order_id",),
@@ -89,7 +89,7 @@ FACT_SALES = GoldTable(
 
 FACT_PAYMENTS = GoldTable(
     "fact_payments",
-    silver.ORDERS.layout,
+    replace(silver.ORDERS.layout, month_of="purchase_date"),
     (silver.PAYMENTS, silver.ORDERS),
     facts.fact_payments,
     watches=ORDER_TABLES,
@@ -108,7 +108,7 @@ FACT_SHIPMENT_DELIVERY = GoldTable(
 
 FACT_TRACKING_EVENT = GoldTable(
     "fact_tracking_event",
-    silver.TRACKING_EVENTS.layout,
+    replace(silver.TRACKING_EVENTS.layout, month_of="event_date"),
     (silver.TRACKING_EVENTS,),
     facts.fact_tracking_event,
 )

@@ -1,16 +1,15 @@
 """What a set of new Bronze rows will affect downstream, worked out before anything is run."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from strata.functions.sql import literal
 from strata.operators.frames import aggregate, derive, union_all
-from strata.operators.joins import join_keys, with_keys
+from strata.operators.joins import join_keys
 from strata.operators.manifest import named_parents
+from strata.operators.skew import balanced_lookup
 from strata.plans import silver
-from strata.plans.facts import outdated_deliveries
 from strata.plans.silver import SilverTable
 
 CAUSES = {
@@ -40,27 +39,12 @@ def affected_orders(increments: Mapping[SilverTable, DataFrame], shipments: Data
     return aggregate(mentions, ["order_id"], **flags)
 
 
-def affected_parcels(
-    new_pages: DataFrame, events: DataFrame, deliveries: DataFrame, as_of: datetime
-) -> DataFrame:
-    """The parcels of the stored ``deliveries`` fact to rebuild.
-
-    They have news, lose one of the earlier ``events`` to another parcel, or fall overdue.
-    """
-    scans = silver.TRACKING_EVENTS
-    reasons = [
-        silver.VENDOR_STATUS.clean(new_pages),
-        named_parents(scans.clean(new_pages), events, scans.keys, scans.parent),
-        outdated_deliveries(deliveries, as_of),
-    ]
-    return union_all(rows.select("tracking_number") for rows in reasons).distinct()
-
-
 def events_of_changed_parcels(
     new_pages: DataFrame, events: DataFrame, earlier_events: DataFrame
 ) -> DataFrame:
     """The whole scan history of every parcel in ``new_pages``, with the new scans marked."""
     parcels = silver.VENDOR_STATUS.clean(new_pages).select("tracking_number").dropna().distinct()
     known = derive(earlier_events.select("event_id"), known="true")
-    history = join_keys(with_keys(events, parcels), known, ["event_id"], "left")
+    marked = balanced_lookup(events, derive(parcels, news="true"), "tracking_number", ["event_id"])
+    history = join_keys(marked.where("news").select(*events.columns), known, ["event_id"], "left")
     return history.selectExpr("l.*", "known IS NULL AS is_new")

@@ -11,7 +11,7 @@ from strata.functions.times import hours_between
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import lookup
 from strata.operators.sequences import with_previous
-from strata.operators.skew import popular_values, salted_lookup
+from strata.operators.skew import balanced_lookup, popular_values, salted_lookup
 from strata.plans.facts import ITEM_KEY
 from strata.plans.marts import LATE_ITEMS, STOCK_PAIR
 
@@ -124,7 +124,7 @@ def freight_by_distance(
     centres = zip_centres(geolocation)
     for party, dimension in (("seller", sellers), ("customer", customers)):
         zips = dimension.selectExpr(f"{party}_id", f"{party}_zip_code_prefix AS zip")
-        places = lookup(zips, centres, "zip", "inner").selectExpr(
+        places = balanced_lookup(zips, centres, "zip", [f"{party}_id"]).selectExpr(
             f"{party}_id", f"lat AS {party}_lat", f"lng AS {party}_lng"
         )
         sales = salted_lookup(sales, places, f"{party}_id", popular[f"{party}_id"], ITEM_KEY)

@@ -11,7 +11,7 @@ from strata.operators.cleaning import live
 from strata.operators.components import connected_components, shared_value_edges
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import join_keys, lookup, with_keys
-from strata.operators.skew import popular_values, salted_lookup
+from strata.operators.skew import balanced_lookup, popular_values, salted_lookup
 from strata.plans.facts import ITEM_KEY
 from strata.plans.marts import LATE_ITEMS
 from strata.scratch import materialize
@@ -193,7 +193,8 @@ def linked_order_groups(orders: DataFrame, shipments: DataFrame, reviews: DataFr
     mentions = materialize(with_keys(mentions, order_ids))
     members = connected_components(shared_value_edges(mentions, "order_id", "link"))
     sizes = aggregate(members, ["root"], members="count(*) + 1")
-    grouped = lookup(members, sizes, "root").union(sizes.select("root", "root", "members"))
+    sized = balanced_lookup(members, sizes, "root", ["node"]).select("node", "root", "members")
+    grouped = sized.union(sizes.select("root", "root", "members"))
     return lookup(order_ids, grouped.withColumnRenamed("node", "order_id"), "order_id").selectExpr(
         "order_id", "coalesce(root, order_id) AS group_id", "coalesce(members, 1) AS group_size"
     )

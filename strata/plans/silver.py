@@ -9,7 +9,7 @@ from strata.operators import cleaning
 from strata.operators.schemas import conform, require_columns
 from strata.sources import api_pages, schemas
 from strata.sources.schemas import LOADED_AT, RawTable
-from strata.storage.tables import Layout
+from strata.storage.layout import Layout
 
 # What a stored row has besides its values: the load that it came from, which settles later ties,
 # the last run whose input held its key, and how many raw rows of that key were seen so far.

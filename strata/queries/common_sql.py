@@ -6,6 +6,9 @@ AS_OF = "2018-09-01"
 CUTOFF = "2018-08-01"
 FIRST_CUTOFF = "2018-06-01"
 
+# The database tables that are extracted.
+CONFIGURED = ("customers", "sellers", "products", "orders", "order_items", "payments", "reviews")
+
 
 def using(query: str, /, **relations: str) -> str:
     """``query`` with other statements available to it under the given names."""

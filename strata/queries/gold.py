@@ -11,7 +11,7 @@ from strata.operators.frames import summary_frame
 from strata.plans import gold, marts
 from strata.plans.gold import GoldTable
 from strata.queries.history import History
-from strata.queries.replay import AS_OF, advance_gold, passing_lake, raw_inputs, scratch_lake
+from strata.queries.replay import AS_OF, advance_gold, scratch_lake
 
 
 def _written(
@@ -21,7 +21,7 @@ def _written(
     sources: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Build one table behind its guards, write it and read it back."""
-    lake = scratch_lake(history, [table.origin])
+    lake = scratch_lake(history.spark)
     writer = TableWriter(lake, Run.start(), as_of)
     rows = writer.build(table, sources or history.sources(table, as_of))
     return lake.gold(table).overwrite(rows).read()
@@ -89,10 +89,12 @@ def shipment_delivery_daily(spark: SparkSession, folder: str, as_of: datetime =
 
 
 def silver_to_gold_full(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Build the whole star schema for the first time; rows, feed and control total per table."""
-    history = History(spark, folder)
-    with passing_lake(history, raw_inputs()) as lake:
-        built = advance_gold(lake, history, gold.TABLES, as_of)
+    """Build the whole star schema for the first time; rows, feed and control total per table.
+
+    Afterwards the session has a view of each table under its name.
+    """
+    lake = scratch_lake(spark, session_views=True)
+    built = advance_gold(lake, History(spark, folder), gold.TABLES, as_of)
     return summary_frame(
         spark,
         [

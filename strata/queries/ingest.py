@@ -1,19 +1,21 @@
 """Getting data into Bronze: database extracts, CSV files and carrier API responses."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import land
 from strata.jobs.discover import discover_tables
-from strata.jobs.extract import Extract, extract_database
+from strata.jobs.extract import Extract, extract_database, extract_table
 from strata.jobs.run import Run
 from strata.jobs.silver import update_table
 from strata.lake import Lake
 from strata.operators.cleaning import keep_latest
 from strata.operators.frames import derive, summary_frame
 from strata.plans import audits, silver
+from strata.plans.silver import SilverTable
 from strata.queries.history import History
 from strata.queries.replay import CUTOFFS, passing_lake, scratch_lake
 from strata.scratch import materialize
@@ -37,7 +39,7 @@ def db_to_bronze(
     tables = [table for table in schemas.RAW_TABLES if table.name in config]
     spans = history.split(cutoffs)
     extracts: dict[str, list[Extract]] = {table.name: [] for table in tables}
-    with passing_lake(history, tables) as lake:
+    with passing_lake(spark) as lake:
         for span in spans:
             visible = {table.name: history.before(span.end).raw(table) for table in tables}
             for extract in extract_database(lake, visible, Run.start(), config):
@@ -64,6 +66,41 @@ def db_to_bronze(
     )
 
 
+def db_to_bronze_overlap(
+    spark: SparkSession,
+    folder: str,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+    overlap: timedelta = timedelta(days=21),
+) -> DataFrame:
+    """Extract with an ``overlap`` below the watermark and merge into Silver, once per cutoff.
+
+    A row per run and table counts the late rows recovered, and the keys still stale in Silver.
+    """
+    history, config = History(spark, folder), load_source_tables()
+
+    def replay(table: SilverTable) -> list[dict]:
+        source, rows = replace(config[table.source.name], overlap=overlap), []
+        for run_no, span in enumerate(history.split(cutoffs), start=1):
+            seen, run = history.before(span.end).raw(table.source), Run.start()
+            extract = extract_table(lake, source, seen, run)
+            update_table(lake, table, run)
+            watermark, stored = extract.previous_watermark, lake.read(table)
+            effect = audits.overlap_effect(table, source, watermark, span.holds, seen, stored)
+            rows.append({"run_no": run_no} | extract._asdict() | effect.first().asDict())
+        return rows
+
+    with passing_lake(spark) as lake:
+        tables = [table for table in silver.TABLES if table.source.name in config]
+        replayed = side_by_side(spark, replay, tables)
+    return summary_frame(
+        spark,
+        [row for rows in replayed for row in rows],
+        """run_no int, table_name string, rows_extracted bigint, rows_recovered bigint,
+        rows_missed bigint, watermark timestamp, silver_rows bigint, silver_recovered bigint,
+        stale_keys bigint""",
+    )
+
+
 def bronze_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """For each database table, how many rows each day of ``overlap_days`` would save from loss."""
     return audits.late_arrivals(History(spark, folder).raw, load_source_tables())
@@ -71,8 +108,7 @@ def bronze_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _landing_area(spark: SparkSession, folder: str) -> tuple[Lake, DataFrame]:
     """An empty lake and the listings of all runs."""
-    history = History(spark, folder)
-    return scratch_lake(history, [schemas.FILES]), history.raw(schemas.FILES)
+    return scratch_lake(spark), History(spark, folder).raw(schemas.FILES)
 
 
 def files_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

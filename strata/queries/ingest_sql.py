@@ -1,7 +1,7 @@
 """The results of ingestion in DuckDB SQL."""
 
-from strata.queries.common_sql import CUTOFF, FIRST_CUTOFF, union, using
-from strata.queries.silver_sql import SILVER_INVENTORY
+from strata.queries.common_sql import CONFIGURED, CUTOFF, FIRST_CUTOFF, union, using
+from strata.queries.silver_sql import SILVER_INVENTORY, TABLES
 
 
 def _extracts(table: str, column: str = "updated_at") -> str:
@@ -35,6 +35,43 @@ DB_TO_BRONZE = union(
 )
 
 
+def _overlapping_extracts(name: str) -> str:
+    table = TABLES[f"silver_{name}"]
+    version, values = table.version, ", ".join(table.names)
+    newest = f"row_number() OVER (PARTITION BY run_no, {table.key} ORDER BY {table.ranking}) = 1"
+    taken = f"previous IS NULL OR coalesce({version} > previous - INTERVAL 21 DAYS, false)"
+    recovered = f"first_run = run_no AND taken AND {version} <= previous"
+
+    def count(rows: str, condition: str = "true") -> str:
+        return f"(SELECT count(*) FROM {rows} WHERE run_no = r.run_no AND {condition})"
+
+    return using(
+        f"""SELECT run_no, '{table.raw}' AS table_name,
+            {count("visible", "taken")} AS rows_extracted,
+            {count("visible", recovered)} AS rows_recovered,
+            {count("visible", "first_run = run_no AND NOT taken")} AS rows_missed, watermark,
+            {count("stored")} AS silver_rows, {count("stored", recovered)} AS silver_recovered,
+            {count("stale")} AS stale_keys
+        FROM runs r""",
+        seen=f"""SELECT *, row_number() OVER () AS row_no, CASE WHEN loaded_at < '{FIRST_CUTOFF}'
+                THEN 1 WHEN loaded_at < '{CUTOFF}' THEN 2 ELSE 3 END AS first_run
+            FROM ({table.cleaned})""",
+        runs=f"""SELECT run_no,
+                (SELECT max({version}) FROM seen WHERE first_run <= run_no) AS watermark,
+                (SELECT max({version}) FROM seen WHERE first_run < run_no) AS previous
+            FROM (SELECT unnest([1, 2, 3]) AS run_no)""",
+        visible=f"""SELECT *, {taken} AS taken,
+                bool_or({taken}) OVER (PARTITION BY row_no ORDER BY run_no) AS landed
+            FROM seen JOIN runs ON first_run <= run_no""",
+        stored=f"FROM visible WHERE landed QUALIFY {newest}",
+        stale=f"""(SELECT run_no, {values} FROM visible QUALIFY {newest})
+            EXCEPT SELECT run_no, {values} FROM stored""",
+    )
+
+
+DB_TO_BRONZE_OVERLAP = union(list(map(_overlapping_extracts, CONFIGURED)))
+
+
 def _late_arrivals(table: str, column: str = "updated_at") -> str:
     return using(
         f"""SELECT '{table}' AS table_name,

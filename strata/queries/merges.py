@@ -13,7 +13,8 @@ from strata.queries.history import History
 from strata.queries.replay import CUTOFF, scratch_lake
 from strata.scratch import materialize
 from strata.session import together
-from strata.storage.tables import DEFAULT_BUCKETS, Layout
+from strata.storage.layout import Layout
+from strata.storage.tables import DEFAULT_BUCKETS
 
 ORDERS_BY_MONTH = Layout(("order_id",), partition_by=("purchase_year", "purchase_month"))
 
@@ -25,7 +26,7 @@ def upsert_with_deletes(spark: SparkSession, folder: str, cutoff: datetime = CUT
     ``origin``: INSERTED, UPDATED or KEPT.
     """
     history, items = History(spark, folder), silver.ORDER_ITEMS
-    lake = scratch_lake(history, [items.source], DEFAULT_BUCKETS)
+    lake = scratch_lake(spark, DEFAULT_BUCKETS)
     old, batch = (loads.silver(items) for loads in history.split([cutoff]))
     table = lake.table("order_items", items.layout)
     before, batch = together(spark, lambda: table.overwrite(live(old)), lambda: materialize(batch))
@@ -44,7 +45,7 @@ def replace_partitions(spark: SparkSession, folder: str, cutoff: datetime = CUTO
     def by_month(rows: DataFrame) -> DataFrame:
         return live(rows).selectExpr("*", *PURCHASE_CALENDAR)
 
-    table = scratch_lake(history, [orders.source]).table("orders", ORDERS_BY_MONTH)
+    table = scratch_lake(spark).table("orders", ORDERS_BY_MONTH)
     before = table.overwrite(by_month(history.before(cutoff).silver(orders)))
     keys = _order_ids(history.since(cutoff))
     fresh = by_month(with_keys(history.silver(orders), keys))
@@ -60,7 +61,7 @@ def read_items_for_changed_orders(
 ) -> DataFrame:
     """The stored items of the orders loaded since ``cutoff``, found by a prefix of their key."""
     history, items = History(spark, folder), silver.ORDER_ITEMS
-    lake = scratch_lake(history, [items.source], DEFAULT_BUCKETS)
+    lake = scratch_lake(spark, DEFAULT_BUCKETS)
     stored = lake.silver(items).overwrite(history.silver(items))
     return stored.read_for(_order_ids(history.since(cutoff)))
 

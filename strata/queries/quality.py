@@ -14,7 +14,7 @@ from strata.plans import audits, gold, gold_checks, silver, silver_rules
 from strata.plans.gold import GoldTable
 from strata.plans.silver import SilverTable
 from strata.queries.history import History
-from strata.queries.replay import scratch_lake, sources_of
+from strata.queries.replay import scratch_lake
 from strata.scratch import materialize
 from strata.session import side_by_side
 from strata.sources.schemas import RawTable
@@ -80,7 +80,7 @@ def validate_geolocation(spark: SparkSession, folder: str) -> DataFrame:
 def validate_silver(spark: SparkSession, folder: str) -> DataFrame:
     """All Silver rules, with the report written and the gate's verdict in every row."""
     history = History(spark, folder)
-    lake = scratch_lake(history, sources_of(silver_rules.RULES))
+    lake = scratch_lake(spark)
     results = job.validate_silver(lake, Run.start(), history.silver).results
     violations = "CAST(actual AS bigint) AS violations"
     return results.selectExpr("table_name", *CHECK, violations, "status", "blocking", "gate")
@@ -89,7 +89,7 @@ def validate_silver(spark: SparkSession, folder: str) -> DataFrame:
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the Silver orders that break a rule, and list them with the rules broken."""
     history, orders = History(spark, folder), silver.ORDERS
-    lake = scratch_lake(history, [orders.source])
+    lake = scratch_lake(spark)
     return job.quarantine(lake, orders, history.silver(orders), Run.start()).select(
         "order_id", "order_status", "updated_at", "failed_rules", "failed_count", "worst_severity"
     )
@@ -160,7 +160,7 @@ def validate_gold(spark: SparkSession, folder: str) -> DataFrame:
     shared = [*gold.DIMENSIONS, *gold_checks.FOREIGN_KEYS]
     tables = dict(zip(shared, side_by_side(spark, stored, shared)))
     tables |= {mart: mart.build([tables[mart.sources[0]]], None) for mart in gold_checks.TOTALS}
-    lake = scratch_lake(history, [gold.FACT_SALES.origin])
+    lake = scratch_lake(spark)
     return job.validate_gold(lake, Run.start(), read=tables.get).results.drop("expectation")
 
 

@@ -4,9 +4,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from strata.files import Files
-from strata.jobs.extract import import_loads
+from pyspark.sql import SparkSession
+
 from strata.jobs.gold import GoldResult, silver_to_gold
+from strata.jobs.land import land_rows
 from strata.jobs.run import Run
 from strata.jobs.silver import merge_rows
 from strata.lake import Lake
@@ -25,28 +26,28 @@ AS_OF = datetime(2018, 9, 1, tzinfo=timezone.utc)
 CUTOFF = datetime(2018, 8, 1, tzinfo=timezone.utc)
 CUTOFFS = (datetime(2018, 6, 1, tzinfo=timezone.utc), CUTOFF)
 
-# Scratch tables get one hash bucket for this much raw data. A larger bucket just has more files.
-BUCKET_BYTES = 256 << 20
-MOST_BUCKETS = 1024
+# The same at every size: a large bucket just has more files, and is written by more tasks.
+SCRATCH_BUCKETS = 4
 
 
-def scratch_lake(
-    history: History, tables: Sequence[RawTable], fewest_buckets: int = 1, as_bronze: bool = False
-) -> Lake:
-    """An empty lake in shared scratch space, with buckets to suit the largest of ``tables``.
+def scratch_lake(spark: SparkSession, buckets: int = SCRATCH_BUCKETS, **options: object) -> Lake:
+    """An empty lake in shared scratch space that lasts as long as the application.
 
-    With ``as_bronze`` the raw tables serve as its Bronze layer where they lie.
+    It leaves the session's views alone unless the ``options`` of the lake say otherwise.
     """
-    folders = {table.name: history.path(table) for table in tables} if as_bronze else None
-    buckets = max(fewest_buckets, _buckets_for(history, tables))
-    return Lake(history.spark, Scratch(history.spark).folder, buckets, bronze_folders=folders)
+    return Lake(spark, Scratch(spark).folder, buckets, **{"session_views": False} | options)
 
 
 @contextmanager
-def passing_lake(history: History, tables: Sequence[RawTable]) -> Iterator[Lake]:
+def passing_lake(spark: SparkSession) -> Iterator[Lake]:
     """A scratch lake for a query that returns only a summary, so that it can go at once."""
-    with Scratch(history.spark) as scratch:
-        yield Lake(history.spark, scratch.folder, _buckets_for(history, tables))
+    with Scratch(spark) as scratch:
+        yield Lake(spark, scratch.folder, SCRATCH_BUCKETS, session_views=False)
+
+
+def restarted(lake: Lake) -> Lake:
+    """A scratch lake as a new application would find it, knowing only what is stored."""
+    return Lake(lake.spark, lake.root, lake.buckets, session_views=lake.session_views)
 
 
 def sources_of(tables: Iterable[SilverTable]) -> list[RawTable]:
@@ -54,8 +55,9 @@ def sources_of(tables: Iterable[SilverTable]) -> list[RawTable]:
 
 
 def land(lake: Lake, loads: History, tables: Sequence[RawTable], run: Run) -> int:
-    """Land those of the ``loads`` that Bronze doesn't have yet, and count their rows."""
-    return import_loads(lake, {table: loads.raw(table) for table in tables}, run)
+    """Land a span of loads in Bronze, and count their rows."""
+    counts = side_by_side(lake.spark, lambda t: land_rows(lake, t.name, loads.raw(t), run), tables)
+    return sum(counts)
 
 
 def advance_silver(lake: Lake, loads: History, tables: Sequence[SilverTable]) -> None:
@@ -70,14 +72,3 @@ def advance_gold(
     """Take a span of loads through Silver into these Gold tables."""
     advance_silver(lake, loads, gold.silver_inputs(tables))
     return silver_to_gold(lake, Run.start(), as_of, tables)
-
-
-def raw_inputs(tables: Sequence[GoldTable] = gold.TABLES) -> list[RawTable]:
-    """The raw tables behind these Gold tables."""
-    return sources_of(gold.silver_inputs(tables))
-
-
-def _buckets_for(history: History, tables: Sequence[RawTable]) -> int:
-    files = Files(history.spark, history.folder)
-    largest = max(files.size(history.path(table)) for table in tables)
-    return min(largest // BUCKET_BYTES + 1, MOST_BUCKETS)

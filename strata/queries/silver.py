@@ -14,7 +14,7 @@ from strata.operators.manifest import net_operations
 from strata.plans import gold, silver
 from strata.plans.silver import SilverTable
 from strata.queries.history import History
-from strata.queries.replay import CUTOFF, land, passing_lake, raw_inputs, scratch_lake, sources_of
+from strata.queries.replay import CUTOFF, land, passing_lake, restarted, scratch_lake, sources_of
 from strata.session import side_by_side
 
 SAVED_WATERMARK = datetime(2018, 7, 21, tzinfo=timezone.utc)
@@ -22,7 +22,8 @@ SAVED_WATERMARK = datetime(2018, 7, 21, tzinfo=timezone.utc)
 
 def _maintained(spark: SparkSession, folder: str, table: SilverTable) -> DataFrame:
     """Run the Silver job for one table, with the raw table as Bronze, and read the result."""
-    lake = scratch_lake(History(spark, folder), [table.source], as_bronze=True)
+    bronze = {table.source.name: History(spark, folder).path(table.source)}
+    lake = scratch_lake(spark, bronze_folders=bronze)
     job.update_table(lake, table, Run.start())
     return lake.silver(table).read().selectExpr(*table.columns)
 
@@ -90,7 +91,7 @@ def silver_tracking_events(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Maintain all Silver tables over two runs; rows read, keys changed and rows stored by each."""
     history, sources, rows = History(spark, folder), sources_of(silver.TABLES), []
-    with passing_lake(history, sources) as lake:
+    with passing_lake(spark) as lake:
         for run_no, loads in enumerate(history.split([cutoff]), start=1):
             run = Run.start()
             land(lake, loads, sources, run)
@@ -109,14 +110,14 @@ def silver_restart(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF)
     Returns the stored orders, each with its number of manifest rows and its last operation.
     """
     history, table = History(spark, folder), silver.ORDERS
-    lake, first, second = scratch_lake(history, [table.source]), Run.start(), Run.start()
+    lake, first, second = scratch_lake(spark), Run.start(), Run.start()
     land(lake, history.before(cutoff), [table.source], first)
     job.update_table(lake, table, first)
     land(lake, history.since(cutoff), [table.source], second)
     if loads := job.new_loads(lake, table):
         job.write_table(lake, table, loads.read(), second)
 
-    lake = Lake(spark, lake.root)
+    lake = restarted(lake)
     job.update_table(lake, table, Run.start(second.id))
     recorded = net_operations(lake.manifest(table).since(), table.keys)
     orders = lake.silver(table).read().join(recorded, "order_id", "left")
@@ -135,7 +136,7 @@ def _backfill(lake: Lake, history: History, tables: Sequence[SilverTable]) -> No
 def change_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that each load touched, as UPSERT or DELETE, with up to two key columns as text."""
     history = History(spark, folder)
-    lake = scratch_lake(history, raw_inputs())
+    lake = scratch_lake(spark)
     _backfill(lake, history, gold.silver_inputs())
 
     def entries(table: SilverTable) -> DataFrame:
@@ -163,7 +164,7 @@ def manifest_since_watermark(
     """What Gold has yet to consume of each table or the named ones, and its next watermark."""
     history = History(spark, folder)
     tables = [silver.table_named(name) for name in table_names] or gold.silver_inputs()
-    with passing_lake(history, sources_of(tables)) as lake:
+    with passing_lake(spark) as lake:
         _backfill(lake, history, tables)
         pending = side_by_side(spark, lambda t: lake.manifest(t).pending(watermark), tables)
         newest = [lake.manifest(table).newest_change for table in tables]

@@ -28,7 +28,7 @@ def _streamed(
     follow: Callable[[Lake], StreamingQuery],
     cutoff: datetime,
 ) -> Lake:
-    lake = scratch_lake(history, sources)
+    lake = scratch_lake(history.spark)
     for loads in history.split([cutoff]):
         land(lake, loads, sources, Run.start())
         follow(lake).awaitTermination()

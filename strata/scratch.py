@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,12 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.close()
 
-    def materialize(self, df: DataFrame) -> DataFrame:
+    def materialize(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` once and read it back. This cuts its lineage and tells Spark its size."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
         # Without dictionaries, writing is faster and file sizes are a truer guide for broadcasts.
-        df.write.option("parquet.enable.dictionary", "false").parquet(path)
+        writer = df.write.option("parquet.enable.dictionary", "false")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:

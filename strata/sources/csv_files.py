@@ -14,9 +14,8 @@ from strata.operators.frames import aggregate, derive, empty_frame
 from strata.operators.joins import lookup, with_keys, without_keys
 from strata.operators.schemas import explode_column_changes
 from strata.sources import schemas
-from strata.sources.csv_lines import VERSION_KEY, CsvFiles
+from strata.sources.csv_lines import LISTING_KEY, VERSION_KEY, CsvFiles
 
-LISTING_KEY = ("file_path", "loaded_at")
 DATASET = "substring_index(left(file_path, length(file_path) - length('.csv')), '/', -1) AS dataset"
 EARLIER_LISTINGS = """(PARTITION BY file_path ORDER BY loaded_at
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -83,7 +82,7 @@ def read_records(files: CsvFiles, chosen: DataFrame) -> DataFrame:
 
     Data lines are numbered from 1. Line 0 stands for the header and has no values, so that even
     a file without data shows its columns. Short lines are filled with nulls, and of a repeated
-    name the first column counts. A file that has changed since it was chosen gives nothing.
+    name the first column counts.
     """
     lines = files.lines(lambda rows: with_keys(rows, chosen.select(*VERSION_KEY)))
     cells = f"if(line_no = 0, array(), {csv_text.fields('line')})"

@@ -7,13 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions import csv_text
-from strata.functions.sql import literal
-from strata.operators.frames import aggregate, derive
-from strata.operators.joins import lookup, without_keys
+from strata.operators.frames import derive
 from strata.scratch import materialize
-from strata.sources.landing import WHOLE_FILE_BYTES, large_file_lines, list_files
+from strata.sources import landing
 
-VERSION_KEY = ("file_path", "loaded_at", "sha256")
+LISTING_KEY = ("file_path", "loaded_at")
+VERSION_KEY = (*LISTING_KEY, "sha256")
 LINE_COLUMNS = (*VERSION_KEY, "width", "names", "places", "line_no", "line")
 
 # A listing's lines are shuffled in blocks of this many, so that many tasks parse a long text.
@@ -27,7 +26,8 @@ class CsvFiles(NamedTuple):
     """Listed CSV files: a row for each in ``versions``, and the non-empty ``lines`` of a choice.
 
     The header is line 0. Every line carries the header's ``width``, its distinct ``names`` and
-    the ``places``, from 1, where these first occur. Files that aren't chosen are only hashed.
+    the ``places``, from 1, where these first occur. Each file is hashed once, as the versions are
+    stored, and only chosen files are split into lines.
     """
 
     versions: DataFrame
@@ -36,38 +36,33 @@ class CsvFiles(NamedTuple):
 
 def from_listings(listings: DataFrame) -> CsvFiles:
     """The ``.csv`` files among listings with ``file_path``, ``loaded_at`` and ``content``."""
-    files = derive(listings.where("endswith(file_path, '.csv')"), sha256="sha2(content, 256)")
-    return CsvFiles(files.select(*VERSION_KEY), lambda choose: _split_texts(choose(files)))
+    files = listings.where("endswith(file_path, '.csv')")
+    versions = materialize(files.selectExpr(*LISTING_KEY, "sha2(content, 256) AS sha256"))
+
+    def lines(choose: Choice) -> DataFrame:
+        return _numbered(_blocks(files.join(choose(versions), list(LISTING_KEY))))
+
+    return CsvFiles(versions, lines)
 
 
 def from_folder(
-    spark: SparkSession,
-    folder: str,
-    loaded_at: datetime,
-    known: DataFrame,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, loaded_at: datetime, split_bytes: int = landing.SPLIT_BYTES
 ) -> CsvFiles:
-    """The ``.csv`` files below ``folder``, of any size.
+    """The ``.csv`` files below ``folder``, of any name and size.
 
-    A file over ``whole_file_bytes`` is read by many tasks. No task could take its SHA-256, so its
-    hash is made from those of its lines. Its lines are left out if its path and hash are ``known``.
+    Files that aren't chosen are never opened again. The others are parsed in splits, by many tasks.
     """
-    small = from_listings(list_files(spark, folder, "*.csv", loaded_at, whole_file_bytes))
-    lines = large_file_lines(spark, folder, "*.csv", whole_file_bytes)
-    digest = """sha2(concat_ws(':', min_by(xxhash64(line), if(split = 0, position, NULL)),
-        count(*), sum(CAST(xxhash64(line) AS decimal(28,0)))), 256)"""
-    hashed = aggregate(lines, ["file_path"], loaded_at=literal(loaded_at), sha256=digest)
-    versions = materialize(hashed)
-    if versions.isEmpty():
-        return small
-    changed = materialize(lookup(lines, without_keys(versions, known), "file_path", "inner"))
-    numbered = _number_lines(changed)
-    return CsvFiles(
-        small.versions.union(versions), lambda choose: small.lines(choose).union(choose(numbered))
-    )
+    listed = landing.list_files(spark, folder, ".csv", loaded_at)
+    files = materialize(landing.outlined(listed, split_bytes))
+
+    def lines(choose: Choice) -> DataFrame:
+        splits = landing.split_texts(choose(files))
+        return _numbered(derive(splits, block=csv_text.filled_lines("content")))
+
+    return CsvFiles(files.select(*VERSION_KEY), lines)
 
 
-def _split_texts(files: DataFrame) -> DataFrame:
+def _blocks(files: DataFrame) -> DataFrame:
     split = files.selectExpr(*VERSION_KEY, f"{csv_text.lines('content')} AS lines")
     blocks = derive(split, header="get(lines, 0)").selectExpr(
         *VERSION_KEY,
@@ -75,27 +70,16 @@ def _split_texts(files: DataFrame) -> DataFrame:
         f"""inline(transform(sequence(0, greatest(size(lines) - 1, 0), {BLOCK_LINES}), start ->
             named_struct('start', start, 'block', slice(lines, start + 1, {BLOCK_LINES}))))""",
     )
-    spread = _read_header(blocks.hint("rebalance", "file_path", "loaded_at", "start"))
-    lines = spread.selectExpr("*", "posexplode(block) AS (position, line)")
-    return derive(lines, line_no="CAST(start + position AS bigint)").select(*LINE_COLUMNS)
-
+    return blocks.hint("rebalance", *LISTING_KEY, "start")
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of files read in splits: a split starts where those before it end."""
-    split = ["file_path", "split"]
-    splits = aggregate(lines, split, size="count(*)", first="min(position)")
-    start = "sum(size) OVER (PARTITION BY file_path ORDER BY split) - size"
-    shifts = materialize(splits.selectExpr(*split, f"{start} - first AS shift"))
-    numbered = derive(lines.join(shifts, split), line_no="position + shift")
-    headers = numbered.where("line_no = 0").selectExpr("file_path", "line AS header")
-    return lookup(numbered, materialize(_read_header(headers)), "file_path").select(*LINE_COLUMNS)
 
-
-def _read_header(df: DataFrame) -> DataFrame:
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """The lines of each ``block``, numbered from its ``start``, with what the ``header`` says."""
     described = derive(
-        derive(df, header=csv_text.fields("header")),
+        derive(blocks, header=csv_text.fields("header")),
         width="size(header)",
         names="array_distinct(header)",
         places="transform(array_distinct(header), n -> CAST(array_position(header, n) AS int))",
     )
-    return described.drop("header")
+    lines = described.selectExpr("*", "posexplode(block) AS (position, line)")
+    return derive(lines, line_no="CAST(start + position AS bigint)").select(*LINE_COLUMNS)

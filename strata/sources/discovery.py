@@ -6,7 +6,8 @@ from strata.functions import csv_text
 from strata.functions.sql import literal, quote
 from strata.functions.times import parse_plain_time
 from strata.operators.frames import aggregate, derive
-from strata.sources.csv_files import LISTING_KEY
+from strata.scratch import materialize
+from strata.sources.csv_lines import LISTING_KEY
 
 COLUMN = ["table_name", "column_name"]
 
@@ -22,25 +23,56 @@ CSV_TYPES = {
     "timestamp": f"octet_length(cell) = 19 AND {parse_plain_time('cell')} IS NOT NULL",
 }
 
-
-def _table_name(file_format: str) -> str:
-    """Files form one table if their names differ only in case, punctuation or a final number."""
-    name = rf"regexp_replace(substring_index(file_path, '/', -1), r'\.{file_format}\z', '')"
-    stem = rf"regexp_replace(lower({name}), r'[-_. ]+[0-9][-0-9_. t]*\z', '')"
-    return f"concat('{file_format}_', regexp_replace({stem}, '[^a-z0-9]+', '_'))"
+# What tells apart files of one kind, in a name whose punctuation has become underscores: a UUID,
+# a word of digits or hex digits, which includes dates and times, and the digits that end a word.
+SERIAL = (
+    "(?<![^_])[0-9a-f]{8}(_[0-9a-f]{4}){3}_[0-9a-f]{12}(?![^_])"
+    "|(?<![^_])[a-f]*[0-9][0-9a-ftz]*(?![^_])|[0-9]+(?![^_])"
+)
 
 
 def table_records(csv_records: DataFrame, listings: DataFrame) -> DataFrame:
-    """CSV lines and JSON objects in one shape: their table, and a map from column to text."""
+    """CSV lines and JSON objects in one shape: their table, and a map from column to text.
+
+    Files form one table if their names differ only in case, punctuation, numbers or ids. Numbered
+    files of one folder also do if they have the same columns, whatever else their names say.
+    """
     as_map = "try_variant_get(try_parse_json(content), '$', 'map<string,variant>')"
     documents = listings.where("endswith(file_path, '.json')").selectExpr(
         *LISTING_KEY,
         "1L AS line_no",
         f"transform_values({as_map}, (name, value) -> to_json(value)) AS record",
-        f"{_table_name('json')} AS table_name",
     )
-    lines = derive(csv_records, table_name=_table_name("csv"))
-    return lines.select(*documents.columns).union(documents.where("record IS NOT NULL"))
+    records = csv_records.select(*documents.columns).union(documents.where("record IS NOT NULL"))
+    records = materialize(records)
+    return records.join(materialize(_table_names(records)), "file_path")
+
+
+def _table_names(records: DataFrame) -> DataFrame:
+    """The ``table_name`` of every ``file_path``."""
+    firsts = records.where("line_no = 0 OR endswith(file_path, '.json')")
+    files = derive(
+        aggregate(firsts, ["file_path"], columns="max_by(sort_array(map_keys(record)), loaded_at)"),
+        folder="regexp_replace(file_path, '/?[^/]*$', '')",
+        format="substring_index(file_path, '.', -1)",
+        name=_plain("regexp_replace(substring_index(file_path, '/', -1), '[.][a-z]+$', '')"),
+    )
+    files = derive(files, stem=_without_serials("name"), numbered=f"name RLIKE {literal(SERIAL)}")
+    series = ["folder", "format", "columns", "numbered"]
+    stems = aggregate(files.where("numbered AND stem IS NOT NULL"), [*series, "stem"], n="count(*)")
+    usual = aggregate(stems, series, usual="min_by(stem, struct(-n, stem))")
+    by_folder = _without_serials(_plain("substring_index(folder, '/', -1)"))
+    table = f"concat(format, '_', coalesce(usual, stem, {by_folder}, 'files')) AS table_name"
+    return files.join(usual, series, "left").selectExpr("file_path", table)
+
+
+def _plain(name: str) -> str:
+    return f"regexp_replace(lower({name}), '[^a-z0-9]+', '_')"
+
+
+def _without_serials(name: str) -> str:
+    words = f"array_remove(split(regexp_replace({name}, {literal(SERIAL)}, ''), '_'), '')"
+    return f"nullif(array_join({words}, '_'), '')"
 
 
 def infer_columns(records: DataFrame) -> DataFrame:

@@ -1,49 +1,140 @@
-"""The landing area, where warehouses drop CSV files and the carrier's responses are saved."""
+"""The landing area, where warehouses drop CSV files and the carrier's responses are saved.
 
+Spark's file sources leave out empty files and names that begin with a dot or an underscore, and
+can't hash a file without holding it. So the executors open these files through Arrow's file
+systems, in the same way whatever their name and size.
+"""
+
+import hashlib
+import re
+import zlib
+from collections.abc import Iterator
 from datetime import datetime
+from functools import cache
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.files import Files
+from strata.functions.csv_text import BYTE_ORDER_MARK
 from strata.functions.sql import literal
-from strata.operators.frames import derive
+from strata.operators.frames import derive, summary_frame
+from strata.workers import supply_library
 
-# Up to this size, a task can hold a file's text and its lines with ease.
-WHOLE_FILE_BYTES = 32 << 20
+# A file is cut at line ends into splits of about this size, of which a task holds one at a time.
+SPLIT_BYTES = 8 << 20
 
+OUTLINE = """struct<sha256: string, header: binary,
+    splits: array<struct<offset: long, size: long, checksum: long, start: long>>>"""
 
-def list_files(
-    spark: SparkSession,
-    folder: str,
-    pattern: str,
-    loaded_at: datetime,
-    max_bytes: int | None = None,
-) -> DataFrame:
-    """A listing, with its text, for each file below ``folder`` whose name matches ``pattern``.
+_URI = re.compile(r"(\w+):(?://([^/]*))?/(.*)", re.DOTALL)
 
-    Files over ``max_bytes`` are left to ``large_file_lines``. Spark doesn't list files of zero
-    bytes or with names that start with a dot or an underscore.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    if max_bytes is not None:
-        files = files.where(f"length <= {max_bytes}L")
-    return files.selectExpr(
-        "path AS file_path",
-        "modificationTime AS modified_at",
-        "CAST(content AS string) AS content",
-        f"{literal(loaded_at)} AS loaded_at",
-    )
-
-
-def large_file_lines(spark: SparkSession, folder: str, pattern: str, over_bytes: int) -> DataFrame:
-    """The non-empty lines of the matching files over ``over_bytes``, each read in several splits.
-
-    ``split`` is the offset at which a line's split begins, and ``position`` goes up by one from
-    line to line within it. Both hold for one evaluation only, as Spark may split anew each time.
+
+class ChangedWhileReadError(OSError):
+    """A file was rewritten between being hashed and being parsed; the next run will take it."""
+
+
+def list_files(spark: SparkSession, folder: str, ending: str, loaded_at: datetime) -> DataFrame:
+    """The file_path and loaded_at of every file below ``folder`` whose name has that ending."""
+    supply_library(spark)
+    top = Files(spark, folder).qualified(folder)
+    system, base = _locate(top)
+    found = system.get_file_info(fs.FileSelector(base, recursive=True))
+    names = (entry.path.removeprefix(base) for entry in found if entry.is_file)
+    paths = [(top + name,) for name in names if name.endswith(ending)]
+    listed = summary_frame(spark, paths, "file_path string")
+    return derive(_spread(listed, "file_path"), loaded_at=literal(loaded_at))
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Add each file's whole text as ``content``, which is null if it can't be opened."""
+    read = F.udf(_read_whole, "binary", useArrow=False)
+    return files.withColumn("content", read.asNondeterministic()("file_path").cast("string"))
+
+
+def outlined(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Add each text file's ``sha256``, ``header`` line and ``splits``, from one streaming pass.
+
+    A split's ``start`` counts the non-empty lines before it. A file that can't be opened has nulls.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    lines = text.where(f"_metadata.file_size > {over_bytes}L").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "_metadata.file_block_start AS split",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
-    return derive(lines.where("line != ''"), position="monotonically_increasing_id()")
+    outline = F.udf(lambda path: _outline(path, split_bytes), OUTLINE, useArrow=False)
+    found = files.withColumn("outline", outline("file_path")).select(*files.columns, "outline.*")
+    return derive(found, header="CAST(header AS string)")
+
+
+def split_texts(files: DataFrame) -> DataFrame:
+    """A row for each split of these outlined files, with its ``start`` and its ``content``."""
+    splits = _spread(files.selectExpr("* EXCEPT (splits)", "inline(splits)"), "file_path", "offset")
+    read = splits.mapInArrow(_read_splits, derive(splits, content="binary(NULL)").schema)
+    return derive(read, content="CAST(content AS string)")
+
+
+def _spread(work: DataFrame, *columns: str) -> DataFrame:
+    """Adaptive execution would merge these small rows, each of which stands for much reading."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def _outline(path: str, split_bytes: int) -> tuple | None:
+    digest, header, splits, offset, lines = hashlib.sha256(), None, [], 0, 0
+    try:
+        for data in _pieces(path, split_bytes):
+            digest.update(data)
+            text = data if offset else data.removeprefix(BYTE_ORDER_MARK.encode())
+            offset += len(data)
+            splits.append((offset - len(text), len(text), zlib.crc32(text), lines))
+            parts = text.replace(b"\r\n", b"\n").split(b"\n")
+            header = header or next(filter(None, parts), None)
+            lines += len(parts) - parts.count(b"")
+    except OSError:
+        return None
+    return digest.hexdigest(), header, splits
+
+
+def _pieces(path: str, size: int) -> Iterator[bytes]:
+    """A file's bytes in pieces of about that size, which end where a line does."""
+    with _open(path) as file:
+        rest = b""
+        while data := file.read(size):
+            whole, line_end, rest = (rest + data).rpartition(b"\n")
+            if line_end:
+                yield whole + line_end
+        if rest:
+            yield rest
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = batch.select(["file_path", "offset", "size", "checksum"]).to_pylist()
+        for number, place in enumerate(places):
+            with _open(place["file_path"]) as file:
+                data = file.read_at(place["size"], place["offset"])
+            if zlib.crc32(data) != place["checksum"]:
+                raise ChangedWhileReadError(place["file_path"])
+            yield batch.slice(number, 1).append_column("content", pa.array([data], pa.binary()))
+
+
+def _read_whole(path: str) -> bytes | None:
+    try:
+        with _open(path) as file:
+            return file.read()
+    except OSError:
+        return None
+
+
+def _open(uri: str) -> pa.NativeFile:
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path within it of a URI as Hadoop writes it, without escapes."""
+    scheme, authority, path = _URI.fullmatch(uri).groups("")
+    system, root = _file_system("s3" if scheme == "s3a" else scheme, authority)
+    return system, f"{root.rstrip('/')}/{path}"
+
+
+@cache
+def _file_system(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}/")

@@ -189,6 +189,26 @@ FILES = RawTable(
     "raw_files", {"file_path": "string", "modified_at": "timestamp", "content": "string"}
 )
 
+# A table of a partner shop's database as one run found it, and one of its rows with text values.
+DB_TABLES = RawTable(
+    "raw_db_tables",
+    {
+        "db_id": "bigint",
+        "table_name": "string",
+        "column_types": "array<struct<column_name:string,data_type:string>>",
+    },
+)
+DB_ROWS = RawTable(
+    "raw_db_rows",
+    {
+        "row_id": "bigint",
+        "db_id": "bigint",
+        "table_name": "string",
+        "cells": "array<struct<column_name:string,value:string>>",
+    },
+)
+PARTNER_TABLES = (DB_TABLES, DB_ROWS)
+
 RAW_TABLES = (
     CUSTOMERS,
     SELLERS,

@@ -73,7 +73,7 @@ class BatchLog:
     files: Files
     path: str
 
-    def folder(self, number: int) -> str:
+    def folder(self, number: int | str) -> str:
         return f"{self.path}/{BATCH_PREFIX}{number}"
 
     def numbers(self) -> list[int]:

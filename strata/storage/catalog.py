@@ -1,38 +1,51 @@
 """Making stored tables known to Spark SQL by name."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 from strata.functions.sql import ddl, literal, quote, quote_all
-from strata.storage.tables import BUCKET, NULL_FOLDER, StoredTable
+from strata.storage.layout import NULL_FOLDER
+from strata.storage.tables import StoredTable
 
 OWNER_COMMENT = "Maintained by strata"
 
+# Table properties: the version that was last registered in full, and a digest of where and in
+# which levels of folders the table lies.
+VERSION, PLACE = "strata.version", "strata.place"
+
 
 def register(table: StoredTable, name: str, database: str | None) -> None:
     """Make this version of ``table`` the one that SQL finds under ``name``.
 
     Without a database it is a view of this session. In a database it is an external table whose
-    partitions point to the current folders, so these statements never touch a data file.
+    partitions point to the current folders, so these statements never touch a data file. Only what
+    has changed is altered, and the version is noted last, so another call repairs a stopped one.
     """
     spark = table.log.spark
     if database is None:
         table.read().createOrReplaceTempView(quote(name))
         return
     target = _qualified(spark, name, database)
-    columns = dict(table.columns) | ({} if table.layout.partition_by else {BUCKET: "int"})
-    if spark.catalog.tableExists(target):
-        known = spark.catalog.getTable(target)
-        if (known.tableType, known.description) != ("EXTERNAL", OWNER_COMMENT):
-            raise FileExistsError(f"The name {target} belongs to another table")
-        spark.sql(f"DROP TABLE {target}")
-    spark.sql(
-        f"""CREATE TABLE {target} ({ddl(columns)}) USING parquet
-        PARTITIONED BY ({quote_all(table.layout.folder_columns)})
-        LOCATION {literal(table.log.path)} COMMENT {literal(OWNER_COMMENT)}"""
-    )
-    if table.partitions:
-        located = (f"{_spec(p)} LOCATION {literal(table.location(p))}" for p in table.partitions)
-        spark.sql(f"ALTER TABLE {target} ADD {' '.join(located)}")
+    registered = _declare(table, target)
+    if registered == table.version:
+        return
+
+    def alter(change: str) -> None:
+        spark.sql(f"ALTER TABLE {target} {change}")
+
+    def location(partition: str) -> str:
+        return f"LOCATION {literal(table.location(partition))}"
+
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
+    if added := table.partitions.keys() - known:
+        alter("ADD " + " ".join(f"{_spec(partition)} {location(partition)}" for partition in added))
+    for partition in known & table.written_since(registered if registered < table.version else 0):
+        alter(f"{_spec(partition)} SET {location(partition)}")
+    if emptied := known - table.partitions.keys():
+        alter("DROP " + ", ".join(map(_spec, emptied)))
+    alter(f"SET TBLPROPERTIES ('{VERSION}' = '{table.version}')")
+    spark.catalog.refreshTable(target)
 
 
 def register_view(spark: SparkSession, query: str, name: str, database: str | None) -> None:
@@ -43,6 +56,33 @@ def register_view(spark: SparkSession, query: str, name: str, database: str | No
         spark.sql(f"CREATE OR REPLACE VIEW {_qualified(spark, name, database)} AS {query}")
 
 
+def _declare(table: StoredTable, target: str) -> int:
+    """See to it that ``target`` has the table's columns, and return the version that it shows.
+
+    Only a change that no catalog can make in place, of a type or of the folders, declares it anew.
+    """
+    spark = table.log.spark
+    columns = {name: table.columns.get(name, "int") for name in [*table.columns, *table.levels]}
+    place = hashlib.sha256("/".join([table.log.path, *table.levels]).encode()).hexdigest()
+    if spark.catalog.tableExists(target):
+        known = spark.catalog.getTable(target)
+        if (known.tableType, known.description) != ("EXTERNAL", OWNER_COMMENT):
+            raise FileExistsError(f"The name {target} belongs to another table")
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect())
+        declared = dict(spark.table(target).dtypes)
+        if properties.get(PLACE) == place and declared.items() <= columns.items():
+            if added := {name: kind for name, kind in columns.items() if name not in declared}:
+                spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({ddl(added)})")
+            return int(properties.get(VERSION, 0))
+        spark.sql(f"DROP TABLE {target}")
+    spark.sql(
+        f"""CREATE TABLE {target} ({ddl(columns)}) USING parquet
+        PARTITIONED BY ({quote_all(table.levels)}) LOCATION {literal(table.log.path)}
+        COMMENT {literal(OWNER_COMMENT)} TBLPROPERTIES ('{PLACE}' = '{place}')"""
+    )
+    return 0
+
+
 def _qualified(spark: SparkSession, name: str, database: str) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     return f"{quote(database)}.{quote(name)}"

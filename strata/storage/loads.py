@@ -1,29 +1,35 @@
 """The loads in a Bronze folder that a reader hasn't taken yet."""
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from strata.functions.sql import ddl
+from strata.operators.frames import summary_frame
+from strata.operators.joins import without_keys
 from strata.operators.schemas import require_columns, union_evolving
 from strata.storage.batches import BATCH_PREFIX, Batch, BatchLog
 
+FILE_COLUMNS = {"file_path": "string"}
+
 
 @dataclass(frozen=True)
 class Loads:
-    """Unread loads, and the ``position`` to save once they are processed.
+    """Unread loads, and the ``last_batch`` to save once they are processed.
 
-    A load is a batch of the ingest jobs, or a Parquet file or folder that another tool has
-    ``delivered``. Those are remembered by name, so each must appear whole and never change.
+    A load is a batch of the ingest jobs, or a Parquet file that another tool has ``delivered`` at
+    any depth. Those are remembered by path, so each must appear whole and never change.
     """
 
     bronze: BatchLog
     batches: list[Batch]
     delivered: list[str]
-    position: dict
+    last_batch: int
 
     def __len__(self) -> int:
         return len(self.batches) + len(self.delivered)
@@ -35,23 +41,49 @@ class Loads:
             folders[ddl(batch.note["columns"])].append(self.bronze.folder(batch.number))
         frames = [spark.read.schema(schema).parquet(*paths) for schema, paths in folders.items()]
         if self.delivered:
-            frames.append(spark.read.parquet(*self.delivered, mergeSchema=True))
+            frames.append(self._read_delivered())
         for frame in frames:
             require_columns(frame, required)
         return reduce(union_evolving, frames)
 
+    def count(self) -> int:
+        """The number of rows, from the batches' notes and the delivered files' footers."""
+        noted = sum(batch.note["rows"] for batch in self.batches)
+        return noted + (self._read_delivered().count() if self.delivered else 0)
+
+    def delivered_files(self) -> DataFrame | None:
+        """The paths to add to the reader's ledger, if there are any."""
+        return _as_frame(self.bronze, self.delivered) if self.delivered else None
+
+    def _read_delivered(self) -> DataFrame:
+        return self.bronze.spark.read.parquet(*map(_verbatim, self.delivered), mergeSchema=True)
+
+
+def loads_after(
+    bronze: BatchLog, last_batch: int = 0, ledger: Callable[[], DataFrame | None] = lambda: None
+) -> Loads:
+    """The batches after ``last_batch``, and the delivered files that aren't in the ``ledger``."""
+    batches, delivered = bronze.after(last_batch), _delivered_files(bronze)
+    if delivered and (taken := ledger()) is not None:
+        unread = without_keys(_as_frame(bronze, delivered), taken)
+        delivered = [path for (path,) in unread.collect()]
+    return Loads(bronze, batches, delivered, batches[-1].number if batches else last_batch)
+
+
+def _delivered_files(bronze: BatchLog) -> list[str]:
+    """The files outside the batches, but for markers and unfinished output, which Spark hides."""
+    children = bronze.files.children(bronze.path)
+    tops = [_verbatim(path) for name, path in children.items() if not name.startswith(BATCH_PREFIX)]
+    if not tops:
+        return []
+    listed = bronze.spark.read.load(tops, "binaryFile", recursiveFileLookup=True)
+    return sorted(map(unquote, listed.inputFiles()))
+
+
+def _as_frame(bronze: BatchLog, paths: Sequence[str]) -> DataFrame:
+    return summary_frame(bronze.spark, zip(paths), ddl(FILE_COLUMNS))
+
 
-def loads_after(bronze: BatchLog, position: Mapping) -> Loads:
-    """The loads that came after a saved ``position``; an empty one is the beginning."""
-    last_batch, taken = position.get("batch", 0), set(position.get("delivered", ()))
-    batches = bronze.after(last_batch)
-    delivered = {
-        name: path
-        for name, path in bronze.files.children(bronze.path).items()
-        if not name.startswith(BATCH_PREFIX) and name not in taken
-    }
-    reached = {
-        "batch": batches[-1].number if batches else last_batch,
-        "delivered": sorted(taken | delivered.keys()),
-    }
-    return Loads(bronze, batches, list(delivered.values()), reached)
+def _verbatim(path: str) -> str:
+    """A path that Spark won't read as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

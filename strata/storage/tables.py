@@ -3,56 +3,30 @@
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from decimal import Decimal
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from strata.functions.hashing import bucket_of
-from strata.functions.sql import literal, quote
-from strata.operators.changes import changed_keys, split_feed, upsert_rows
+from strata.operators.changes import changed_keys, effective_changes, split_feed
 from strata.operators.cleaning import keep_latest
-from strata.operators.frames import derive
+from strata.operators.frames import aggregate, derive
 from strata.operators.joins import with_keys
 from strata.operators.schemas import column_changes, require_columns, union_evolving
+from strata.operators.totals import Totals, add_up, total_of
+from strata.scratch import Scratch
 from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
+from strata.storage.layout import BUCKET, MONTH, Layout, folder_path, only_levels
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_BUCKETS = 32
-BUCKET = "_bucket"
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Aggregates a frame to one row per value of the given columns. It can be applied in stages.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's key and how its rows are spread over partitions.
-
-    Rows go to hash buckets of the key, or of its part ``bucket_by``, which keeps for example the
-    items of an order together. With ``partition_by`` they go to folders named after those date
-    or integer columns instead.
-    """
-
-    keys: tuple[str, ...]
-    bucket_by: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def placed_by(self) -> tuple[str, ...]:
-        """The columns that decide a row's partition."""
-        return self.partition_by or self.bucket_by or self.keys
-
-    @property
-    def folder_columns(self) -> tuple[str, ...]:
-        return self.partition_by or (BUCKET,)
-
-    def bucket(self, columns: Mapping[str, str], buckets: int) -> str:
-        """The expression for a row's bucket in a table with these column types."""
-        return bucket_of({name: columns[name] for name in self.placed_by}, buckets)
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """One version of a table. Every write returns the next version and leaves this one readable.
@@ -62,6 +36,7 @@ class StoredTable:
     whose rows were all deleted as it was, and would pull files away from running readers.
 
     ``wanted_buckets`` applies when the table is created, or re-buckets it on the next write.
+    ``control`` is a column whose sum is kept along with the number of rows.
     """
 
     log: BatchLog
@@ -69,6 +44,7 @@ class StoredTable:
     batch: Batch
     declared: Mapping[str, str] = field(default_factory=dict)
     wanted_buckets: int | None = None
+    control: str | None = None
 
     @property
     def version(self) -> int:
@@ -95,6 +71,21 @@ class StoredTable:
     def buckets(self) -> int:
         return self.note.get("buckets") or self.wanted_buckets or DEFAULT_BUCKETS
 
+    @property
+    def levels(self) -> list[str]:
+        """The levels of folders as stored. If the layout has others, the next write adopts them."""
+        for partition in self.partitions:
+            return [folder.partition("=")[0] for folder in partition.split("/")]
+        return list(self.layout.levels)
+
+    @property
+    def totals(self) -> Totals:
+        """The totals of all partitions, as each was read back after it was written."""
+        noted = self.note.get("totals", {})
+        if noted.keys() != self.partitions.keys():
+            return Totals(*aggregate(self.read(), **total_of(self.control)).first())
+        return add_up(Totals(rows, amount and Decimal(amount)) for rows, amount in noted.values())
+
     def written_since(self, version: int) -> set[str]:
         """The current partitions that were written after ``version``."""
         return {name for name, number in self.partitions.items() if number > version}
@@ -114,28 +105,12 @@ class StoredTable:
         base = self.log.path if self.layout.partition_by else None
         return read_parquet(self.log.spark, paths, self.columns, base)
 
-    def placement(self, columns: Collection[str]) -> str | None:
-        """The expression for a row's partition, if there is a choice and ``columns`` decide it."""
-        divided = self.exists and (self.layout.partition_by or self.buckets > 1)
-        if not (divided and set(self.layout.placed_by) <= set(columns)):
-            return None
-        values = {name: quote(name) for name in self.layout.partition_by}
-        values = values or {BUCKET: self.layout.bucket(self.columns, self.buckets)}
-        folders = (
-            f"concat({literal(name + '=')}, coalesce(CAST({sql} AS string), '{NULL_FOLDER}'))"
-            for name, sql in values.items()
-        )
-        return f"concat_ws('/', {', '.join(folders)})"
-
-    def partitions_for(self, keys: DataFrame) -> set[str]:
-        """The partitions that can hold rows with these values; all if that can't be told.
-
-        Only folder names are collected, so at most one for each bucket or calendar period.
-        """
-        placement = self.placement(keys.columns)
-        if placement is None:
-            return set(self.partitions)
-        return {name for (name,) in keys.selectExpr(placement).distinct().collect()}
+    def placement(self, columns: Collection[str]) -> dict[str, str]:
+        """The expression for each stored level of folders that ``columns`` decide."""
+        if not self.exists:
+            return {}
+        values = self.layout.level_values(self.columns, self.buckets, columns)
+        return {level: sql for level, sql in values.items() if level in self.levels}
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read from only the partitions that can."""
@@ -143,19 +118,19 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, /, **note: object) -> Self:
         """Replace all rows."""
-        require_columns(rows, [*self.layout.keys, *self.layout.partition_by])
-        return self._write(rows, {}, note)
+        require_columns(rows, self.layout.address)
+        levels = self.layout.levels
+        # This gives a small partition a single file and spreads a hot one over many tasks.
+        gathered = self._with_levels(rows).hint("rebalance", *levels)
+        return self._write(gathered.sortWithinPartitions(*levels, *self.layout.keys), set(), note)
 
     def merge(self, rows: DataFrame, reduce: Reducer) -> Self:
         """Give each key of ``rows`` the row that ``reduce`` makes of its stored and new ones."""
-        keys = self.layout.keys
-
-        def merged(stored: DataFrame) -> DataFrame:
-            if self._has_many_buckets and self.partitions:
-                return self._merge_in_order(stored, reduce(rows, keys), reduce)
-            return reduce(union_evolving(stored, rows), keys)
-
-        return self._rewrite(self._touching(rows), merged, {})
+        if self.layout.rows_can_move:
+            raise ValueError(f"Merging needs the key of {self.log.path} to decide the partition")
+        if not self.exists:
+            return self.overwrite(reduce(union_evolving(self.read(), rows), self.layout.keys))
+        return self._rewrite(rows, reduce(rows, self.layout.keys), reduce, {})
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, /, **note: object) -> Self:
         """Remove the ``deleted`` keys, then set or add ``rows``; neither repeats a key.
@@ -163,27 +138,30 @@ class StoredTable:
         If their columns differ from the table's, the table gets both sets, and the differences
         are logged and noted as ``column_changes``.
         """
-        keys, touching = self.layout.keys, self._touching(rows, deleted)
+        keys = changed_keys(rows, self.layout.keys, deleted)
         if not self.exists:
             return self.overwrite(rows, **note)
-        if changes := column_changes(self.columns, dict(rows.dtypes)):
-            logger.warning("Rows for %s differ in columns: %s", self.log.path, changes)
-            note["column_changes"] = [change._asdict() for change in changes]
-
-        def merged(stored: DataFrame) -> DataFrame:
-            if not self._has_many_buckets:
-                return upsert_rows(stored, rows, keys, deleted)
-            marked = derive(rows, _set="true")
-            if deleted is not None:
-                marked = union_evolving(marked, derive(deleted.select(*keys), _set="false"))
-            last = self._merge_in_order(stored, marked, _last_word)
-            return last.where("_set IS NOT FALSE").drop("_set")
+        if not self.layout.rows_can_move:
+            return self._edit(rows, deleted, note)
+        with Scratch(self.log.spark) as scratch:
+            vacated = scratch.materialize(self.read_for(keys).select(*self.layout.address))
+            return self._edit(rows, vacated, note)
 
-        return self._rewrite(touching, merged, note)
+    def apply(self, feed: DataFrame, stored: DataFrame | None = None, /, **note: object) -> Self:
+        """Carry out a change feed that holds each key once.
 
-    def apply(self, feed: DataFrame, /, **note: object) -> Self:
-        """Carry out a change feed that holds each key once."""
-        return self.upsert(*split_feed(feed, self.layout.keys), **note)
+        A partition in which the feed only repeats what is there is left alone. A caller that has
+        the ``stored`` rows of the feed's keys at hand saves the search for them.
+        """
+        keys = self.layout.keys
+        rows, deleted = split_feed(feed, keys)
+        if not self.exists or column_changes(self.columns, dict(rows.dtypes)):
+            return self.upsert(rows, deleted, **note)
+        stored = self.read_for(feed.select(*keys)) if stored is None else stored
+        with Scratch(self.log.spark) as scratch:
+            edits = scratch.materialize(effective_changes(stored, feed, keys, self.layout.address))
+            new, old = (edits.where(f"{s} IS NOT NULL").select(f"{s}.*") for s in ("new", "old"))
+            return self._edit(new, old, note)
 
     def superseded(self) -> list[tuple[str, str]]:
         """The batch folder and name of every earlier partition that this version doesn't use."""
@@ -206,112 +184,114 @@ class StoredTable:
     def _next_buckets(self) -> int:
         return self.wanted_buckets or self.buckets
 
-    @property
-    def _has_many_buckets(self) -> bool:
-        return not self.layout.partition_by and self._next_buckets > 1
-
-    def _touching(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
-        """Values that tell all partitions in which these changes take effect."""
-        keys, placed_by = changed_keys(rows, self.layout.keys, deleted), self.layout.placed_by
-        if not self.exists or set(placed_by) <= set(keys.columns):
-            return keys
-        # A row can move, so the partition that it leaves changes too.
-        leaving = with_keys(self.read(), keys)
-        return rows.select(*placed_by).union(leaving.select(*placed_by))
-
-    def _merge_in_order(self, stored: DataFrame, rows: DataFrame, reduce: Reducer) -> DataFrame:
-        """Reduce stored and new rows with the one shuffle that writing by bucket needs anyway.
-
-        Ranges of bucket and key keep a key together, give a task few buckets and cut up a hot one.
-        """
-        order = [BUCKET, *self.layout.keys]
-        both = self._with_bucket(union_evolving(stored, rows))
-        return reduce(both.repartitionByRange(*order), order)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, **{BUCKET: self.layout.bucket(dict(rows.dtypes), self._next_buckets)})
-
-    def _rewrite(
-        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], note: dict
-    ) -> Self:
-        """Replace the partitions where ``touching`` belongs with ``change`` of their rows.
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        values = self.layout.level_values(dict(rows.dtypes), self._next_buckets, rows.columns)
+        return derive(rows, **values)
 
-        A partition left without rows leaves the table. If there is none to touch, only the
-        ``note`` is written, if there is one.
+    def _edit(self, rows: DataFrame, vacated: DataFrame | None, note: dict) -> Self:
+        """Clear the ``vacated`` addresses and put ``rows`` at theirs."""
+        if changes := column_changes(self.columns, dict(rows.dtypes)):
+            logger.warning("Rows for %s differ in columns: %s", self.log.path, changes)
+            note["column_changes"] = [change._asdict() for change in changes]
+        marked = derive(rows, _set="true")
+        if vacated is not None:
+            removals = derive(vacated.select(*self.layout.address), _set="false")
+            marked = union_evolving(marked, removals)
+        return self._rewrite(marked, marked, _last_word, note)
+
+    def _rewrite(self, touching: DataFrame, rows: DataFrame, reduce: Reducer, note: dict) -> Self:
+        """Reduce ``rows`` with those of the partitions where ``touching`` belongs.
+
+        That takes the one shuffle that writing needs anyway: ranges of folder and key keep a key
+        together, give a task few folders and cut up a hot one. A partition left without rows leaves
+        the table. Without any change only the ``note`` is written, if there is one.
         """
-        touched = self.partitions_for(touching)
-        if not touched and self.placement(touching.columns):
+        (touched,) = partitions_for([self], touching)
+        if not touched and touching.isEmpty():
             if not note:
                 return self
             return replace(self, batch=self.log.publish(self.log.draft(), **self.note | note))
-        rows = change(self.read(touched))
-        retyped = any(self.columns.get(name, kind) != kind for name, kind in rows.dtypes)
-        if retyped or self._next_buckets != self.buckets:
-            return self._write(change(self.read()), {}, note)
-        kept = {name: number for name, number in self.partitions.items() if name not in touched}
-        return self._write(rows, kept, note)
-
-    def _write(self, rows: DataFrame, kept: dict[str, int], note: dict) -> Self:
+        types = union_evolving(self.read(()), rows).dtypes
+        retyped = any(self.columns.get(name, kind) != kind for name, kind in types)
+        if retyped or self._next_buckets != self.buckets or self.levels != list(self.layout.levels):
+            touched = set(self.partitions)
+        order = list(dict.fromkeys([*self.layout.levels, *self.layout.keys]))
+        both = self._with_levels(union_evolving(self.read(touched), rows))
+        merged = reduce(both.repartitionByRange(*order), order)
+        return self._write(merged, self.partitions.keys() - touched, note)
+
+    def _write(self, rows: DataFrame, kept: set[str], note: dict) -> Self:
+        """Publish ``rows``, which are arranged by their levels, beside the ``kept`` partitions."""
         draft, number = self.log.draft(), self.log.next_number()
-        write_parquet(self._arranged(rows), draft, self.layout.folder_columns)
-        written = self._partitions_in(draft)
-        if kept.keys() & written:
+        columns = {name: kind for name, kind in rows.dtypes if name not in (MONTH, BUCKET)}
+        write_parquet(rows, draft, list(self.layout.levels))
+        written = self._read_back(draft, columns)
+        if kept & written.keys():
             raise RuntimeError(f"Rows for {self.log.path} changed while they were being merged")
+
+        def carried(entry: str) -> dict:
+            return {name: value for name, value in self.note.get(entry, {}).items() if name in kept}
+
         batch = self.log.publish(
             draft,
             number,
             **note,
-            columns={name: kind for name, kind in rows.dtypes if name != BUCKET},
+            columns=columns,
             buckets=self._next_buckets,
-            partitions=kept | dict.fromkeys(written, number),
+            partitions=carried("partitions") | dict.fromkeys(written, number),
+            totals=carried("totals") | written,
         )
         return replace(self, batch=batch)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered by partition and sorted by key, unless a merge has done that already."""
-        if BUCKET in rows.columns:
-            return rows
-        if not self.layout.partition_by:
-            rows = self._with_bucket(rows)
-            if not self._has_many_buckets:
-                return rows
-        # This gives a small partition a single file and spreads a hot one over many tasks.
-        folders = self.layout.folder_columns
-        return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.layout.keys)
+    def _read_back(self, draft: str, columns: Mapping[str, str]) -> dict[str, list]:
+        """The rows and the control total, as text, of each partition in a draft."""
+        levels = self.layout.level_types(columns)
+        control = {self.control: columns[self.control]} if self.control else {}
+        tops = [f"{draft}/{name}" for name in self.log.files.children(draft)]
+        rows = read_parquet(self.log.spark, tops, control | levels, draft)
+        totals = aggregate(rows, list(levels), **total_of(self.control))
+        path = folder_path({level: level for level in levels})
+        found = totals.selectExpr(path, "rows", "string(control_total)").collect()
+        return {name: figures for name, *figures in sorted(found)}
 
     def _superseded_in(self, numbers: Collection[int]) -> list[tuple[str, str]]:
-        return [
-            (self.log.folder(number), name)
-            for number in numbers
-            if number < self.version
-            for name in self._partitions_in(self.log.folder(number))
-            if self.partitions.get(name) != number
-        ]
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = [""]
-        for _ in self.layout.folder_columns:
-            names = [f"{n}/{child}" for n in names for child in self.log.files.children(folder + n)]
-        return [name.removeprefix("/") for name in names]
-
-
-def read_for_keys(tables: Sequence[StoredTable | DataFrame], keys: DataFrame) -> list[DataFrame]:
-    """Each table's rows that match a row of ``keys``.
-
-    Stored tables skip the partitions that can't hold them, and those that are partitioned alike
-    share one look at the keys.
+        earlier = (self.log.get(number) for number in numbers if number < self.version)
+        replaced = (
+            (self.log.folder(batch.number), name)
+            for batch in earlier
+            for name, holder in batch.note["partitions"].items()
+            if holder == batch.number != self.partitions.get(name)
+        )
+        return [place for place in replaced if self.log.files.exists("/".join(place))]
+
+
+def partitions_for(tables: Sequence[StoredTable], keys: DataFrame) -> list[set[str]]:
+    """Each table's partitions that can hold rows with these values; all if that can't be told.
+
+    Tables that are partitioned alike share one look at the keys. Only folder names are collected,
+    so at most one for each bucket and calendar period.
     """
-    found: dict[str | None, set[str] | None] = {None: None}
 
-    def pruned(table: StoredTable) -> DataFrame:
+    @cache
+    def paths(expression: str) -> set[str]:
+        return {path for (path,) in keys.selectExpr(expression).distinct().collect()}
+
+    def matching(table: StoredTable) -> set[str]:
         placement = table.placement(keys.columns)
-        if placement not in found:
-            found[placement] = table.partitions_for(keys)
-        return table.read(found[placement])
+        if not (placement and table.partitions):
+            return set(table.partitions)
+        wanted = paths(folder_path(placement))
+        return {name for name in table.partitions if only_levels(name, placement) in wanted}
+
+    return list(map(matching, tables))
+
 
-    return [with_keys(pruned(t) if isinstance(t, StoredTable) else t, keys) for t in tables]
+def read_for_keys(tables: Sequence[StoredTable], keys: DataFrame) -> list[DataFrame]:
+    """Each table's rows that match a row of ``keys``, read from only the partitions that can."""
+    pruned = zip(tables, partitions_for(tables, keys))
+    return [with_keys(table.read(partitions), keys) for table, partitions in pruned]
 
 
 def _last_word(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row that is set outranks a deletion, and a deletion the stored row, which is unmarked."""
-    return keep_latest(rows, keys, ["_set"])
+    """A row that is set outranks a removal, and a removal the stored row, which is unmarked."""
+    return keep_latest(rows, keys, ["_set"]).where("_set IS NOT FALSE").drop("_set")

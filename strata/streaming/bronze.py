@@ -20,10 +20,14 @@ class Pace:
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without one it takes what is
     there and stops. ``files_per_batch`` divides a backlog into several micro-batches.
+
+    Spark keeps the name of every file that it has taken in memory. With ``forget_after_days`` it
+    forgets, and from then on ignores, files that are so much older than the newest one.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    forget_after_days: int | None = None
 
 
 def read_bronze(lake: Lake, table: RawTable, pace: Pace) -> DataFrame:
@@ -31,8 +35,8 @@ def read_bronze(lake: Lake, table: RawTable, pace: Pace) -> DataFrame:
     reader = lake.spark.readStream.schema(ddl(table.landed_columns))
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # By default a file is ignored if it is a week older than the newest one seen.
-    reader = reader.option("maxFileAge", "36500d")
+    # Spark's own default of a week would pass over a late file without a word.
+    reader = reader.option("maxFileAge", f"{pace.forget_after_days or 36500}d")
     return reader.parquet(f"{lake.bronze(table.name).path}/{VISIBLE}")
 
 

@@ -1,10 +1,13 @@
 """Running counts over streams: carrier scans per day, and rule violations per load."""
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.sql import quote
-from strata.functions.times import utc_date
+from strata.functions.times import month_number, utc_date
 from strata.lake import Lake
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import without_keys
@@ -12,8 +15,9 @@ from strata.operators.quality import offending_rows, validate
 from strata.plans import silver, silver_rules
 from strata.plans.silver import SilverTable
 from strata.sources.schemas import API_PAGES, LOADED_AT
-from strata.storage.batches import Batch
-from strata.storage.tables import Layout, StoredTable
+from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
+from strata.storage.layout import Layout
+from strata.storage.tables import StoredTable
 from strata.streaming.bronze import Pace, read_bronze, start
 
 SCAN_GROUP = ("event_date", "status")
@@ -38,18 +42,39 @@ def follow_scans(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     def handle(pages: DataFrame, batch_id: str) -> None:
         last = seen.last()
         if _is_new(batch_id, last):
-            scans = _distinct_scans(pages)
-            if last.number:
-                months = [month for (month,) in scans.select("month").distinct().collect()]
-                earlier = seen.read()
-                scans = without_keys(scans, earlier.where(earlier["month"].isin(months)))
-            last = seen.append(scans.hint("rebalance", "month"), ["month"], batch_id=batch_id)
+            last = _remember_new_scans(seen, last, _distinct_scans(pages), batch_id)
         added = aggregate(seen.read(last), SCAN_GROUP, event_count="count(*)")
         add_counts(scan_counts(lake), added, batch_id)
 
     return start(lake, "scans", read_bronze(lake, API_PAGES, pace), handle, pace)
 
 
+def _remember_new_scans(seen: BatchLog, last: Batch, scans: DataFrame, batch_id: str) -> Batch:
+    """Append the scans that no earlier batch has; the note gives each month's ``latest`` batch."""
+    columns, latest = dict(scans.dtypes), last.note.get("latest", {})
+    if latest:
+        months = [str(month) for (month,) in scans.select("month").distinct().collect()]
+        earlier = read_parquet(seen.spark, _month_folders(seen, last, months), columns, seen.path)
+        scans = without_keys(scans, earlier)
+    draft, number = seen.draft(), last.number + 1
+    metrics = {"rows": "count(*)", "months": "collect_set(month)"}
+    written = write_parquet(scans.hint("rebalance", "month"), draft, ["month"], **metrics)
+    latest = latest | {str(month): number for month in written["months"]}
+    note = {"batch_id": batch_id, "columns": columns, "rows": written["rows"], "latest": latest}
+    return seen.publish(draft, number, **note)
+
+
+def _month_folders(seen: BatchLog, last: Batch, months: Sequence[str]) -> list[str]:
+    """The folders of these months, found by going from each to the batch that had it before."""
+    latest_as_of = cache(lambda number: seen.get(number).note.get("latest", {}))
+    folders = []
+    for month in months:
+        number = last.number + 1
+        while number := latest_as_of(number - 1).get(month):
+            folders.append(f"{seen.folder(number)}/month={month}")
+    return folders
+
+
 def _distinct_scans(pages: DataFrame) -> DataFrame:
     events = silver.TRACKING_EVENTS.clean(pages)
     day = utc_date("event_timestamp")
@@ -57,7 +82,7 @@ def _distinct_scans(pages: DataFrame) -> DataFrame:
         f"{day} AS event_date",
         "upper(status) AS status",
         "event_id",
-        f"trunc({day}, 'MM') AS month",
+        f"{month_number(day)} AS month",
     )
     return scans.distinct()
 

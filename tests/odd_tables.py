@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from strata.sources.schemas import API_PAGES, FILES, RAW_TABLES
+from strata.sources.schemas import API_PAGES, DB_ROWS, DB_TABLES, FILES, PARTNER_TABLES, RAW_TABLES
 
 # The columns that the sources never leave empty.
 MANDATORY = {
@@ -20,6 +20,8 @@ MANDATORY = {
     "raw_payments": {"order_id", "payment_sequential"},
     "raw_reviews": {"review_id", "review_pk"},
     "raw_api_pages": {"page_id", "fetch_id"},
+    "raw_db_tables": {"db_id", "table_name"},
+    "raw_db_rows": {"row_id", "db_id", "table_name"},
 }
 
 CSV_TEXTS = [
@@ -41,7 +43,7 @@ CSV_TEXTS = [
 def write_odd_tables(source: Path, target: Path, seed: int) -> None:
     """Copy the raw tables and add, for every row, a repeat or a distorted version in any load."""
     chance = random.Random(seed)
-    for table in (*RAW_TABLES, FILES):
+    for table in (*RAW_TABLES, FILES, *PARTNER_TABLES):
         original = pq.read_table(source / table.file_name)
         rows = original.to_pylist()
         if table is FILES:
@@ -54,15 +56,17 @@ def write_odd_tables(source: Path, target: Path, seed: int) -> None:
                 | {"loaded_at": chance.choice(loads)}
                 for _ in rows
             ]
-        if table is API_PAGES:
-            rows = [row | {"page_id": number} for number, row in enumerate(rows)]
+        if table in (API_PAGES, DB_ROWS):
+            rows = [row | {original.column_names[0]: number} for number, row in enumerate(rows)]
+        if table is DB_TABLES:
+            rows = list({(r["db_id"], r["table_name"], r["loaded_at"]): r for r in rows}.values())
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, original.schema), target / table.file_name)
 
 
 def write_empty_tables(source: Path, target: Path) -> None:
     """Copy only the schemas of the raw tables."""
-    for table in (*RAW_TABLES, FILES):
+    for table in (*RAW_TABLES, FILES, *PARTNER_TABLES):
         schema = pq.read_schema(source / table.file_name)
         pq.write_table(schema.empty_table(), target / table.file_name)
 

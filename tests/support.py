@@ -10,13 +10,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from strata.files import Files
 from strata.functions.sql import ddl
 from strata.lake import Lake
 from strata.operators.frames import summary_frame
-from strata.sources.schemas import FILES, RAW_TABLES, RawTable
+from strata.sources.schemas import FILES, PARTNER_TABLES, RAW_TABLES, RawTable
 
 
 def at(text: str) -> datetime:
@@ -89,7 +89,7 @@ def assert_same(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def duckdb_over(
-    folder: str, tables: Iterable[RawTable] = (*RAW_TABLES, FILES)
+    folder: str, tables: Iterable[RawTable] = (*RAW_TABLES, *PARTNER_TABLES, FILES)
 ) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection in which the folder's raw tables are views."""
     connection = duckdb.connect()
@@ -148,3 +148,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def plan_of(df: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that was carried out."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """The plans of all frames that the enclosed block writes as Parquet."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+@contextmanager
+def recorded_reads() -> Iterator[list[str]]:
+    """The paths of all Parquet that the enclosed block opens."""
+    read, opened = DataFrameReader.parquet, []
+
+    def recording(reader: DataFrameReader, *paths: str, **options: object) -> DataFrame:
+        opened.extend(paths)
+        return read(reader, *paths, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recording)
+        yield opened

@@ -4,6 +4,7 @@ import re
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from strata import cli
@@ -108,6 +109,8 @@ def test_stages_run_one_by_one_and_unused_folders_can_go(spark, lake, tmp_path,
         "warehouse/dim_customer",
         "warehouse/silver_customers",
     ]
+    strata(lake, "folders", "gold/dim_customer")
+    assert sum(len(pq.read_table(folder)) for folder in capsys.readouterr().out.split()) == 2
     for folder in unused:
         shutil.rmtree(folder)
     assert rows_of(lake.warehouse(gold.DIM_CUSTOMER).read(), "loyalty_points") == [(0,), (7,)]

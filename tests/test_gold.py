@@ -21,6 +21,7 @@ from tests.support import (
     crash_before_publishing,
     files_below,
     raw,
+    recorded_reads,
     reopened,
     rows_of,
 )
@@ -117,12 +118,15 @@ def test_conflicting_inventory_statuses_are_reported(three_days):
     assert rows_of(conflicts, "warehouse_id", "status_count") == [("W2", 2)]
 
 
-def test_run_without_changes_writes_no_table_and_no_feed(three_days):
+def test_run_without_changes_scans_and_writes_no_table_and_no_feed(three_days):
     def tables():
         return [files_below(f"{three_days.root}/{layer}") for layer in ("gold", "warehouse")]
 
     before = tables()
-    result = silver_to_gold(three_days, Run.start("idle"), AS_OF)
+    with recorded_reads() as opened:
+        bronze_to_silver(three_days, Run.start("idle"), gold.silver_inputs())
+        result = silver_to_gold(three_days, Run.start("idle"), AS_OF)
+    assert opened == []
     for run_id in ("idle", "2018-06-03", "2018-06-01"):
         load_gold(three_days, run_id)
     assert result.batch.note["feeds"] == {}
@@ -130,6 +134,27 @@ def test_run_without_changes_writes_no_table_and_no_feed(three_days):
     assert three_days.spark.table("fact_sales").count() == result.totals[gold.FACT_SALES].rows == 2
 
 
+def test_change_to_one_month_rewrites_and_summarizes_only_that_month(lake):
+    tables = [gold.FACT_SALES, gold.FACT_PAYMENTS, gold.FACT_SALES_DAILY]
+    orders = [order(f"o{n}", f"2018-0{n % 3 + 3}-10") for n in range(12)]
+    parts = [part(f"o{n}") for n in range(12) for part in (item, shop.payment)]
+    advance(lake, "2018-06-01", orders + parts, tables)
+    load_gold(lake, "2018-06-01", tables)
+
+    changes = [order("o1", "2018-04-10", order_status="shipped"), item("o1", price="99")]
+    with recorded_reads() as opened:
+        updates = advance(lake, "2018-06-02", changes, tables).updates
+    written = [*map(updates.get, tables[:2]), *load_gold(lake, "2018-06-02", tables[:2])]
+    (partition,) = {p for table in written for p in table.after.differing_from(table.before)}
+    month, bucket = partition.split("/")
+    assert month == "_month=201804"
+    read = [path for path in opened if "/gold/fact_sales/" in path]
+    assert read and all(month in path or bucket in path for path in read)
+
+    repeated = advance(lake, "2018-06-03", [shop.payment("o2")], tables).updates.values()
+    assert [(u.feed_rows("UPDATE"), u.after is u.before) for u in repeated] == [(1, True)] * 3
+
+
 @pytest.mark.parametrize("step", ["gold", "feeds"])
 def test_restarted_run_still_tells_inserts_from_updates(lake, step):
     tables = [gold.DIM_CUSTOMER]

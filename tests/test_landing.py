@@ -1,5 +1,6 @@
 """Landing CSV files and API responses. All file contents, broken or not, are made up here."""
 
+import hashlib
 import json
 from pathlib import Path
 
@@ -19,15 +20,13 @@ from tests.support import (
     at,
     crash_before_publishing,
     duckdb_over,
-    frame,
     raw,
     reopened,
     rows_of,
-    session_settings,
 )
 
 STOCK = "inventory_id,available_stock\nA,1\nB,2\n"
-ALWAYS_IN_SPLITS, NEVER_IN_SPLITS = 0, 1 << 20
+ALWAYS_IN_SPLITS, NEVER_IN_SPLITS = 3, 1 << 20
 
 
 @pytest.fixture
@@ -41,9 +40,9 @@ def drop(landing, files):
         (landing / name).write_bytes(text.encode())
 
 
-def land_csv(lake, landing, whole_file_bytes=NEVER_IN_SPLITS):
+def land_csv(lake, landing, split_bytes=NEVER_IN_SPLITS):
     """Each site's action in one run over the folder."""
-    done = land.land_csv_folder(reopened(lake), str(landing), Run.start(), whole_file_bytes)
+    done = land.land_csv_folder(reopened(lake), str(landing), Run.start(), split_bytes)
     return {Path(row.file_path).parent.name: row.action for row in done.actions.collect()}
 
 
@@ -100,26 +99,51 @@ def test_saved_version_is_compared_with_and_can_come_back(spark, lake):
     ]
 
 
-def test_file_read_in_splits_gives_the_same_records_as_when_read_whole(spark, landing):
+@pytest.mark.parametrize("size", [4096, NEVER_IN_SPLITS])
+def test_file_read_in_splits_gives_the_same_records_as_its_whole_text(spark, landing, size):
     lines = [f'{n},"São Zé, {n}"' if n % 7 else f"{n}\r\n" for n in range(1, 2501)]
-    drop(landing, {"a b+c%/x.csv": "\ufeff\r\nid,city,id\r\n" + "\r\n".join(lines)})
-    nothing_known = frame(spark, "file_path string, sha256 string")
+    name, text = "a b+c%/x.csv", "\ufeff\r\nid,city,id\r\n" + "\r\n".join(lines)
+    drop(landing, {name: text})
+    listing = raw(spark, schemas.FILES, {"file_path": f"file:{landing}/{name}", "content": text})
 
-    def records(size):
-        files = csv_lines.from_folder(spark, str(landing), at("2018-01-01"), nothing_known, size)
+    def records(files):
         return csv_files.read_records(files, csv_files.loaded_versions(files))
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        in_splits = records(ALWAYS_IN_SPLITS)
-    assert_same(in_splits, records(NEVER_IN_SPLITS))
+    in_splits = records(csv_lines.from_folder(spark, str(landing), at("2018-05-19"), size))
+    assert_same(in_splits, records(csv_lines.from_listings(listing)))
     assert in_splits.where("CAST(record.id AS int) = line_no").count() == 2500
 
 
-def test_hash_of_a_large_file_does_not_depend_on_its_splits(spark, lake, landing):
-    drop(landing, {"a/x.csv": "id\n" + "".join(f"{n}\n" for n in range(3000))})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        assert land_csv(lake, landing, ALWAYS_IN_SPLITS) == {"a": "LOADED"}
-    assert land_csv(lake, landing, ALWAYS_IN_SPLITS) == {"a": "SKIPPED"}
+def test_hash_is_the_sha256_however_the_file_is_split_and_sees_swapped_lines(lake, landing):
+    text = "\ufeffid\r\n" + "".join(f"{n}\n" for n in range(3000))
+    drop(landing, {"a/x.csv": text})
+    assert land_csv(lake, landing, 2048) == {"a": "LOADED"}
+    saved = rows_of(land.csv_ledger(lake).read(), "sha256")
+    assert saved == [(hashlib.sha256(text.encode()).hexdigest(),)]
+    assert land_csv(lake, landing, NEVER_IN_SPLITS) == {"a": "SKIPPED"}
+    drop(landing, {"a/x.csv": text.replace("\n1\n2\n", "\n2\n1\n")})
+    assert land_csv(lake, landing, 2048) == {"a": "LOADED"}
+
+
+def test_empty_files_and_those_with_hidden_names_are_reported_too(lake, landing):
+    drop(landing, {"a/x.csv": "", "b/_x.csv": STOCK, "_c/.x.csv": STOCK, "d/_1.json": ""})
+    assert land_csv(lake, landing) == {"a": "FAILED", "b": "LOADED", "_c": "LOADED"}
+    responses = land.land_response_folder(lake, str(landing), Run.start())
+    assert rows_of(responses.outcomes, "outcome") == [("CORRUPT",)]
+
+
+def test_unchanged_file_is_opened_once_and_one_that_changes_meanwhile_is_refused(lake, landing):
+    def land_after_rewriting(name):
+        files = csv_lines.from_folder(lake.spark, str(landing), Run.start().at)
+        drop(landing, {name: STOCK.lower()})
+        return rows_of(land.land_csv(lake, files, Run.start()).actions, "action")
+
+    drop(landing, {"a/x.csv": STOCK})
+    land_csv(lake, landing)
+    assert land_after_rewriting("a/x.csv") == [("SKIPPED",)]
+    drop(landing, {"b/x.csv": STOCK})
+    with pytest.raises(Exception, match="ChangedWhileReadError"):
+        land_after_rewriting("b/x.csv")
 
 
 def fits(value, shape):
@@ -245,6 +269,17 @@ def test_discovery_merges_schemas_and_registers_views(spark, lake, landing):
     assert rows_of(spark.table("found.json_rates"), "zone.*") == [(None, "south"), (1, None)]
 
 
+def test_numbered_and_id_named_files_of_a_folder_form_one_table(lake, landing):
+    pages = ["1", "2", "page1", "page2", "response-a3f9", "response-b7c1"]
+    files = {f"feed/{name}.json": '{"data": []}' for name in pages}
+    files |= {"feed/rates-7.json": '{"zone": 1}', "Day Scans/2018-05-01T10.csv": "id\n1"}
+    files["Day Scans/0a1b2c3d-abcd-4def-beef-abcdefabcdef.csv"] = "id\n2"
+    drop(landing, files)
+    columns = discover_folder(lake, str(landing), Run.start())
+    expected = [("csv_day_scans", 2), ("json_page", 6), ("json_rates", 1)]
+    assert rows_of(columns, "table_name", "file_count") == expected
+
+
 def test_discovered_views_hold_every_loaded_line(spark, odd_folder):
     ingest.catalog_schema_discovery(spark, odd_folder)
     loaded = duckdb_over(odd_folder).sql(

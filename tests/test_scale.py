@@ -91,6 +91,11 @@ def test_popular_and_null_keys_are_split_even_without_adaptive_execution(spark,
         assert largest_task_share(described) < 0.1
 
 
+def test_key_with_two_percent_of_the_rows_is_popular_and_rare_ones_are_not(spark):
+    sold = spark.range(ROWS).selectExpr(f"if(id % 50 = 0, 'hot', {OWN}) AS product_id")
+    assert popular_values(sold, "product_id") == {"product_id": ["hot"]}
+
+
 def test_adaptive_execution_can_split_joins_with_deduplicated_tables(spark, generate):
     sold = spark.range(ROWS, numPartitions=8).selectExpr(OWN, f"{HOT_OR_OWN} AS product_id")
     products = generate(silver.PRODUCTS, product_id=HOT_OR_OWN)

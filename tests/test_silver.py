@@ -7,6 +7,7 @@ import pytest
 from strata.jobs import silver as job
 from strata.jobs.land import land_rows
 from strata.jobs.run import Run
+from strata.lake import Lake
 from strata.operators.schemas import MissingColumnsError
 from strata.plans import silver
 from strata.plans.silver import CUSTOMERS, SHIPMENTS
@@ -122,6 +123,26 @@ def test_loads_delivered_by_other_tools_are_taken_once(spark, lake):
         assert update(lake) == expected
 
 
+def test_file_added_to_a_known_folder_is_taken_once_and_notes_do_not_grow(spark, lake):
+    folder, notes = f"{lake.bronze(CUSTOMERS.source.name).path}/day=1/site [a+%]", []
+    for name, expected in [("a", (1, 1, 0, 1)), ("b", (1, 1, 0, 2))]:
+        raw(spark, *customer(name)).write.parquet(folder, mode="append")
+        assert update(lake) == expected
+        notes.append(lake.manifest(CUSTOMERS).progress)
+    assert update(lake) == (0, 0, 0, 2)
+    assert notes[0] == notes[1]
+
+
+def test_rerun_repairs_a_catalog_that_a_stopped_run_left_stale(spark, lake):
+    catalogued = Lake(spark, lake.root, lake.buckets, database="repaired")
+    for name, writer in [("a", catalogued), ("b", lake)]:
+        deliver(lake, "2018-06-01", [customer(name)])
+        update(writer)
+    assert spark.table("repaired.silver_customers").count() == 1
+    assert update(catalogued) == (0, 0, 0, 2)
+    assert spark.table("repaired.silver_customers").count() == 2
+
+
 @pytest.mark.parametrize("buckets", [4, 1])
 def test_reassigned_shipments_name_both_orders_even_when_rebucketed(lake, buckets):
     deliver(lake, "2018-06-01", [shop.shipment(f"h{n}", f"from{n}") for n in range(9)])

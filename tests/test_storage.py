@@ -1,5 +1,6 @@
 """Stored tables, their batches and the catalog."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from strata.files import Files
 from strata.operators.schemas import MissingColumnsError
 from strata.scratch import Scratch, materialize
 from strata.storage.catalog import register
-from strata.storage.tables import NULL_FOLDER, Layout
+from strata.storage.layout import NULL_FOLDER, Layout
 from tests.support import crash_before_publishing, files_below, frame, reopened, rows_of
 
 LINES = "basket bigint, line int, price int"
@@ -85,6 +86,17 @@ def test_row_that_moves_leaves_its_partition_and_an_emptied_one_goes(spark, lake
     assert rows_of(after.read()) == [(1, 4), (2, 2), (3, None), (5, None)]
 
 
+def test_table_takes_on_months_at_its_next_write_and_keeps_its_totals(spark, lake):
+    schema, may, june = "id int, day date, price int", date(2018, 5, 1), date(2018, 6, 1)
+    lake.table("t", Layout(("id",))).overwrite(frame(spark, schema, (1, may, 2), (2, None, None)))
+    dated = lake.table("t", Layout(("id",), month_of="day"), control="price")
+    for day, month in [(may, "_month=201805"), (june, "_month=201806")]:
+        dated = dated.upsert(frame(spark, schema, (1, day, day.month)))
+        assert {name.split("/")[0] for name in dated.partitions} == {month, f"_month={NULL_FOLDER}"}
+        assert rows_of(dated.read()) == [(1, day, day.month), (2, None, None)]
+        assert dated.totals == (2, day.month)
+
+
 def test_table_whose_rows_are_all_deleted_keeps_its_columns(spark, lines):
     after = lines.upsert(frame(spark, LINES), lines.read())
     assert after.partitions == {}
@@ -136,6 +148,15 @@ def test_catalog_follows_the_current_version(spark, lake, layout):
     assert spark.table("storage_tests.followed").isEmpty()
 
 
+def test_catalog_entry_is_altered_rather_than_dropped(spark, lines):
+    register(lines, "altered", "storage_tests")
+    spark.sql("ALTER TABLE storage_tests.altered SET TBLPROPERTIES ('team' = 'sales')")
+    gift = frame(spark, f"{LINES}, note string", (0, 1, 9, "gift"))
+    register(lines.upsert(gift), "altered", "storage_tests")
+    assert rows_of(spark.table("storage_tests.altered"), "count(*)", "max(note)") == [(42, "gift")]
+    assert spark.sql("SHOW TBLPROPERTIES storage_tests.altered ('team')").first().value == "sales"
+
+
 def test_catalog_leaves_a_stranger_of_the_same_name_alone(spark, lines):
     spark.sql("CREATE DATABASE IF NOT EXISTS storage_tests")
     spark.range(3).write.saveAsTable("storage_tests.taken")
