@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.llm import ragged
 from strata.llm.workers import batch_udf
 from strata.operators.frames import aggregate, derive, summary_frame, union_all
-from strata.operators.skew import popular_values, salted_lookup
+from strata.operators.skew import balanced_lookup
 from strata.scratch import materialize
 
 BUCKET_LIMIT = 512
@@ -70,8 +70,7 @@ def _divide(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, list[i
     if not masks:
         return placed, placed.limit(0), masks
     by_bucket = aggregate(crowded, ["bucket"], masks="collect_list(mask)")
-    popular = popular_values(placed, "bucket")["bucket"]
-    marked = salted_lookup(placed, by_bucket, "bucket", popular, ["fingerprint"])
+    marked = balanced_lookup(placed, by_bucket, "bucket", ["fingerprint"])
     marked = derive(marked, crowded="coalesce(array_contains(masks, mask), false)").drop("masks")
     marked = materialize(marked)
     large = marked.where("crowded").selectExpr("fingerprint", "mask AS fixed")

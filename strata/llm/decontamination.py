@@ -26,7 +26,7 @@ from strata.llm.words import Words, shingle_hashes
 from strata.llm.workers import batch_udf
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import lookup, without_keys
-from strata.operators.skew import popular_values, salted_lookup
+from strata.operators.skew import balanced_lookup
 from strata.scratch import Scratch, materialize
 
 PROBES_PER_BATCH = 20_000
@@ -161,8 +161,7 @@ def _probes(docs: DataFrame, scanner: "_Scanner", window_words: int) -> DataFram
 
 def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The key, start, end and item_ids of each occurrence; frequent shingles are salted."""
-    popular = popular_values(probes, "shingle")["shingle"]
-    joined = salted_lookup(probes, prefixes, "shingle", popular, ["key", "position"])
+    joined = balanced_lookup(probes, prefixes, "shingle", ["key", "position"])
     aligned = derive(joined, start="position - place", end="position - place + size(words)")
     fitting = aligned.where("size(words) <= n_words AND start >= 0 AND end <= n_words")
     offset = "greatest(start - context_start, 0)"

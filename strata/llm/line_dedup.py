@@ -11,7 +11,7 @@ from strata.llm.documents import KEY, keyed
 from strata.llm.spans import indices, let, merged_spans, outside_spans
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import lookup
-from strata.operators.skew import popular_values, salted_lookup
+from strata.operators.skew import balanced_lookup
 from strata.scratch import Scratch, materialize
 
 WINDOW_LINES = 3
@@ -89,6 +89,5 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     place = "struct(key, line)"
     firsts = aggregate(windows, ["hash", "second_hash"], first=f"min({place})", copies="count(*)")
     repeated = firsts.where("copies > 1").selectExpr("hash", "second_hash AS expected", "first")
-    popular = popular_values(windows, "hash")["hash"]
-    joined = salted_lookup(windows, repeated, "hash", popular, ["key", "line"])
+    joined = balanced_lookup(windows, repeated, "hash", ["key", "line"])
     return joined.where(f"second_hash = expected AND {place} != first")

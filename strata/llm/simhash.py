@@ -14,7 +14,7 @@ from strata.llm.documents import KEY, TEXT, keyed
 from strata.llm.workers import batch_udf
 from strata.operators.components import connected_components
 from strata.operators.frames import aggregate, derive
-from strata.operators.skew import popular_values, salted_lookup
+from strata.operators.skew import balanced_lookup
 from strata.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -44,8 +44,8 @@ def near_duplicate_groups(
     prints = _fingerprints(docs, shingle_words)
     distinct = materialize(_rooted(prints, max_distance, bucket_limit))
     names = aggregate(distinct, ["root"], component_id="min(first.doc_id)")
-    named = _balanced_lookup(distinct, names, "root", "fingerprint")
-    labelled = _balanced_lookup(prints, named.drop("root", "first"), "fingerprint", "key")
+    named = balanced_lookup(distinct, names, "root", ["fingerprint"])
+    labelled = balanced_lookup(prints, named.drop("root", "first"), "fingerprint", ["key"])
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 
@@ -104,7 +104,3 @@ def _rooted(prints: DataFrame, max_distance: int, bucket_limit: int) -> DataFram
     links = hamming_links(distinct.select("fingerprint"), max_distance, bucket_limit)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     return derive(distinct.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)")
-
-
-def _balanced_lookup(stored: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    return salted_lookup(stored, table, key, popular_values(stored, key)[key], [spread_by])

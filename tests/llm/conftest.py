@@ -21,5 +21,5 @@ def ranks() -> dict[bytes, int]:
 
 @pytest.fixture(scope="session")
 def tiktoken_ids(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    oracle = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return oracle.encode_ordinary

@@ -59,6 +59,5 @@ def prose(rng: random.Random, words: int, syllables: str = "ta ke mi no ru sha b
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(words))
 
 
-def runs_python(df: DataFrame) -> bool:
-    plan = df._jdf.queryExecution().executedPlan().toString()
+def runs_python(plan: str) -> bool:
     return any(word in plan for word in ("EvalPython", "InArrow", "InPandas"))

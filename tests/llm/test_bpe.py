@@ -24,6 +24,7 @@ from tests.support import frame, plan_of
 TRICKY = st.lists(
     st.sampled_from([*" \t\n\r\x1c\x85\xa0 　'.-1aZé漢\U0001f642", "'s", "'ll", "the", "  "])
 ).map("".join)
+BORDERLINE_BYTES = st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4")
 SEARCH = settings(deadline=None, database=None, max_examples=300)
 
 
@@ -40,14 +41,15 @@ def encoder(ranks):
 @given(TRICKY)
 def test_stretches_split_like_the_whole_text(text):
     stretches, _ = split_stretches(pa.array([text]))
-    pieces = [piece for part in stretches.to_pylist() for piece in regex.findall(SPLIT_PATTERN, part)]
-    assert pieces == regex.findall(SPLIT_PATTERN, text)
+    split = regex.compile(SPLIT_PATTERN).findall
+    assert [piece for part in stretches.to_pylist() for piece in split(part)] == split(text)
 
 
 @SEARCH
 @given(texts=st.lists(TRICKY, max_size=4))
 def test_ids_are_those_of_tiktoken(encoder, tiktoken_ids, texts):
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(tiktoken_ids, texts))
+    ids = encoder.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == list(map(tiktoken_ids, texts))
 
 
 def test_characters_of_every_script_are_classed_as_tiktoken_does(encoder, tiktoken_ids):
@@ -96,7 +98,7 @@ def test_a_stretch_is_encoded_once_until_the_cache_is_full():
 
 
 @SEARCH
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4"))))
+@given(st.lists(st.lists(BORDERLINE_BYTES)))
 def test_the_state_machine_decodes_any_bytes_in_any_chunks_like_python(chunks):
     stream, chunks = Utf8Stream(), list(map(bytes, chunks))
     text = "".join(map(stream.feed, chunks)) + stream.close()

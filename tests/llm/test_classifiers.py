@@ -159,7 +159,8 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 )
 def test_held_out_documents_of_either_label_are_recognized(spark, data_dir, query, column):
     folder = str(data_dir / "sf0.1")
-    truth, rows = dict(read_rows(folder, "labels", "doc_id", column)), query(spark, folder).collect()
+    truth = dict(read_rows(folder, "labels", "doc_id", column))
+    rows = query(spark, folder).collect()
     assert len(rows) == len(read_rows(folder, "documents", "doc_id"))
     for label in (0, 1):
         judged = [r.predicted for r in rows if r.held_out and truth.get(r.doc_id) == label]

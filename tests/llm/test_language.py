@@ -20,7 +20,8 @@ from tests.llm.samples import (
 )
 from tests.support import frame, rows_of
 
-PIECES = [bytes([byte]) for byte in range(256)] + b"ab,ba,aba,aa,bbb, a, ta,sha,ben,zy,qu".split(b",")
+PIECES = [bytes([byte]) for byte in range(256)]
+PIECES += b"ab,ba,aba,aa,bbb, a, ta,sha,ben,zy,qu".split(b",")
 WORDS = [b"a", b" abab", b"aaaa", b"bbbbaba", b"b\xc3\xa9ab"]
 OTHER_SYLLABLES = "zy qu vé wix gö"
 LABELLED = "text string, lang string"
@@ -92,7 +93,8 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, model):
 
 def test_other_languages_and_doubtful_texts_can_be_rejected(spark, model):
     docs = documents(spark, [(1, "zyqu vé"), (2, "tasha benol"), (3, "j")])
-    assert rows_of(keep_identified(docs, model, languages=["zz"], min_score=0.9), "doc_id") == [(1,)]
+    kept = keep_identified(docs, model, languages=["zz"], min_score=0.9)
+    assert rows_of(kept, "doc_id") == [(1,)]
 
 
 def test_a_tie_goes_to_the_first_language_and_no_language_to_none(spark):

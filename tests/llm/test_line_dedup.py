@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from strata.llm import queries
 from strata.llm.line_dedup import dedup_lines, remove_repeated_lines
@@ -15,7 +14,7 @@ from tests.llm.samples import (
     runs_python,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import plan_of, recorded_writes, rows_of
 
 
 def brute_force(rows: list[tuple], window: int = 3) -> list[tuple]:
@@ -41,15 +40,12 @@ def test_overlapping_repeats_match_brute_force(spark, window):
     assert in_order(found.drop("removed").collect()) == brute_force(rows, window)
 
 
-def test_a_passage_of_every_document_stays_in_the_first_and_no_python_runs(spark, monkeypatch):
-    write, written = DataFrameWriter.parquet, []
-    monkeypatch.setattr(
-        DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path)
-    )
+def test_a_passage_of_every_document_stays_in_the_first_and_no_python_runs(spark):
     rows = [(n, f"own {n}\nx\ny\nz\nend {n}") for n in range(3, 600)] + [(None, "x\ny\nz")]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "-1L AS n_chars")
-    cleaned = remove_repeated_lines(docs)
-    assert cleaned.dtypes == docs.dtypes and not any(map(runs_python, [cleaned, *written]))
+    with recorded_writes() as plans:
+        cleaned = remove_repeated_lines(docs)
+    assert cleaned.dtypes == docs.dtypes and not any(map(runs_python, [plan_of(cleaned), *plans]))
     shortened = [(n, text := f"own {n}\nend {n}", len(text)) for n in range(4, 600)]
     expected = [(None, "", 0), (*rows[0], -1), *shortened]
     assert rows_of(cleaned, "doc_id", "text", "n_chars") == expected

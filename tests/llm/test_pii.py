@@ -60,7 +60,7 @@ def test_core_kinds_match_the_plain_patterns_on_jumbled_text(spark):
 
 def test_checksums_confirm_or_reject_a_match(spark):
     valid = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "111.444.777-35"]
-    invalid = ["GB83 WEST 1234 5698 7654 32", "111.444.777-36", "111.111.111-11", "4111111111111112"]
+    invalid = ["GB83WEST12345698765432", "111.444.777-36", "111.111.111-11", "4111111111111112"]
     expected = [[("iban", 0, 27, 0.9)], [("iban", 0, 22, 0.9)], [("cpf", 0, 14, 0.65)]]
     assert spans_in(spark, *valid, *invalid) == expected + [[]] * 4
 
@@ -72,7 +72,8 @@ def test_words_nearby_adjust_the_score(spark):
 
 
 def test_weak_kinds_need_a_supporting_word(spark):
-    found = spans_in(spark, "123-45-6789", "SSN 123-45-6789", "202-555-0100", "TÉLÉPHONE 202-555-0100")
+    texts = ["123-45-6789", "SSN 123-45-6789", "202-555-0100", "TÉLÉPHONE 202-555-0100"]
+    found = spans_in(spark, *texts)
     assert found == [[], [("ssn", 4, 15, 0.65)], [], [("local_phone", 10, 22, 0.65)]]
     assert spans_in(spark, "123-45-6789", min_score=0.3) == [[("ssn", 0, 11, 0.35)]]
 
@@ -97,4 +98,4 @@ def test_the_corpus_matches_the_plain_patterns_without_python_or_a_shuffle(spark
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     found = queries.personal_data_spans(spark, corpus).drop("highest_score")
     assert in_order(found.collect()) == in_order(expected)
-    assert not runs_python(found) and "Exchange" not in plan_of(found)
+    assert not runs_python(plan_of(found)) and "Exchange" not in plan_of(found)

@@ -13,7 +13,8 @@ def write_folder(spark, folder, rows: list[tuple]) -> str:
     lang = "if(doc_id % 9 = 0, NULL, 'xx') AS lang"
     docs = documents(spark, rows).selectExpr("*", lang, "bigint(length(text)) AS n_chars")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id long, text string", (1, ITEM)).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", (1, ITEM))
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -44,5 +45,6 @@ def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
 
 
 def test_without_any_language_label_texts_with_letters_stay(spark):
-    docs = documents(spark, [(1, "é"), (2, "42"), (3, None)]).selectExpr("*", "string(NULL) AS lang")
+    texts = documents(spark, [(1, "é"), (2, "42"), (3, None)])
+    docs = texts.selectExpr("*", "string(NULL) AS lang")
     assert rows_of(corpus_pipeline.filter_by_language(spark, docs, ""), "doc_id") == [(1,)]

@@ -39,7 +39,8 @@ def groups_of(values: set[int], pairs) -> dict[int, frozenset]:
 
 
 def close_pairs(values: set[int], radius: int):
-    return ((a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius)
+    pairs = combinations(values, 2)
+    return ((a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= radius)
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:

@@ -64,7 +64,8 @@ def test_stripes_have_run_length_encoding_row_indexes_and_bloom_filters(spark, s
     footer = reader.rows().readStripeFooter(reader.getStripes().get(0))
     streams = {(s.getColumn(), s.getKind().toString()) for s in footer.getStreamsList()}
     doc_id, token_id = 1, 6
-    assert {(doc_id, "ROW_INDEX"), (doc_id, "BLOOM_FILTER_UTF8"), (token_id, "ROW_INDEX")} <= streams
+    assert {(doc_id, "ROW_INDEX"), (doc_id, "BLOOM_FILTER_UTF8")} <= streams
+    assert (token_id, "ROW_INDEX") in streams
     assert footer.getColumns(token_id).getKind().toString() == "DIRECT_V2"
 
 
