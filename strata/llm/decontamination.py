@@ -87,7 +87,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     _, matches = _matches(docs, benchmark, matching)
-    contaminated = materialize(matches.select("key").distinct())
+    # These keys grow with the corpus, so they are never broadcast; a hash join sorts no texts.
+    contaminated = matches.select("key").distinct().hint("shuffle_hash")
     return without_keys(keyed(docs), contaminated).select("doc.*")
 
 
