@@ -57,8 +57,9 @@ def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
         spans = aggregate(later, ["key"], removed=merged_spans("collect_set(line)", window))
         spans = materialize(spans)
     remaining = rf"array_join({outside_spans(_LINES, 'removed')}, '\n')"
+    # The spans grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
     return derive(
-        lookup(keyed(docs), spans, "key"),
+        lookup(keyed(docs), spans.hint("shuffle_hash"), "key"),
         text=f"if(removed IS NULL, doc.text, {remaining})",
         removed="coalesce(removed, array())",
     )
