@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -111,7 +113,8 @@ def files_below(folder: str) -> dict[Path, int]:
 
 def reopened(lake: Lake, buckets: int | None = None) -> Lake:
     """The same lake as a later application sees it, knowing only what is stored."""
-    return Lake(lake.spark, lake.root, buckets or lake.buckets, lake.database)
+    options = {"database": lake.database, "session_views": lake.session_views}
+    return Lake(lake.spark, lake.root, buckets or lake.buckets, **options)
 
 
 @contextmanager
@@ -176,3 +179,25 @@ def recorded_reads() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameReader, "parquet", recording)
         yield opened
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Make Spark forget each shuffle's output once, as after the loss of an executor."""
+    context, lost, done = spark.sparkContext._jsc.sc(), set(), threading.Event()
+    outputs, first = context.env().mapOutputTracker(), context.newShuffleId()
+
+    def lose():
+        while not done.wait(0.005):
+            for shuffle in set(range(first, max(lost, default=first) + 16)) - lost:
+                if outputs.getNumAvailableOutputs(shuffle):
+                    outputs.unregisterAllMapAndMergeOutput(shuffle)
+                    lost.add(shuffle)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield lost
+        finally:
+            done.set()
+    losses.result()

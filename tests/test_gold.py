@@ -123,10 +123,13 @@ def test_run_without_changes_scans_and_writes_no_table_and_no_feed(three_days):
         return [files_below(f"{three_days.root}/{layer}") for layer in ("gold", "warehouse")]
 
     before = tables()
+    # Defining a view would open its table's folders too, though without scanning them.
+    unnamed = Lake(three_days.spark, three_days.root, session_views=False)
     with recorded_reads() as opened:
-        bronze_to_silver(three_days, Run.start("idle"), gold.silver_inputs())
-        result = silver_to_gold(three_days, Run.start("idle"), AS_OF)
+        bronze_to_silver(unnamed, Run.start(), gold.silver_inputs())
+        silver_to_gold(unnamed, Run.start(), AS_OF)
     assert opened == []
+    result = silver_to_gold(three_days, Run.start("idle"), AS_OF)
     for run_id in ("idle", "2018-06-03", "2018-06-01"):
         load_gold(three_days, run_id)
     assert result.batch.note["feeds"] == {}
@@ -134,7 +137,8 @@ def test_run_without_changes_scans_and_writes_no_table_and_no_feed(three_days):
     assert three_days.spark.table("fact_sales").count() == result.totals[gold.FACT_SALES].rows == 2
 
 
-def test_change_to_one_month_rewrites_and_summarizes_only_that_month(lake):
+def test_change_to_one_month_rewrites_and_summarizes_only_that_month(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), buckets=4, session_views=False)
     tables = [gold.FACT_SALES, gold.FACT_PAYMENTS, gold.FACT_SALES_DAILY]
     orders = [order(f"o{n}", f"2018-0{n % 3 + 3}-10") for n in range(12)]
     parts = [part(f"o{n}") for n in range(12) for part in (item, shop.payment)]

@@ -1,9 +1,6 @@
 """Plans on data where one key holds a third of the rows, and filters that must reach the scan."""
 
 import re
-import threading
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 import pytest
 
@@ -22,7 +19,15 @@ from strata.queries.history import History
 from strata.scratch import materialize
 from strata.sources import csv_files, csv_lines, schemas
 from strata.storage import tables
-from tests.support import assert_matches_sql, at, duckdb_over, plan_of, rows_of, session_settings
+from tests.support import (
+    assert_matches_sql,
+    at,
+    duckdb_over,
+    losing_shuffle_output,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 ROWS = 90_000
 OWN = "md5(CAST(id AS string))"
@@ -150,28 +155,6 @@ def test_files_are_chosen_before_their_text_is_split(spark, data_dir):
     assert plan.rindex("Generate") < plan.index("LeftSemi")
 
 
-@contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget each shuffle's output once, as after the loss of an executor."""
-    context, lost, done = spark.sparkContext._jsc.sc(), set(), threading.Event()
-    outputs, first = context.env().mapOutputTracker(), context.newShuffleId()
-
-    def lose():
-        while not done.wait(0.005):
-            for shuffle in set(range(first, max(lost, default=first) + 16)) - lost:
-                if outputs.getNumAvailableOutputs(shuffle):
-                    outputs.unregisterAllMapAndMergeOutput(shuffle)
-                    lost.add(shuffle)
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose)
-        try:
-            yield lost
-        finally:
-            done.set()
-    losses.result()
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
