@@ -5,12 +5,15 @@ table. All but the last return the columns that they were given, whatever those
 empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm import bpe, decontamination, language, line_dedup, simhash, vocabulary
 from strata.llm.documents import HELD_OUT, TEXT, read_table
 from strata.operators.frames import derive
 from strata.scratch import Scratch
+from strata.session import session_builder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -88,3 +91,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.close()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

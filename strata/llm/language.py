@@ -3,7 +3,8 @@
 Each language gives every piece a probability, as in Kudo, "Subword Regularization" (2018). The
 likelihood of a text is the sum over all ways to cut it into pieces, from the forward algorithm.
 Texts are lower-cased and each word gets one leading space. No piece spans two words, so the sum is
-a product over words and each distinct word is worked out once.
+a product over words and each distinct word is worked out once. To bound time and memory, a run of
+more than ``LONGEST_WORD`` bytes without white space counts as several words.
 """
 
 from collections.abc import Collection, Iterator, Sequence
@@ -31,6 +32,7 @@ SMOOTHING = 0.005
 
 # A lattice holds so many bytes of words, divided by the number of languages that it scores.
 LATTICE_BYTES = 1 << 18
+LONGEST_WORD = 1024
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,7 @@ def _word_frequencies(named: DataFrame, languages: tuple[str, ...]) -> DataFrame
     """How often each numbered language has each word; batches count before the shuffle."""
     number = f"array_position(CAST({array_of(languages)} AS array<string>), lang) - 1"
     texts = named.selectExpr(f"{number} AS language", f"{TEXT} AS text")
-    counted = texts.mapInArrow(_count_words, "language long, word string, frequency long")
+    counted = texts.mapInArrow(_count_words, "language long, word binary, frequency long")
     return aggregate(counted, ["language", "word"], frequency="sum(frequency)")
 
 
@@ -169,15 +171,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = occurrences.astype(np.int64) * MAX_LANGUAGES + language
         pairs, frequency = np.unique(pairs, return_counts=True)
         word, language = np.divmod(pairs, MAX_LANGUAGES)
-        columns = [language, words.take(word).cast(pa.string()), frequency]
+        columns = [language, words.take(word).cast(pa.binary()), frequency]
         yield pa.record_batch(columns, ["language", "word", "frequency"])
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the number of the word at each occurrence, and each text's offset."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    words = split.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    offsets = ragged.offsets_of(filled)[ragged.offsets_of(split.value_lengths().to_numpy())]
-    coded = words.filter(filled).dictionary_encode()
-    return pc.utf8_replace_slice(coded.dictionary, 0, 0, " "), coded.indices.to_numpy(), offsets
+    data, bounds = ragged.flat_bytes(pc.binary_replace_slice(split.flatten(), 0, 0, " "))
+    lengths = np.diff(bounds)
+    parts = -(-lengths // LONGEST_WORD)
+    starts = np.repeat(bounds[:-1], parts) + LONGEST_WORD * ragged.ranges(0, parts)
+    # Splitting leaves an empty word at either end of a text that has white space there.
+    filled = np.repeat(lengths > 1, parts)
+    coded = ragged.binaries(data, np.append(starts, len(data))).filter(filled).dictionary_encode()
+    firsts = ragged.offsets_of(parts)[ragged.offsets_of(split.value_lengths().to_numpy())]
+    return coded.dictionary, coded.indices.to_numpy(), ragged.offsets_of(filled)[firsts]

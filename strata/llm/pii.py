@@ -1,4 +1,4 @@
-"""Finding personal data in Spark SQL alone, without a shuffle.
+"""Finding and redacting personal data in Spark SQL alone, without a shuffle.
 
 A regular expression proposes spans, a validator confirms them, and words nearby raise or lower
 their score. The patterns use possessive quantifiers and start only where a run of their characters
@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.functions.sql import literal
 from strata.llm.documents import TEXT
@@ -170,6 +171,34 @@ def find_personal_data(
     return derive(docs, personal_data=let("_text", TEXT, likely))
 
 
+def redact_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The same rows and columns, with what ``find_personal_data`` finds replaced by ``<kind>``.
+
+    Spans that overlap are replaced together, under the kind of the first. Null stays null.
+    """
+    rows = docs.selectExpr("text", "struct(*) AS doc")
+    text = F.expr(f"if(size(personal_data) = 0, text, {_redacted('personal_data')})")
+    found = find_personal_data(rows, recognizers, min_score)
+    return found.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+
+
+def _redacted(spans: str) -> str:
+    """The text with each run of overlapping ``spans`` replaced.
+
+    With starts and ends sorted apart, a run begins wherever a start isn't before the previous end.
+    The text is cut as UTF-32, in which finding a position takes no scan.
+    """
+    starts = f"sort_array(transform({spans}, span -> struct(span.start AS at, span.kind AS kind)))"
+    begin, end = "coalesce(get(_ends, i - 1), 0)", "coalesce(get(_starts, i).at, length(text))"
+    gap = f"decode(X'0000FEFF' || substr(_wide, 4 * {begin} + 1, 4 * ({end} - {begin})), 'UTF-32')"
+    piece = f"if({end} < {begin}, '', {gap} || coalesce('<' || get(_starts, i).kind || '>', ''))"
+    joined = f"array_join(transform(sequence(0, size(_starts)), i -> {piece}), '')"
+    wide = let("_wide", f"encode({TEXT}, 'UTF-32')", joined)
+    return let("_starts", starts, let("_ends", f"sort_array({spans}.end)", wide))
+
+
 def _valid_spans(recognizer: Recognizer) -> str:
     """A scored span for each valid match in ``_text`` and null for each other match.
 

@@ -14,10 +14,10 @@ from strata.llm.examples import SampleBound, sample_examples
 from strata.llm.workers import batch_udf
 
 ARCHITECTURE = Architecture(
-    symbols=256, dimensions=8, widths=(3, 6), filters_per_width=16, chunk_stride=256, combine="mean"
+    symbols=256, dimensions=8, widths=(2, 4), filters_per_width=32, chunk_stride=128, combine="mean"
 )
 SAMPLE = SampleBound(rows=3000, text_bytes=12 << 20)
-TRAINING = Training(steps=400, per_label=8, learning_rate=0.02)
+TRAINING = Training(steps=300, per_label=8, learning_rate=0.02)
 
 
 @dataclass(frozen=True)

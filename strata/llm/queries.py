@@ -95,7 +95,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of three lines that the corpus has had before."""
-    return line_dedup.dedup_lines(read_table(spark, sf_dir, "documents"))
+    return line_dedup.dedup_lines(read_table(spark, sf_dir, "documents")).drop("removed")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

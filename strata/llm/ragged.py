@@ -38,10 +38,15 @@ def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)
 
 
-def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The strings between consecutive offsets of UTF-8 ``data``."""
+def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between consecutive offsets of ``data``, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The same as strings, for UTF-8 that is cut between characters."""
+    return binaries(data, offsets).view(pa.large_string())
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

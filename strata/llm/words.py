@@ -48,16 +48,14 @@ class Words:
 
     def hashes(self, stem: int | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its first ``stem`` bytes."""
-        lanes = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        left = self._lengths if stem is None else np.minimum(self._lengths, stem)
-        hashes = np.full(len(self), (stem or 0) << 56, np.uint64)
-        unfinished, at = np.arange(len(self)), self._starts
-        while len(unfinished):
-            lane = lanes[at] & _FIRST_BYTES[np.minimum(left, 8)]
-            hashes[unfinished] = mix(hashes[unfinished] ^ lane)
-            longer = np.flatnonzero(left > 8)
-            unfinished, at, left = unfinished[longer], at[longer] + 8, left[longer] - 8
-        return hashes
+        lengths = self._lengths if stem is None else np.minimum(self._lengths, stem)
+        counts = (lengths + 7) // 8
+        word, skipped = ragged.owners(counts), 8 * ragged.ranges(0, counts)
+        eight_bytes = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
+        lanes = eight_bytes[self._starts[word] + skipped]
+        lanes &= _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        salts = (skipped + ((stem or 0) << 32)).view(np.uint64)
+        return np.add.reduceat(mix(mix(lanes) + salts), ragged.offsets_of(counts)[:-1])
 
 
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -78,6 +78,12 @@ def test_the_whole_text_decides_and_not_its_opening(model):
     assert model.identify(pa.array([text])).to_pylist() == [{"lang_pred": "zz", "score": 1.0}]
 
 
+def test_every_byte_of_a_very_long_word_counts(model):
+    texts = pa.array(["j" * 10, " " + "j" * 20, "j" * 2_000_000 + "\n"])
+    short, longer, longest = model.log_likelihoods(texts)
+    assert longest == pytest.approx(short + (longer - short) * 199_999)
+
+
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     found = identify_languages(docs, model).collect()

@@ -69,4 +69,4 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_corpus_matches_brute_force(spark, corpus):
     expected = brute_force(read_rows(corpus, "documents", "doc_id", "text"))
     assert any(row[-1] for row in expected)
-    assert in_order(queries.deduplicated_lines(spark, corpus).drop("removed").collect()) == expected
+    assert in_order(queries.deduplicated_lines(spark, corpus).collect()) == expected

@@ -5,7 +5,7 @@ import random
 import re
 
 from strata.llm import queries
-from strata.llm.pii import find_personal_data
+from strata.llm.pii import find_personal_data, redact_personal_data
 from tests.llm.samples import (
     ODD_ROWS,
     documents,
@@ -85,6 +85,19 @@ def test_very_long_runs_and_very_many_matches(spark):
     assert many == [("email", 14 * n + 2, 14 * n + 13, 0.9) for n in range(30_000)]
 
 
+def test_redaction_replaces_overlapping_spans_once_and_leaves_all_else(spark):
+    redactions = {
+        "\ufeff\U0001f642 a@b.example\ufeff, 10.0.0.1": "\ufeff\U0001f642 <email>\ufeff, <ip>",
+        "a.10.0.0.1.b.10.0.0.2@b.example!": "<email>!",
+        "é a@b.example " * 20_000: "é <email> " * 20_000,
+    }
+    docs = with_clashing_columns(documents(spark, [*enumerate(redactions), *ODD_ROWS]))
+    redacted = redact_personal_data(docs)
+    assert redacted.dtypes == docs.dtypes
+    expected = [*enumerate(redactions.values()), *ODD_ROWS]
+    assert in_order(redacted.select("doc_id", "text").collect()) == in_order(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert spans_in(spark) == []
 
