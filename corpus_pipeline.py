@@ -63,7 +63,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     and ``decoded``.
     """
     ranks = vocabulary.read_ranks(vocabulary.tokenizer_file(vocabulary.RANKS))
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
+    decoded = bpe.encode_and_decode(docs, ranks)
     checked = derive(decoded, n_tokens="bigint(size(token_ids))", lossless=f"decoded = {TEXT}")
     return checked.drop("text", "decoded")
 

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of documents, with the ids that tiktoken gives."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import ragged
 from strata.llm.documents import TEXT
-from strata.llm.stretches import SPLIT_PATTERN, StretchEncoder
+from strata.llm.stretches import SPLIT_PATTERN, TOKEN_ID, StretchEncoder
 from strata.llm.transducer import Transducer
 from strata.llm.utf8 import Utf8Stream
 from strata.llm.workers import batch_udf
@@ -88,3 +88,24 @@ def decode_documents(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     decode = batch_udf(tokens.sparkSession, Decoder(ranks).decode, "string")
     return tokens.withColumn("decoded", decode(F.col("token_ids")))
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], packed: bool = False) -> DataFrame:
+    """Both of the above in one Python worker per task instead of two, which saves much memory.
+
+    With ``packed``, the ids come as one binary value of little-endian 32-bit integers.
+    """
+    compute = partial(_there_and_back, Encoder(ranks), Decoder(ranks), packed)
+    returns = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: string>"
+    both = batch_udf(docs.sparkSession, compute, returns)(F.expr(TEXT))
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
+def _there_and_back(encoder: Encoder, decoder: Decoder, packed: bool, texts: pa.Array) -> pa.Array:
+    token_ids = encoder.encode(texts)
+    decoded = decoder.decode(token_ids)
+    if packed:
+        ids, offsets = ragged.flat_values(token_ids)
+        data = ids.astype(TOKEN_ID, copy=False)
+        token_ids = ragged.binaries(data, offsets * TOKEN_ID.itemsize).cast(pa.binary())
+    return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])

@@ -6,9 +6,8 @@ documents marked ``held_out``, so their results there show how well they general
 are returned as digests, by which two runs or two tools can be compared.
 """
 
-import hashlib
 import zlib
-from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +69,12 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     ranks = vocabulary.read_ranks(vocabulary.tokenizer_file(vocabulary.RANKS))
-    encoded = bpe.encode_documents(read_table(spark, sf_dir, "documents"), ranks)
-    return bpe.decode_documents(encoded, ranks).select(
+    docs = read_table(spark, sf_dir, "documents")
+    return bpe.encode_and_decode(docs, ranks, packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_udf(spark, _sha256_of_ids, "string")(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -149,16 +148,8 @@ def _verdict(threshold: float) -> list[str]:
     return ["doc_id", f"{HELD_OUT} AS held_out", "score", predicted]
 
 
-def _packed(token_ids: pa.ListArray) -> Iterator[memoryview]:
-    """Each list as little-endian unsigned 32-bit integers."""
+def _crc32_of_ids(token_ids: pa.ListArray) -> pa.Array:
+    """The checksum of each list as little-endian unsigned 32-bit integers."""
     ids, offsets = ragged.flat_values(token_ids)
     ids = ids.astype("<u4")
-    return (ids[start:end].data for start, end in zip(offsets, offsets[1:]))
-
-
-def _crc32_of_ids(token_ids: pa.ListArray) -> pa.Array:
-    return pa.array(map(zlib.crc32, _packed(token_ids)), pa.int64())
-
-
-def _sha256_of_ids(token_ids: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _packed(token_ids)], pa.string())
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)], pa.int64())

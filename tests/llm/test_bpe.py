@@ -118,6 +118,9 @@ def test_odd_rows_decode_back_and_are_encoded_only_once(spark, ranks, tiktoken_i
     expected = [(doc_id, tiktoken_ids(text or ""), text or "") for doc_id, text in ODD_ROWS]
     assert in_order(found.collect()) == in_order(expected)
     assert plan_of(found).count("in_batches(") == 2 and "Exchange" not in plan_of(found)
+    fused = bpe.encode_and_decode(docs, ranks).select(*found.columns)
+    assert in_order(fused.collect()) == in_order(expected)
+    assert plan_of(fused).count("in_batches(") == 1
     assert bpe.encode_documents(documents(spark, []), ranks).collect() == []
 
 
