@@ -48,7 +48,10 @@ def update_partners(lake: Lake, run: Run, config: Mapping[str, SourceTable] | No
     """
     progress = lake.log("ledgers/partner_loads")
     last = progress.last()
-    loads = {t: loads_after(lake.bronze(t.name), last.note.get(t.name, 0)) for t in PARTNER_TABLES}
+    loads = {
+        table: loads_after(lake.bronze(table.name), last.note.get(table.name, {}), progress)
+        for table in PARTNER_TABLES
+    }
     if not any(loads.values()):
         return 0
     listings, rows = (
@@ -59,8 +62,10 @@ def update_partners(lake: Lake, run: Run, config: Mapping[str, SourceTable] | No
     track_schemas(lake, listings, run)
     land_extracts(lake, lake.read(DB_TABLES), rows, run)
     standardize(lake, rows, run)
-    reached = {table.name: new.last_batch for table, new in loads.items()}
-    progress.publish(progress.draft(), last.number + 1, **reached)
+    draft = progress.draft()
+    for new in loads.values():
+        new.record(draft)
+    progress.publish(draft, last.number + 1, **{t.name: new.position for t, new in loads.items()})
     return loads[DB_ROWS].count()
 
 

@@ -59,9 +59,8 @@ def update_table(lake: Lake, table: SilverTable, run: Run) -> SilverResult:
     """Merge a table's new Bronze loads. Without any, only a stale catalog entry is repaired."""
     changes = 0, 0, 0
     if loads := new_loads(lake, table):
-        raw, progress = loads.read(table.required), {"bronze": {"batch": loads.last_batch}}
-        merge = write_table(lake, table, raw, run)
-        note = record_changes(merge, progress, loads.delivered_files()).note
+        merge = write_table(lake, table, loads.read(table.required), run)
+        note = record_changes(merge, {}, loads).note
         changes = loads.count(), note["upserted"], note["deleted"]
     stored = lake.silver(table)
     _register(lake, table, stored)
@@ -73,8 +72,8 @@ def update_table(lake: Lake, table: SilverTable, run: Run) -> SilverResult:
 def new_loads(lake: Lake, table: SilverTable) -> Loads:
     """The Bronze loads that ``table`` hasn't taken yet."""
     manifest = lake.manifest(table)
-    last_batch = manifest.progress.get("bronze", {}).get("batch", 0)
-    return loads_after(lake.bronze(table.source.name), last_batch, manifest.delivered_files)
+    position = manifest.progress.get("bronze", {})
+    return loads_after(lake.bronze(table.source.name), position, manifest.log)
 
 
 def merge_rows(
@@ -108,7 +107,7 @@ def write_table(lake: Lake, table: SilverTable, raw: DataFrame, run: Run) -> Mer
 
 
 def record_changes(
-    merge: Merge, progress: Mapping[str, object], delivered: DataFrame | None = None
+    merge: Merge, progress: Mapping[str, object], loads: Loads | None = None
 ) -> Batch:
     """Append the merge's keys to the manifest, which publishes table and progress with them."""
     table, run_id, changed_at = merge.table, literal(merge.run.id), literal(merge.run.at)
@@ -120,7 +119,7 @@ def record_changes(
         replaced = merge.before.read(merge.before.differing_from(merge.after))
         parents = named_parents(merge.cleaned, replaced, table.keys, table.parent).distinct()
     entries = build_manifest(touched, table.keys, run_id, changed_at)
-    return merge.manifest.append(entries, merge.after.version, progress, parents, delivered)
+    return merge.manifest.append(entries, merge.after.version, progress, parents, loads)
 
 
 def purge_rows(lake: Lake, table: SilverTable, condition: str, run: Run) -> int:

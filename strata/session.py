@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A run has several hundred stages; with the default of 100, their code is compiled repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing this many folders directly is quicker than the job that Spark starts from 32 on.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Counts observed during a write arrive through this queue, which drops events when full.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }

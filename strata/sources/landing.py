@@ -73,7 +73,9 @@ def split_texts(files: DataFrame) -> DataFrame:
 
 def _spread(work: DataFrame, *columns: str) -> DataFrame:
     """Adaptive execution would merge these small rows, each of which stands for much reading."""
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *columns)
+    spark = work.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return work.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
 
 
 def _outline(path: str, split_bytes: int) -> tuple | None:

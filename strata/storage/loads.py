@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -13,14 +13,16 @@ from strata.functions.sql import ddl
 from strata.operators.frames import summary_frame
 from strata.operators.joins import without_keys
 from strata.operators.schemas import require_columns, union_evolving
-from strata.storage.batches import BATCH_PREFIX, Batch, BatchLog
+from strata.storage.batches import BATCH_PREFIX, Batch, BatchLog, read_parquet, write_parquet
 
-FILE_COLUMNS = {"file_path": "string"}
+# The delivered files that a reader has taken, hidden within the batches that hold its progress.
+LEDGER = "_delivered/files"
+LEDGER_COLUMNS = {"file_path": "string"}
 
 
 @dataclass(frozen=True)
 class Loads:
-    """Unread loads, and the ``last_batch`` to save once they are processed.
+    """Unread loads, and the ``position`` to save once they are processed.
 
     A load is a batch of the ingest jobs, or a Parquet file that another tool has ``delivered`` at
     any depth. Those are remembered by path, so each must appear whole and never change.
@@ -29,7 +31,7 @@ class Loads:
     bronze: BatchLog
     batches: list[Batch]
     delivered: list[str]
-    last_batch: int
+    position: dict
 
     def __len__(self) -> int:
         return len(self.batches) + len(self.delivered)
@@ -51,23 +53,28 @@ class Loads:
         noted = sum(batch.note["rows"] for batch in self.batches)
         return noted + (self._read_delivered().count() if self.delivered else 0)
 
-    def delivered_files(self) -> DataFrame | None:
-        """The paths to add to the reader's ledger, if there are any."""
-        return _as_frame(self.bronze, self.delivered) if self.delivered else None
+    def record(self, draft: str) -> None:
+        """Add the delivered files to the ledger, in the draft that is to hold the ``position``."""
+        if self.delivered:
+            write_parquet(_as_frame(self.bronze, self.delivered), f"{draft}/{LEDGER}")
 
     def _read_delivered(self) -> DataFrame:
         return self.bronze.spark.read.parquet(*map(_verbatim, self.delivered), mergeSchema=True)
 
 
-def loads_after(
-    bronze: BatchLog, last_batch: int = 0, ledger: Callable[[], DataFrame | None] = lambda: None
-) -> Loads:
-    """The batches after ``last_batch``, and the delivered files that aren't in the ``ledger``."""
+def loads_after(bronze: BatchLog, position: Mapping, reader: BatchLog | None = None) -> Loads:
+    """The loads that came after a ``position`` saved in ``reader``; an empty one is the start."""
+    last_batch, has_ledger = position.get("batch", 0), position.get("has_ledger", False)
     batches, delivered = bronze.after(last_batch), _delivered_files(bronze)
-    if delivered and (taken := ledger()) is not None:
+    if delivered and has_ledger:
+        taken = read_parquet(bronze.spark, [f"{reader.folder('*')}/{LEDGER}"], LEDGER_COLUMNS)
         unread = without_keys(_as_frame(bronze, delivered), taken)
         delivered = [path for (path,) in unread.collect()]
-    return Loads(bronze, batches, delivered, batches[-1].number if batches else last_batch)
+    reached = {
+        "batch": batches[-1].number if batches else last_batch,
+        "has_ledger": has_ledger or bool(delivered),
+    }
+    return Loads(bronze, batches, delivered, reached)
 
 
 def _delivered_files(bronze: BatchLog) -> list[str]:
@@ -81,7 +88,7 @@ def _delivered_files(bronze: BatchLog) -> list[str]:
 
 
 def _as_frame(bronze: BatchLog, paths: Sequence[str]) -> DataFrame:
-    return summary_frame(bronze.spark, zip(paths), ddl(FILE_COLUMNS))
+    return summary_frame(bronze.spark, zip(paths), ddl(LEDGER_COLUMNS))
 
 
 def _verbatim(path: str) -> str:

@@ -12,11 +12,10 @@ from strata.functions.times import from_micros
 from strata.operators.frames import aggregate
 from strata.operators.manifest import STAMP_COLUMNS, changed_since, net_operations
 from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
-from strata.storage.loads import FILE_COLUMNS
+from strata.storage.loads import Loads
 
 # Hidden within a batch, so that whoever reads the manifest's folder finds only its entries.
 PARENTS = "_parents/rows"
-DELIVERED = "_delivered/files"
 
 
 @dataclass(frozen=True)
@@ -51,17 +50,17 @@ class Manifest:
         table_version: int,
         progress: Mapping[str, object],
         parents: DataFrame | None = None,
-        delivered: DataFrame | None = None,
+        loads: Loads | None = None,
     ) -> Batch:
         """Publish a run's entries together with its progress; the note also counts them.
 
         ``parents`` are the orders or parcels that the changed rows belong or belonged to, and
-        ``delivered`` the files of other tools that the run has taken.
+        ``loads`` what the run has taken from Bronze.
         """
         draft = self.log.draft()
-        if delivered is not None:
-            write_parquet(delivered, f"{draft}/{DELIVERED}")
-            progress = {**progress, "has_ledger": True}
+        if loads is not None:
+            loads.record(draft)
+            progress = {**progress, "bronze": loads.position}
         if parents is not None:
             write_parquet(parents, f"{draft}/{PARENTS}")
         written = write_parquet(
@@ -106,12 +105,6 @@ class Manifest:
         folders = [f"{self.log.folder(batch.number)}/{PARENTS}" for batch in batches]
         return read_parquet(self.log.spark, folders, self.parent)
 
-    def delivered_files(self) -> DataFrame | None:
-        """The ledger of all files of other tools that completed runs have taken, if any."""
-        if not self.progress.get("has_ledger"):
-            return None
-        return read_parquet(self.log.spark, [f"{self.log.folder('*')}/{DELIVERED}"], FILE_COLUMNS)
-
     def _batches_since(self, watermark: datetime | None) -> list[Batch]:
         """Change times only rise, so the files of older batches aren't even listed."""
 
