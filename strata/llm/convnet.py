@@ -21,7 +21,8 @@ POSITIONS_AT_ONCE = 4096
 class Architecture:
     """The network's sizes, and how a sequence's max-pooled chunks are combined.
 
-    ``max`` suits a property that one passage confers and ``mean`` a property of the whole.
+    ``mean`` suits a property of the whole, and ``max`` one that a single passage confers. With it,
+    no filter may count against label 1, so that no amount of other text can hide such a passage.
     """
 
     symbols: int
@@ -92,6 +93,8 @@ class ConvNet:
             gradients = self.gradients(sequences, batch, labels[batch])
             for optimizer, (rows, gradient) in zip(optimizers, gradients):
                 optimizer.step(rows, gradient, rate)
+            if self.architecture.combine == "max":
+                np.maximum(self.weights, 0, out=self.weights)
 
     @property
     def parameters(self) -> list[np.ndarray]:

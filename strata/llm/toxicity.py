@@ -29,7 +29,7 @@ SAMPLE = SampleBound(rows=4000, text_bytes=12 << 20)
 TRAINING = Training(steps=400, per_label=16, learning_rate=0.01)
 
 # A word shares part of its embedding with all words that begin with the same so many bytes.
-STEMS = (4, 7)
+STEMS = (4, 5, 7)
 
 # Thresholds are multiples of one over this number.
 THRESHOLD_STEPS = 1000
