@@ -19,18 +19,18 @@ from strata.llm.workers import batch_udf
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
-class Encoder:
+class Encoder(StretchEncoder):
     """Turns texts into token ids, passing each match of the split pattern through a transducer."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self._ranks = ranks
-        self.encode = StretchEncoder(self._encode_stretches)
 
     @cached_property
     def _transducer(self) -> Transducer:
         return Transducer(self._ranks)
 
-    def _encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
+    def encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
         encode = self._transducer.encode
         for stretch in stretches:
             yield b"".join([encode(piece.encode()) for piece in _SPLIT.findall(stretch)])

@@ -1,6 +1,7 @@
 """Tokenizing each distinct word of a batch once, which most of a tokenizer's time would repeat."""
 
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -38,22 +39,27 @@ def split_stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return ragged.strings(data, cuts), np.searchsorted(cuts, bounds)
 
 
-class StretchEncoder:
-    """Tokenizes batches with ``encode``, which turns stretches into their packed ids.
+class StretchEncoder(ABC):
+    """Tokenizes batches of texts by way of their distinct stretches.
 
     Stretches are remembered in Arrow arrays, which hold four times as many as a dictionary of the
     same size. Beyond ``cache_bytes`` they are forgotten.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str]], Iterable[bytes]], cache_bytes: int = CACHE_BYTES
-    ):
-        self._encode, self._cache_bytes = encode, cache_bytes
+    def __init__(self, cache_bytes: int = CACHE_BYTES):
+        self._cache_bytes = cache_bytes
         self._forget()
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    @abstractmethod
+    def encode_stretches(self, stretches: list[str]) -> Iterable[bytes]:
+        """The packed ids of each stretch."""
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         if self._known.nbytes + self._ids.nbytes > self._cache_bytes:
             self._forget()
+        # The cache is copied as it grows, and Arrow would hold on to the memory of earlier copies.
+        pa.default_memory_pool().release_unused()
         stretches, offsets = split_stretches(texts)
         coded = stretches.dictionary_encode()
         places = self._places(coded.dictionary)
@@ -72,7 +78,7 @@ class StretchEncoder:
         return places
 
     def _learn(self, stretches: pa.Array) -> None:
-        packed = list(self._encode(stretches.to_numpy(zero_copy_only=False).tolist()))
+        packed = list(self.encode_stretches(stretches.to_numpy(zero_copy_only=False).tolist()))
         counts = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_ID.itemsize
         ids = ragged.lists(np.frombuffer(b"".join(packed), TOKEN_ID), ragged.offsets_of(counts))
         self._known = pa.concat_arrays([self._known, stretches])

@@ -52,13 +52,13 @@ class OrcLayout:
         }
 
 
-class LibraryEncoder:
+class LibraryEncoder(StretchEncoder):
     """Encodes batches of texts with a tokenizer that the ``tokenizers`` library has saved."""
 
     def __init__(self, tokenizer_file: str | Path):
+        super().__init__()
         self._saved = Path(tokenizer_file).read_text(encoding="utf-8")
-        by_stretch = _splits_at_spaces(json.loads(self._saved))
-        self.encode = StretchEncoder(self._encode_stretches) if by_stretch else self._encode_whole
+        self._by_stretch = _splits_at_spaces(json.loads(self._saved))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -68,11 +68,13 @@ class LibraryEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._by_stretch:
+            return super().encode(texts)
         encodings = (self._tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
         return pa.array([np.array(e.ids, TOKEN_ID) for e in encodings], pa.list_(pa.int32()))
 
-    def _encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
+    def encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
         for first in range(0, len(stretches), STRETCHES_PER_CALL):
             some = stretches[first : first + STRETCHES_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)

@@ -9,7 +9,7 @@ of any token, which bounds the lookahead by the vocabulary, whatever the input's
 """
 
 import struct
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 Tokens = tuple[bytes, ...]
@@ -34,7 +34,7 @@ class Transducer:
         prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         # Looking a prefix up gives the one copy of it that all states share.
         self._prefixes = dict(zip(prefixes, prefixes))
-        self._is_stable = lru_cache(capacity // 4)(self._survives_merging)
+        self._is_stable = lru_cache(capacity // 4)(partial(_survives_merging, ranks))
         self._states: list[State] = []
         self._numbers: dict[bytes, int] = {}
         self._moves: dict[int, tuple[int, bytes]] = {}
@@ -92,16 +92,17 @@ class Transducer:
             table.clear()
         self._number(State((), ()))
 
-    def _survives_merging(self, tokens: Tokens) -> bool:
-        """Whether merging their bytes, lowest rank and then leftmost first, gives these tokens."""
-        parts = [bytes([byte]) for byte in b"".join(tokens)]
-        while True:
-            pairs = map(self._ranks.get, map(bytes.__add__, parts, parts[1:]))
-            merges = [(rank, at) for at, rank in enumerate(pairs) if rank is not None]
-            if not merges:
-                return tuple(parts) == tokens
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
     def _packed(self, tokens: Tokens | list[bytes]) -> bytes:
         return struct.pack(f"<{len(tokens)}i", *map(self._ranks.get, tokens))
+
+
+def _survives_merging(ranks: dict[bytes, int], tokens: Tokens) -> bool:
+    """Whether merging their bytes, lowest rank and then leftmost first, gives these tokens."""
+    parts = [bytes([byte]) for byte in b"".join(tokens)]
+    while True:
+        pairs = map(ranks.get, map(bytes.__add__, parts, parts[1:]))
+        merges = [(rank, at) for at, rank in enumerate(pairs) if rank is not None]
+        if not merges:
+            return tuple(parts) == tokens
+        _, at = min(merges)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]

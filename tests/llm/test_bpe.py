@@ -86,11 +86,12 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(ranks, tiktoken_ids, unit)
 def test_a_stretch_is_encoded_once_until_the_cache_is_full():
     asked = []
 
-    def encode(stretches: list[str]) -> list[bytes]:
-        asked.extend(stretches)
-        return [struct.pack("<i", len(stretch)) for stretch in stretches]
+    class Lengths(StretchEncoder):
+        def encode_stretches(self, stretches: list[str]) -> list[bytes]:
+            asked.extend(stretches)
+            return [struct.pack("<i", len(stretch)) for stretch in stretches]
 
-    cached = StretchEncoder(encode, cache_bytes=200)
+    cached = Lengths(cache_bytes=200).encode
     assert cached(pa.array(["a bb bb", "", "a"])).to_pylist() == [[1, 3, 3], [], [1]]
     assert cached(pa.array([" bb " + "c" * 300])).to_pylist() == [[3, 301]]
     assert cached(pa.array(["a"])).to_pylist() == [[1]]
