@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from strata.functions.sql import in_utc, literal
+from strata.functions.sql import in_utc
 from strata.jobs.accounts import Change
 from strata.jobs.run import Run
 from strata.lake import Lake
@@ -100,8 +100,8 @@ class TableWriter:
         """Write the as-of day of a snapshot mart and keep all its other days."""
         if not before.exists:
             return self.rebuild(table, before, [source])
-        day = self.lake.spark.sql(f"SELECT {literal(self.as_of.date())} AS {table.unit[0]}")
-        return self._replace(table, before, [source], before.read_for(day))
+        day = before.read([f"{table.unit[0]}={self.as_of.date()}"])
+        return self._replace(table, before, [source], day)
 
     def _replace(
         self, table: GoldTable, before: StoredTable, sources: Sequence[DataFrame], old: DataFrame
