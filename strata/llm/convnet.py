@@ -16,6 +16,9 @@ from strata.llm import ragged
 # The windows of this many positions fit the processor's cache.
 POSITIONS_AT_ONCE = 4096
 
+# A batch with more chunks takes its gradient from evenly spaced ones, which bounds the memory.
+GRADIENT_CHUNKS = 2048
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -35,11 +38,16 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Training:
-    """How long and how fast to learn. Each step draws ``per_label`` examples of either label."""
+    """How long and how fast to learn. Each step draws ``per_label`` examples of either label.
+
+    Examples of over ``long_from`` positions are drawn the less often the longer they are, and a
+    batch of them counts as several steps. So the time doesn't depend on the longest example.
+    """
 
     steps: int = 300
     per_label: int = 8
     learning_rate: float = 0.02
+    long_from: int = 8192
     seed: int = 0
 
 
@@ -87,9 +95,17 @@ class ConvNet:
         random = np.random.default_rng(training.seed)
         by_label = [np.flatnonzero(labels == label) for label in np.unique(labels)]
         optimizers = [_Adam(values) for values in self.parameters]
-        for step in range(training.steps if by_label else 0):
-            batch = np.concatenate([random.choice(rows, training.per_label) for rows in by_label])
+        lengths = np.diff(sequences.offsets)
+        odds = 1 / np.maximum(lengths, training.long_from)
+
+        def draw(rows: np.ndarray) -> np.ndarray:
+            return random.choice(rows, training.per_label, p=odds[rows] / odds[rows].sum())
+
+        step = 0
+        while by_label and step < training.steps:
+            batch = np.concatenate(list(map(draw, by_label)))
             rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
+            step += max(1, lengths[np.unique(batch)].sum() // (len(batch) * training.long_from))
             gradients = self.gradients(sequences, batch, labels[batch])
             for optimizer, (rows, gradient) in zip(optimizers, gradients):
                 optimizer.step(rows, gradient, rate)
@@ -109,10 +125,12 @@ class ConvNet:
         by_peak = (by_logit[seen.owners, None] * self.weights * seen.shares).astype(np.float32)
 
         # Only the window in which a filter peaked has had any effect.
-        chunk, used = np.nonzero(by_peak)
+        spacing = -(-len(by_peak) // GRADIENT_CHUNKS)
+        chunk, used = np.nonzero(by_peak[::spacing])
+        chunk *= spacing
         positions = seen.peak_positions[chunk, used, None] + np.arange(self.filters.shape[1])
         inside = positions < seen.ends[chunk, None]
-        slope = by_peak[chunk, used, None, None]
+        slope = spacing * by_peak[chunk, used, None, None]
         windows = self._embedded(sequences, positions, inside)
         by_filter = _sums(used, slope * windows, len(self.filters)) * self._taps
 

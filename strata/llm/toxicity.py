@@ -26,7 +26,7 @@ ARCHITECTURE = Architecture(
     combine="max",
 )
 SAMPLE = SampleBound(rows=4000, text_bytes=12 << 20)
-TRAINING = Training(steps=400, per_label=16, learning_rate=0.01)
+TRAINING = Training(steps=400, per_label=16, learning_rate=0.01, long_from=2048)
 
 # A word shares part of its embedding with all words that begin with the same so many bytes.
 STEMS = (4, 5, 7)

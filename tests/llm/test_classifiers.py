@@ -68,6 +68,16 @@ def test_gradients_match_finite_differences(combine):
         values[rows] += step
 
 
+def test_a_very_long_example_does_not_prolong_training(monkeypatch):
+    network, _ = small_network("mean", stride=4)
+    offsets = ragged.offsets_of(np.array([10, 20_000]))
+    sequences = Sequences(np.arange(offsets[-1])[:, None] % 40, offsets)
+    gradients, steps = network.gradients, []
+    monkeypatch.setattr(network, "gradients", lambda *given: steps.append(1) or gradients(*given))
+    network.fit(sequences, np.array([0, 1]), Training(steps=300, per_label=2, long_from=50))
+    assert len(steps) == 3 and np.isfinite(network.predict(sequences)).all()
+
+
 def test_the_sample_is_bounded_whole_and_independent_of_partitioning(spark):
     rows = [(n, f"text {n:03} " * 10) for n in range(60)] + [(60, "y" * 5000), (None, "no id")]
     marks = [(n, n % 2) for n in range(61)] + [(0, 1), (1, None), (2, 7), (None, 1), (99, 1)]
