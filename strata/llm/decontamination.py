@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import ragged
 from strata.llm.bloom import MAX_BYTES, BloomFilter, bloom_filter
-from strata.llm.documents import KEY, TEXT, keyed
+from strata.llm.documents import KEY, KEY_TYPE, TEXT, keyed
 from strata.llm.spans import merged_spans
 from strata.llm.words import Words, shingle_hashes
 from strata.llm.workers import batch_udf
@@ -157,7 +157,7 @@ def _probes(docs: DataFrame, scanner: "_Scanner", window_words: int) -> DataFram
             yield from shared.value.probe(batch, window_words)
 
     columns = "n_words long, shingle long, position int, context_start int, context array<string>"
-    return texts.mapInArrow(probe, f"key {dict(texts.dtypes)['key']}, {columns}")
+    return texts.mapInArrow(probe, f"key {KEY_TYPE}, {columns}")
 
 
 def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 TEXT = "coalesce(make_valid_utf8(CAST(text AS string)), '')"
 
 # Identifies and orders documents even where ids repeat or are null: by id, null last, then by a
-# hash of the text. Rows that agree in both are one document.
-KEY = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', xxhash64(text))"
+# hash of the text. Rows that agree in both are one document. The cast gives a computed key the very
+# type of a stored one, without which a join between them couldn't reuse an earlier shuffle.
+KEY_TYPE = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
+KEY = f"CAST(struct(doc_id IS NULL, doc_id, xxhash64(text)) AS {KEY_TYPE})"
 
 # A fixed fifth of all ids, which no model learns from and on which models can be judged.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"

@@ -17,7 +17,7 @@ from tests.llm.samples import (
     read_rows,
     with_clashing_columns,
 )
-from tests.support import frame
+from tests.support import frame, plan_of, session_settings
 
 ALL_BITS = 2**64 - 1
 
@@ -92,6 +92,12 @@ def test_odd_rows_and_a_large_group_of_copies(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order(zip(survivors))
 
 
+def test_dropping_shuffles_the_texts_only_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")])))
+    assert plan[: plan.index("Scan")].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
