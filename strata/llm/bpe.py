@@ -1,13 +1,15 @@
 """Byte-level BPE encoding and decoding of documents, with the ids that tiktoken gives."""
 
+import re
+import sys
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from strata.llm import ragged
 from strata.llm.documents import TEXT
@@ -16,7 +18,8 @@ from strata.llm.transducer import Transducer
 from strata.llm.utf8 import Utf8Stream
 from strata.llm.workers import batch_udf
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
+# Characters are classified in blocks of this size, one of which the surrogates fill.
+_BLOCK, _SURROGATES = 0x800, 0xD800
 
 
 class Encoder(StretchEncoder):
@@ -24,16 +27,16 @@ class Encoder(StretchEncoder):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self._ranks = ranks
+        self._ranks, self._split = ranks, _split_pattern()
 
     @cached_property
     def _transducer(self) -> Transducer:
         return Transducer(self._ranks)
 
     def encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
-        encode = self._transducer.encode
+        encode, pieces = self._transducer.encode, self._split.findall
         for stretch in stretches:
-            yield b"".join([encode(piece.encode()) for piece in _SPLIT.findall(stretch)])
+            yield b"".join([encode(piece.encode()) for piece in pieces(stretch)])
 
 
 class Decoder:
@@ -101,6 +104,32 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], packed: bool = F
     return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
 
 
+@cache
+def _split_pattern() -> re.Pattern:
+    """``SPLIT_PATTERN`` with its classes spelled out as the tokenizer libraries understand them.
+
+    Python's own libraries follow other versions of Unicode, which differ in thousands of letters.
+    """
+    letters, digits, spaces = map(_members, (r"\p{L}", r"\p{N}", r"\s"))
+    spelled = {
+        r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{digits}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{digits}]",
+        r"\s": f"[{spaces}]",
+        r"\S": f"[^{spaces}]",
+    }
+    classes = "|".join(map(re.escape, spelled))
+    return re.compile(re.sub(classes, lambda found: spelled[found[0]], SPLIT_PATTERN))
+
+
+def _members(name: str) -> str:
+    """The characters of a named class, as the ranges that stand between square brackets."""
+    runs = pre_tokenizers.Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str
+    blocks = np.arange(sys.maxunicode + 1, dtype="<u4").reshape(-1, _BLOCK)
+    texts = (block.tobytes().decode("utf-32-le") for block in blocks if block[0] != _SURROGATES)
+    return "".join(f"{run[0]}-{run[-1]}" for text in texts for run, _ in runs(text))
+
+
 def _there_and_back(encoder: Encoder, decoder: Decoder, packed: bool, texts: pa.Array) -> pa.Array:
     token_ids = encoder.encode(texts)
     decoded = decoder.decode(token_ids)

@@ -54,8 +54,9 @@ def test_ids_are_those_of_tiktoken(encoder, tiktoken_ids, texts):
 
 def test_characters_of_every_script_are_classed_as_tiktoken_does(encoder, tiktoken_ids):
     points = [*range(0x300), *range(0x2000, 0x2070), *range(0x300, sys.maxunicode, 97)]
-    known = [c for c in map(chr, points) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
-    texts = [f"{c}'s 1{c}\n\n{c}" for c in known]
+    # Unassigned ones are included, since that is where versions of Unicode disagree.
+    characters = [c for c in map(chr, points) if unicodedata.category(c) != "Cs"]
+    texts = [f"{c}'s 1{c}\n\n{c}" for c in characters]
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(tiktoken_ids, texts))
 
 
