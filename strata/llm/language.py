@@ -3,12 +3,13 @@
 Each language gives every piece a probability, as in Kudo, "Subword Regularization" (2018). The
 likelihood of a text is the sum over all ways to cut it into pieces, from the forward algorithm.
 Texts are lower-cased and each word gets one leading space. No piece spans two words, so the sum is
-a product over words and each distinct word is worked out once. To bound time and memory, a run of
-more than ``LONGEST_WORD`` bytes without white space counts as several words.
+a product over words and each distinct word is worked out once. Scores are exact for words of any
+length, such as whole paragraphs of Chinese or Thai.
 """
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions.sql import array_of
 from strata.llm import ragged
 from strata.llm.documents import TEXT
-from strata.llm.lattice import Lattice, PieceTrie
+from strata.llm.lattice import Lattice, PieceTrie, cut_sections, word_likelihoods
 from strata.llm.workers import batch_udf, prepare_workers
 from strata.operators.frames import aggregate
 from strata.scratch import Scratch
@@ -32,7 +33,6 @@ SMOOTHING = 0.005
 
 # A lattice holds so many bytes of words, divided by the number of languages that it scores.
 LATTICE_BYTES = 1 << 18
-LONGEST_WORD = 1024
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,8 @@ class LanguageModel:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log likelihood of each whole text in each language."""
         words, occurrences, offsets = _distinct_words(texts)
-        by_word = np.empty((len(words), len(self.languages)))
         size = LATTICE_BYTES // len(self.languages)
-        for slab in ragged.slabs(ragged.flat_bytes(words)[1], size):
-            lattice = Lattice(words[slab], self.trie)
-            by_word[slab] = lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, 0))
+        by_word = word_likelihoods(words, self.trie, self.log_probabilities, size)
         text_of = ragged.owners(np.diff(offsets))
         sums = [np.bincount(text_of, column[occurrences], len(texts)) for column in by_word.T]
         return np.stack(sums, axis=1)
@@ -100,7 +97,7 @@ def fit_languages(docs: DataFrame, pieces: Sequence[bytes], iterations: int = 2)
     languages, trie = tuple(row.lang for row in found), PieceTrie(pieces)
     counts = np.ones((trie.n_pieces, len(languages)))
     with Scratch(spark) as scratch:
-        words = scratch.materialize(_word_frequencies(named, languages))
+        words = scratch.materialize(_word_frequencies(named, languages, trie))
         for _ in range(iterations):
             counts = _expected_counts(words, _estimate(trie, languages, counts))
     learned = np.flatnonzero(counts.any(axis=0))
@@ -156,34 +153,37 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     return counts
 
 
-def _word_frequencies(named: DataFrame, languages: tuple[str, ...]) -> DataFrame:
-    """How often each numbered language has each word; batches count before the shuffle."""
+def _word_frequencies(named: DataFrame, languages: tuple[str, ...], trie: PieceTrie) -> DataFrame:
+    """How often each numbered language has each word; batches count before the shuffle.
+
+    Long words come in sections of a bounded length. So a run of over a kilobyte in which pieces
+    may span every place, like a line of dashes, is learned from as if it were several words.
+    """
     number = f"array_position(CAST({array_of(languages)} AS array<string>), lang) - 1"
     texts = named.selectExpr(f"{number} AS language", f"{TEXT} AS text")
-    counted = texts.mapInArrow(_count_words, "language long, word binary, frequency long")
+    count = partial(_count_words, joined=trie.joined)
+    counted = texts.mapInArrow(count, "language long, word binary, frequency long")
     return aggregate(counted, ["language", "word"], frequency="sum(frequency)")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], joined: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, occurrences, offsets = _distinct_words(batch["text"])
         language = np.repeat(batch["language"].to_numpy(), np.diff(offsets))
         pairs = occurrences.astype(np.int64) * MAX_LANGUAGES + language
         pairs, frequency = np.unique(pairs, return_counts=True)
         word, language = np.divmod(pairs, MAX_LANGUAGES)
-        columns = [language, words.take(word).cast(pa.binary()), frequency]
+        sections, pair = cut_sections(words.take(word), joined, force=True)
+        columns = [language[pair], sections.cast(pa.binary()), frequency[pair]]
         yield pa.record_batch(columns, ["language", "word", "frequency"])
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the number of the word at each occurrence, and each text's offset."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    data, bounds = ragged.flat_bytes(pc.binary_replace_slice(split.flatten(), 0, 0, " "))
-    lengths = np.diff(bounds)
-    parts = -(-lengths // LONGEST_WORD)
-    starts = np.repeat(bounds[:-1], parts) + LONGEST_WORD * ragged.ranges(0, parts)
+    words, firsts = split.flatten(), ragged.offsets_of(split.value_lengths().to_numpy())
     # Splitting leaves an empty word at either end of a text that has white space there.
-    filled = np.repeat(lengths > 1, parts)
-    coded = ragged.binaries(data, np.append(starts, len(data))).filter(filled).dictionary_encode()
-    firsts = ragged.offsets_of(parts)[ragged.offsets_of(split.value_lengths().to_numpy())]
-    return coded.dictionary, coded.indices.to_numpy(), ragged.offsets_of(filled)[firsts]
+    filled = pc.binary_length(words).to_numpy() > 0
+    coded = words.filter(filled).dictionary_encode()
+    spaced = pc.binary_replace_slice(coded.dictionary, 0, 0, " ")
+    return spaced, coded.indices.to_numpy(), ragged.offsets_of(filled)[firsts]

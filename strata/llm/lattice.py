@@ -1,6 +1,7 @@
 """All ways to cut words into the pieces of a vocabulary, and sums over them."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,8 @@ import pyarrow as pa
 
 from strata.llm import ragged
 
+SECTION_BYTES = 1024
+
 
 class PieceTrie:
     """The pieces, spelled backwards, so that one walk finds all that end at a position."""
@@ -20,7 +23,8 @@ class PieceTrie:
             for byte in reversed(piece):
                 node = arcs.setdefault(node << 8 | byte, len(arcs) + 1)
             ends.append(node)
-        self.n_pieces = len(pieces)
+        self.n_pieces, self.longest = len(pieces), max(map(len, pieces))
+        self.joined = _joined_bytes(pieces)
         self._arcs = pd.Index(list(arcs), np.int64)
         self.piece_at = np.full(len(arcs) + 1, -1, np.int32)
         self.piece_at[ends] = np.arange(len(pieces))
@@ -73,11 +77,11 @@ class Lattice:
 
         ``weights`` holds the log probability of each edge, or a row of them for several models.
         """
-        return self._forward(weights)[self._finals]
+        return self.forward(weights)[self._finals]
 
     def edge_posteriors(self, weights: np.ndarray) -> np.ndarray:
         """For each edge, the probability that its word's segmentation uses it."""
-        forward = self._forward(weights)
+        forward = self.forward(weights)
         posteriors = np.exp(forward[self._sources] + weights - forward[self._targets])
         visited = np.zeros(len(forward))
         visited[self._finals] = 1
@@ -87,11 +91,69 @@ class Lattice:
             visited[self._sources[edges]] += posteriors[edges]
         return posteriors
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
+    def forward(self, weights: np.ndarray, known: Sequence = (0,)) -> np.ndarray:
+        """The log sum over the paths to each vertex; one word's first few may be ``known``."""
         forward = np.zeros((len(self._first_edge), *weights.shape[1:]))
-        for first, last in zip(self._levels, self._levels[1:]):
+        forward[: len(known)] = known
+        for first, last in pairwise(self._levels[len(known) - 1 :]):
             starts = self._first_edge[first:last]
             edges = slice(starts[0], self._first_edge[last])
             paths = forward.take(self._sources[edges], axis=0) + weights[edges]
             forward[first + 1 : last + 1] = np.logaddexp.reduceat(paths, starts - starts[0])
         return forward
+
+
+def word_likelihoods(words: pa.Array, trie: PieceTrie, table: np.ndarray, size: int) -> np.ndarray:
+    """The log likelihood of words of any length, from lattices of about ``size`` bytes at most.
+
+    ``table`` has log probabilities with a row for each piece and a column for each model.
+    """
+    sections, word_of = cut_sections(words, trie.joined)
+    sums = np.zeros((len(words), table.shape[1]))
+    for slab in ragged.slabs(ragged.flat_bytes(sections)[1], size):
+        if slab.stop - slab.start == 1:
+            found = _in_steps(sections[slab.start].as_py(), trie, table, size)
+        else:
+            lattice = Lattice(sections[slab], trie)
+            found = lattice.log_likelihoods(table.take(lattice.pieces, 0))
+        np.add.at(sums, word_of[slab], found)
+    return sums
+
+
+def cut_sections(
+    words: pa.Array, joined: np.ndarray, force: bool = False
+) -> tuple[pa.Array, np.ndarray]:
+    """Long words cut into sections that can be summed side by side, and the word of each.
+
+    Cuts lie between bytes that are ``joined`` in no piece. All segmentations meet there, so none
+    is lost. A run without such a place stays whole, unless ``force`` bounds the sections' length.
+    """
+    data, bounds = ragged.flat_bytes(words)
+    is_free = np.ones(len(data) + 1, bool)
+    is_free[1:-1] = ~joined[data[:-1], data[1:]]
+    is_free[bounds] = True
+    free, counts = np.flatnonzero(is_free), -(-np.diff(bounds) // SECTION_BYTES)
+    wanted = np.repeat(bounds[:-1], counts) + SECTION_BYTES * ragged.ranges(0, counts)
+    cuts = free[np.searchsorted(free, wanted)]
+    if force:
+        cuts = np.minimum(cuts, wanted + SECTION_BYTES)
+    starts = cuts[np.diff(cuts, append=len(data)) > 0]
+    sections = ragged.binaries(data, np.append(starts, len(data)))
+    return sections, np.searchsorted(bounds, starts, "right") - 1
+
+
+def _in_steps(word: bytes, trie: PieceTrie, table: np.ndarray, size: int) -> np.ndarray:
+    """One word's log likelihoods; each lattice starts from the last sums of the one before."""
+    known = np.zeros((1, table.shape[1]))
+    for done in range(0, len(word), size):
+        lattice = Lattice(pa.array([word[done + 1 - len(known) : done + size]]), trie)
+        known = lattice.forward(table.take(lattice.pieces, 0), known)[-trie.longest :]
+    return known[-1]
+
+
+def _joined_bytes(pieces: Sequence[bytes]) -> np.ndarray:
+    """For every two bytes, whether some piece has the one right before the other."""
+    joined = np.zeros((256, 256), bool)
+    for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+        joined[pair] = True
+    return joined

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from strata.llm import queries
-from strata.llm.language import fit_languages, identify_languages, keep_identified
-from strata.llm.lattice import Lattice, PieceTrie
+from strata.llm.language import SMOOTHING, fit_languages, identify_languages, keep_identified
+from strata.llm.lattice import SECTION_BYTES, Lattice, PieceTrie, cut_sections, word_likelihoods
 from tests.llm.samples import (
     ODD_ROWS,
     documents,
@@ -50,6 +50,25 @@ def test_forward_and_backward_sums_cover_all_segmentations():
         assert found == pytest.approx(uses / total[0])
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 1500, 10_000])
+def test_the_size_of_the_lattices_does_not_change_the_sums(size):
+    table = np.log(np.random.default_rng(9).dirichlet(np.ones(len(PIECES)), size=2).T)
+    words, trie = pa.array([*WORDS, b"ab" * 550 + b"j" + b"b" * 90, b"a"]), PieceTrie(PIECES)
+    whole = Lattice(words, trie)
+    expected = whole.log_likelihoods(table[whole.pieces])
+    assert word_likelihoods(words, trie, table, size) == pytest.approx(expected, rel=1e-12)
+
+
+def test_only_force_cuts_where_a_piece_may_lie():
+    words, joined = pa.array([b"a" * 5000, b"j" * 2500, b"ab"]), PieceTrie(PIECES).joined
+    sections, word_of = cut_sections(words, joined)
+    assert list(map(len, sections.to_pylist())) == [5000, 1024, 1024, 452, 2]
+    assert word_of.tolist() == [0, 1, 1, 1, 2]
+    forced = cut_sections(words, joined, force=True)[0].to_pylist()
+    assert max(map(len, forced)) <= 2 * SECTION_BYTES
+    assert b"".join(forced) == b"".join(words.to_pylist())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(7)
@@ -84,6 +103,25 @@ def test_every_byte_of_a_very_long_word_counts(model):
     assert longest == pytest.approx(short + (longer - short) * 199_999)
 
 
+@pytest.mark.parametrize("length", [1023, 1024, 1025, 1919, 1920, 5000])
+@pytest.mark.parametrize("unit", ["shabenab", "aba", "a", "b"])
+def test_a_run_without_white_space_is_summed_as_one_word(model, unit, length):
+    text = (unit * length)[:length]
+    whole = Lattice(pa.array([f" {text}"]), model.trie)
+    expected = whole.log_likelihoods(model.log_probabilities[whole.pieces])
+    assert model.log_likelihoods(pa.array([text])) == pytest.approx(expected, rel=1e-9)
+
+
+def test_pieces_are_learned_from_every_place_of_a_run_without_white_space(spark):
+    text = "shabenab" * 500
+    learned = fit_languages(frame(spark, LABELLED, (text, "aa")), PIECES, iterations=1)
+    whole = Lattice(pa.array([f" {text}"]), learned.trie)
+    posteriors = whole.edge_posteriors(np.full(len(whole.pieces), -np.log(len(PIECES))))
+    shares = np.bincount(whole.pieces, posteriors, len(PIECES)) / posteriors.sum()
+    expected = (1 - SMOOTHING) * shares + SMOOTHING / len(PIECES)
+    assert np.exp(learned.log_probabilities[:, 0]) == pytest.approx(expected, rel=1e-5)
+
+
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     found = identify_languages(docs, model).collect()
