@@ -5,20 +5,25 @@ into chunks that overlap by the widest filter, so every window of it is seen onc
 memory doesn't depend on its length.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from strata.llm import ragged
 
-# The windows of this many positions fit the processor's cache.
-POSITIONS_AT_ONCE = 4096
+# The responses at this many positions fit the processor's cache.
+POSITIONS_AT_ONCE = 2048
 
 # A batch with more chunks takes its gradient from evenly spaced ones, which bounds the memory.
 GRADIENT_CHUNKS = 2048
 
+# Takes a column of positions per chunk, and which lie inside their sequence, to the responses.
+_Filtering = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -57,16 +62,20 @@ class Sequences(NamedTuple):
     symbols: np.ndarray
     offsets: np.ndarray
 
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        """The symbols at these positions, and arbitrary ones beyond the last."""
+        if not len(self.symbols):
+            return np.zeros((*positions.shape, self.symbols.shape[1]), self.symbols.dtype)
+        return self.symbols.take(positions, axis=0, mode="clip")
+
 
-class _Pass(NamedTuple):
-    """What a forward pass leaves for the backward pass; the last four have a row per chunk."""
+class _Chunks(NamedTuple):
+    """Each chunk's sequence, its start and that sequence's end; each sequence's first chunk."""
 
-    probabilities: np.ndarray
-    features: np.ndarray
     owners: np.ndarray
+    starts: np.ndarray
     ends: np.ndarray
-    peak_positions: np.ndarray
-    shares: np.ndarray
+    firsts: np.ndarray
 
 
 class ConvNet:
@@ -88,7 +97,12 @@ class ConvNet:
 
     def predict(self, sequences: Sequences) -> np.ndarray:
         """The probability of label 1 for every sequence; a half before anything is learned."""
-        return self._forward(sequences, np.arange(len(sequences.offsets) - 1)).probabilities
+        chunks = self._chunks(sequences, np.arange(len(sequences.offsets) - 1))
+        peaks = np.empty((len(chunks.starts), len(self.filters)), np.float32)
+        for some, responses in self._convolve(sequences, chunks):
+            responses.max(axis=0, out=peaks[some])
+        probabilities, _, _ = self._combine(peaks, chunks)
+        return probabilities
 
     def fit(self, sequences: Sequences, labels: np.ndarray, training: Training) -> None:
         """Minimize the log loss with Adam, giving both labels the same weight."""
@@ -120,74 +134,115 @@ class ConvNet:
         self, sequences: Sequences, batch: np.ndarray, labels: np.ndarray
     ) -> list[tuple[np.ndarray | slice, np.ndarray]]:
         """For each parameter, the rows that the batch's mean log loss depends on and its slope."""
-        seen = self._forward(sequences, batch)
-        by_logit = (seen.probabilities - labels) / len(batch)
-        by_peak = (by_logit[seen.owners, None] * self.weights * seen.shares).astype(np.float32)
+        chunks = self._chunks(sequences, batch)
+        peaks, peak_positions = self._locate_peaks(sequences, chunks)
+        probabilities, features, shares = self._combine(peaks, chunks)
+        by_logit = (probabilities - labels) / len(batch)
+        by_peak = by_logit[chunks.owners, None] * self.weights * shares * (peaks + self.biases > 0)
 
         # Only the window in which a filter peaked has had any effect.
         spacing = -(-len(by_peak) // GRADIENT_CHUNKS)
         chunk, used = np.nonzero(by_peak[::spacing])
         chunk *= spacing
-        positions = seen.peak_positions[chunk, used, None] + np.arange(self.filters.shape[1])
-        inside = positions < seen.ends[chunk, None]
-        slope = spacing * by_peak[chunk, used, None, None]
-        windows = self._embedded(sequences, positions, inside)
-        by_filter = _sums(used, slope * windows, len(self.filters)) * self._taps
-
-        symbols = sequences.symbols[positions[inside]]
-        rows, row_of = np.unique(symbols.ravel(), return_inverse=True)
-        by_symbol = np.repeat((slope * self.filters[used])[inside], symbols.shape[1], axis=0)
-        dense = [by_filter, by_peak.sum(0), by_logit @ seen.features, by_logit.sum(keepdims=True)]
-        return [(rows, _sums(row_of, by_symbol, len(rows))), *((slice(None), d) for d in dense)]
-
-    def _forward(self, sequences: Sequences, batch: np.ndarray) -> _Pass:
+        _, width, dimensions = self.filters.shape
+        begins = peak_positions[chunk, used]
+        sizes = np.clip(chunks.ends[chunk] - begins, 0, width)
+        symbols = sequences.symbols[ragged.ranges(begins, sizes)]
+
+        # Each symbol there met one tap of one filter, and each of the two is the other's slope.
+        coded = pa.array(symbols.ravel()).dictionary_encode()
+        rows, row = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        tap = np.repeat(ragged.ranges(used * width, sizes), symbols.shape[1])
+        slope = np.repeat(spacing * by_peak[chunk, used], sizes * symbols.shape[1])
+        taps = self.filters.reshape(-1, dimensions)
+        by_row = _sparse_product(row, tap, slope, taps, len(rows))
+        by_tap = _sparse_product(tap, row, slope, self.embeddings[rows], len(taps))
+        by_filter = by_tap.reshape(self.filters.shape) * self._taps
+        dense = [by_filter, by_peak.sum(0), by_logit @ features, by_logit.sum(keepdims=True)]
+        return [(rows, by_row), *((slice(None), gradient) for gradient in dense)]
+
+    def _chunks(self, sequences: Sequences, batch: np.ndarray) -> _Chunks:
         stride = self.architecture.chunk_stride
         begins, ends = sequences.offsets[batch], sequences.offsets[batch + 1]
         counts = np.maximum(1, -((begins - ends) // stride))
-        owners, firsts = ragged.owners(counts), ragged.offsets_of(counts)[:-1]
-        starts, ends = begins[owners] + stride * ragged.ranges(0, counts), ends[owners]
-        peaks, positions = self._max_pool(sequences, starts, ends)
-        active = np.maximum(peaks + self.biases, 0)
+        owners = ragged.owners(counts)
+        starts = begins[owners] + stride * ragged.ranges(0, counts)
+        return _Chunks(owners, starts, ends[owners], ragged.offsets_of(counts)[:-1])
+
+    def _convolve(
+        self, sequences: Sequences, chunks: _Chunks
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few chunks at a time, with the responses by place in the chunk, chunk and filter."""
+        stride, width = self.architecture.chunk_stride, self.filters.shape[1]
+        respond, at_once = self._filtering(sequences), max(1, POSITIONS_AT_ONCE // stride)
+        for first in range(0, len(chunks.starts), at_once):
+            some = slice(first, first + at_once)
+            positions = np.arange(stride + width - 1)[:, None] + chunks.starts[some]
+            yield some, respond(positions, positions < chunks.ends[some])
+
+    def _filtering(self, sequences: Sequences) -> _Filtering:
+        """The present filters as products with windows of embeddings.
+
+        With a column for each chunk, the windows at one place are consecutive rows and need no
+        copy. Each product is also too small for BLAS to start threads, which would only spin.
+        """
+        count, width, dimensions = self.filters.shape
+        filters = np.ascontiguousarray(self.filters.reshape(count, -1).T)
+
+        def respond(positions: np.ndarray, inside: np.ndarray) -> np.ndarray:
+            vectors = np.zeros((*positions.shape, dimensions), np.float32)
+            for symbols in np.moveaxis(sequences.at(positions), -1, 0):
+                vectors += self.embeddings.take(symbols, axis=0)
+            vectors[~inside] = 0
+            columns = vectors.transpose(0, 2, 1).reshape(-1, positions.shape[1])
+            return sliding_window_view(columns, width * dimensions, axis=0)[::dimensions] @ filters
+
+        return respond
 
+    def _locate_peaks(self, sequences: Sequences, chunks: _Chunks) -> tuple[np.ndarray, np.ndarray]:
+        """Every filter's strongest response in every chunk, and where its first window begins."""
+        stride = self.architecture.chunk_stride
+        peaks = np.empty((len(chunks.starts), len(self.filters)), np.float32)
+        # A maximum of these distances from the chunk's end is much quicker than an argmax.
+        countdown = np.arange(stride, 0, -1).astype(np.min_scalar_type(stride))[:, None, None]
+        from_end = np.empty(peaks.shape, countdown.dtype)
+        for some, responses in self._convolve(sequences, chunks):
+            peaks[some] = responses.max(axis=0)
+            from_end[some] = ((responses == peaks[some]) * countdown).max(axis=0)
+        return peaks, chunks.starts[:, None] + stride - from_end
+
+    def _combine(self, peaks: np.ndarray, chunks: _Chunks) -> tuple[np.ndarray, ...]:
+        """Each sequence's probability and features, and each chunk's shares in those features."""
+        owners, starts, ends, firsts = chunks
+        active = np.maximum(peaks + self.biases, 0)
         if self.architecture.combine == "max":
             shares = (active == np.maximum.reduceat(active, firsts)[owners]).astype(float)
         else:
-            shares = np.clip(ends - starts, 1, stride)[:, None]
+            shares = np.clip(ends - starts, 1, self.architecture.chunk_stride)[:, None]
         shares = shares / np.add.reduceat(shares, firsts)[owners]
         features = np.add.reduceat(shares * active, firsts)
         probabilities = np.exp(-np.logaddexp(0, -(features @ self.weights + self.intercept)))
-        return _Pass(probabilities, features, owners, ends, positions, shares * (active > 0))
+        return probabilities, features, shares
 
-    def _max_pool(
-        self, sequences: Sequences, starts: np.ndarray, ends: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Every filter's strongest response in every chunk, and where that window begins."""
-        stride = self.architecture.chunk_stride
-        count, width, dimensions = self.filters.shape
-        flat_filters = self.filters.reshape(count, -1)
-        peaks = np.empty((len(starts), count), np.float32)
-        places = np.empty((len(starts), count), np.int64)
-        at_once = max(1, POSITIONS_AT_ONCE // stride)
-        for first in range(0, len(starts), at_once):
-            chunks = slice(first, first + at_once)
-            positions = starts[chunks, None] + np.arange(stride + width - 1)
-            embedded = self._embedded(sequences, positions, positions < ends[chunks, None])
-            windows = sliding_window_view(embedded, (width, dimensions), axis=(1, 2))
-            responses = flat_filters @ windows.reshape(-1, width * dimensions).T
-            responses = responses.reshape(count, -1, stride)
-            best = responses.argmax(axis=2, keepdims=True)
-            peaks[chunks] = np.take_along_axis(responses, best, axis=2)[:, :, 0].T
-            places[chunks] = best[:, :, 0].T
-        return peaks, places + starts[:, None]
-
-    def _embedded(self, sequences: Sequences, at: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """The vectors at these positions, and zeros beyond the end of their sequence."""
-        vectors = np.zeros((*at.shape, self.embeddings.shape[1]), np.float32)
-        if len(sequences.symbols):
-            for symbols in np.moveaxis(sequences.symbols.take(at, axis=0, mode="clip"), -1, 0):
-                vectors += self.embeddings.take(symbols, axis=0)
-            vectors[~inside] = 0
-        return vectors
+
+class ByteConvNet(ConvNet):
+    """The same network for one byte per position, which looks responses up instead of multiplying.
+
+    There are so few bytes that every tap's response to each of them fits the processor's cache.
+    """
+
+    def _filtering(self, sequences: Sequences) -> _Filtering:
+        stride, beyond_end = self.architecture.chunk_stride, np.intp(len(self.embeddings))
+        first, *later = np.pad(self.embeddings, [(0, 1), (0, 0)]) @ self.filters.transpose(1, 2, 0)
+
+        def respond(positions: np.ndarray, inside: np.ndarray) -> np.ndarray:
+            symbols = np.where(inside, sequences.at(positions)[:, :, 0], beyond_end)
+            responses = first.take(symbols[:stride], axis=0)
+            for tap, table in enumerate(later, start=1):
+                responses += table.take(symbols[tap : tap + stride], axis=0)
+            return responses
+
+        return respond
 
 
 class _Adam:
@@ -199,15 +254,17 @@ class _Adam:
 
     def step(self, rows: np.ndarray | slice, gradient: np.ndarray, rate: float) -> None:
         self._steps += 1
-        self._mean[rows] += 0.1 * (gradient - self._mean[rows])
-        self._square[rows] += 0.01 * (gradient**2 - self._square[rows])
-        mean = self._mean[rows] / (1 - 0.9**self._steps)
-        square = self._square[rows] / (1 - 0.99**self._steps)
-        self._values[rows] -= rate * mean / (np.sqrt(square) + 1e-3)
-
-
-def _sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """The sum of the rows of ``values`` in each of ``count`` groups."""
-    columns = values.reshape(len(values), np.prod(values.shape[1:])).T
-    sums = np.stack([np.bincount(groups, column, count) for column in columns], axis=1)
-    return sums.reshape(count, *values.shape[1:])
+        mean, square = self._mean[rows], self._square[rows]
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        self._mean[rows], self._square[rows] = mean, square
+        spread = np.sqrt(square / (1 - 0.99**self._steps))
+        self._values[rows] -= rate * (mean / (1 - 0.9**self._steps)) / (spread + 1e-3)
+
+
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
+    """The matrix of this ``height`` whose entries are given, repeats adding up, times ``dense``."""
+    products = (values * column.take(columns) for column in dense.T.astype(float, order="C"))
+    return np.stack([np.bincount(rows, product, height) for product in products], axis=1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import ragged
-from strata.llm.convnet import Architecture, ConvNet, Sequences, Training
+from strata.llm.convnet import Architecture, ByteConvNet, Sequences, Training
 from strata.llm.documents import TEXT
 from strata.llm.examples import SampleBound, sample_examples
 from strata.llm.workers import batch_udf
@@ -24,7 +24,7 @@ TRAINING = Training(steps=300, per_label=8, learning_rate=0.02)
 class QualityModel:
     """A fitted network, whose size is fixed by its architecture."""
 
-    network: ConvNet
+    network: ByteConvNet
 
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.network.predict(_byte_sequences(texts)))
@@ -46,7 +46,7 @@ def fit_quality(
     texts, targets = sample_examples(docs, labels, sample)
     shape = (architecture.symbols, architecture.dimensions)
     embeddings = np.random.default_rng(training.seed + 1).normal(scale=0.5, size=shape)
-    network = ConvNet(architecture, embeddings, training.seed)
+    network = ByteConvNet(architecture, embeddings, training.seed)
     network.fit(_byte_sequences(texts), targets, training)
     return QualityModel(network)
 

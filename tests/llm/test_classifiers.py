@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strata.llm import quality, queries, ragged, toxicity
-from strata.llm.convnet import Architecture, ConvNet, Sequences, Training
+from strata.llm import convnet, quality, queries, ragged, toxicity
+from strata.llm.convnet import Architecture, ByteConvNet, ConvNet, Sequences, Training
 from strata.llm.examples import SampleBound, sample_examples
 from tests.llm.samples import (
     ODD_ROWS,
@@ -24,17 +24,19 @@ BRIEFLY = Training(steps=80)
 LABELS = "doc_id long, label int"
 
 
-def small_network(combine: str, stride: int) -> tuple[ConvNet, Sequences]:
+def small_network(combine: str, stride: int, kind: type = ConvNet) -> tuple[ConvNet, Sequences]:
     rng = np.random.default_rng(1)
-    network = ConvNet(Architecture(40, 3, (1, 3), 2, stride, combine), rng.normal(size=(40, 3)))
+    network = kind(Architecture(40, 3, (1, 3), 2, stride, combine), rng.normal(size=(40, 3)))
     network.weights[:], network.biases[:] = rng.normal(size=(2, 4))
     offsets = ragged.offsets_of(np.array([9, 0, 2, 23]))
-    return network, Sequences(rng.integers(0, 40, (offsets[-1], 2)), offsets)
+    per_position = 1 if kind is ByteConvNet else 2
+    return network, Sequences(rng.integers(0, 40, (offsets[-1], per_position)), offsets)
 
 
 @pytest.mark.parametrize("combine", ["max", "mean"])
-def test_the_network_computes_what_plain_loops_do(combine):
-    network, sequences = small_network(combine, stride=4)
+@pytest.mark.parametrize("kind", [ConvNet, ByteConvNet])
+def test_the_network_computes_what_plain_loops_do(combine, kind):
+    network, sequences = small_network(combine, stride=4, kind=kind)
     expected = []
     for start, end in zip(sequences.offsets, sequences.offsets[1:]):
         vectors = [*network.embeddings[sequences.symbols[start:end]].sum(axis=1), *np.zeros((6, 3))]
@@ -51,8 +53,9 @@ def test_the_network_computes_what_plain_loops_do(combine):
 
 
 @pytest.mark.parametrize("combine", ["max", "mean"])
-def test_gradients_match_finite_differences(combine):
-    network, sequences = small_network(combine, stride=4)
+@pytest.mark.parametrize("kind", [ConvNet, ByteConvNet])
+def test_gradients_match_finite_differences(combine, kind):
+    network, sequences = small_network(combine, stride=4, kind=kind)
     labels, rng = np.array([1, 0, 1, 0]), np.random.default_rng(2)
 
     def loss() -> float:
@@ -68,6 +71,18 @@ def test_gradients_match_finite_differences(combine):
         values[rows] += step
 
 
+@pytest.mark.parametrize("at_once", [1, 300, 1 << 20])
+def test_looking_up_any_byte_equals_multiplying_however_chunks_are_grouped(monkeypatch, at_once):
+    rng = np.random.default_rng(7)
+    embeddings, offsets = rng.normal(size=(256, 8)), ragged.offsets_of(np.array([1, 0, 128, 2431]))
+    sequences = Sequences(rng.permutation(offsets[-1]).astype(np.uint8)[:, None], offsets)
+    plain, tabled = (kind(quality.ARCHITECTURE, embeddings) for kind in (ConvNet, ByteConvNet))
+    plain.weights[:] = tabled.weights[:] = rng.normal(scale=0.05, size=len(plain.weights))
+    expected = plain.predict(sequences)
+    monkeypatch.setattr(convnet, "POSITIONS_AT_ONCE", at_once)
+    assert tabled.predict(sequences) == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_very_long_example_does_not_prolong_training(monkeypatch):
     network, _ = small_network("mean", stride=4)
     offsets = ragged.offsets_of(np.array([10, 20_000]))
