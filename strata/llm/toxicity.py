@@ -15,6 +15,7 @@ from strata.llm.examples import SampleBound, clear_labels, sample_examples
 from strata.llm.words import Words
 from strata.llm.workers import batch_udf
 from strata.operators.frames import aggregate, derive
+from strata.operators.skew import balanced_lookup
 from strata.scratch import materialize
 
 ARCHITECTURE = Architecture(
@@ -108,10 +109,10 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add or replace the ``threshold`` of each row's ``lang`` and ``flagged``: score >= threshold.
 
     A language without a threshold gets the default. The thresholds are stored first, so that Spark
-    broadcasts them by their measured size.
+    broadcasts them by their measured size; where it doesn't, ``doc_id`` salts the large languages.
     """
-    rows = scored.selectExpr("lang", "struct(*) AS doc")
-    joined = rows.join(materialize(thresholds), "lang", "left")
+    rows = scored.selectExpr("doc_id", "lang", "struct(*) AS doc")
+    joined = balanced_lookup(rows, materialize(thresholds), "lang", ["doc_id"])
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     doc = F.col("doc").withField("threshold", threshold)
     doc = doc.withField("flagged", F.col("doc.score") >= threshold)

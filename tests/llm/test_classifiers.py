@@ -18,7 +18,7 @@ from tests.llm.samples import (
     read_rows,
     with_clashing_columns,
 )
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 
 BRIEFLY = Training(steps=80)
 LABELS = "doc_id long, label int"
@@ -179,6 +179,20 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert toxicity.calibrate_thresholds(table.limit(0), table).collect() == []
 
 
+def test_a_large_language_is_flagged_by_many_tasks_even_without_a_broadcast(spark):
+    lang = "array('large', 'other', NULL)[id % 3] AS lang"
+    scored = spark.range(6000).selectExpr("id AS doc_id", lang, "0.3D AS score")
+    thresholds = frame(spark, "lang string, threshold double", ("large", 0.2))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        judged = toxicity.flag_toxic(scored, thresholds)
+        rows = judged.selectExpr("flagged", "spark_partition_id() AS task").collect()
+    by_task = np.bincount([row.task for row in rows if row.flagged])
+    assert len(rows) == 6000 and by_task.sum() == 2000 and by_task.max() < 500
+    assert toxicity.flag_toxic(scored.limit(0), thresholds).collect() == []
+    assert toxicity.flag_toxic(scored.where("lang IS NULL"), thresholds.limit(0)).count() == 2000
+
+
 @pytest.mark.parametrize(
     "query, column", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")]
 )
