@@ -4,7 +4,7 @@ import math
 import threading
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -201,3 +201,19 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
         finally:
             done.set()
     losses.result()
+
+
+@contextmanager
+def shuffling_at_most(spark: SparkSession, limit: float) -> Iterator[None]:
+    """Expect the enclosed block to write no more bytes of shuffle files than ``limit``."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.newShuffleId()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+    written = 0
+    for folder in context.env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).rglob("shuffle_*.data"):
+            if int(path.name.split("_")[1]) > first:
+                with suppress(FileNotFoundError):
+                    written += path.stat().st_size
+    assert written <= limit, f"{written} bytes were shuffled, more than {limit}"
