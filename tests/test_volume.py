@@ -2,7 +2,14 @@
 
 import pytest
 
+from strata.jobs.gold import silver_to_gold
+from strata.jobs.run import Run
+from strata.jobs.silver import merge_rows
+from strata.jobs.warehouse import load_gold
 from strata.operators import key_filter
+from strata.operators.frames import derive
+from strata.operators.schemas import conform
+from strata.plans import gold, silver
 from strata.scratch import materialize
 from strata.storage.layout import Layout
 from strata.storage.tables import SPARE_FILES
@@ -46,3 +53,29 @@ def test_key_filter_loses_no_match_and_no_row(spark, monkeypatch, blocks, kind):
     met, others = (rows_of(part, "id") for part in key_filter.split_candidates(rows, keys))
     assert met[:100] == list(zip(range(100)))
     assert sorted(met + others) == rows_of(rows, "id")
+
+
+def test_keyed_read_shuffles_only_the_rows_that_may_match(spark, notes):
+    with shuffling_at_most(spark, ID_COLUMN / 4):
+        found = rows_of(notes.read_for(spark.range(100).selectExpr(f"{OWN} AS key")), "id")
+    assert found == list(zip(range(100)))
+
+
+def generated(spark, table, **columns):
+    """Raw rows for a Silver table from SQL expressions over ``id``."""
+    rows = derive(spark.range(ROWS, numPartitions=2), **columns).drop("id")
+    return materialize(conform(rows, table.source.landed_columns))
+
+
+@pytest.fixture
+def sellers(spark):
+    return generated(spark, silver.SELLERS, seller_id=OWN)
+
+
+def test_first_gold_load_of_the_warehouse_shuffles_no_rows(spark, lake, sellers):
+    run, table = Run.start(), gold.DIM_SELLER
+    merge_rows(lake, silver.SELLERS, sellers, run)
+    silver_to_gold(lake, run, tables=[table])
+    with shuffling_at_most(spark, ID_COLUMN / 20):
+        load_gold(lake, run.id, [table])
+    assert rows_of(lake.warehouse(table).read()) == rows_of(lake.read(table))
