@@ -1,5 +1,8 @@
 """How many bytes the jobs shuffle and write. All rows are made up for these tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from strata.jobs.gold import silver_to_gold
@@ -7,6 +10,7 @@ from strata.jobs.run import Run
 from strata.jobs.silver import merge_rows
 from strata.jobs.warehouse import load_gold
 from strata.operators import key_filter
+from strata.operators.changes import feed_effect
 from strata.operators.frames import derive
 from strata.operators.schemas import conform
 from strata.plans import gold, silver
@@ -79,3 +83,16 @@ def test_first_gold_load_of_the_warehouse_shuffles_no_rows(spark, lake, sellers)
     with shuffling_at_most(spark, ID_COLUMN / 20):
         load_gold(lake, run.id, [table])
     assert rows_of(lake.warehouse(table).read()) == rows_of(lake.read(table))
+
+
+def test_stored_ids_take_far_less_space_than_their_text(notes):
+    for rows in (notes.read(), materialize(notes.read())):
+        size = sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+        assert size < 1.5 * ID_COLUMN
+
+
+def test_effect_of_a_feed_is_counted_without_shuffling_the_table(spark, notes):
+    operation = "if(id < 9, 'DELETE', 'UPDATE')"
+    feed = derive(notes.read().where("id < 100"), note="'new'", operation=operation)
+    with shuffling_at_most(spark, ID_COLUMN / 4):
+        assert rows_of(feed_effect(notes.read(), feed, ["key"], ["note"])) == [(91, 9)]
