@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from strata.functions.hashing import fingerprint
 from strata.functions.sql import array_of, literal, one_of, quote
 from strata.functions.times import MICROS_PER_DAY
-from strata.operators.cleaning import is_soft_deleted, live
+from strata.operators.cleaning import is_soft_deleted, keep_latest, live
 from strata.operators.frames import aggregate, derive, union_all
-from strata.operators.joins import without_keys
-from strata.operators.schemas import union_evolving
+from strata.operators.key_filter import candidates
+from strata.operators.schemas import conform, union_evolving
 from strata.operators.skew import balanced_lookup
 from strata.plans.gold import DIMENSIONS, FACT_SALES, GoldTable
 from strata.plans.silver import ORDERS, SilverTable
@@ -157,7 +157,7 @@ def overlap_effect(
         return f"{first_seen} AND ({is_new(source.incremental_column, time)}) IS NOT TRUE"
 
     late, missed = f"{not_above(watermark)} AS late", not_above(source.reads_from(watermark))
-    stale = without_keys(table.current(seen), stored.select(*table.columns))
+    stale = _stale_rows(table, seen, stored)
     rows = [
         seen.selectExpr(f"if({missed}, 'missed', 'source') AS kind", late),
         stored.selectExpr("'silver' AS kind", late),
@@ -173,6 +173,24 @@ def overlap_effect(
     )
 
 
+def _stale_rows(table: SilverTable, seen: DataFrame, stored: DataFrame) -> DataFrame:
+    """The 64-bit hash of each row that is current among the raw rows ``seen`` but isn't stored.
+
+    A key all of whose rows equal the stored one can't be stale. So only hashes are shuffled for
+    those, and whole rows just for the other keys, to find the current one.
+    """
+
+    def hashes(rows: DataFrame) -> DataFrame:
+        return conform(rows, table.columns).selectExpr(f"{row} AS _row")
+
+    row = fingerprint(table.columns)
+    cleaned, known = table.clean(seen), hashes(stored)
+    unknown = hashes(cleaned).distinct().join(known, "_row", "left_anti")
+    doubtful = candidates(derive(cleaned, _row=row), unknown).select(*table.keys)
+    current = keep_latest(candidates(cleaned, doubtful), table.keys, table.order)
+    return hashes(current).join(known, "_row", "left_anti")
+
+
 def row_accounts(read: Callable[..., DataFrame]) -> DataFrame:
     """For the dimensions and the sales fact, what became of the rows of their raw table.
 

@@ -11,10 +11,11 @@ from strata.jobs.silver import merge_rows
 from strata.jobs.warehouse import load_gold
 from strata.operators import key_filter
 from strata.operators.changes import feed_effect
-from strata.operators.frames import derive
+from strata.operators.frames import derive, union_all
 from strata.operators.schemas import conform
-from strata.plans import gold, silver
+from strata.plans import audits, gold, silver
 from strata.scratch import materialize
+from strata.sources.database import load_source_tables
 from strata.storage.layout import Layout
 from strata.storage.tables import SPARE_FILES
 from tests.support import frame, rows_of, shuffling_at_most
@@ -96,3 +97,21 @@ def test_effect_of_a_feed_is_counted_without_shuffling_the_table(spark, notes):
     feed = derive(notes.read().where("id < 100"), note="'new'", operation=operation)
     with shuffling_at_most(spark, ID_COLUMN / 4):
         assert rows_of(feed_effect(notes.read(), feed, ["key"], ["note"])) == [(91, 9)]
+
+
+def test_stale_keys_are_found_without_shuffling_whole_tables(spark):
+    table = silver.SELLERS
+    known = generated(spark, table, seller_id=OWN, seller_city="'M'", updated_at="timestamp(id)")
+
+    def again(start, **columns):
+        chosen = f"unix_seconds(updated_at) BETWEEN {start} AND {2 * start - 1}"
+        return derive(known.where(chosen), **columns)
+
+    winning = [again(1, updated_at="timestamp(99)"), again(2, seller_city="'Z'")]
+    losing = [again(4, updated_at="timestamp(0)"), again(8, seller_city="'A'"), again(16)]
+    seen = materialize(union_all([known, *winning, *losing, again(32, seller_id="string(NULL)")]))
+    stored = materialize(table.clean(known))
+    source = load_source_tables()[table.source.name]
+    with shuffling_at_most(spark, 1.5 * ID_COLUMN):
+        effect = audits.overlap_effect(table, source, None, "true", seen, stored)
+        assert rows_of(effect, "silver_rows", "stale_keys") == [(ROWS, 4)]
