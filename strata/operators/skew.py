@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from strata.functions.hashing import fingerprint
 from strata.functions.sql import one_of, quote, quote_all
 from strata.operators.frames import aggregate, derive
 
@@ -47,6 +48,12 @@ def popular_values(df: DataFrame, *columns: str) -> dict[str, list]:
     }
 
 
+def has_popular_key(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some combination of values of ``keys``, nulls included, is popular."""
+    hashed = fingerprint({name: kind for name, kind in df.dtypes if name in keys})
+    return bool(popular_values(df.selectExpr(f"{hashed} AS key"), "key")["key"])
+
+
 def salted_lookup(
     df: DataFrame, table: DataFrame, key: str, popular: Sequence, spread_by: Sequence[str]
 ) -> DataFrame:

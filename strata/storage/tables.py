@@ -15,6 +15,7 @@ from strata.operators.frames import aggregate, derive
 from strata.operators.joins import with_keys
 from strata.operators.key_filter import candidates, split_candidates
 from strata.operators.schemas import column_changes, require_columns, union_evolving
+from strata.operators.skew import has_popular_key
 from strata.operators.totals import Totals, add_up, total_of
 from strata.scratch import Scratch
 from strata.storage.batches import Batch, BatchLog, read_parquet, write_parquet
@@ -143,9 +144,13 @@ class StoredTable:
         """Give each key of ``rows`` the row that ``reduce`` makes of its stored and new ones."""
         if self.layout.rows_can_move:
             raise ValueError(f"Merging needs the key of {self.log.path} to decide the partition")
+        keys = self.layout.keys
+        require_columns(rows, keys)
+        # A range can't cut up a single key, so a popular one is worth a shuffle that shrinks it.
+        incoming = reduce(rows, keys) if has_popular_key(rows, keys) else rows
         if not self.exists:
-            return self.overwrite(reduce(union_evolving(self.read(), rows), self.layout.keys))
-        return self._rewrite(rows, reduce(rows, self.layout.keys), reduce, {})
+            return self._write(self._reduced(self.read(), incoming, reduce), set(), {})
+        return self._rewrite(rows, incoming, reduce, {})
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, /, **note: object) -> Self:
         """Remove the ``deleted`` keys, then set or add ``rows``; neither repeats a key.

@@ -115,3 +115,16 @@ def test_stale_keys_are_found_without_shuffling_whole_tables(spark):
     with shuffling_at_most(spark, 1.5 * ID_COLUMN):
         effect = audits.overlap_effect(table, source, None, "true", seen, stored)
         assert rows_of(effect, "silver_rows", "stale_keys") == [(ROWS, 4)]
+
+
+def test_new_silver_rows_are_shuffled_once(spark, lake, sellers):
+    with shuffling_at_most(spark, 1.8 * ID_COLUMN):
+        merge = merge_rows(lake, silver.SELLERS, sellers, Run.start())
+    assert merge.after.totals.rows == ROWS
+
+
+def test_copies_of_a_popular_key_shrink_before_they_are_shuffled(spark, lake):
+    copies = generated(spark, silver.SELLERS, seller_city=OWN)
+    with shuffling_at_most(spark, ID_COLUMN / 20):
+        merge = merge_rows(lake, silver.SELLERS, copies, Run.start())
+    assert rows_of(merge.after.read(), "seller_id", "_rows_seen") == [(None, ROWS)]
