@@ -17,23 +17,37 @@ POPULAR_SHARE = 0.01
 POPULAR_SLICES = 512
 
 
-def join_parents(children: DataFrame, parents: DataFrame, key: str, position: str) -> DataFrame:
+def join_parents(
+    children: DataFrame,
+    parents: DataFrame,
+    key: str,
+    position: str,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """Inner-join children to their parents, one per key, salting the large families.
 
     A parent's children differ in the integer ``position``, so a large family betrays itself by
     positions beyond the first ``SLICE_ROWS``. Only those are salted and only their parents are
     copied. File statistics let the search for them skip ordinary data.
+
+    ``details``, at most one row per key and position, are left-joined to the children. For the
+    first positions they are gathered by parent, so that those children are shuffled only once.
     """
     number = quote(position)
     beyond = f"{number} < 0 OR {number} >= {SLICE_ROWS}"
-    salt = f"if({beyond}, pmod(xxhash64({number} DIV {SLICE_ROWS}), {MAX_SLICES}), -1)"
-    large = aggregate(children.where(beyond), [key], _slices=f"collect_set({salt})")
-    copies = derive(
-        parents.join(large, key, "left"),
-        _slice="explode(coalesce(array_append(_slices, -1L), array(-1L)))",
-    )
-    salted = derive(children, _slice=salt)
-    return salted.join(copies.drop("_slices"), [key, "_slice"]).drop("_slice")
+    salt = f"pmod(xxhash64({number} DIV {SLICE_ROWS}), {MAX_SLICES})"
+    first = children.where(f"{number} IS NULL OR NOT ({beyond})").join(parents, key)
+    further = derive(children.where(beyond), _slice=salt)
+    large = aggregate(further, [key], _slices="collect_set(_slice)")
+    copies = derive(parents.join(large, key), _slice="explode(_slices)").drop("_slices")
+    if details is not None:
+        added = [name for name in details.columns if name not in (key, position)]
+        entries = f"map_from_entries(collect_list(struct({number}, struct({quote_all(added)}))))"
+        gathered = aggregate(details.where(f"NOT ({beyond})"), [key], _details=entries)
+        own = {name: f"try_element_at(_details, {number}).{quote(name)}" for name in added}
+        first = derive(first.join(gathered, key, "left"), **own).drop("_details")
+        further = further.join(details.where(beyond), [key, position], "left")
+    return first.unionByName(further.join(copies, [key, "_slice"]).drop("_slice"))
 
 
 def popular_values(df: DataFrame, *columns: str) -> dict[str, list]:

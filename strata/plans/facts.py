@@ -79,8 +79,8 @@ def fact_sales(
     """One row per live item of a live order, with its shipment, review and delivery measures.
 
     Leaving out shipments or reviews leaves out their columns and nothing else. They are joined
-    one to one, to items and to orders. The only join that an order with very many items can skew
-    comes last and is salted.
+    one to one, to items and to orders. Ordinary orders meet all their rows in one shuffle by
+    order, and those with very many items are salted.
     """
     parties = ["product_id", "seller_id"]
     lines = items.selectExpr(*ITEM_KEY, *parties, *ITEM_DETAILS, DELETED_FLAG)
@@ -95,7 +95,7 @@ def fact_sales(
             WHEN {DELAY_DAYS} > 0 THEN 'Yes' ELSE 'No' END AS late_delivery_flag""",
     ]
     if shipments is not None:
-        lines = lines.join(latest_shipment(shipments), ITEM_KEY, "left")
+        shipments = latest_shipment(shipments).drop("shipment_id")
         columns += SHIPMENT_DETAILS
     if reviews is not None:
         heads = heads.join(latest_review(reviews), "order_id", "left")
@@ -104,7 +104,7 @@ def fact_sales(
             """CASE WHEN review_score >= 4 THEN 'Good' WHEN review_score = 3 THEN 'Average'
                 WHEN review_score < 3 THEN 'Poor' ELSE 'No Review' END AS review_category"""
         )
-    return live(join_parents(lines, heads, *ITEM_KEY)).selectExpr(*columns, *measures)
+    return live(join_parents(lines, heads, *ITEM_KEY, shipments)).selectExpr(*columns, *measures)
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:

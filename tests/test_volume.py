@@ -13,7 +13,8 @@ from strata.operators import key_filter
 from strata.operators.changes import feed_effect
 from strata.operators.frames import derive, union_all
 from strata.operators.schemas import conform
-from strata.plans import audits, gold, silver
+from strata.operators.skew import SLICE_ROWS, join_parents
+from strata.plans import audits, facts, gold, silver
 from strata.scratch import materialize
 from strata.sources.database import load_source_tables
 from strata.storage.layout import Layout
@@ -128,3 +129,25 @@ def test_copies_of_a_popular_key_shrink_before_they_are_shuffled(spark, lake):
     with shuffling_at_most(spark, ID_COLUMN / 20):
         merge = merge_rows(lake, silver.SELLERS, copies, Run.start())
     assert rows_of(merge.after.read(), "seller_id", "_rows_seen") == [(None, ROWS)]
+
+
+def test_ordinary_orders_and_items_are_shuffled_once_for_the_sales_fact(spark):
+    item = {"order_id": OWN, "order_item_id": "1", "product_id": "md5(string(-id))"}
+    items = generated(spark, silver.ORDER_ITEMS, **item)
+    orders = generated(spark, silver.ORDERS, order_id=OWN, customer_id="md5(string(~id))")
+    shipments = generated(spark, silver.SHIPMENTS, **item, carrier_name="'Post'").limit(10)
+    with shuffling_at_most(spark, 6.5 * ID_COLUMN):
+        sold = materialize(facts.fact_sales(items, orders, materialize(shipments)))
+    assert rows_of(sold, "count(*)", "count(carrier_name)") == [(ROWS, 10)]
+
+
+def test_children_get_their_details_at_any_position(spark):
+    positions = [None, -1, 0, 1, SLICE_ROWS - 1, SLICE_ROWS, SLICE_ROWS + 1]
+    family = [(key, position) for key in (None, 1, 2, 3) for position in positions]
+    children = frame(spark, "key int, position bigint", *family)
+    parents = frame(spark, "key int, name string", (None, "none"), (1, "one"), (2, "two"))
+    described = children.where(f"key = 1 AND NOT position % {SLICE_ROWS} <=> 1")
+    details = derive(described, detail="coalesce(position, 7)")
+    expected = children.join(details, ["key", "position"], "left").join(parents, "key")
+    joined = join_parents(children, parents, "key", "position", details)
+    assert rows_of(joined, *expected.columns) == rows_of(expected)
