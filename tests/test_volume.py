@@ -8,7 +8,7 @@ import pytest
 from strata.jobs.gold import silver_to_gold
 from strata.jobs.run import Run
 from strata.jobs.silver import merge_rows
-from strata.jobs.warehouse import load_gold
+from strata.jobs.warehouse import load_gold, load_silver
 from strata.operators import key_filter
 from strata.operators.changes import feed_effect
 from strata.operators.frames import derive, union_all
@@ -151,3 +151,11 @@ def test_children_get_their_details_at_any_position(spark):
     expected = children.join(details, ["key", "position"], "left").join(parents, "key")
     joined = join_parents(children, parents, "key", "position", details)
     assert rows_of(joined, *expected.columns) == rows_of(expected)
+
+
+def test_first_silver_load_of_the_warehouse_shuffles_no_rows(spark, lake, sellers):
+    table = silver.SELLERS
+    merge_rows(lake, table, sellers, Run.start())
+    with shuffling_at_most(spark, ID_COLUMN / 20):
+        load_silver(lake, [table])
+    assert rows_of(lake.warehouse(table).read()) == rows_of(lake.read(table))
