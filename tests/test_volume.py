@@ -159,3 +159,10 @@ def test_first_silver_load_of_the_warehouse_shuffles_no_rows(spark, lake, seller
     with shuffling_at_most(spark, ID_COLUMN / 20):
         load_silver(lake, [table])
     assert rows_of(lake.warehouse(table).read()) == rows_of(lake.read(table))
+
+
+def test_dimension_is_built_without_shuffling_its_rows_or_keys(spark, lake, sellers):
+    merge_rows(lake, silver.SELLERS, sellers, Run.start())
+    with shuffling_at_most(spark, 0.75 * ID_COLUMN):
+        silver_to_gold(lake, Run.start(), tables=[gold.DIM_SELLER])
+    assert rows_of(lake.read(gold.DIM_SELLER), "seller_id") == rows_of(sellers, "seller_id")
