@@ -9,7 +9,7 @@ from strata.functions.sql import quote
 from strata.operators.cleaning import keep_latest
 from strata.operators.frames import aggregate, derive
 from strata.operators.joins import join_keys, without_keys
-from strata.operators.key_filter import candidates
+from strata.operators.key_filter import candidates, split_candidates
 from strata.operators.schemas import conform, require_columns, union_evolving
 
 OPERATIONS = ("INSERT", "UPDATE", "DELETE")
@@ -73,7 +73,7 @@ def effective_changes(
     """The entries of a feed that alter the ``stored`` rows, which have the same columns.
 
     ``old`` holds the ``address`` columns of the row that goes and ``new`` the row that comes;
-    either may be null.
+    either may be null. Entries whose key surely isn't stored are not shuffled.
     """
 
     def row(side: str, columns: Sequence[str]) -> str:
@@ -83,12 +83,15 @@ def effective_changes(
         return f"to_json({side}.{quote(name)})" if "map<" in kind else f"{side}.{quote(name)}"
 
     same = " AND ".join(f"{comparable('l', *c)} <=> {comparable('r', *c)}" for c in stored.dtypes)
-    paired = join_keys(feed, derive(stored, _old="true"), keys, "left")
+    met, others = split_candidates(feed, stored.select(*keys))
+    paired = join_keys(met, derive(stored, _old="true"), keys, "left")
     comes, goes = "l.operation != 'DELETE'", "_old IS NOT NULL"
-    return paired.where(f"if({comes} AND {goes}, NOT ({same}), {comes} OR {goes})").selectExpr(
+    edits = paired.where(f"if({comes} AND {goes}, NOT ({same}), {comes} OR {goes})").selectExpr(
         f"if({goes}, {row('r', address)}, NULL) AS old",
         f"if({comes}, {row('l', stored.columns)}, NULL) AS new",
     )
+    added = others.alias("l").where(comes).selectExpr(f"{row('l', stored.columns)} AS new")
+    return edits.unionByName(added, allowMissingColumns=True)
 
 
 def affected_groups(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

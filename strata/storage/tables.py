@@ -9,6 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from strata.functions.sql import quote
 from strata.operators.changes import changed_keys, effective_changes, split_feed
 from strata.operators.cleaning import keep_latest
 from strata.operators.frames import aggregate, derive
@@ -177,10 +178,15 @@ class StoredTable:
         rows, deleted = split_feed(feed, keys)
         if not self.exists or column_changes(self.columns, dict(rows.dtypes)):
             return self.upsert(rows, deleted, **note)
-        stored = self.read_for(feed.select(*keys)) if stored is None else stored
+        if stored is None:
+            named = feed.select(*keys)
+            stored = candidates(self.read(*partitions_for([self], named)), named)
         with Scratch(self.log.spark) as scratch:
             edits = scratch.materialize(effective_changes(stored, feed, keys, self.layout.address))
-            new, old = (edits.where(f"{s} IS NOT NULL").select(f"{s}.*") for s in ("new", "old"))
+            # A row that is set at the same address replaces the stored one without a removal.
+            stays = " AND ".join(f"old.{n} <=> new.{n}" for n in map(quote, self.layout.address))
+            old = edits.where(f"old IS NOT NULL AND (new IS NULL OR NOT ({stays}))").select("old.*")
+            new = edits.where("new IS NOT NULL").select("new.*")
             return self._edit(new, old, note)
 
     def superseded(self) -> list[tuple[str, str]]:

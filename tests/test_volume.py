@@ -10,7 +10,7 @@ from strata.jobs.run import Run
 from strata.jobs.silver import merge_rows
 from strata.jobs.warehouse import load_gold, load_silver
 from strata.operators import key_filter
-from strata.operators.changes import feed_effect
+from strata.operators.changes import effective_changes, feed_effect
 from strata.operators.frames import derive, union_all
 from strata.operators.schemas import conform
 from strata.operators.skew import SLICE_ROWS, join_parents
@@ -166,3 +166,12 @@ def test_dimension_is_built_without_shuffling_its_rows_or_keys(spark, lake, sell
     with shuffling_at_most(spark, 0.75 * ID_COLUMN):
         silver_to_gold(lake, Run.start(), tables=[gold.DIM_SELLER])
     assert rows_of(lake.read(gold.DIM_SELLER), "seller_id") == rows_of(sellers, "seller_id")
+
+
+def test_new_keys_of_a_feed_are_not_shuffled_to_be_compared(spark, notes):
+    stored = materialize(notes.read().where("id < 100"))
+    operation = "if(id IN (0, 100), 'DELETE', 'UPDATE')"
+    feed = derive(notes.read(), note="if(id < 10, 'new', note)", operation=operation)
+    with shuffling_at_most(spark, ID_COLUMN / 4):
+        edits = materialize(effective_changes(stored, feed, ["key"], ["key"]))
+    assert rows_of(edits, "count(old)", "count(new)") == [(10, ROWS - 101 + 9)]
