@@ -10,6 +10,7 @@ from strata.functions.times import utc_date
 from strata.operators.cleaning import DELETED_FLAG, is_soft_deleted, keep_latest
 from strata.operators.frames import aggregate
 from strata.operators.joins import with_keys
+from strata.operators.key_filter import candidates
 
 STAMP_COLUMNS = {"silver_run_id": "string", "changed_at": "timestamp", "change_date": "date"}
 
@@ -35,7 +36,8 @@ def named_parents(
 
     A row that moves to another parent so affects the one it leaves as well.
     """
-    met = with_keys(stored, incoming.select(*keys).distinct())
+    named = incoming.select(*keys)
+    met = with_keys(candidates(stored, named), named.distinct())
     return met.select(parent).union(incoming.select(parent))
 
 

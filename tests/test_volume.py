@@ -12,6 +12,7 @@ from strata.jobs.warehouse import load_gold, load_silver
 from strata.operators import key_filter
 from strata.operators.changes import effective_changes, feed_effect
 from strata.operators.frames import derive, union_all
+from strata.operators.manifest import named_parents
 from strata.operators.schemas import conform
 from strata.operators.skew import SLICE_ROWS, join_parents
 from strata.plans import audits, facts, gold, silver
@@ -175,3 +176,10 @@ def test_new_keys_of_a_feed_are_not_shuffled_to_be_compared(spark, notes):
     with shuffling_at_most(spark, ID_COLUMN / 4):
         edits = materialize(effective_changes(stored, feed, ["key"], ["key"]))
     assert rows_of(edits, "count(old)", "count(new)") == [(10, ROWS - 101 + 9)]
+
+
+def test_parents_of_changed_rows_are_found_without_shuffling_the_table(spark, notes):
+    moved = spark.range(10).selectExpr(f"{OWN} AS key", "id + 10 AS id")
+    with shuffling_at_most(spark, ID_COLUMN / 4):
+        parents = rows_of(named_parents(moved, notes.read(), ["key"], "id"))
+    assert parents == list(zip(range(20)))
