@@ -207,13 +207,28 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
 def shuffling_at_most(spark: SparkSession, limit: float) -> Iterator[None]:
     """Expect the enclosed block to write no more bytes of shuffle files than ``limit``."""
     context = spark.sparkContext._jsc.sc()
-    first = context.newShuffleId()
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-    written = 0
-    for folder in context.env().blockManager().diskBlockManager().localDirsString():
-        for path in Path(folder).rglob("shuffle_*.data"):
+    folders = list(context.env().blockManager().diskBlockManager().localDirsString())
+    first, sizes, done = context.newShuffleId(), {}, threading.Event()
+
+    def note_sizes():
+        for path in (path for folder in folders for path in Path(folder).rglob("shuffle_*.data")):
             if int(path.name.split("_")[1]) > first:
                 with suppress(FileNotFoundError):
-                    written += path.stat().st_size
+                    sizes[path] = path.stat().st_size
+
+    # Spark may remove the files of a finished shuffle before the block ends.
+    def watch():
+        while not done.wait(0.02):
+            note_sizes()
+        note_sizes()
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
+        try:
+            with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                yield
+        finally:
+            done.set()
+    watching.result()
+    written = sum(sizes.values())
     assert written <= limit, f"{written} bytes were shuffled, more than {limit}"

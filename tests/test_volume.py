@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 import pytest
 
 from strata.jobs.gold import silver_to_gold
+from strata.jobs.land import land_rows
 from strata.jobs.run import Run
-from strata.jobs.silver import merge_rows
+from strata.jobs.silver import bronze_to_silver, merge_rows
 from strata.jobs.warehouse import load_gold, load_silver
 from strata.operators import key_filter
 from strata.operators.changes import effective_changes, feed_effect
@@ -20,7 +21,7 @@ from strata.scratch import materialize
 from strata.sources.database import load_source_tables
 from strata.storage.layout import Layout
 from strata.storage.tables import SPARE_FILES
-from tests.support import frame, rows_of, shuffling_at_most
+from tests.support import frame, recorded_writes, rows_of, shuffling_at_most
 
 ROWS = 20_000
 OWN = "md5(string(id))"
@@ -120,8 +121,9 @@ def test_stale_keys_are_found_without_shuffling_whole_tables(spark):
 
 
 def test_new_silver_rows_are_shuffled_once(spark, lake, sellers):
-    with shuffling_at_most(spark, 1.8 * ID_COLUMN):
+    with shuffling_at_most(spark, 1.8 * ID_COLUMN), recorded_writes() as plans:
         merge = merge_rows(lake, silver.SELLERS, sellers, Run.start())
+    assert plans[0].count("Exchange") == 1
     assert merge.after.totals.rows == ROWS
 
 
@@ -183,3 +185,14 @@ def test_parents_of_changed_rows_are_found_without_shuffling_the_table(spark, no
     with shuffling_at_most(spark, ID_COLUMN / 4):
         parents = rows_of(named_parents(moved, notes.read(), ["key"], "id"))
     assert parents == list(zip(range(20)))
+
+
+def test_later_bronze_load_reaches_silver_without_shuffling_the_table(spark, lake, sellers):
+    table = silver.SELLERS
+    land_rows(lake, table.source.name, sellers, Run.start())
+    bronze_to_silver(lake, Run.start(), [table])
+    moved = derive(sellers.limit(100), seller_city="'Recife'")
+    land_rows(lake, table.source.name, moved, Run.start())
+    with shuffling_at_most(spark, ID_COLUMN / 4):
+        assert bronze_to_silver(lake, Run.start(), [table]) == [(table.name, 100, 100, 0, ROWS)]
+    assert rows_of(lake.read(table), "count(seller_city)", "sum(_rows_seen)") == [(100, ROWS + 100)]
